@@ -1,0 +1,100 @@
+"""Activity lists, training statistics, gear and planned workouts."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.operators import activities, activity_types, equipment, exercise_sets, sketches, training, workouts
+from pulsemart.plans.defaults import AS_OF, past_week
+from pulsemart.sources.tables import read_table, read_tables
+
+
+def recent_activity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's last five activities, in the units and with the defaults of the health report."""
+    return activities.recent_cards(read_table(spark, data_dir, "activities"))
+
+
+def activity_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's complete activity list in pages of 100, ready to be served by offset."""
+    return activities.list_pages(read_table(spark, data_dir, "activities"))
+
+
+def account_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many activities an account has, its last one, and the active gear to attach to it."""
+    return activities.account_overview(*read_tables(spark, data_dir, "accounts", "activities", "gear"))
+
+
+def activity_start_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start times moved from the device's wall clock to UTC, with the delay until each was synced."""
+    return activities.starts_in_utc(*read_tables(spark, data_dir, "activities", "accounts"))
+
+
+def personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest, furthest and most demanding activity of each type, and the record that it beat."""
+    return training.personal_records(read_table(spark, data_dir, "activities"))
+
+
+def heart_rate_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's training time divides among the five heart rate zones."""
+    return training.zone_shares(read_table(spark, data_dir, "activities"))
+
+
+def weekly_intensity_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moderate and vigorous minutes for an unbroken series of weeks."""
+    return training.weekly_intensity(read_table(spark, data_dir, "activities"))
+
+
+def progress_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Statistics of the last week's distances and durations, per activity type and in total."""
+    return training.progress_summary(read_table(spark, data_dir, "activities"), *past_week(as_of))
+
+
+def daily_totals_by_parent_type(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The last week's duration and distance per day, with subtypes counted under their parent."""
+    tables = read_tables(spark, data_dir, "activities", "activity_types")
+    return activity_types.daily_totals_by_parent(*tables, *past_week(as_of))
+
+
+def activity_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities, minutes and accounts of each type together with all the types below it."""
+    return activity_types.subtree_rollup(*read_tables(spark, data_dir, "activity_types", "activities"))
+
+
+def active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many accounts do each sport in a week and in six weeks, from HyperLogLog sketches."""
+    return sketches.active_accounts(read_table(spark, data_dir, "activities"))
+
+
+def frequent_activity_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common activity names with estimated counts, to notice spellings that name-based goals miss."""
+    return sketches.frequent_names(read_table(spark, data_dir, "activities"))
+
+
+def latest_strength_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exercise sets of the last strength session, if it is among an account's newest twenty activities."""
+    return exercise_sets.latest_strength_sets(read_table(spark, data_dir, "activities"))
+
+
+def exercise_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that an account has lifted, per exercise category."""
+    return exercise_sets.category_summary(read_table(spark, data_dir, "activities"))
+
+
+def exercise_set_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activities whose set and repetition totals do not add up from their exercise sets."""
+    return exercise_sets.total_mismatches(read_table(spark, data_dir, "activities"))
+
+
+def gear_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how often each piece of gear has been used."""
+    return equipment.gear_usage(*read_tables(spark, data_dir, "gear", "activities"))
+
+
+def gear_stats_first_three(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities and kilometres of the three oldest pieces of gear of each account."""
+    return equipment.first_gear_stats(*read_tables(spark, data_dir, "gear", "activities"))
+
+
+def workout_step_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps, time and distance that a planned workout comes to once its repeats are multiplied out."""
+    return workouts.expanded_lengths(read_table(spark, data_dir, "workouts"))

@@ -1,0 +1,71 @@
+"""The calls to the device service and what their answers hold."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.jobs import ingest
+from pulsemart.operators import answers, calls, equipment, measurements
+from pulsemart.plans.defaults import AS_OF, output_store
+from pulsemart.sources.tables import read_table, read_tables
+
+
+def endpoint_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the raw answers in a folder per endpoint and day, and count them by outcome."""
+    store = output_store(spark, out_dir)
+    ingest.land_calls(read_table(spark, data_dir, "api_calls"), store)
+    return calls.arrivals(store.read(ingest.LANDED_CALLS))
+
+
+def call_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append every call that is not logged yet to a log that people can read."""
+    store = output_store(spark, out_dir)
+    ingest.append_call_log(read_table(spark, data_dir, "api_calls"), store)
+    return store.read(ingest.CALL_LOG)
+
+
+def call_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kind of each failure, from its status code or message, for counting and retrying."""
+    return calls.error_classes(read_table(spark, data_dir, "api_calls"))
+
+
+def weigh_ins_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh-ins in one shape, whatever field names, units and time formats they came in."""
+    return measurements.normalized_weigh_ins(read_table(spark, data_dir, "api_calls"))
+
+
+def weigh_in_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the plausible weigh-ins, and quarantine the others with every reason that applies."""
+    checked = measurements.checked_weigh_ins(read_table(spark, data_dir, "api_calls"))
+    return ingest.split_by_verdict(checked, output_store(spark, out_dir), "weigh_ins")
+
+
+def blood_pressure_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete blood pressure reading once, with its date and a line of text to show."""
+    return measurements.blood_pressure_readings(read_table(spark, data_dir, "api_calls"))
+
+
+def blood_pressure_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the plausible blood pressure readings, and quarantine the others with every reason that applies."""
+    checked = measurements.checked_blood_pressure(read_table(spark, data_dir, "api_calls"))
+    return ingest.split_by_verdict(checked, output_store(spark, out_dir), "blood_pressure")
+
+
+def training_plan_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which training plan each request means, and whether it takes the adaptive route."""
+    return answers.route_training_plans(read_table(spark, data_dir, "api_calls"))
+
+
+def device_details(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Settings, solar minutes and last use of every device."""
+    return equipment.device_details(*read_tables(spark, data_dir, "devices", "api_calls", "activities"), as_of)
+
+
+def latest_hrv_lookback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The newest heart rate variability answer of every account, looking back 30 days."""
+    return answers.latest_hrv(*read_tables(spark, data_dir, "accounts", "api_calls"), as_of)
+
+
+def daily_goal_banner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps, calories and water of each day in one line."""
+    return answers.daily_banners(read_table(spark, data_dir, "api_calls"))

@@ -1,0 +1,58 @@
+"""The published dashboard documents, the cards drawn from them, and the health report."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.jobs import export
+from pulsemart.jobs.publish import dashboard_views, publish
+from pulsemart.operators import cards, reports
+from pulsemart.operators.documents import KPI_DASHBOARD, WEEK_HISTORY, WEEK_PROGRESS
+from pulsemart.plans import goals, kpis
+from pulsemart.plans.defaults import AS_OF, NOW, output_store
+from pulsemart.sources.tables import read_tables
+
+_REPORT_SOURCES = ("accounts", "api_calls", "activities", "devices")
+
+
+def publish_dashboard_documents(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None
+) -> DataFrame:
+    """Publish every account's KPI, goal and history documents from the tables, without a load."""
+    accounts, daily, activities = read_tables(spark, data_dir, "accounts", "daily_stats", "activities")
+    views = dashboard_views(accounts, daily, activities, now.date())
+    return publish(output_store(spark, out_dir), views, now, accounts)
+
+
+def kpi_cards(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """Publish the KPI figures and derive the texts, arrows and status of each card's three views."""
+    view = kpis.kpi_dashboard(spark, data_dir, now.date())
+    return cards.kpi_cards(publish(output_store(spark, out_dir), {KPI_DASHBOARD: view}, now))
+
+
+def goal_cards(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """Publish this week's progress and derive the texts and bar widths of the goal cards."""
+    view = goals.week_progress(spark, data_dir, now.date())
+    return cards.goal_cards(publish(output_store(spark, out_dir), {WEEK_PROGRESS: view}, now))
+
+
+def history_bars(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """Publish the goal history and derive each week's bar widths and the headline total."""
+    view = goals.week_progress_history(spark, data_dir)
+    return cards.history_bars(publish(output_store(spark, out_dir), {WEEK_HISTORY: view}, now))
+
+
+def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write a nested report per account with the day's figures, the week's trend, activities and devices."""
+    store = output_store(spark, out_dir)
+    export.write_reports(reports.health_reports(*read_tables(spark, data_dir, *_REPORT_SOURCES), as_of), store)
+    return reports.report_outline(store.read(export.REPORTS))
+
+
+def health_report_pages(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Write each account's health report as an HTML file that says so where a section has no data."""
+    store = output_store(spark, out_dir)
+    export.write_report_pages(reports.health_reports(*read_tables(spark, data_dir, *_REPORT_SOURCES), as_of), store)
+    return store.read(export.REPORT_PAGES)

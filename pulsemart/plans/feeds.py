@@ -1,0 +1,62 @@
+"""Fetched activity pages and date-keyed dumps, and the stores that they feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.jobs import ingest, sync
+from pulsemart.operators import dumps
+from pulsemart.operators.daily_rows import CALL_FIELDS
+from pulsemart.plans.defaults import output_store
+from pulsemart.sources.tables import read_table, read_tables
+
+
+def activities_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten the JSON pages into one typed row per activity, and set aside what is unusable."""
+    store = output_store(spark, out_dir)
+    ingest.ingest_pages(read_table(spark, data_dir, "activity_pages"), store)
+    return store.read(ingest.FETCHED_ACTIVITIES)
+
+
+def activities_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the fetched pages into the activity store, and show what became of each activity."""
+    store = output_store(spark, out_dir)
+    sync.seed(store, sync.ACTIVITIES, read_table(spark, data_dir, "activities"))
+    sync.merge_pages(read_table(spark, data_dir, "activity_pages"), store)
+    shown = ["user_id", "start_time", "activity_name", "activity_type", "duration_min", "vigorous_intensity_minutes"]
+    return sync.with_last_outcome(store.snapshot(), sync.ACTIVITIES, [*shown, "synced_at"], "untouched")
+
+
+def daily_stats_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the wide daily table from five endpoints and two families of dump entries."""
+    store = output_store(spark, out_dir)
+    ingest.assemble_daily_table(*read_tables(spark, data_dir, "api_calls", "health_dumps"), store)
+    return store.read(ingest.ASSEMBLED_DAYS)
+
+
+def daily_stats_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge later answers into the daily store field by field, and show what became of each day."""
+    store = output_store(spark, out_dir)
+    sync.seed(store, sync.DAILY_STATS, read_table(spark, data_dir, "daily_stats"))
+    sync.merge_answers(read_table(spark, data_dir, "api_calls"), store)
+    return sync.with_last_outcome(store.snapshot(), sync.DAILY_STATS, [*CALL_FIELDS, "synced_at"], "unchanged")
+
+
+def dump_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the dumps into one row per family and day, and set aside what is unusable."""
+    store = output_store(spark, out_dir)
+    ingest.ingest_dumps(read_table(spark, data_dir, "health_dumps"), store)
+    return store.read(ingest.DUMP_ENTRIES)
+
+
+def body_composition_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's mean weight, body fat and other scale readings."""
+    return dumps.body_composition(read_table(spark, data_dir, "health_dumps"))
+
+
+def fitness_age_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's fitness age and youth bonus, with the value before the last recalculation."""
+    return dumps.fitness_age_history(read_table(spark, data_dir, "health_dumps"))
+
+
+def fitness_age_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's fitness age is made of, and how old each underlying measurement is."""
+    return dumps.fitness_age_components(read_table(spark, data_dir, "health_dumps"))

@@ -1,0 +1,57 @@
+"""The four weekly goals and the goals that accounts set themselves."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.jobs import restatement
+from pulsemart.operators import goal_trends, goals, own_goals
+from pulsemart.plans.defaults import AS_OF, FIRST_DAY, NOW, output_store
+from pulsemart.sources.tables import read_table, read_tables
+
+
+def week_progress(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How far every account has come this week with Cardio, Sauna, Flexibility and Strength."""
+    return goals.week_progress(*read_tables(spark, data_dir, "accounts", "activities"), as_of)
+
+
+def week_progress_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraction reached of each goal and the total completion, for every week with an activity."""
+    return goals.week_history(read_table(spark, data_dir, "activities"))
+
+
+def week_pace(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Progress against the part of the account's local week that has gone, and where that pace leads."""
+    return goals.week_pace(*read_tables(spark, data_dir, "accounts", "activities"), now)
+
+
+def goal_streaks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many weeks in a row each goal has been met, at best and at present."""
+    return goal_trends.streaks(*read_tables(spark, data_dir, "accounts", "activities"), as_of)
+
+
+def goal_attainment_by_week(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = FIRST_DAY
+) -> DataFrame:
+    """The share of all accounts, idle ones included, that started and met each goal, week by week."""
+    return goal_trends.attainment_by_week(*read_tables(spark, data_dir, "accounts", "activities"), since, as_of)
+
+
+def custom_goal_progress(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """This week's progress of the goals that accounts defined with their own rule, measure and target."""
+    return own_goals.own_goal_progress(*read_tables(spark, data_dir, "user_goals", "activities"), as_of)
+
+
+def goals_by_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each account's own goals in numbered lists of active, future and past ones."""
+    return own_goals.list_by_status(read_table(spark, data_dir, "user_goals"), as_of)
+
+
+def late_activity_restatement(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Store the weekly goal figures, correct them for late activities, and list the corrections."""
+    store, activities = output_store(spark, out_dir), read_table(spark, data_dir, "activities")
+    restatement.store_on_time_figures(activities, store, as_of)
+    restatement.apply_late_rows(activities, store, as_of)
+    return restatement.restated_figures(store.read(restatement.WEEKLY_FIGURES))

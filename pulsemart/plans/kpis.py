@@ -1,0 +1,55 @@
+"""The KPI metrics: period comparisons, chart series and reference bands."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.operators import kpis, metrics, series, sketches
+from pulsemart.operators.metrics import Periods
+from pulsemart.plans.defaults import AS_OF, FIRST_DAY
+from pulsemart.sources.tables import read_table, read_tables
+
+
+def kpi_period_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each account's metrics in the last six weeks, set against the six weeks before."""
+    return kpis.period_compare(read_table(spark, data_dir, "daily_stats"), Periods(as_of))
+
+
+def kpi_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The figures behind a KPI card: six-week mean, seven-day mean and latest value, each with its change."""
+    return kpis.dashboard_figures(read_table(spark, data_dir, "daily_stats"), Periods(as_of))
+
+
+def kpi_weekly_backfill(spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = FIRST_DAY) -> DataFrame:
+    """The six-week means as they stood on each past Sunday, for charting how they moved."""
+    return kpis.weekly_backfill(read_table(spark, data_dir, "daily_stats"), since, as_of)
+
+
+def kpi_cohort_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The six-week means of each decade of age and of everyone, as a yardstick for single accounts."""
+    return kpis.cohort_compare(*read_tables(spark, data_dir, "daily_stats", "accounts"), Periods(as_of))
+
+
+def kpi_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measured value with its moving seven-day and six-week means."""
+    return series.trailing_averages(read_table(spark, data_dir, "daily_stats"))
+
+
+def kpi_trend_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Slope, present level and fit of a straight line through each metric's last twelve weeks."""
+    return series.trend_lines(read_table(spark, data_dir, "daily_stats"), as_of)
+
+
+def metric_long_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The daily table unpivoted to one metric per row, with the comparison period of each date."""
+    return metrics.long_table(read_table(spark, data_dir, "daily_stats"), Periods(as_of))
+
+
+def metric_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body fat and VO2 max for every calendar day, carried on from the day they were last measured."""
+    return series.carry_forward(read_table(spark, data_dir, "daily_stats"))
+
+
+def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly percentile bands of each metric across all accounts, from quantile sketches."""
+    return sketches.monthly_percentiles(read_table(spark, data_dir, "daily_stats"))

@@ -1,0 +1,74 @@
+"""The staged CSV exports: the scheduled refresh, its parts, and checks of the files."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.jobs import load, refresh
+from pulsemart.jobs.export_tables import stored_name
+from pulsemart.operators import csv_files, export_runs
+from pulsemart.plans.defaults import NOW, output_store
+from pulsemart.sources.tables import read_table
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """Load the exports, publish the three documents, commit, and list every published entry."""
+    store = output_store(spark, out_dir)
+    refresh.refresh(_files(spark, data_dir), store, now.date(), now)
+    return refresh.published_entries(store.snapshot())
+
+
+def load_export_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all CSV files into typed tables of their names, and say what each account now has in each."""
+    store = output_store(spark, out_dir)
+    load.load_exports(_files(spark, data_dir), store)
+    return load.loaded_tables(store.snapshot())
+
+
+def refresh_run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the runs not yet recorded, and show each run's outcome and the run that readers saw after it."""
+    store = output_store(spark, out_dir)
+    load.load_exports(_files(spark, data_dir), store, csv_files.DECLARED_TABLES)
+    return export_runs.with_visible_run(store.read(load.LEDGER))
+
+
+def load_daily_stats_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load just the daily export by its declared schema, counting the cells that could not be read."""
+    return _load_one(spark, data_dir, out_dir, "daily_stats")
+
+
+def load_activities_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load just the activity export by its declared schema, keeping its free text exactly."""
+    return _load_one(spark, data_dir, out_dir, "activities").drop("unreadable_cells")
+
+
+def export_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid and distinct column name that each header field gets."""
+    return csv_files.header_fields(csv_files.opened(csv_files.newest_sound_files(_files(spark, data_dir))))
+
+
+def export_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of each account's newest files, judged from all their records."""
+    return csv_files.detected_schemas(csv_files.opened(csv_files.newest_sound_files(_files(spark, data_dir))))
+
+
+def export_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set the broken CSV files aside, and name the first faulty record of each and its fault."""
+    store = output_store(spark, out_dir)
+    load.quarantine_broken(_files(spark, data_dir), store)
+    return store.read(load.QUARANTINE).drop("file_text")
+
+
+def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the latest daily export added, removed or revised."""
+    return csv_files.daily_export_changes(_files(spark, data_dir))
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "export_files")
+
+
+def _load_one(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
+    store = output_store(spark, out_dir)
+    load.load_declared(_files(spark, data_dir), store, [table])
+    return store.read(stored_name(table))

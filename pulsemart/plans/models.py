@@ -1,0 +1,38 @@
+"""Training the models. Each is kept in ``out_dir`` with its predictions and its measured quality."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.models import cardio_forecast, habit_clusters, sleep_estimates, type_suggestions
+from pulsemart.plans.defaults import AS_OF, output_store
+from pulsemart.sources.tables import read_table
+
+
+def cardio_goal_forecast(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The midweek chance of still reaching the Cardio goal, for the last six finished weeks."""
+    activities = read_table(spark, data_dir, "activities")
+    return cardio_forecast.train_and_evaluate(activities, output_store(spark, out_dir), as_of)
+
+
+def activity_type_suggestions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The likeliest type of untyped and recent activities, so that type-based goals need not miss them."""
+    activities = read_table(spark, data_dir, "activities")
+    return type_suggestions.train_and_evaluate(activities, output_store(spark, out_dir), as_of)
+
+
+def sleep_score_estimates(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """An estimated sleep score for every day of the current KPI period, to stand in for missing nights."""
+    daily = read_table(spark, data_dir, "daily_stats")
+    return sleep_estimates.train_and_evaluate(daily, output_store(spark, out_dir), as_of)
+
+
+def training_habit_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Up to five groups of accounts with a similar mix of sports, from which to design goal sets."""
+    return habit_clusters.train_and_evaluate(read_table(spark, data_dir, "activities"), output_store(spark, out_dir))

@@ -1,0 +1,34 @@
+"""Steps, stress, recovery and the state of each account's sync."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulsemart.operators import wellness
+from pulsemart.plans.defaults import AS_OF
+from pulsemart.sources.tables import read_table, read_tables
+
+
+def seven_day_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Steps against the step goal, calories and distance for each of the last seven days."""
+    return wellness.daily_trend(read_table(spark, data_dir, "daily_stats"), as_of)
+
+
+def weekly_wellness_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """A year of steps, distance, stress and endurance, week by week."""
+    return wellness.weekly_rollup(read_table(spark, data_dir, "daily_stats"), as_of)
+
+
+def threshold_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The current lactate threshold heart rate and how it moved in the last four weeks."""
+    return wellness.threshold_history(read_table(spark, data_dir, "daily_stats"), as_of)
+
+
+def weekly_training_and_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's training load beside sleep, stress and resting heart rate, to spot overload."""
+    return wellness.training_and_recovery(*read_tables(spark, data_dir, "activities", "daily_stats"))
+
+
+def data_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Last sync, missing days and rows dated in the future, to find accounts whose sync has stalled."""
+    return wellness.freshness(*read_tables(spark, data_dir, "accounts", "daily_stats", "activities"), as_of)
