@@ -1,13 +1,23 @@
-"""All plans by name, and the DuckDB statements that say independently what most of them must return."""
+"""All plans by name, for the command line."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from pulsemart.plans import activities, calls, dashboard, exports, feeds, goals, kpis, loading, models, streams, wellness
+from pulsemart.plans import (
+    activities,
+    calls,
+    dashboard,
+    exports,
+    feeds,
+    goals,
+    kpis,
+    loading,
+    models,
+    streams,
+    wellness,
+)
 
 PLAN_MODULES = (loading, dashboard, kpis, goals, wellness, activities, feeds, calls, exports, streams, models)
 
@@ -17,25 +27,3 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
-
-
-def check_statements() -> dict[str, str]:
-    """Per plan with a file in ``sql/``: a DuckDB query over the input tables for its default dates.
-
-    A statement may select from the definitions in ``sql/shared/``; those it names are put before it.
-    """
-    shared = _read_statements("sql/shared")
-    return {name: _with_shared(statement, shared) for name, statement in _read_statements("sql").items()}
-
-
-def _read_statements(folder: str) -> dict[str, str]:
-    entries = sorted(files("pulsemart.plans").joinpath(folder).iterdir(), key=lambda entry: entry.name)
-    return {e.name.removesuffix(".sql"): e.read_text(encoding="utf-8") for e in entries if e.name.endswith(".sql")}
-
-
-def _with_shared(statement: str, shared: dict[str, str]) -> str:
-    named = [name for name in shared if re.search(rf"\b{name}\b", statement)]
-    if not named:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{_with_shared(shared[name], shared)})" for name in named)
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})\n"
