@@ -1,16 +1,19 @@
-"""The command line: ``python -m pulsemart refresh | publish | land | run | list``."""
+"""The command line: ``python -m pulsemart refresh | publish | land | sql | run | score | list``."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pulsemart.jobs.refresh import refresh, republish
-from pulsemart.plans.catalog import PLANS
+from pyspark.sql import DataFrame
+
+from pulsemart.jobs.refresh import refresh, register_views, republish
+from pulsemart.plans.catalog import PLANS, SCORERS
 from pulsemart.session import build_session
 from pulsemart.sources.staging import read_staging_folders, stream_staging_folders
 from pulsemart.sources.store import Store
+from pulsemart.sources.tables import read_table, stream_table
 from pulsemart.streaming.landing import land_files
 
 SUCCESS, FAILURE = 0, 1
@@ -26,57 +29,71 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        return options.command(options)
+        return options.command(options) or SUCCESS
     except Exception:
         logger.exception("The command failed; readers still see the last complete commit")
         return FAILURE
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    """Load the staging folders, publish the dashboard documents and commit."""
+    """Load the staged exports, publish the dashboard documents and commit."""
     spark = build_session()
-    report = refresh(
-        read_staging_folders(spark, options.staging),
-        Store(spark, options.store),
-        _as_of(options),
-        options.now,
-        restore=not options.skip_restore,
-        tables=options.tables,
-    )
+    if options.staging:
+        files = read_staging_folders(spark, options.staging)
+    else:
+        files = read_table(spark, options.data, "export_files")
+    store, restore = Store(spark, options.store), not options.skip_restore
+    report = refresh(files, store, _as_of(options), options.now, restore, options.tables)
     return RUNS_FAILED if report.failed_runs else SUCCESS
 
 
-def _publish(options: argparse.Namespace) -> int:
+def _publish(options: argparse.Namespace) -> None:
     """Publish the dashboard documents from the loaded tables, without loading."""
     republish(Store(build_session(), options.store), _as_of(options), options.now)
-    return SUCCESS
 
 
-def _land(options: argparse.Namespace) -> int:
+def _land(options: argparse.Namespace) -> None:
     """Land the staged files that are new since the last start, judging each by itself."""
     spark = build_session()
-    land_files(stream_staging_folders(spark, options.staging), Store(spark, options.store))
-    return SUCCESS
+    if options.staging:
+        files = stream_staging_folders(spark, options.staging)
+    else:
+        files = stream_table(spark, options.data, "export_files")
+    land_files(files, Store(spark, options.store))
 
 
-def _run(options: argparse.Namespace) -> int:
-    """Run a plan on a folder of tables, and show or save its result."""
+def _sql(options: argparse.Namespace) -> None:
+    """Query the loaded tables and the dashboard views with Spark SQL."""
+    spark = build_session()
+    register_views(Store(spark, options.store).snapshot(), _as_of(options))
+    _hand_over(spark.sql(options.query), options)
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run a plan on a folder of tables."""
     plan, as_of = PLANS[options.plan], _as_of(options)
     offered = {"as_of": as_of, "now": datetime.combine(as_of, options.now.time()), "out_dir": options.store}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(plan).parameters}
-    result = plan(build_session(), options.data, **accepted)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show()
-    return SUCCESS
+    _hand_over(plan(build_session(), options.data, **accepted), options)
+
+
+def _score(options: argparse.Namespace) -> None:
+    """Apply a model that an earlier 'run' has kept in the store, without training."""
+    spark, (table, score) = build_session(), SCORERS[options.model]
+    _hand_over(score(read_table(spark, options.data, table), Store(spark, options.store), _as_of(options)), options)
 
 
-def _list(options: argparse.Namespace) -> int:
+def _list(_: argparse.Namespace) -> None:
     """List the plans."""
     for name, plan in PLANS.items():
-        print(f"{name:32}{plan.__doc__}")
-    return SUCCESS
+        print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show()
 
 
 def _as_of(options: argparse.Namespace) -> date:
@@ -89,32 +106,34 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    clock = argparse.ArgumentParser(add_help=False)
+    clock, store, exports, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     present = datetime.now(UTC).isoformat(timespec="seconds")
     clock.add_argument("--now", type=_utc_time, default=present, help="the time of the run in UTC (default: the clock)")
     clock.add_argument("--as-of", type=date.fromisoformat, help="the day to report on (default: the day of --now)")
-    store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="the folder that holds tables, documents and saved state")
-    staging = argparse.ArgumentParser(add_help=False)
-    staging.add_argument("--staging", required=True, help="the root of <user_id>/<yyyyMMddTHHmmss>/<file>")
+    source = exports.add_mutually_exclusive_group(required=True)
+    source.add_argument("--staging", help="the root of the staging folders <user_id>/<yyyyMMddTHHmmss>/<file>")
+    source.add_argument("--data", help="a folder of input tables whose export_files table holds the staged files")
+    data.add_argument("--data", required=True, help="the folder of input tables")
+    result.add_argument("--result", help="a new folder for the result as Parquet (default: show the first rows)")
 
     parser = argparse.ArgumentParser(prog="pulsemart", description="Spark jobs for wearable health data.")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh_command = add("refresh", _refresh, staging, store, clock)
+    refresh_command = add("refresh", _refresh, exports, store, clock)
     refresh_command.add_argument("--skip-restore", action="store_true", help="ignore saved state, as in a first run")
     refresh_command.add_argument("--tables", nargs="+", help="load only these tables (default: all)")
     add("publish", _publish, store, clock)
-    add("land", _land, staging, store)
-    run_command = add("run", _run, clock)
+    add("land", _land, exports, store)
+    add("sql", _sql, store, clock, result).add_argument("query", help="for instance 'SELECT * FROM week_progress'")
+    run_command = add("run", _run, data, clock, result)
     run_command.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name from the 'list' command")
-    run_command.add_argument("--data", required=True, help="the folder of input tables")
     run_command.add_argument("--store", help="where a plan that writes keeps its tables (default: scratch space)")
-    run_command.add_argument("--result", help="a new folder for the result as Parquet (default: show the first rows)")
+    add("score", _score, data, store, clock, result).add_argument("model", choices=SCORERS)
     add("list", _list)
     return parser

@@ -5,6 +5,8 @@ have a header of their own per account and must be refused when they are broken,
 with regular expressions. All repetition is possessive: matching is linear and needs no stack.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ CELL_TYPES = {
     "date": (DATE_PATTERN, "date"),
     "timestamp": (rf"{DATE_PATTERN}(?:[ T]{CLOCK_PATTERN})?", "timestamp_ntz"),
 }
+_ALSO_FITS = {"bigint": "double", "date": "timestamp"}
 
 # Declared schemas may also ask for 'datetime', which is exactly 'yyyy-MM-dd HH:mm:ss'.
 _READABLE_TYPES = {**CELL_TYPES, "datetime": (f"{DATE_PATTERN} {CLOCK_PATTERN}", "timestamp_ntz")}
@@ -37,6 +40,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def first_record(text: Column) -> Column:
+    """The header of a file, found without reading the rest."""
+    return F.regexp_extract(text, _RECORD, 0)
+
+
 def field_count(record: Column) -> Column:
     """The number of fields in a record, or 0 if its quoting is not allowed."""
 
@@ -69,16 +77,21 @@ def read_cell(cell: Column, cell_type: str) -> Column:
     return F.when(cell.rlike(rf"\A{form}\z"), cell).try_cast(spark_type)
 
 
-def fitting_types(cell: Column) -> Column:
-    """A bit mask of the ``CELL_TYPES`` that a cell fits, to be combined with ``bit_and``; null if empty."""
-    bits = [read_cell(cell, name).isNotNull().cast("int") * (1 << bit) for bit, name in enumerate(CELL_TYPES)]
-    return F.when(cell != "", sum(bits[1:], bits[0]))
+def detected_type(cells: Column) -> Column:
+    """The first of the ``CELL_TYPES`` that fits all of some non-empty cells; else, or without cells, 'string'."""
+
+    def fits_all(cell_type: str) -> Column:
+        return F.forall(cells, lambda cell: read_cell(cell, cell_type).isNotNull())
+
+    fitting = [F.when(fits_all(cell_type), cell_type) for cell_type in CELL_TYPES]
+    return F.coalesce(F.when(F.size(cells) == 0, "string"), *fitting, F.lit("string"))
 
 
-def first_fitting_type(mask: Column) -> Column:
-    """The name of the most specific type in a mask of fitting types; 'string' if there is none."""
-    fitting = [F.when(F.bit_get(mask, F.lit(bit)) == 1, name) for bit, name in enumerate(CELL_TYPES)]
-    return F.coalesce(*fitting, F.lit("string"))
+def common_type(cell_types: Iterable[str]) -> str:
+    """The type of a column for whose parts these types were detected."""
+    found = set(cell_types)
+    wider = found - {narrow for narrow, wide in _ALSO_FITS.items() if wide in found}
+    return wider.pop() if len(wider) == 1 else "string"
 
 
 def clean_name(name: Column) -> Column:

@@ -1,24 +1,49 @@
 """Reading and writing JSON text.
 
-Text is parsed once into a ``variant``, which tells valid from invalid JSON, and declared schemas
-are then applied to that value. A field of an unexpected form becomes null and spoils nothing else.
+Text counts only if all of it is one valid JSON value. Declared schemas are applied leniently: a
+field of an unexpected form becomes null and spoils nothing else.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser stops after the first value and ignores what follows. The text is therefore
-# parsed as the first element of an array, whose second element must turn out to be this mark.
+from pulsemart.functions.reuse import evaluated_once
+
+# Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
+# inside a larger value, which must turn out to end with this mark.
 _END_MARK = "pulsemart:end-of-document"
 
-WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
 def parse_whole(text: Column) -> Column:
-    """The text as a variant if all of it is one valid JSON value, else null."""
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.filter(F.array(enclosed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
+    """The text as a variant if it is valid JSON, else null."""
+
+    def unwrap(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.variant_get(pair, "$[0]", "variant"))
+
+    return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), unwrap)
+
+
+def parse_as(text: Column, schema: str, leniently: Callable[[Column], Column] | None = None) -> Column:
+    """Valid JSON read with a declared schema, else null. For large documents twice as fast as a variant.
+
+    The streaming parser takes the texts that fit the schema. Only the others become a variant,
+    which is read by ``leniently`` or, by default, by ``typed``.
+    """
+    enclosed = F.concat(F.lit('{"found":['), text, F.lit(f'],"mark":"{_END_MARK}"}}'))
+    streamed = F.from_json(enclosed, f"found array<{schema}>, mark string, refused string", _STRICT)
+    variant = parse_whole(text)
+    fallback = leniently(variant) if leniently else typed(variant, schema)
+
+    def unwrap(parsed: Column) -> Column:
+        is_whole = (parsed["mark"] == _END_MARK) & (F.size(parsed["found"]) == 1)
+        return F.when(parsed["refused"].isNotNull(), fallback).when(is_whole, F.get(parsed["found"], 0))
+
+    return evaluated_once(streamed, unwrap)
 
 
 def typed(value: Column | str, schema: str) -> Column:
@@ -43,4 +68,4 @@ def objects_of(elements: Column) -> Column:
 
 def to_document(value: Column, indented: bool = False) -> Column:
     """A value as JSON text with nulls kept and dates and times in ISO form, at any depth."""
-    return F.to_json(value, {**WRITE_OPTIONS, "pretty": str(indented).lower()})
+    return F.to_json(value, {**_WRITE_OPTIONS, "pretty": str(indented).lower()})

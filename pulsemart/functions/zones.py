@@ -17,21 +17,21 @@ _LINKED_ZONES = {
 
 
 @cache
-def _listed_zones() -> str:
-    """The IANA zones whose rules Spark's JVM holds, separated by commas."""
+def _listed_zones() -> tuple[str, ...]:
+    """The IANA zones whose rules Spark's JVM holds."""
     jvm = SparkSession.active()._jvm
     names = jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    return ",".join(sorted(name for name in names if not name.startswith("SystemV/")))
+    return tuple(sorted(name for name in names if not name.startswith("SystemV/")))
 
 
-def iana_zone(name: Column) -> Column:
-    """A zone that Spark can convert with if ``name`` is exactly an IANA name, else null.
+def iana_zone(column: str) -> Column:
+    """A zone that Spark can convert with if the column holds exactly an IANA name, else null.
 
     Spark itself fails on unknown names and accepts offsets and abbreviations such as 'PST'.
     """
     links = F.create_map(*[F.lit(zone) for link in _LINKED_ZONES.items() for zone in link])
-    is_listed = F.find_in_set(name, F.lit(_listed_zones())) > 0
-    return F.when(is_listed, name).otherwise(F.try_element_at(links, name))
+    is_listed = F.expr(f"`{column}` IN {_listed_zones()}")
+    return F.when(is_listed, F.col(column)).otherwise(F.try_element_at(links, column))
 
 
 def to_utc(wall_clock: Column, zone: Column) -> Column:

@@ -1,91 +1,65 @@
-"""Handing data out: CSV and JSON exports, workout uploads, download manifests and health reports."""
+"""Handing data out: CSV and JSON exports, workout uploads, download manifests and health reports.
+
+Each export is attached to a store. It takes the place of the earlier one in a single step, and an
+interrupted one changes nothing.
+"""
 
 import logging
 from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from pulsemart.functions.dates import date_of
-from pulsemart.functions.json_text import members, typed
-from pulsemart.functions.numbers import or_zero, total
 from pulsemart.operators.activities import file_manifest
 from pulsemart.operators.report_pages import render_pages
-from pulsemart.operators.rows import with_computed
 from pulsemart.operators.workouts import upload_copies
+from pulsemart.session import side_by_side
 from pulsemart.sources import exports
 from pulsemart.sources.files import write_files
-from pulsemart.sources.folders import join_path, written
 from pulsemart.sources.store import Store
 
-WORKOUT_COPIES, UNREADABLE_WORKOUTS, WORKOUT_FILES = "workout_copies", "unreadable_workouts", "workout_files"
+PREPARED_WORKOUTS, WORKOUT_FILES = "prepared_workouts", "workout_uploads"
 FILE_MANIFEST = "activity_file_manifest"
 REPORTS, REPORT_PAGES, REPORT_FILES = "health_reports", "health_report_pages", "health_report_files"
 
 logger = logging.getLogger(__name__)
 
 
-def export_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Export the distinct rows of each table to a CSV folder of its name, and return them as read back.
+def export_csv(tables: Mapping[str, DataFrame], store: Store) -> dict[str, DataFrame]:
+    """Export the distinct rows of each table to the folder ``<name>_csv``, and return them as read back.
 
     Nested columns have no CSV form and are left out.
     """
-    read_back = {}
-    for name, table in tables.items():
+
+    def export(name: str, table: DataFrame) -> DataFrame:
         flat = table.select(*[field.name for field in table.schema if isinstance(field.dataType, AtomicType)])
-        exports.write_csv(flat.distinct(), join_path(folder, name))
-        read_back[name] = exports.read_csv(table.sparkSession, join_path(folder, name), flat.schema)
-    return read_back
-
-
-def control_totals(rows: DataFrame, table_name: str, dated_by: str, amount: str) -> DataFrame:
-    """Per account, figures that change if an export loses rows, nulls, text, dates or numbers."""
-    nulls = sum(F.col(name).isNull().cast("int") for name in rows.columns)
-    text_length = sum((or_zero(F.length(name)) for name, kind in rows.dtypes if kind == "string"), F.lit(0))
-    return rows.groupBy(F.lit(table_name).alias("table_name"), "user_id").agg(
-        F.count("*").alias("row_count"),
-        F.sum(nulls).alias("null_cells"),
-        F.sum(text_length).alias("text_length"),
-        F.min(date_of(dated_by)).alias("first_date"),
-        F.max(date_of(dated_by)).alias("last_date"),
-        total(amount).alias("amount"),
-    )
-
-
-def exported_activities(spark: SparkSession, folder: str, indented: bool = False) -> DataFrame:
-    """Per document of a JSON export of activities, the values that show whether it was written faithfully."""
-    schema = """struct<activity_id bigint, user_id bigint, start_time string, synced_at string,
-                       activity_name string, duration_min double, exercise_sets array<variant>>"""
-    documents = with_computed(exports.read_json_text(spark, folder, indented), "json", F.parse_json("document"))
-    return documents.withColumn("row", typed("json", schema)).select(
-        "row.activity_id",
-        "row.user_id",
-        F.col("row.start_time").alias("start_text"),
-        F.col("row.synced_at").alias("synced_text"),
-        "row.activity_name",
-        "row.duration_min",
-        F.array_size("row.exercise_sets").alias("exercise_count"),
-        F.size(F.map_filter(members("json"), lambda _, value: F.is_variant_null(value))).alias("null_fields"),
-    )
-
-
-def prepare_workout_uploads(workouts: DataFrame, store: Store, now: datetime) -> None:
-    """Write the upload copies, as a table and as JSON lines, and list the workouts that have none."""
-    prepared = written(upload_copies(workouts, now), "workout-copies")
-    copies = prepared.where(F.col("body").isNotNull())
+        commit.attach(f"{name}_csv", partial(exports.write_csv, flat.distinct()))
+        return exports.read_csv(store.spark, commit.folder(f"{name}_csv"), flat.schema)
+
+    with store.commit() as commit:
+        return dict(zip(tables, side_by_side(store.spark, [partial(export, *table) for table in tables.items()])))
+
+
+def export_json(name: str, table: DataFrame, store: Store, indented: bool = False) -> DataFrame:
+    """Export each distinct row as a JSON object to the folder ``<name>_json``, and return the texts as read back."""
+    with store.commit() as commit:
+        commit.attach(f"{name}_json", partial(exports.write_json, table.distinct(), indented=indented))
+    return exports.read_json_text(store.spark, commit.folder(f"{name}_json"), indented)
+
+
+def prepare_workout_uploads(workouts: DataFrame, store: Store, now: datetime) -> DataFrame:
+    """Write the upload copies as JSON lines and return them. Workouts that have none are counted in the log."""
     with store.commit() as commit:
-        unreadable, *_ = commit.concurrently(
-            [
-                partial(commit.replace, UNREADABLE_WORKOUTS, prepared.where("body IS NULL").select("workout_id", "user_id")),
-                partial(commit.replace, WORKOUT_COPIES, copies),
-                partial(commit.attach, WORKOUT_FILES, copies.select("body").write.text),
-            ]
-        )
-    if count := unreadable.count():
-        logger.warning("%d workouts are not JSON objects; see the table %s", count, UNREADABLE_WORKOUTS)
+        prepared = commit.replace(PREPARED_WORKOUTS, upload_copies(workouts, now))
+        is_copied = F.col("workout_name").isNotNull()
+        write_lines = partial(commit.attach, WORKOUT_FILES, prepared.where(is_copied).select("body").write.text)
+        unreadable, _ = side_by_side(store.spark, [prepared.where(~is_copied).count, write_lines])
+    if unreadable:
+        logger.warning("%d workouts are not JSON objects; they have no body in %s", unreadable, PREPARED_WORKOUTS)
+    return prepared.where(is_copied)
 
 
 def write_file_manifest(activities: DataFrame, store: Store, first_day: date, last_day: date) -> None:
@@ -95,13 +69,13 @@ def write_file_manifest(activities: DataFrame, store: Store, first_day: date, la
 
 
 def write_reports(reports: DataFrame, store: Store) -> None:
-    """Write one nested report document per account, replacing its earlier one."""
+    """Write one nested report document per account, replacing the earlier ones."""
     with store.commit() as commit:
-        commit.upsert(REPORTS, reports, ["user_id"])
+        commit.replace(REPORTS, reports)
 
 
 def write_report_pages(reports: DataFrame, store: Store) -> None:
     """Render the reports and write them twice: as a table to serve from, and as one HTML file each."""
     with store.commit() as commit:
         pages = commit.replace(REPORT_PAGES, render_pages(reports))
-        commit.attach(REPORT_FILES, partial(write_files, pages.selectExpr("file_name AS path", "html AS content")))
+        commit.attach(REPORT_FILES, partial(write_files, pages.withColumnRenamed("html", "content")))

@@ -1,122 +1,143 @@
 """The tables that staged CSV files load into: one per file name, holding each account's newest file."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from hashlib import sha256
-from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pulsemart.functions.csv_text import first_fitting_type
+from pulsemart.functions.csv_text import common_type
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, CsvColumn
 from pulsemart.operators.rows import newest
+from pulsemart.session import side_by_side
 from pulsemart.sources.folders import written
-from pulsemart.sources.store import Commit, Snapshot
-from pulsemart.sources.tables import SCHEMAS
+from pulsemart.sources.store import WRITE_ID, Commit, Snapshot
 
-# Per account and table: the file that is loaded, and the columns of that file.
-LOADS, COLUMNS = "loads", "loaded_columns"
+# Per account and table: the file that is loaded, and the columns detected in that file.
+LOADS, DETECTED_COLUMNS = "loads", "detected_columns"
 
-# The columns of the tables being written are the only thing that the load brings to the driver.
-MAX_COLUMNS_PER_LOAD = 50_000
+# Schemas are the only thing that a load collects. It refuses to collect more tables or columns than this.
+MAX_SCHEMA_ROWS = 50_000
 
+_STORED_PREFIX = "export_"
 _LOAD_KEY = ["user_id", "file_name"]
-_OWN_COLUMNS = {"user_id", "record_no", "exported_at", "unreadable_cells"}
+_RESERVED_NAMES = {"user_id", "record_no", "exported_at", "unreadable_cells", WRITE_ID}
 
 Declared = Mapping[str, Sequence[CsvColumn]]
 
 
 def stored_name(table: str) -> str:
-    """The name of a loaded table in the store, apart from the bookkeeping tables."""
-    return f"exports/{table}"
+    """The name of a loaded table in the store, where it must not meet the bookkeeping tables."""
+    return _STORED_PREFIX + table
 
 
-def declared_table(state: Snapshot, table: str) -> DataFrame:
-    """One of the ``DECLARED_TABLES``; empty if no account has loaded it yet."""
-    if stored_name(table) in state:
-        return state.read(stored_name(table))
-    no_files = state.spark.createDataFrame([], SCHEMAS["export_files"])
-    return csv_files.typed_records(csv_files.opened(no_files), DECLARED_TABLES[table])
+def loaded_table_names(state: Snapshot) -> list[str]:
+    """The names of the tables that files have been loaded into."""
+    return [name.removeprefix(_STORED_PREFIX) for name in state.table_names() if name.startswith(_STORED_PREFIX)]
 
 
-def load_files(commit: Commit, files: DataFrame, candidates: DataFrame, declared: Declared) -> dict[str, int]:
+def load_files(
+    commit: Commit, files: DataFrame, candidates: DataFrame, declared: Declared = DECLARED_TABLES
+) -> dict[str, int]:
     """Load each account's newest candidate for every table, unless a file as new is loaded already.
 
     ``candidates`` is the inventory of the sound ``files`` that may load. A load replaces all of the
     account's rows in its table. Tables that are not ``declared`` get the cleaned column names of all
     loaded files, each with the most specific type that fits them all. Returns the rows loaded per table.
     """
-    chosen = newest(candidates.select(*FILE_KEY, "table_name", "column_count", "record_count"), _LOAD_KEY, ["exported_at"])
-    if LOADS in commit:
-        loaded_at = commit.read(LOADS).select(*_LOAD_KEY, F.col("exported_at").alias("loaded_at"))
-        is_newer = F.col("loaded_at").isNull() | (F.col("exported_at") > F.col("loaded_at"))
-        chosen = chosen.join(loaded_at, _LOAD_KEY, "left").where(is_newer).drop("loaded_at")
+    loads = commit.upsert(LOADS, _newer_than_loaded(commit, candidates), _LOAD_KEY)
+    row_counts = dict(_collect_schema(loads.groupBy("table_name").sum("record_count")))
+
+    def chosen(is_wanted: Column) -> DataFrame:
+        return csv_files.opened(csv_files.files_named(files.where(is_wanted), loads.where(is_wanted)))
+
+    def load_declared(table: str) -> None:
+        is_own = F.col("file_name") == table + CSV_ENDING
+        replace_accounts(commit, table, csv_files.typed_records(chosen(is_own), declared[table]), loads.where(is_own))
+
+    # The first load creates the tables that readers count on even if it has no files for them.
+    writes = [partial(load_declared, t) for t in declared if t in row_counts or stored_name(t) not in commit]
+    if row_counts.keys() - declared.keys() or DETECTED_COLUMNS not in commit:
+        is_declared = F.col("file_name").isin([table + CSV_ENDING for table in declared])
+        writes.append(lambda: _load_detected(commit, chosen(csv_files.is_csv() & ~is_declared)))
+    side_by_side(commit.spark, writes)
+    return row_counts
+
+
+def replace_accounts(commit: Commit, table: str, rows: DataFrame, accounts: DataFrame) -> None:
+    """Make ``rows`` all that ``accounts`` have in a table. Other accounts are rewritten only if its schema changes."""
+    name = stored_name(table)
+    if commit.accepts(name, rows):
+        commit.upsert(name, rows, ["user_id"], replaced=accounts)
+        return
+    others = commit.read(name).join(accounts.select("user_id"), "user_id", "left_anti")
+    texts = {column.lower(): F.col(f"`{column}`").cast("string") for column in others.columns}
+    reshaped = [texts.get(field.name.lower(), F.lit(None)).try_cast(field.dataType) for field in rows.schema]
+    commit.replace(name, rows.union(others.select(*reshaped)))
+
 
+def _newer_than_loaded(commit: Commit, candidates: DataFrame) -> DataFrame:
+    sizes = candidates.select(*FILE_KEY, "table_name", "column_count", "record_count")
+    latest = newest(sizes, _LOAD_KEY, ["exported_at"])
+    if LOADS not in commit:
+        return latest
+    loaded = commit.read(LOADS).select(*_LOAD_KEY, F.col("exported_at").alias("loaded_at"))
+    is_newer = F.col("loaded_at").isNull() | (F.col("exported_at") > F.col("loaded_at"))
+    return latest.join(loaded, _LOAD_KEY, "left").where(is_newer).drop("loaded_at")
+
+
+def _load_detected(commit: Commit, opened: DataFrame) -> None:
     # The files are split once and laid out by table, so that each table's write reads only its own.
-    texts = files.where(csv_files.is_csv()).join(chosen, FILE_KEY).dropDuplicates(FILE_KEY)
-    split = csv_files.with_column_names(csv_files.opened(texts)).withColumn("table_hash", F.sha2("table_name", 256))
-    staged = written(split, "staged-files", partition_by=("table_hash",))
-
-    loads, _ = commit.concurrently(
-        [
-            partial(commit.upsert, LOADS, staged.select(*chosen.columns), _LOAD_KEY),
-            partial(commit.upsert, COLUMNS, csv_files.column_profiles(staged, "column_names"), _LOAD_KEY),
-        ]
-    )
-    row_counts, detected = _catalog(commit.read(COLUMNS), loads)
-
-    def write_table(table: str) -> None:
-        own_files = staged.where(F.col("table_hash") == sha256(table.encode()).hexdigest())
-        if table not in declared:
-            own_files = own_files.withColumn("header", F.transform("column_names", lambda name: F.lower(name)))
-        rows = csv_files.typed_records(own_files, declared.get(table) or detected[table])
-        if stored_name(table) in commit:
-            others = commit.read(stored_name(table)).join(own_files.select("user_id"), "user_id", "left_anti")
-            rows = rows.union(_in_shape_of(rows, others))
-        commit.replace(stored_name(table), rows)
-
-    commit.concurrently(partial(write_table, table) for table in row_counts)
-    return row_counts
+    split = csv_files.with_column_names(opened).withColumn("table_hash", F.sha2("file_name", 256))
+    staged = written(csv_files.with_profiles(split, "column_names"), "staged-files", partition_by=["table_hash"])
+    profiled = commit.upsert(DETECTED_COLUMNS, staged.select(*_LOAD_KEY, "profiles"), _LOAD_KEY)
+
+    def load_table(file_name: str, columns: list[CsvColumn]) -> None:
+        own_files = staged.where(F.col("table_hash") == sha256(file_name.encode()).hexdigest())
+        by_cleaned_name = own_files.withColumn("header", F.transform("column_names", lambda name: F.lower(name)))
+        rows = csv_files.typed_records(by_cleaned_name, _clear_of_reserved_names(columns))
+        replace_accounts(commit, file_name.removesuffix(CSV_ENDING), rows, own_files)
+
+    schemas = _detected_schemas(commit.read(DETECTED_COLUMNS), profiled.select("file_name").distinct())
+    side_by_side(commit.spark, [partial(load_table, *schema) for schema in schemas.items()])
 
 
-def _catalog(profiles: DataFrame, loads: DataFrame) -> tuple[dict[str, int], dict[str, list[CsvColumn]]]:
-    """For the tables that ``loads`` touch: the rows that they get, and their columns across all accounts."""
-    touched = loads.groupBy("file_name").agg(F.sum("record_count").alias("row_count"))
+def _detected_schemas(profiles: DataFrame, file_names: DataFrame) -> dict[str, list[CsvColumn]]:
+    """The columns of some file names across all accounts. Names that differ only in case are one column."""
     columns = (
-        profiles.groupBy("file_name", F.lower("name").alias("header"))
+        profiles.select("file_name", F.inline("profiles"))
+        .groupBy("file_name", F.lower("name").alias("header"))
         .agg(
             F.min("name").alias("name"),
             F.min("column_no").alias("column_no"),
-            first_fitting_type(F.bit_and("fitting_types")).alias("cell_type"),
+            F.collect_set(F.when(F.col("filled_cells") > 0, F.col("detected_type"))).alias("types"),
         )
-        .join(touched, "file_name")
-        .orderBy("file_name", "column_no", "header")
-        .take(MAX_COLUMNS_PER_LOAD + 1)
+        .join(file_names, "file_name", "left_semi")
     )
-    if len(columns) > MAX_COLUMNS_PER_LOAD:
-        raise ValueError(f"The files name over {MAX_COLUMNS_PER_LOAD} different columns; load fewer tables at a time.")
+    schemas = defaultdict(list)
+    for column in sorted(_collect_schema(columns), key=lambda column: (column.column_no, column.header)):
+        schemas[column.file_name].append(CsvColumn(column.header, column.name, common_type(column.types)))
+    return schemas
 
-    row_counts, detected = {}, {}
-    for (file_name, row_count), group in groupby(columns, lambda column: (column.file_name, column.row_count)):
-        table = file_name.removesuffix(CSV_ENDING)
-        row_counts[table] = row_count
-        detected[table] = _clear_of_own_columns([CsvColumn(row.header, row.name, row.cell_type) for row in group])
-    return row_counts, detected
 
+def _collect_schema(rows: DataFrame) -> list[Row]:
+    collected = rows.orderBy(rows.columns[0]).take(MAX_SCHEMA_ROWS + 1)
+    if len(collected) > MAX_SCHEMA_ROWS:
+        raise ValueError(f"The files name over {MAX_SCHEMA_ROWS} tables or columns; name the tables to load.")
+    return collected
 
-def _clear_of_own_columns(columns: list[CsvColumn]) -> list[CsvColumn]:
+
+def _clear_of_reserved_names(columns: list[CsvColumn]) -> list[CsvColumn]:
     """Put 'source_' before the names that the columns added by the load already have."""
-    taken = _OWN_COLUMNS | {column.header for column in columns}
+    taken = _RESERVED_NAMES | {column.header for column in columns}
 
     def free_name(name: str) -> str:
         return free_name(f"source_{name}") if name.lower() in taken else name
 
-    return [c._replace(name=free_name(c.name)) if c.header in _OWN_COLUMNS else c for c in columns]
-
-
-def _in_shape_of(model: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows`` with the columns and types of ``model``; columns that it lacks are null."""
-    present = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
-    return rows.select(*[present.get(field.name.lower(), F.lit(None)).try_cast(field.dataType) for field in model.schema])
+    return [
+        column._replace(name=free_name(column.name)) if column.header in _RESERVED_NAMES else column
+        for column in columns
+    ]

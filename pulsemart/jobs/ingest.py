@@ -1,12 +1,11 @@
 """From the raw feeds to tables. What cannot be read is set aside with the reason, never dropped silently."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators import calls as call_operators
 from pulsemart.operators import daily_rows, dumps, pages
+from pulsemart.operators.skew import task_count
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
 
@@ -15,7 +14,7 @@ DUMP_ENTRIES, REJECTED_DUMP_KEYS = "dump_entries", "rejected_dump_keys"
 ASSEMBLED_DAYS = "assembled_days"
 LANDED_CALLS, CALL_LOG = "landed_calls", "call_log"
 
-LANDING_LAYOUT = ("endpoint_folder", "calendar_date")
+LANDING_LAYOUT = ["calendar_date", "endpoint_folder"]
 
 _FLAT_ACTIVITY = [
     "start_time",
@@ -36,27 +35,36 @@ def ingest_pages(activity_pages: DataFrame, store: Store) -> None:
     """Write the newest version of every fetched activity, and the pages and elements that were unusable."""
     origin = ["page_id", "user_id", "fetched_at", "place", "problem"]
     items = written(pages.page_items(activity_pages).select(*origin, "activity_id", *_FLAT_ACTIVITY), "page-items")
-    rejected = items.where(F.col("problem").isNotNull()).select(*origin).distinct()
-    _replace_all(store, {FETCHED_ACTIVITIES: pages.newest_versions(items, *_FLAT_ACTIVITY), REJECTED_PAGE_ITEMS: rejected})
+    with store.commit() as commit:
+        commit.replace_all(
+            {
+                FETCHED_ACTIVITIES: pages.newest_versions(items, *_FLAT_ACTIVITY),
+                REJECTED_PAGE_ITEMS: items.where(F.col("problem").isNotNull()).distinct(),
+            }
+        )
 
 
 def ingest_dumps(health_dumps: DataFrame, store: Store) -> None:
     """Write the entry that counts for every family and day, and the dumps and keys that were unusable."""
-    split = written(dumps.split_dumps(health_dumps.dropDuplicates(["dump_id"])), "dump-keys")
-    rejected = split.where(F.col("problem").isNotNull()).select("dump_id", "user_id", "dumped_at", "key", "problem")
-    _replace_all(store, {DUMP_ENTRIES: dumps.newest_entries(split), REJECTED_DUMP_KEYS: rejected})
+    split = written(dumps.split_dumps(health_dumps).dropDuplicates(["dump_id", "key"]), "dump-keys")
+    rejected = split.where(F.col("problem").isNotNull()).drop("family", "entry_date")
+    with store.commit() as commit:
+        commit.replace_all({DUMP_ENTRIES: dumps.newest_entries(split), REJECTED_DUMP_KEYS: rejected})
 
 
 def assemble_daily_table(calls: DataFrame, health_dumps: DataFrame, store: Store) -> None:
     """Write the wide daily table from the raw answers and dumps."""
-    _replace_all(store, {ASSEMBLED_DAYS: daily_rows.assemble_days(calls, health_dumps)})
+    with store.commit() as commit:
+        commit.replace(ASSEMBLED_DAYS, daily_rows.assemble_days(calls, health_dumps))
 
 
 def split_by_verdict(checked: DataFrame, store: Store, name: str) -> DataFrame:
     """Write valid rows to the table ``name`` and the others to ``quarantined_<name>``; return both, read back."""
     rows = written(checked, name)
-    tables = {name: rows.where("is_valid"), f"quarantined_{name}": rows.where("NOT is_valid")}
-    valid, invalid = _replace_all(store, tables)
+    with store.commit() as commit:
+        valid, invalid = commit.replace_all(
+            {name: rows.where(F.col("is_valid")), f"quarantined_{name}": rows.where(~F.col("is_valid"))}
+        )
     return valid.union(invalid)
 
 
@@ -72,27 +80,25 @@ def land_calls(calls: DataFrame, store: Store, replace_days: bool = False) -> No
     Calls are added to those already landed. With ``replace_days`` they replace all that is landed
     for their endpoints and days instead; other days are not rewritten either way.
     """
-    rows = call_operators.with_outcome(calls.distinct()).withColumn("endpoint_folder", _folder_of(F.col("endpoint")))
-    # Rebalancing gives a small day one file and splits a large one over as many tasks as it needs.
-    rows = rows.hint("rebalance", *LANDING_LAYOUT)
     with store.commit() as commit:
         if replace_days:
-            commit.upsert(LANDED_CALLS, rows, ["endpoint", "calendar_date"], LANDING_LAYOUT)
+            commit.upsert(LANDED_CALLS, _laid_out(calls.distinct()), LANDING_LAYOUT, LANDING_LAYOUT)
         else:
-            commit.append_new(LANDED_CALLS, rows, ["call_id"], LANDING_LAYOUT)
+            unseen = commit.not_in(LANDED_CALLS, calls.distinct(), ["call_id"])
+            commit.append(LANDED_CALLS, _laid_out(unseen), LANDING_LAYOUT)
 
 
 def landed_calls_of(store: Store, endpoint: str) -> DataFrame:
     """The landed calls of one endpoint. A filter on ``calendar_date`` then reads only that day's folder."""
-    is_in_folder = F.col("endpoint_folder") == _folder_of(F.lit(endpoint))
-    return store.read(LANDED_CALLS).where(is_in_folder & (F.col("endpoint") == endpoint))
+    return store.read(LANDED_CALLS).where(F.col("endpoint_folder") == _folder_of(F.lit(endpoint)))
+
+
+def _laid_out(calls: DataFrame) -> DataFrame:
+    """Sorted ranges of equal size give a small day one file and spread a large one over many tasks."""
+    placed = calls.withColumn("endpoint_folder", _folder_of(F.col("endpoint")))
+    return call_operators.with_outcome(placed.repartitionByRange(task_count(calls), *LANDING_LAYOUT, "call_id"))
 
 
 def _folder_of(endpoint: Column) -> Column:
     """A name that every file system takes and tells apart: the endpoint if it is plain, else its hash."""
     return F.when(endpoint.rlike(r"\A[a-z][a-z0-9_]{0,62}\z"), endpoint).otherwise(F.sha2(endpoint, 256))
-
-
-def _replace_all(store: Store, tables: dict[str, DataFrame]) -> list[DataFrame]:
-    with store.commit() as commit:
-        return commit.concurrently(partial(commit.replace, name, rows) for name, rows in tables.items())

@@ -3,20 +3,22 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.jobs.export_tables import COLUMNS, LOADS, Declared, load_files, stored_name
+from pulsemart.jobs.export_tables import DETECTED_COLUMNS, LOADS, Declared, load_files, replace_accounts
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, RUN_KEY
 from pulsemart.operators.export_runs import COMMITTED, EMPTY, FAILED, loadable_files, run_outcomes
+from pulsemart.session import side_by_side
 from pulsemart.sources.store import Commit, Snapshot, Store
 
 LEDGER, INVENTORY, QUARANTINE = "run_ledger", "staged_files", "quarantined_files"
 
 # The log names this many runs that loaded nothing. The ledger has them all.
-_RUNS_NAMED_IN_LOG = 10
+_RUNS_NAMED_IN_LOG = 20
 
 logger = logging.getLogger(__name__)
 
@@ -34,36 +36,30 @@ class LoadReport:
 
 
 def load_runs(
-    commit: Commit, files: DataFrame, declared: Declared | None = None, tables: Sequence[str] | None = None
+    commit: Commit, files: DataFrame, declared: Declared = DECLARED_TABLES, tables: Sequence[str] | None = None
 ) -> LoadReport:
     """Load the runs that the ledger does not know yet, and then enter them in it.
 
     A run with a broken CSV file loads nothing. Of the others, the newest that holds a file wins.
     ``tables`` limits which tables are loaded; by default all are.
     """
-    if LEDGER in commit:
-        files = files.join(commit.read(LEDGER).select(*RUN_KEY), RUN_KEY, "left_anti")
-    inventory = commit.append(INVENTORY, csv_files.inventory(files))
+    inventory = commit.append(INVENTORY, csv_files.inventory(commit.not_in(LEDGER, files, RUN_KEY)))
     candidates = loadable_files(inventory)
     if tables is not None:
         candidates = candidates.where(F.col("table_name").isin(list(tables)))
-    rows_loaded = load_files(commit, files, candidates, declared or {})
-    entries = commit.append(LEDGER, run_outcomes(inventory))
-
-    report = LoadReport(dict(entries.groupBy("status").count().collect()), rows_loaded)
-    _log(report, entries)
-    return report
+    rows_loaded = load_files(commit, files, candidates, declared)
+    return _report(commit.append(LEDGER, run_outcomes(inventory)), rows_loaded)
 
 
 def load_exports(
-    files: DataFrame, store: Store, declared: Declared | None = None, tables: Sequence[str] | None = None
+    files: DataFrame, store: Store, declared: Declared = DECLARED_TABLES, tables: Sequence[str] | None = None
 ) -> LoadReport:
     """``load_runs`` as a commit of its own."""
     with store.commit() as commit:
         return load_runs(commit, files, declared, tables)
 
 
-def load_declared(files: DataFrame, store: Store, tables: Sequence[str] = tuple(DECLARED_TABLES)) -> None:
+def load_newest_sound(files: DataFrame, store: Store, tables: Sequence[str] = tuple(DECLARED_TABLES)) -> None:
     """Load only some of the ``DECLARED_TABLES``, from each account's newest sound file, without a ledger.
 
     Files are judged singly. Accounts without a sound file among ``files`` keep their rows.
@@ -72,9 +68,7 @@ def load_declared(files: DataFrame, store: Store, tables: Sequence[str] = tuple(
         for table in tables:
             chosen = csv_files.newest_sound_files(files.where(F.col("file_name") == table + CSV_ENDING))
             rows = csv_files.typed_records(csv_files.opened(chosen), DECLARED_TABLES[table])
-            if stored_name(table) in commit:
-                rows = rows.unionByName(commit.read(stored_name(table)).join(chosen, "user_id", "left_anti"))
-            commit.replace(stored_name(table), rows)
+            replace_accounts(commit, table, rows, chosen)
 
 
 def quarantine_broken(files: DataFrame, store: Store) -> None:
@@ -84,27 +78,37 @@ def quarantine_broken(files: DataFrame, store: Store) -> None:
 
 
 def loaded_tables(state: Snapshot) -> DataFrame:
-    """Per account and table: the run that is loaded, its size, and how many loadable runs held the file."""
+    """Per account and table: the run that is loaded, its size, and how many loadable runs held the file.
+
+    Empty cells are counted while types are detected, so tables with a declared schema have no count.
+    """
     key = ["user_id", "file_name"]
-    empty_cells = state.read(COLUMNS).groupBy(*key).agg(F.sum("empty_cells").alias("empty_cells"))
+    empty_cells = F.aggregate("profiles.empty_cells", F.lit(0).cast("bigint"), lambda so_far, cells: so_far + cells)
     load_counts = loadable_files(state.read(INVENTORY)).groupBy(*key).agg(F.count("*").alias("load_count"))
     return (
         state.read(LOADS)
-        .join(empty_cells, key)
+        .join(state.read(DETECTED_COLUMNS).select(*key, empty_cells.alias("empty_cells")), key, "left")
         .join(load_counts, key)
         .withColumnRenamed("record_count", "rows_loaded")
         .select("user_id", "table_name", "exported_at", "column_count", "rows_loaded", "empty_cells", "load_count")
     )
 
 
-def _log(report: LoadReport, entries: DataFrame) -> None:
-    for table, row_count in report.rows_loaded.items():
+def _report(entries: DataFrame, rows_loaded: dict[str, int]) -> LoadReport:
+    without_effect = entries.where(F.col("status") != COMMITTED).orderBy(*RUN_KEY)
+    counts, named_runs = side_by_side(
+        entries.sparkSession,
+        [entries.groupBy("status").count().collect, partial(without_effect.take, _RUNS_NAMED_IN_LOG)],
+    )
+    report = LoadReport(dict(counts), rows_loaded)
+    for table, row_count in rows_loaded.items():
         logger.info("Loaded %d rows into %s", row_count, table)
-    problems = {FAILED: "could not be loaded", EMPTY: "hold no CSV files"}
-    if not problems.keys() & report.runs.keys():
-        return
-    for status in problems.keys() & report.runs.keys():
-        logger.warning("%d runs %s; see the table %s", report.runs[status], problems[status], LEDGER)
-    for run in entries.where(F.col("status") != COMMITTED).orderBy(*RUN_KEY).take(_RUNS_NAMED_IN_LOG):
+    for status, problem in {FAILED: "could not be loaded", EMPTY: "hold no CSV files"}.items():
+        if status in report.runs:
+            logger.warning("%d runs %s; the table %s lists them", report.runs[status], problem, LEDGER)
+    for run in named_runs:
         cause = f"{run.first_broken_file} is broken" if run.status == FAILED else "no CSV files"
         logger.warning("Account %d, run of %s: %s", run.user_id, run.exported_at, cause)
+    if not report.runs:
+        logger.warning("There are no new runs to load")
+    return report

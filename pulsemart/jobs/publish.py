@@ -6,9 +6,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from pulsemart.operators import goals, kpis
-from pulsemart.operators.documents import DOCUMENT_KEY, HEALTH_KPIS, WEEK_HISTORY, WEEK_PROGRESS, DocumentKind, to_documents
+from pulsemart.operators.documents import (
+    DOCUMENT_KEY,
+    HEALTH_KPIS,
+    WEEK_HISTORY,
+    WEEK_PROGRESS,
+    DocumentKind,
+    to_documents,
+)
 from pulsemart.operators.metrics import Periods
-from pulsemart.sources.store import Commit, Store
+from pulsemart.sources.store import Store
 
 DOCUMENTS = "documents"
 
@@ -26,16 +33,12 @@ def dashboard_views(
     }
 
 
-def write_documents(commit: Commit, views: Views, published_at: datetime, accounts: DataFrame | None = None) -> None:
-    """Write a document per account and view, replacing earlier ones of the same account and kind."""
-    commit.upsert(DOCUMENTS, to_documents(views, published_at, accounts), DOCUMENT_KEY)
-
-
 def publish(store: Store, views: Views, published_at: datetime, accounts: DataFrame | None = None) -> DataFrame:
     """Publish views without loading anything, and return the documents as readers now see them.
 
-    If any view fails, the error is raised and the earlier documents stay in place.
+    Each replaces the earlier one of the same account and kind. If any view fails, the error
+    is raised and the earlier documents stay in place.
     """
     with store.commit() as commit:
-        write_documents(commit, views, published_at, accounts)
+        commit.upsert(DOCUMENTS, to_documents(views, published_at, accounts), DOCUMENT_KEY)
     return store.read(DOCUMENTS)

@@ -5,11 +5,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from pulsemart.jobs.export_tables import declared_table
+from pulsemart.jobs.export_tables import loaded_table_names, stored_name
 from pulsemart.jobs.load import LEDGER, LoadReport, load_runs
-from pulsemart.jobs.publish import DOCUMENTS, dashboard_views, write_documents
-from pulsemart.operators.csv_files import DECLARED_TABLES
-from pulsemart.operators.documents import headline_figures
+from pulsemart.jobs.publish import DOCUMENTS, Views, dashboard_views
+from pulsemart.operators.documents import headline_figures, to_documents
 from pulsemart.operators.export_runs import newest_successful_runs
 from pulsemart.sources.store import Commit, Snapshot, Store
 
@@ -28,7 +27,7 @@ def refresh(
     run. A run with a broken file holds back only itself and is counted in the report.
     """
     with store.commit(restore) as commit:
-        report = load_runs(commit, files, DECLARED_TABLES, tables)
+        report = load_runs(commit, files, tables=tables)
         _publish_loaded(commit, as_of, published_at)
     return report
 
@@ -41,11 +40,26 @@ def republish(store: Store, as_of: date, published_at: datetime) -> None:
 
 def published_entries(state: Snapshot) -> DataFrame:
     """The label and figure of every published entry, with the account's newest successful run."""
-    return headline_figures(state.read(DOCUMENTS)).join(newest_successful_runs(state.read(LEDGER)), "user_id")
+    return headline_figures(state.read(DOCUMENTS).join(_accounts(state), "user_id"), keep=["exported_at"])
+
+
+def register_views(state: Snapshot, as_of: date) -> None:
+    """Let Spark SQL see the loaded tables that have a plain name, and the three views under their documents' ids."""
+    for table in filter(str.isidentifier, loaded_table_names(state)):
+        state.read(stored_name(table)).createOrReplaceTempView(f"`{table}`")
+    for kind, rows in _views(state, as_of).items():
+        rows.createOrReplaceTempView(kind.doc_id)
+
+
+def _accounts(state: Snapshot) -> DataFrame:
+    return newest_successful_runs(state.read(LEDGER))
+
+
+def _views(state: Snapshot, as_of: date) -> Views:
+    daily, activities = state.read(stored_name("daily_stats")), state.read(stored_name("activities"))
+    return dashboard_views(_accounts(state), daily, activities, as_of, dates_may_conflict=True)
 
 
 def _publish_loaded(commit: Commit, as_of: date, published_at: datetime) -> None:
-    accounts = newest_successful_runs(commit.read(LEDGER))
-    daily, activities = declared_table(commit, "daily_stats"), declared_table(commit, "activities")
-    views = dashboard_views(accounts, daily, activities, as_of, dates_may_conflict=True)
-    write_documents(commit, views, published_at, accounts)
+    # The views move with the date, so every account gets new documents whether or not it has a new run.
+    commit.replace(DOCUMENTS, to_documents(_views(commit, as_of), published_at, _accounts(commit)))

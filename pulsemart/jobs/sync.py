@@ -1,50 +1,48 @@
 """Keeping the stored activity and daily tables in step with what is fetched.
 
-A merge writes only the rows that it changes, in one commit: readers see the old table or the new
-one, and a merge that was stopped or has run before can simply be run again.
+A merge writes only the rows that it meets, in one commit: readers see the old table or the new
+one, and a merge that was stopped or has run before can simply be run again. The column ``outcome``
+tells what the last merge to meet a row did with it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.text import or_else
-from pulsemart.operators.daily_rows import DAY_KEY, daily_changes
-from pulsemart.operators.pages import activity_changes
-from pulsemart.sources.store import Snapshot, Store
+from pulsemart.operators.daily_rows import DAY_KEY, daily_changes, newest_offers
+from pulsemart.operators.pages import activity_changes, fetched_versions
+from pulsemart.sources.folders import written
+from pulsemart.sources.store import Store
 
 ACTIVITIES, DAILY_STATS = "activities", "daily_stats"
-_KEYS = {ACTIVITIES: ["activity_id"], DAILY_STATS: DAY_KEY}
+
+_OUTCOME_BEFORE_ANY_MERGE = {ACTIVITIES: "untouched", DAILY_STATS: "unchanged"}
 
 
 def seed(store: Store, table: str, rows: DataFrame) -> None:
     """Start a stored table from the distinct ``rows``, unless the store has it already."""
     if table not in store.snapshot():
         with store.commit() as commit:
-            commit.replace(table, rows.distinct())
+            commit.replace(table, rows.distinct().withColumn("outcome", F.lit(_OUTCOME_BEFORE_ANY_MERGE[table])))
 
 
 def merge_pages(pages: DataFrame, store: Store) -> None:
     """Insert new activities and apply edits from fetched pages, but never a stale version."""
-    with store.commit() as commit:
-        changes = commit.replace(_last_merge(ACTIVITIES), activity_changes(commit.read(ACTIVITIES), pages))
-        commit.upsert(ACTIVITIES, changes.where(F.col("outcome") != "stale").drop("outcome"), _KEYS[ACTIVITIES])
+    fetched = fetched_versions(pages, store.read(ACTIVITIES).columns)
+    _merge(store, ACTIVITIES, ["activity_id"], fetched, activity_changes)
 
 
 def merge_answers(calls: DataFrame, store: Store) -> None:
     """Apply later answers to the stored days field by field, and add the days that are missing."""
-    with store.commit() as commit:
-        changes = commit.replace(_last_merge(DAILY_STATS), daily_changes(commit.read(DAILY_STATS), calls))
-        commit.upsert(DAILY_STATS, changes.drop("outcome"), _KEYS[DAILY_STATS])
+    _merge(store, DAILY_STATS, DAY_KEY, newest_offers(calls), daily_changes)
 
 
-def with_last_outcome(state: Snapshot, table: str, columns: Sequence[str], otherwise: str) -> DataFrame:
-    """Key and ``columns`` of a stored table, with what the last merge did to each row."""
-    key = _KEYS[table]
-    outcomes = state.read(_last_merge(table)).select(*key, "outcome")
-    return state.read(table).join(outcomes, key, "left").select(*key, *columns, or_else("outcome", otherwise).alias("outcome"))
-
-
-def _last_merge(table: str) -> str:
-    return f"{table}_last_merge"
+def _merge(
+    store: Store, table: str, key: list[str], news: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    # Once written, the news have a known size. If they are few, Spark picks their rows without shuffling the table.
+    news = written(news, table)
+    with store.commit() as commit:
+        met = commit.read(table).drop("outcome").join(news, key, "left_semi")
+        commit.upsert(table, changes(met, news), key)

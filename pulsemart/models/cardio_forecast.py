@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemart.functions.dates import date_of, monday_of, week_start
+from pulsemart.functions.dates import date_of, monday_of, time_literal, week_start
 from pulsemart.functions.numbers import or_zero, total
 from pulsemart.models import registry
 from pulsemart.operators.activities import timed_activities
@@ -68,7 +68,7 @@ def cases(activities: DataFrame) -> DataFrame:
     )
 
 
-def score(model: PipelineModel | None, open_cases: DataFrame, base_rate: float = _UNINFORMED_GUESS) -> DataFrame:
+def score(model: PipelineModel | None, open_cases: DataFrame, base_rate: float) -> DataFrame:
     """The probability that each of the ``cases`` reaches the goal; ``base_rate`` without a model."""
     probability = F.lit(base_rate)
     if model is not None:
@@ -93,6 +93,15 @@ def train_and_evaluate(activities: DataFrame, store: Store, as_of: date) -> Data
     return registry.keep(store, NAME, model, forecasts, lambda stored: _quality(stored, rate))
 
 
+def apply_kept(activities: DataFrame, store: Store, as_of: date) -> DataFrame:
+    """The kept model's forecasts for the week of ``as_of``, whose outcome is still open."""
+    this_week = monday_of(as_of)
+    recent = activities.where(F.col("start_time") >= time_literal(this_week - timedelta(weeks=_HISTORY_WEEKS)))
+    open_cases = cases(recent).where(F.col("week_start") == this_week)
+    model, rate = registry.load(store.snapshot(), NAME), registry.quality(store, NAME)["training_rate"]
+    return score(model, open_cases, rate).drop("reached")
+
+
 def _quality(forecasts: DataFrame, training_rate: float) -> registry.Quality:
     labelled = forecasts.withColumn("label", F.col("reached").cast("double"))
     errors = labelled.agg(
@@ -101,7 +110,8 @@ def _quality(forecasts: DataFrame, training_rate: float) -> registry.Quality:
         F.avg((training_rate - F.col("label")) ** 2).alias("baseline_squared_error"),
     ).first()
     ranking = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return {**errors.asDict(), "area_under_roc": ranking.evaluate(labelled) if errors.cases else None}
+    area = ranking.evaluate(labelled) if errors.cases else None
+    return {**errors.asDict(), "area_under_roc": area, "training_rate": training_rate}
 
 
 def _damped(amount: Column) -> Column:

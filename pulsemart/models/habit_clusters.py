@@ -1,5 +1,6 @@
 """Grouping accounts by their mix of sports with k-means."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -7,11 +8,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.dates import date_of
 from pulsemart.functions.text import contains_any
 from pulsemart.models import registry
 from pulsemart.operators.activities import distinct_activities
 from pulsemart.session import side_by_side
-from pulsemart.sources.folders import checkpointed
+from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
 
 NAME = "training_habit_clusters"
@@ -27,13 +29,14 @@ SPORT_WORDS = {
 
 # K-means can settle in a poor grouping, so the best of several seeded starts is kept.
 _SEEDS = (1, 2, 3)
-_ACCOUNTS_PER_TASK = 500_000
+_ACCOUNTS_PER_TASK = 100_000
 
 
 def sport_shares(activities: DataFrame, min_activities: int = 10) -> DataFrame:
     """The share of each sport in the activities of the accounts that have enough of them."""
     shares = [
-        (F.count_if(contains_any(F.col("kind"), words)) / F.count("*")).alias(name) for name, words in SPORT_WORDS.items()
+        (F.count_if(contains_any(F.col("kind"), words)) / F.count("*")).alias(name)
+        for name, words in SPORT_WORDS.items()
     ]
     return (
         distinct_activities(activities, "user_id", F.lower("activity_type").alias("kind"))
@@ -45,9 +48,9 @@ def sport_shares(activities: DataFrame, min_activities: int = 10) -> DataFrame:
 
 
 def score(model: PipelineModel | None, shares: DataFrame) -> DataFrame:
-    """Each account's nearest group and its distance from that group's centre; both null without a model."""
+    """Each account's nearest group and its distance from that group's centre; without a model all are one group."""
     if model is None:
-        return shares.withColumns({"cluster_id": F.lit(None).cast("int"), "centre_distance": F.lit(None).cast("double")})
+        return shares.selectExpr("*", "0 AS cluster_id", "double(NULL) AS centre_distance")
     centre = F.lit([centre.tolist() for centre in model.stages[-1].clusterCenters()])[F.col("cluster_id")]
     distance = F.sqrt(sum((F.col(name) - centre[index]) ** 2 for index, name in enumerate(SPORT_WORDS)))
     return model.transform(shares).select(*shares.columns, "cluster_id", distance.alias("centre_distance"))
@@ -55,10 +58,17 @@ def score(model: PipelineModel | None, shares: DataFrame) -> DataFrame:
 
 def train_and_evaluate(activities: DataFrame, store: Store, groups: int = 5) -> DataFrame:
     """Find at most ``groups`` groups, keep the model, and return every account's shares and group."""
-    shares = checkpointed(sport_shares(activities))
-    account_count = shares.count()
-    model = _best_grouping(shares, account_count, groups) if account_count else None
-    return registry.keep(store, NAME, model, score(model, shares), _quality)
+    shares, mix = written(sport_shares(activities), NAME), F.struct(*SPORT_WORDS)
+    account_count, mixes_differ = shares.agg(F.count("*"), F.min(mix) < F.max(mix)).first()
+    # Spark's k-means fails if all points are equal. Each of them is then its group's centre.
+    model = _best_grouping(shares, account_count, groups) if mixes_differ else None
+    return registry.keep(store, NAME, model, score(model, shares).fillna({"centre_distance": 0.0}), _quality)
+
+
+def apply_kept(activities: DataFrame, store: Store, as_of: date) -> DataFrame:
+    """Place accounts, new ones too, in the kept groups by their activities up to ``as_of``."""
+    so_far = activities.where(F.col("start_time").isNull() | (date_of("start_time") <= as_of))
+    return score(registry.load(store.snapshot(), NAME), sport_shares(so_far))
 
 
 def _best_grouping(shares: DataFrame, account_count: int, groups: int) -> PipelineModel:

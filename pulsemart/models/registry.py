@@ -8,7 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from pulsemart.sources.store import Store
+from pulsemart.session import side_by_side
+from pulsemart.sources.store import Snapshot, Store
 
 # Fitting adds doubles in an order that depends on partitioning. Predictions are rounded far above
 # that noise, so that the same input gives the same output.
@@ -42,20 +43,20 @@ def keep(
             commit.notes[f"{name} quality"] = measure(commit.replace(name, predictions))
 
         def write_model() -> None:
-            commit.notes.pop(f"{name} model", None)
+            commit.detach(f"{name}_model")
             if model is not None:
-                commit.attach(f"{name} model", model.save)
+                commit.attach(f"{name}_model", model.save)
 
-        write_lookups = [partial(commit.replace, table, rows) for table, rows in (lookups or {}).items()]
-        commit.concurrently([write_predictions, write_model, *write_lookups])
+        side_by_side(store.spark, [write_predictions, write_model, partial(commit.replace_all, lookups or {})])
     logger.info("Quality of %s: %s", name, quality(store, name))
     return store.read(name)
 
 
-def load(store: Store, name: str) -> PipelineModel | None:
-    """The model last kept under ``name``, for scoring; None if there is none."""
-    state = store.snapshot()
-    return PipelineModel.load(state.attachment(f"{name} model")) if f"{name} model" in state.notes else None
+def load(state: Snapshot, name: str) -> PipelineModel | None:
+    """The model last kept under ``name``; None if its training had nothing to learn from."""
+    if name not in state:
+        raise KeyError(f"No model {name} has been trained in {state.root}")
+    return PipelineModel.load(state.folder(f"{name}_model")) if f"{name}_model" in state else None
 
 
 def quality(store: Store, name: str) -> Quality:

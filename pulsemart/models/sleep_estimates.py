@@ -64,6 +64,14 @@ def train_and_evaluate(daily: DataFrame, store: Store, as_of: date) -> DataFrame
     return registry.keep(store, NAME, model, estimates, _quality, {PROFILES: profiles}).drop("usual_score")
 
 
+def apply_kept(daily: DataFrame, store: Store, as_of: date) -> DataFrame:
+    """The kept model's estimates for the nights without a score in the KPI period of ``as_of``."""
+    state = store.snapshot()
+    missing = daily.where(F.col("sleep_score").isNull() & (F.col("stat_date") >= Periods(as_of).current_start))
+    estimates = score(registry.load(state, NAME), state.read(PROFILES), nights(missing))
+    return estimates.select("user_id", "stat_date", "estimated_score")
+
+
 def _shifts(everyone: Row) -> SQLTransformer:
     """The stage that sets values against the account's usual ones, or everyone's for a new account."""
     usual = {name: f"coalesce(usual_{name}, double('{everyone[f'usual_{name}'] or 0}'))" for name in _MEASURED}

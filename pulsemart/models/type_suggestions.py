@@ -1,22 +1,23 @@
 """Suggesting a type for untyped activities from their measurements, never from their name.
 
-Measurements are cut into fixed bands, of which 'missing' is one, and a naive Bayes model counts the
-bands per type. That takes one pass, and the counts do not depend on the order of rows.
+Measurements are cut into fixed bands, of which 'missing' is one, and a naive Bayes model learns how
+often each type falls into each band. Those counts come from one aggregation and are all that the
+fit needs, so its cost and its result do not depend on the number or the order of rows.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.dates import time_literal
+from pulsemart.functions.dates import date_of, time_literal
 from pulsemart.functions.numbers import or_zero
 from pulsemart.models import registry
-from pulsemart.operators.activities import timed_activities
+from pulsemart.operators.activities import distinct_activities
 from pulsemart.operators.metrics import Periods
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
@@ -24,35 +25,53 @@ from pulsemart.sources.store import Store
 NAME = "activity_type_suggestions"
 UNTYPED = "other"
 
-# The model is held in memory, so it learns to suggest only this many of the most common types.
-MAX_TYPES = 500
-
 _HASHED_FEATURES = 1 << 12
+_MISSING_BAND = -1
+
+
+def known_type() -> Column:
+    """An activity's type in lower case; null if it has none that says anything."""
+    return F.nullif(F.lower("activity_type"), F.lit(UNTYPED))
 
 
 def described(activities: DataFrame) -> DataFrame:
-    """The distinct activities with a start time, with ``known_type`` and the ``bands`` of their measurements."""
-    kind = F.lower("activity_type")
+    """The distinct activities with ``known_type`` and ``bands``, a number for each measurement's band."""
 
     def per_minute(column: str) -> Column:
         return F.try_divide(column, "duration_min")
 
-    def growing_bands(value: Column, per_doubling: int) -> Column:
-        return F.floor(F.log2(F.abs(value) + 1) * per_doubling)
-
+    def growing(value: Column, per_doubling: int) -> Column:
+        return F.log2(F.abs(value) + 1) * per_doubling
+
+    scales = [
+        growing(F.col("duration_min"), 3),
+        growing(per_minute("distance_m"), 8),
+        growing(per_minute("calories"), 8),
+        growing(F.col("average_hr"), 18),
+        growing(per_minute("vigorous_intensity_minutes"), 10),
+        F.signum(or_zero(F.array_size("exercise_sets"))),
+    ]
     bands = {
-        "duration": growing_bands(F.col("duration_min"), 3),
-        "speed": growing_bands(per_minute("distance_m"), 8),
-        "burn": growing_bands(per_minute("calories"), 8),
-        "pulse": F.floor(F.col("average_hr") / 5),
-        "vigorous": F.floor(per_minute("vigorous_intensity_minutes") * 10),
-        "sets": or_zero(F.array_size("exercise_sets")) > 0,
+        f"band_{index}": F.coalesce(scale.try_cast("int"), F.lit(_MISSING_BAND)) * len(scales) + index
+        for index, scale in enumerate(scales)
     }
-    rows = timed_activities(
-        activities, F.when(kind != UNTYPED, kind).alias("known_type"), *[band.alias(n) for n, band in bands.items()]
-    )
-    labels = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in bands]
-    return rows.withColumn("bands", F.array(*labels)).drop(*bands)
+    rows = distinct_activities(activities.withColumns(bands), "user_id", known_type().alias("known_type"), *bands)
+    return rows.withColumn("bands", F.array(*bands)).drop(*bands)
+
+
+def train(typed_activities: DataFrame) -> PipelineModel | None:
+    """Fit the model to ``described`` activities that have a known type; None if there are none."""
+    per_band = typed_activities.select("known_type", F.explode("bands").alias("band"))
+    counts = written(per_band.groupBy("known_type", "band").count().withColumn("bands", F.array("band")), NAME)
+    if counts.isEmpty():
+        return None
+    indexer = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(counts)
+    stages = [
+        HashingTF(inputCol="bands", outputCol="features", numFeatures=_HASHED_FEATURES),
+        NaiveBayes(smoothing=0.05, weightCol="count"),
+        IndexToString(inputCol="prediction", outputCol="suggested_type", labels=indexer.labels),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(counts))
 
 
 def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -68,23 +87,19 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def train_and_evaluate(activities: DataFrame, store: Store, as_of: date) -> DataFrame:
     """Learn from the typed activities before the current KPI period, keep the model, and score all others."""
-    rows = written(described(activities), NAME)
-    is_training = F.col("known_type").isNotNull() & (F.col("start_time") < time_literal(Periods(as_of).current_start))
-    by_frequency = rows.where(is_training).groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    types = [row.known_type for row in by_frequency.take(MAX_TYPES)]
-
-    model = None
-    if types:
-        label = F.array_position(F.lit(types), F.col("known_type")) - 1
-        stages = [
-            HashingTF(inputCol="bands", outputCol="features", numFeatures=_HASHED_FEATURES),
-            NaiveBayes(smoothing=0.05),
-            IndexToString(inputCol="prediction", outputCol="suggested_type", labels=types),
-        ]
-        model = Pipeline(stages=stages).fit(rows.withColumn("label", label).where(is_training & (label >= 0)))
-    return registry.keep(store, NAME, model, score(model, rows.where(~is_training)), _quality)
+    timed = activities.where(F.col("start_time").isNotNull())
+    is_training = known_type().isNotNull() & (F.col("start_time") < time_literal(Periods(as_of).current_start))
+    model = train(described(timed.where(is_training)))
+    return registry.keep(store, NAME, model, score(model, described(timed.where(~is_training))), _quality)
+
+
+def apply_kept(activities: DataFrame, store: Store, as_of: date) -> DataFrame:
+    """The kept model's suggestions for all untyped activities that started up to ``as_of``."""
+    untyped = activities.where(known_type().isNull() & (date_of("start_time") <= as_of))
+    return score(registry.load(store.snapshot(), NAME), described(untyped)).drop("known_type")
 
 
 def _quality(suggestions: DataFrame) -> registry.Quality:
     is_right = (F.col("suggested_type") == F.col("known_type")).cast("int")
-    return suggestions.agg(F.count("known_type").alias("activities"), F.avg(is_right).alias("accuracy")).first().asDict()
+    figures = suggestions.agg(F.count("known_type").alias("activities"), F.avg(is_right).alias("accuracy"))
+    return figures.first().asDict()

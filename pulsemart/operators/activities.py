@@ -10,7 +10,7 @@ from pulsemart.functions.numbers import or_zero, round_half_away
 from pulsemart.functions.text import or_else
 from pulsemart.functions.zones import iana_zone, to_utc
 from pulsemart.operators.rows import first_rows
-from pulsemart.operators.skew import Running, heavy_accounts, salted_join, with_running
+from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
 
 # The formats in which an activity can be downloaded, with their file endings.
 DOWNLOAD_FORMATS = {"GPX": "gpx", "TCX": "tcx", "ORIGINAL": "zip", "CSV": "csv"}
@@ -65,7 +65,7 @@ def list_pages(activities: DataFrame, page_size: int = 100) -> DataFrame:
         ["user_id"],
         newest_first(),
         {"place": Running.count()},
-        heavy_accounts(activities),
+        HotKeys.find(activities),
     )
     index = F.col("place") - 1
     own_page = index - index % page_size
@@ -122,11 +122,11 @@ def starts_in_utc(activities: DataFrame, accounts: DataFrame) -> DataFrame:
 
     There is no default zone: without a known one the figures are null.
     """
-    zones = accounts.select("user_id", iana_zone(F.col("time_zone")).alias("zone"))
+    zones = accounts.select("user_id", iana_zone("time_zone").alias("zone"))
     rows = distinct_activities(activities, "user_id", "start_time", "synced_at")
     start_utc = F.col("start_utc")
     return (
-        salted_join(rows, zones, ["user_id"], "left", heavy_accounts(activities), spread_by="activity_id")
+        salted_join(rows, zones, ["user_id"], "left", HotKeys.find(activities), spread_by="activity_id")
         .withColumn("start_utc", to_utc(F.col("start_time"), F.col("zone")))
         .select(
             "activity_id",

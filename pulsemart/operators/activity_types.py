@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import date_of, falls_on
 from pulsemart.functions.numbers import or_zero, total
-from pulsemart.functions.text import or_else
 from pulsemart.operators.activities import distinct_activities, timed_activities
+from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.sources.folders import written
 
 
@@ -16,17 +16,15 @@ def daily_totals_by_parent(
     activities: DataFrame, activity_types: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """Duration and distance per account, day and direct parent type. A top type is its own parent."""
-    parents = activity_types.select(F.col("type_id").alias("parent_type_id"), F.col("type_key").alias("parent_key"))
-    parent_of = activity_types.join(parents, "parent_type_id", "left").select(
-        "type_key", F.coalesce("parent_key", "type_key").alias("parent_type")
-    )
+    types = broadcast_if_small(activity_types)
+    parents = types.select(F.col("type_id").alias("parent_type_id"), F.col("type_key").alias("parent_key"))
+    parent_type = F.coalesce("parent_key", "type_key", F.lit("unknown"))
     in_range = activities.where(falls_on(F.col("start_time"), first_day, last_day))
     return (
-        timed_activities(in_range, F.lower("activity_type").alias("type_key"), "duration_min", "distance_m")
-        .join(parent_of, "type_key", "left")
-        .groupBy(
-            "user_id", date_of("start_time").alias("activity_date"), or_else("parent_type", "unknown").alias("parent_type")
-        )
+        timed_activities(in_range, F.lower("activity_type").alias("kind"), "duration_min", "distance_m")
+        .join(types, F.col("kind") == F.col("type_key"), "left")
+        .join(parents, "parent_type_id", "left")
+        .groupBy("user_id", date_of("start_time").alias("activity_date"), parent_type.alias("parent_type"))
         .agg(
             F.count("*").alias("activity_count"),
             total(F.col("duration_min") * 60).alias("duration_seconds"),
@@ -75,8 +73,7 @@ def subtree_rollup(activity_types: DataFrame, activities: DataFrame) -> DataFram
         distinct_activities(activities, "user_id", F.lower("activity_type").alias("type_key"), "duration_min")
         .groupBy("type_key", "user_id")
         .agg(F.count("*").alias("activities"), total("duration_min").alias("minutes"))
-        .join(activity_types.select("type_key", "type_id"), "type_key")
-        .join(paths, "type_id")
+        .join(broadcast_if_small(activity_types.select("type_key", "type_id").join(paths, "type_id")), "type_key")
         .groupBy(F.col("ancestor_id").alias("type_id"))
         .agg(
             F.sum(F.when(F.col("steps") == 0, F.col("activities"))).alias("own_activities"),

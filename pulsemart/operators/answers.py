@@ -48,8 +48,8 @@ def latest_hrv(accounts: DataFrame, calls: DataFrame, as_of: date, days: int = 3
     """Every account with its most recent heart rate variability answer of the last ``days`` days, if any."""
     recent = calls.where(F.col("calendar_date").between(first_of_last_days(as_of, days), as_of))
     order = ["calendar_date", *CALL_ORDER]
-    latest = newest(usable_calls(recent, "hrv").select("user_id", *order, answer("hrv").alias("hrv")), ["user_id"], order)
-    return accounts.join(latest, "user_id", "left").select(
+    answers = usable_calls(recent, "hrv").select("user_id", *order, answer("hrv").alias("hrv"))
+    return accounts.join(newest(answers, ["user_id"], order), "user_id", "left").select(
         "user_id",
         F.col("calendar_date").alias("found_on"),
         F.datediff(F.lit(as_of), "calendar_date").alias("days_back"),
@@ -67,6 +67,7 @@ def route_training_plans(calls: DataFrame) -> DataFrame:
     plans = F.filter("answer.trainingPlanList", lambda plan: plan["trainingPlanId"].isNotNull())
     first_with_id = F.get(F.filter(plans, lambda plan: plan["trainingPlanId"] == asked_for), 0)
     chosen_id, category = chosen["trainingPlanId"], chosen["trainingPlanCategory"]
+    name = F.coalesce(chosen["name"], chosen_id.cast("string"), F.format_string("Plan %d", asked_for))
     resolution = F.when(asked_for.isNull(), "most_recent").when(chosen.isNull(), "not_listed").otherwise("found")
     return (
         distinct_answers(calls, "training_plans", "plan_id")
@@ -77,7 +78,7 @@ def route_training_plans(calls: DataFrame) -> DataFrame:
             "user_id",
             resolution.alias("resolution"),
             F.coalesce(chosen_id, asked_for).alias("chosen_plan_id"),
-            F.coalesce(chosen["name"], chosen_id.cast("string"), F.format_string("Plan %d", asked_for)).alias("plan_name"),
+            name.alias("plan_name"),
             category.alias("category"),
             F.when(category == ADAPTIVE_CATEGORY, "adaptive").otherwise("standard").alias("route"),
         )

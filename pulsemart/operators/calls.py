@@ -16,6 +16,7 @@ from pulsemart.operators.rows import with_computed
 from pulsemart.sources.payloads import ANSWER_SCHEMAS
 
 CALL_ORDER = ["called_at", "call_id"]
+CALL_ARGUMENTS = ["device_id", "plan_id", "calendar_date"]
 OUTCOMES = ("failed", "no_data", "malformed", "usable")
 
 # HTTP status codes in the order in which they are tried, each with the words that an error text
@@ -31,6 +32,9 @@ UPLOAD_ERRORS = {
 }
 UPLOAD_ENDPOINT = "upload_activity"
 
+# The error classes after which simply asking again will not help.
+NEXT_STEPS = {"400": "give_up", "401": "sign_in", "403": "give_up", "404": "give_up", "429": "wait"}
+
 
 def has_failed() -> Column:
     """Whether a call failed."""
@@ -95,7 +99,7 @@ def arrivals(landed: DataFrame) -> DataFrame:
 
 def log_entries(calls: DataFrame) -> DataFrame:
     """A header and a body per call. Errors and empty answers get uniform JSON bodies."""
-    arguments = F.concat_ws(", ", *[F.col(name).cast("string") for name in ("device_id", "plan_id", "calendar_date")])
+    arguments = F.concat_ws(", ", *[F.col(name).cast("string") for name in CALL_ARGUMENTS])
     closing = F.when(has_failed(), ") [ERROR]").otherwise(")")
     error_body = F.to_json(F.struct(F.col("error_text").alias("error")))
     return calls.select(
@@ -108,8 +112,8 @@ def log_entries(calls: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def error_classes(calls: DataFrame) -> DataFrame:
-    """Each failed call with the first status code that fits it, as text, or 'other'.
+def error_class() -> Column:
+    """The first status code that fits a failed call, as text, or 'other'.
 
     For reads a code fits by status or by text. For uploads the text counts only without a status.
     """
@@ -122,10 +126,39 @@ def error_classes(calls: DataFrame) -> DataFrame:
         ]
         return F.coalesce(*fitting, F.lit("other"))
 
-    error_class = F.when(F.col("endpoint") == UPLOAD_ENDPOINT, first_fitting(UPLOAD_ERRORS, status.isNull())).otherwise(
-        first_fitting(READ_ERRORS, F.lit(True))
+    of_upload, of_read = first_fitting(UPLOAD_ERRORS, status.isNull()), first_fitting(READ_ERRORS, F.lit(True))
+    return F.when(F.col("endpoint") == UPLOAD_ENDPOINT, of_upload).otherwise(of_read)
+
+
+def error_classes(calls: DataFrame) -> DataFrame:
+    """Each failed call once, with its ``error_class``."""
+    failed = calls.where(has_failed())
+    return failed.select("call_id", "user_id", "endpoint", error_class().alias("error_class")).distinct()
+
+
+def unanswered_requests(calls: DataFrame) -> DataFrame:
+    """The reads that failed or were cut off at every attempt, with what the last problem calls for.
+
+    A request is an endpoint with its arguments. An answer that there is no data is an answer.
+    """
+    request = ["user_id", "endpoint", *CALL_ARGUMENTS]
+    problem = F.when(has_failed(), error_class()).when(F.col("outcome") == "malformed", "malformed")
+    next_step = F.coalesce(*[F.when(F.col("last_problem") == code, step) for code, step in NEXT_STEPS.items()])
+    return (
+        with_outcome(calls.where(F.col("endpoint") != UPLOAD_ENDPOINT))
+        .select(*request, *CALL_ORDER, problem.alias("problem"))
+        .distinct()
+        .groupBy(*request)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("called_at").alias("last_called_at"),
+            F.max_by("problem", F.struct(*CALL_ORDER)).alias("last_problem"),
+            F.count("problem").alias("problems"),
+        )
+        .where(F.col("problems") == F.col("attempts"))
+        .withColumn("next_step", or_else(next_step, "retry"))
+        .drop("problems")
     )
-    return calls.where(has_failed()).select("call_id", "user_id", "endpoint", error_class.alias("error_class")).distinct()
 
 
 def hourly_failures(distinct_calls: DataFrame) -> DataFrame:

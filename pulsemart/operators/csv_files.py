@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions import csv_text
+from pulsemart.functions.reuse import evaluated_once
 from pulsemart.functions.text import or_else
 from pulsemart.operators.rows import first_rows, newest, with_computed
 
@@ -111,6 +112,11 @@ def newest_sound_files(files: DataFrame) -> DataFrame:
     return newest(sound_files(files), ["user_id", "file_name"], ["exported_at"])
 
 
+def files_named(files: DataFrame, names: DataFrame) -> DataFrame:
+    """One copy of each file that ``names`` lists by its key. Copies go first, so that none of them crowd the join."""
+    return files.dropDuplicates(FILE_KEY).join(names, FILE_KEY, "left_semi")
+
+
 def opened(sound: DataFrame) -> DataFrame:
     """Replace the text of sound files by ``header``, its fields, and ``records``, the texts after it."""
     lines = F.col("lines")
@@ -128,10 +134,11 @@ def with_column_names(files: DataFrame) -> DataFrame:
 
 
 def header_fields(files: DataFrame) -> DataFrame:
-    """One row per header field of opened files, with the column name that it gets."""
+    """One row per header field of each account's newest sound files, with the column name that it gets."""
+    headers = sound_files(files).select(*FILE_KEY, csv_text.first_record(F.col("file_text")).alias("file_text"))
     names = F.posexplode(F.arrays_zip("header", "cleaned_names", "column_names")).alias("index", "names")
     return (
-        with_column_names(files)
+        with_column_names(opened(newest(headers, ["user_id", "file_name"], ["exported_at"])))
         .select("user_id", "file_name", names)
         .select(
             "user_id",
@@ -145,40 +152,34 @@ def header_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def column_profiles(files: DataFrame, names: str = "header") -> DataFrame:
-    """One row per column of opened files: its name from ``names``, its cell counts and ``fitting_types``.
+def with_profiles(files: DataFrame, names: str = "header") -> DataFrame:
+    """Add to opened files ``profiles``: per column its number, its name from ``names``, its type and cell counts.
 
-    All records are examined. Cells are aggregated in the task that splits their file.
+    All records are examined, in the task that holds the file; each distinct cell is tested once.
     """
-    key = ["user_id", "file_name"]
-    # The names travel as a record of their own, which also keeps the columns of a file without records.
-    is_header, text = F.col("line") == 0, F.col("text")
-    cell = F.when(~is_header, text)
-    return (
-        files.select(*key, names, F.posexplode(F.array_prepend("records", "")).alias("line", "record"))
-        .withColumn("texts", F.when(is_header, F.col(names)).otherwise(csv_text.split_fields(F.col("record"))))
-        .select(*key, "line", F.posexplode("texts").alias("index", "text"))
-        .groupBy(*key, (F.col("index") + 1).alias("column_no"))
-        .agg(
-            F.collect_list(F.when(is_header, text))[0].alias("name"),
-            F.bit_and(csv_text.fitting_types(cell)).alias("fitting_types"),
-            F.count_if(cell != "").alias("filled_cells"),
-            F.count_if(cell == "").alias("empty_cells"),
-        )
-    )
+
+    def profiles(rows: Column) -> Column:
+        def filled_cells(_: Column, index: Column) -> Column:
+            return F.array_remove(F.transform(rows, lambda fields: F.get(fields, index)), "")
+
+        def profile(filled: Column, index: Column) -> Column:
+            return F.struct(
+                (index + 1).alias("column_no"),
+                F.get(names, index).alias("name"),
+                evaluated_once(F.array_distinct(filled), csv_text.detected_type).alias("detected_type"),
+                F.size(filled).cast("bigint").alias("filled_cells"),
+                (F.size(rows) - F.size(filled)).cast("bigint").alias("empty_cells"),
+            )
+
+        return F.transform(F.transform(names, filled_cells), profile)
+
+    return with_computed(files, "profiles", evaluated_once(F.transform("records", csv_text.split_fields), profiles))
 
 
 def detected_schemas(files: DataFrame) -> DataFrame:
-    """Per column of opened files the most specific type that fits all its non-empty cells."""
-    return column_profiles(files).select(
-        "user_id",
-        "file_name",
-        "column_no",
-        F.col("name").alias("source_name"),
-        csv_text.first_fitting_type(F.col("fitting_types")).alias("detected_type"),
-        "filled_cells",
-        "empty_cells",
-    )
+    """Per column of each account's newest sound files the most specific type that fits all its non-empty cells."""
+    profiled = with_profiles(opened(newest_sound_files(files)))
+    return profiled.select("user_id", "file_name", F.inline("profiles")).withColumnRenamed("name", "source_name")
 
 
 def record_cells(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[str]) -> DataFrame:
@@ -186,14 +187,15 @@ def record_cells(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[
 
     Columns are found by their exact header name, once per file. An absent column gives empty cells.
     """
-    places = F.array(*[F.array_position("header", column.header).cast("int") - 1 for column in columns])
-    cells = F.array(*[or_else(F.get("fields", F.col("places")[index]), "") for index in range(len(columns))])
-    records = files.select(*keep, places.alias("places"), "records").select(
-        *keep, "places", F.posexplode("records").alias("index", "record")
-    )
-    return with_computed(records, "fields", csv_text.split_fields(F.col("record"))).select(
-        *keep, (F.col("index") + 1).alias("record_no"), cells.alias("cells")
-    )
+
+    def pick(fields: Column) -> Column:
+        return F.transform("places", lambda place: or_else(F.get(fields, place), ""))
+
+    wanted = F.lit([column.header for column in columns])
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    records = files.withColumn("places", places).select(*keep, "places", F.posexplode("records").alias("index", "text"))
+    cells = evaluated_once(csv_text.split_fields(F.col("text")), pick)
+    return with_computed(records, "cells", cells).select(*keep, (F.col("index") + 1).alias("record_no"), "cells")
 
 
 def typed_records(files: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
@@ -202,15 +204,17 @@ def typed_records(files: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     Absent columns and empty cells are null. So are cells that do not fit their type, which
     ``unreadable_cells`` counts per record.
     """
-    cells = [F.col("cells")[index] for index in range(len(columns))]
-    values = [csv_text.read_cell(cell, column.cell_type) for cell, column in zip(cells, columns)]
-    unreadable = F.array(*[(cell != "") & value.isNull() for cell, value in zip(cells, values)])
-    return record_cells(files, columns, RUN_KEY).select(
-        "user_id",
-        "record_no",
-        "exported_at",
-        *[value.alias(column.name) for value, column in zip(values, columns)],
-        F.size(F.array_remove(unreadable, False)).alias("unreadable_cells"),
+    origin = ["user_id", "record_no", "exported_at"]
+    values = {
+        f"value_{index}": csv_text.read_cell(F.col("cells")[index], column.cell_type)
+        for index, column in enumerate(columns)
+    }
+    read = F.size(F.array_remove(F.array(*[F.isnotnull(name) for name in values]), False))
+    return (
+        record_cells(files, columns, RUN_KEY)
+        .withColumns(values)
+        .select(*origin, *values, F.size(F.array_remove("cells", "")) - read)
+        .toDF(*origin, *[column.name for column in columns], "unreadable_cells")
     )
 
 

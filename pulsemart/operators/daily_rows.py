@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators.calls import answer, usable_calls
-from pulsemart.operators.dumps import family_entries, sample_mean, typed_entry, youth_bonus
+from pulsemart.operators.dumps import BODY_COMP, FITNESS_AGE, family_entries, sample_mean, youth_bonus
 from pulsemart.operators.metrics import KPI_METRICS
+from pulsemart.sources.payloads import BODY_COMP_FIELDS, FITNESS_AGE_FIELDS
 
 DAY_KEY = ["user_id", "stat_date"]
 
@@ -33,17 +34,18 @@ def assemble_days(calls: DataFrame, dumps: DataFrame) -> DataFrame:
     return days.dropna(how="all", subset=columns)
 
 
-def daily_changes(stored: DataFrame, calls: DataFrame) -> DataFrame:
-    """The stored days that later calls speak about and the days not stored yet, as they should be stored.
+def newest_offers(calls: DataFrame) -> DataFrame:
+    """Per account and day the newest non-null value that calls give for each field, with its time."""
+    offers = [F.max(F.when(F.col(f"{n}.value").isNotNull(), F.col(n))).alias(f"{n}_offer") for n in CALL_FIELDS]
+    return _call_offers(calls).groupBy(*DAY_KEY).agg(*offers)
+
+
+def daily_changes(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """The stored days that have later ``newest_offers`` and the days not stored yet, as they should be stored.
 
     Field by field, the newest non-null value offered after the row was synced replaces the stored
     one. ``outcome`` is 'inserted', 'updated', or 'unchanged' if only ``synced_at`` moved.
     """
-    offers = (
-        _call_offers(calls)
-        .groupBy(*DAY_KEY)
-        .agg(*[F.max(F.when(F.col(f"{n}.value").isNotNull(), F.col(n))).alias(f"{n}_offer") for n in CALL_FIELDS])
-    )
     is_new = F.col("synced_at").isNull()
     counting = {
         name: F.when(is_new | (F.col(f"{name}_offer.at") > F.col("synced_at")), F.col(f"{name}_offer"))
@@ -83,13 +85,9 @@ def _dump_offers(dumps: DataFrame) -> DataFrame:
     def offered(family: str, value: Column) -> Column:
         return F.when(F.col("family") == family, _offer("dumped_at", "dump_id", value))
 
-    families = ("body_comp", "fitness_age")
-    entries = family_entries(dumps, *families).withColumns(
-        {family: F.when(F.col("family") == family, typed_entry(family)) for family in families}
-    )
-    return entries.select(
+    return family_entries(dumps, f"{BODY_COMP_FIELDS}, {FITNESS_AGE_FIELDS}", BODY_COMP, FITNESS_AGE).select(
         "user_id",
         F.col("entry_date").alias("stat_date"),
-        offered("body_comp", sample_mean(F.col("body_comp.dateWeightList"), "bodyFat")).alias("body_fat"),
-        offered("fitness_age", youth_bonus(F.col("fitness_age"))).alias("youth_bonus"),
+        offered(BODY_COMP, sample_mean(F.col("entry.dateWeightList"), "bodyFat")).alias("body_fat"),
+        offered(FITNESS_AGE, youth_bonus(F.col("entry"))).alias("youth_bonus"),
     )

@@ -1,6 +1,6 @@
 """Cached dashboard documents: all of an account's rows of one view, in order, as a single JSON array."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -30,7 +30,10 @@ class DocumentKind:
 
 
 HEALTH_KPIS = DocumentKind(
-    "health_kpis", "metric", "current_avg", "metric string, current_avg double, previous_avg double, pct_diff_avg double"
+    "health_kpis",
+    "metric",
+    "current_avg",
+    "metric string, current_avg double, previous_avg double, pct_diff_avg double",
 )
 KPI_DASHBOARD = DocumentKind(
     "kpi_dashboard",
@@ -105,11 +108,13 @@ def document_rows(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     )
 
 
-def headline_figures(documents: DataFrame) -> DataFrame:
+def headline_figures(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The label and figure of every entry of every document, without reading the JSON."""
-    return documents.select(*DOCUMENT_KEY, F.posexplode(F.arrays_zip("labels", "figures"))).select(
+    entries = F.posexplode(F.arrays_zip("labels", "figures")).alias("index", "entry")
+    return documents.select(*DOCUMENT_KEY, *keep, entries).select(
         *DOCUMENT_KEY,
-        (F.col("pos") + 1).alias("entry_no"),
-        F.col("col.labels").alias("label"),
-        F.col("col.figures").alias("figure"),
+        (F.col("index") + 1).alias("entry_no"),
+        F.col("entry.labels").alias("label"),
+        F.col("entry.figures").alias("figure"),
+        *keep,
     )

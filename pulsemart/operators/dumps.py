@@ -3,16 +3,19 @@
 Dumps overlap and may disagree. For each family and day the newest dump with a non-null entry counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import epoch_seconds, from_epoch_millis, parse_date, parse_time
-from pulsemart.functions.json_text import members, objects_of, parse_whole, typed
+from pulsemart.functions.json_text import members, objects_of, parse_as, parse_whole, typed
+from pulsemart.functions.reuse import evaluated_once
 from pulsemart.operators.rows import newest, with_computed
-from pulsemart.sources.payloads import DUMP_FAMILY_SCHEMAS
+from pulsemart.sources.payloads import BODY_COMP_FIELDS, FITNESS_AGE_FIELDS, FITNESS_COMPONENT_FIELDS
 
+BODY_COMP, FITNESS_AGE = "body_comp", "fitness_age"
 DUMP_ORDER = ["dumped_at", "dump_id"]
-_DATED_KEY = r"(?s)\A(.+)_(\d{4}-\d\d-\d\d)\z"
 
 # The measurements of a scale sample and the names of their daily means.
 SAMPLE_MEANS = {
@@ -24,26 +27,32 @@ SAMPLE_MEANS = {
     "muscleMass": "avg_muscle_mass_g",
 }
 
+_DATE_SUFFIX_LENGTH = len("_yyyy-MM-dd")
+
 
 def split_dumps(dumps: DataFrame) -> DataFrame:
-    """One row per key of each dump, with family, entry_date and the variant ``entry``.
+    """One row per key of each dump, whatever its family, with the ``entry`` as JSON text.
 
     ``problem`` marks what cannot be used: a key without a family and a real date, or a whole dump
     that is not a JSON object. Null entries are left out.
     """
-    key = F.col("key")
-    problem = F.when(~F.col("is_object"), "unreadable_dump").when(
-        key.isNotNull() & F.col("entry_date").isNull(), "unusable_key"
+
+    def as_json(texts: Column) -> Column:
+        # Read as text, objects stay JSON but strings lose their quotes.
+        only_objects = F.forall(F.map_values(texts), lambda text: text.isNull() | text.startswith("{"))
+        return F.when(~only_objects, _each_entry(parse_whole(F.col("body")), F.to_json)).otherwise(texts)
+
+    problem = F.when(F.col("is_unreadable"), "unreadable_dump").when(
+        F.col("key").isNotNull() & F.col("entry_date").isNull(), "unusable_key"
     )
     return (
-        with_computed(dumps, "entries", members(parse_whole(F.col("body"))))
-        .select("user_id", *DUMP_ORDER, F.col("entries").isNotNull().alias("is_object"), "entries")
-        .select("user_id", *DUMP_ORDER, "is_object", F.explode_outer("entries").alias("key", "entry"))
-        .withColumn("family", F.regexp_extract(key, _DATED_KEY, 1))
-        .withColumn("entry_date", parse_date(F.regexp_extract(key, _DATED_KEY, 2)))
+        with_computed(dumps, "entries", evaluated_once(parse_as(F.col("body"), "map<string,string>"), as_json))
+        .withColumn("is_unreadable", F.col("entries").isNull())
+        .select("user_id", *DUMP_ORDER, "is_unreadable", F.explode_outer("entries").alias("key", "entry"))
+        .withColumns(_family_and_date())
         .withColumn("problem", problem)
-        .where((key.isNotNull() & ~F.is_variant_null("entry")) | F.col("problem").isNotNull())
-        .drop("is_object")
+        .where(F.col("entry").isNotNull() | F.col("problem").isNotNull())
+        .drop("is_unreadable")
     )
 
 
@@ -55,19 +64,24 @@ def newest_entries(split: DataFrame) -> DataFrame:
         *key,
         "dump_id",
         "dump_count",
-        F.coalesce(F.sort_array(F.map_keys(members("entry"))), F.array()).alias("field_names"),
-        F.to_json("entry").alias("payload"),
+        F.coalesce(F.sort_array(F.json_object_keys("entry")), F.array()).alias("field_names"),
+        F.col("entry").alias("payload"),
     )
 
 
-def family_entries(dumps: DataFrame, *families: str) -> DataFrame:
-    """The usable entries of some families, in all their versions."""
-    return split_dumps(dumps).where(F.col("family").isin(*families) & F.col("entry_date").isNotNull())
+def family_entries(dumps: DataFrame, fields: str, *families: str) -> DataFrame:
+    """All versions of the usable entries of some families, with their declared ``fields`` in ``entry``."""
+    schema = f"struct<{fields}>"
 
+    def read_entry(entry: Column) -> Column:
+        return F.coalesce(typed(entry, schema), F.from_json(F.lit("{}"), schema))
 
-def typed_entry(family: str) -> Column:
-    """The ``entry`` read with the declared schema of its family."""
-    return typed("entry", DUMP_FAMILY_SCHEMAS[family])
+    entries = parse_as(F.col("body"), f"map<string,{schema}>", lambda dump: _each_entry(dump, read_entry))
+    return (
+        dumps.select("user_id", *DUMP_ORDER, F.explode(entries).alias("key", "entry"))
+        .withColumns(_family_and_date())
+        .where(F.col("entry").isNotNull() & F.col("family").isin(*families) & F.col("entry_date").isNotNull())
+    )
 
 
 def sample_mean(samples: Column, field: str) -> Column:
@@ -83,11 +97,11 @@ def youth_bonus(fitness_age_entry: Column) -> Column:
 
 def body_composition(dumps: DataFrame) -> DataFrame:
     """Daily means of the scale samples. A day without a sample keeps its row."""
-    samples = F.col("content")
-    return _newest_content(dumps, "body_comp", objects_of(typed_entry("body_comp")["dateWeightList"])).select(
+    samples = F.col("entry.dateWeightList")
+    return _daily_entries(dumps, BODY_COMP, BODY_COMP_FIELDS).select(
         "user_id",
         "entry_date",
-        F.size(samples).alias("sample_count"),
+        F.size(objects_of(samples)).alias("sample_count"),
         *[sample_mean(samples, field).alias(name) for field, name in SAMPLE_MEANS.items()],
         from_epoch_millis(F.array_max(samples["timestampGMT"])).alias("last_sample_at"),
     )
@@ -99,13 +113,13 @@ def fitness_age_history(dumps: DataFrame) -> DataFrame:
     The service recalculates only now and then, so days with the same ``last_updated`` are one
     snapshot, whose value is that of its latest day. The window holds one row per calendar day.
     """
-    days = _newest_content(dumps, "fitness_age", typed_entry("fitness_age").dropFields("components")).select(
+    days = _daily_entries(dumps, FITNESS_AGE, FITNESS_AGE_FIELDS).select(
         "user_id",
         "entry_date",
-        F.col("content.chronologicalAge").alias("chronological_age"),
-        F.col("content.fitnessAge").alias("fitness_age"),
-        youth_bonus(F.col("content")).alias("youth_bonus"),
-        parse_time(F.col("content.lastUpdated")).alias("last_updated"),
+        F.col("entry.chronologicalAge").alias("chronological_age"),
+        F.col("entry.fitnessAge").alias("fitness_age"),
+        youth_bonus(F.col("entry")).alias("youth_bonus"),
+        parse_time(F.col("entry.lastUpdated")).alias("last_updated"),
     )
     microsecond = (epoch_seconds(F.col("last_updated")) * 1_000_000).cast("bigint")
     earlier = Window.partitionBy("user_id").orderBy(microsecond).rangeBetween(Window.unboundedPreceding, -1)
@@ -116,8 +130,8 @@ def fitness_age_history(dumps: DataFrame) -> DataFrame:
 def fitness_age_components(dumps: DataFrame) -> DataFrame:
     """The components behind each day's fitness age, with the age of the measurement that each carries."""
     return (
-        _newest_content(dumps, "fitness_age", typed_entry("fitness_age")["components"])
-        .select("user_id", "entry_date", F.explode("content").alias("component", "part"))
+        _daily_entries(dumps, FITNESS_AGE, FITNESS_COMPONENT_FIELDS)
+        .select("user_id", "entry_date", F.explode("entry.components").alias("component", "part"))
         .where(F.col("part").isNotNull())
         .select(
             "user_id",
@@ -134,7 +148,16 @@ def fitness_age_components(dumps: DataFrame) -> DataFrame:
     )
 
 
-def _newest_content(dumps: DataFrame, family: str, content: Column) -> DataFrame:
-    """Per account and day ``content`` of the entry that counts; nothing else of an entry is shuffled."""
-    versions = family_entries(dumps, family).select("user_id", "entry_date", *DUMP_ORDER, content.alias("content"))
+def _daily_entries(dumps: DataFrame, family: str, fields: str) -> DataFrame:
+    """Per account and day the entry that counts; nothing but its ``fields`` is parsed or shuffled."""
+    versions = family_entries(dumps, fields, family).select("user_id", "entry_date", *DUMP_ORDER, "entry")
     return newest(versions, ["user_id", "entry_date"], DUMP_ORDER)
+
+
+def _each_entry(dump: Column, read: Callable[[Column], Column]) -> Column:
+    return F.transform_values(members(dump), lambda _, entry: F.when(~F.is_variant_null(entry), read(entry)))
+
+
+def _family_and_date() -> dict[str, Column]:
+    family = F.left("key", F.length("key") - _DATE_SUFFIX_LENGTH)
+    return {"family": family, "entry_date": F.when(family != "", parse_date(F.substring_index("key", "_", -1)))}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.numbers import total
 from pulsemart.operators.csv_files import RUN_KEY
-from pulsemart.operators.skew import Running, heavy_accounts, with_running
+from pulsemart.operators.skew import HotKeys, Running, with_running
 
 COMMITTED, EMPTY, FAILED = "committed", "empty", "failed"
 
@@ -32,7 +32,7 @@ def with_visible_run(ledger: DataFrame) -> DataFrame:
     """Add the run whose state readers saw after each run: the account's newest committed one so far."""
     committed_at = F.when(F.col("status") == COMMITTED, F.col("exported_at"))
     visible = {"visible_run": Running.max(committed_at)}
-    return with_running(ledger, ["user_id"], [F.asc("exported_at")], visible, heavy_accounts(ledger))
+    return with_running(ledger, ["user_id"], [F.asc("exported_at")], visible, HotKeys.find(ledger))
 
 
 def newest_successful_runs(ledger: DataFrame) -> DataFrame:

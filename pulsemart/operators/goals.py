@@ -169,7 +169,7 @@ def week_pace(
         F.greatest(minutes_ahead, F.lit(-_MAX_ZONE_OFFSET // timedelta(minutes=1))).alias("minutes_ahead"),
     ).agg(*goal_totals(goals))
 
-    zone = or_else(iana_zone(F.col("time_zone")), "UTC")
+    zone = or_else(iana_zone("time_zone"), "UTC")
     monday = week_start("local_now")
     clocks = accounts.select("user_id", to_wall_clock(utc_now, zone).alias("local_now")).select(
         "user_id",

@@ -160,7 +160,9 @@ def weekly_backfill(
     )
 
 
-def cohort_compare(daily: DataFrame, accounts: DataFrame, periods: Periods, metrics: Metrics = KPI_METRICS) -> DataFrame:
+def cohort_compare(
+    daily: DataFrame, accounts: DataFrame, periods: Periods, metrics: Metrics = KPI_METRICS
+) -> DataFrame:
     """The comparison of means for each decade of age and for everyone.
 
     Values are summed per account before the join, which also makes the account counts plain counts.

@@ -31,7 +31,7 @@ _SECONDS_PER_DAY = 24 * 3600
 def with_verdict(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """Add ``is_valid`` and ``reasons``, the names of all ``faults`` that are true of a row, in order."""
     reasons = F.array_compact(F.array(*[F.when(is_fault, name) for name, is_fault in faults.items()]))
-    return rows.withColumn("reasons", reasons).select(*rows.columns, (F.size("reasons") == 0).alias("is_valid"), "reasons")
+    return rows.withColumns({"is_valid": F.size(reasons) == 0, "reasons": reasons})
 
 
 def normalized_weigh_ins(calls: DataFrame) -> DataFrame:

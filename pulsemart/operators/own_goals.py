@@ -9,7 +9,7 @@ from pulsemart.functions.dates import monday_of, time_literal
 from pulsemart.functions.numbers import or_zero, round_half_away
 from pulsemart.operators.goals import MATCH_FIELDS, MEASURES, measured_amount
 from pulsemart.operators.rows import first_rows
-from pulsemart.operators.skew import Running, heavy_accounts, with_running
+from pulsemart.operators.skew import HotKeys, Running, with_running
 
 # Stands for the rule of a goal that counts every activity.
 _ANY_FIELD = "*"
@@ -24,11 +24,11 @@ def goal_status(as_of: date) -> Column:
 def list_by_status(user_goals: DataFrame, as_of: date) -> DataFrame:
     """Every goal with its status, numbered within account and status, the latest start first."""
     numbered = with_running(
-        user_goals.select("goal_id", "user_id", "goal_name", "starts_on", "ends_on", goal_status(as_of).alias("status")),
+        user_goals.withColumn("status", goal_status(as_of)),
         ["user_id", "status"],
         [F.desc("starts_on"), F.asc("goal_id")],
         {"list_no": Running.count()},
-        heavy_accounts(user_goals),
+        HotKeys.find(user_goals),
     )
     return numbered.select(
         "goal_id",

@@ -1,10 +1,12 @@
 """Fetched pages of the activity list: from nested JSON to flat activities, and into the activity store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import parse_time
-from pulsemart.functions.json_text import parse_whole, typed
+from pulsemart.functions.json_text import parse_as
 from pulsemart.functions.numbers import or_zero
 from pulsemart.operators.rows import newest, with_computed
 from pulsemart.operators.training import HEART_RATE_ZONES
@@ -23,19 +25,19 @@ def page_items(pages: DataFrame) -> DataFrame:
     ``problem`` marks what cannot be used: an element without an id, or a whole page that is not a
     JSON array. ``is_first_on_page`` is true once per page and activity.
     """
-    item, activity_id = F.col("item"), F.col("item.activityId")
-    problem = F.when(F.col("ids").isNull(), "unreadable_page").when(or_zero(activity_id) == 0, "no_activity_id")
+    items, activity_id = F.col("items"), F.col("item.activityId")
+    problem = F.when(F.col("index").isNull(), "unreadable_page").when(or_zero(activity_id) == 0, "no_activity_id")
     return (
-        with_computed(pages, "items", typed(parse_whole(F.col("body")), ACTIVITY_PAGE_SCHEMA))
-        .select(*_PAGE, F.col("items.activityId").alias("ids"), "items")
-        .where(F.col("ids").isNull() | (F.size("ids") > 0))
-        .select(*_PAGE, "ids", F.posexplode_outer("items").alias("index", "item"))
+        with_computed(pages, "items", parse_as(F.col("body"), ACTIVITY_PAGE_SCHEMA))
+        .where(items.isNull() | (F.size(items) > 0))
+        .withColumn("ids", items["activityId"])
+        .select(*_PAGE, "ids", F.posexplode_outer(items).alias("index", "item"))
         .select(
             *_PAGE,
             (F.col("index") + 1).alias("place"),
             problem.alias("problem"),
             (F.array_position("ids", activity_id) == F.col("index") + 1).alias("is_first_on_page"),
-            *_flat_activity(item),
+            *_flat_activity(F.col("item")),
         )
     )
 
@@ -59,21 +61,31 @@ def fetch_history(items: DataFrame, *columns: str) -> DataFrame:
     ).drop(*VERSION_ORDER, "is_first_on_page")
 
 
-def activity_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    """The newest fetched version of each activity as a row of the store, with its ``outcome``.
+def fetched_versions(pages: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
+    """The newest version of each fetched activity in those ``stored_columns`` that pages can fill."""
+    items = page_items(pages)
+    carried = [name for name in stored_columns if name in items.columns and name not in ("activity_id", "user_id")]
+    return newest_versions(items, *carried).withColumnRenamed("fetched_at", "synced_at")
+
 
-    A version is 'inserted', 'updated', or 'stale' if the stored one was synced after it was fetched.
-    It brings all its values, nulls too; columns that pages do not carry keep their stored values.
+def activity_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Each of the ``fetched_versions`` as it should be stored, with its ``outcome``.
+
+    A version is 'inserted' or 'updated' with all its values, nulls too; columns that pages do not
+    carry keep theirs. If the stored row was synced after that fetch, it stays and is marked 'stale'.
     """
-    items = page_items(pages)
-    fetched = [name for name in stored.columns if name in items.columns and name not in ("activity_id", "user_id")]
-    incoming = newest_versions(items, *fetched).withColumnRenamed("fetched_at", "synced_at")
-    kept = [name for name in stored.columns if name not in incoming.columns]
-    stored_at = F.col("stored_at")
-    outcome = F.when(stored_at.isNull(), "inserted").when(F.col("synced_at") >= stored_at, "updated").otherwise("stale")
-    return incoming.join(
-        stored.select("activity_id", F.col("synced_at").alias("stored_at"), *kept), "activity_id", "left"
-    ).select(*stored.columns, outcome.alias("outcome"))
+    is_stale = F.col("new.synced_at") < F.col("old.synced_at")
+
+    def merged(name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        return (F.when(is_stale, old).otherwise(new) if name in fetched.columns else old).alias(name)
+
+    outcome = F.when(is_stale, "stale").when(~is_stale, "updated").otherwise("inserted")
+    return (
+        fetched.alias("new")
+        .join(stored.alias("old"), F.col("new.activity_id") == F.col("old.activity_id"), "left")
+        .select(*map(merged, stored.columns), outcome.alias("outcome"))
+    )
 
 
 def _flat_activity(item: Column) -> list[Column]:

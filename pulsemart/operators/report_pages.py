@@ -24,9 +24,10 @@ _FOOT = "<footer>These figures come from a wearable device and are not medical a
 
 
 def render_pages(reports: DataFrame) -> DataFrame:
-    """A page per health report: user_id, file_name, the titles of its ``empty_sections``, and ``html``.
+    """A page per health report: user_id, its file's ``path``, the titles of its ``empty_sections``, and ``html``.
 
-    A section without data shows a notice instead. All text from the data is escaped.
+    A section without data shows a notice instead. All text from the data is escaped. Files are
+    spread over folders by the last two digits of the account's id.
     """
     sections = {
         "Today": (_today(), "No summary has arrived for this day."),
@@ -42,12 +43,13 @@ def render_pages(reports: DataFrame) -> DataFrame:
     ]
     heading = _join("Health report: ", escape_html(F.col("full_name")))
     byline = _join(F.col("report_date").cast("string"), ", units: ", escape_html(F.col("unit_system")))
+    page = _join(_HEAD, _tag("title", heading), "\n", _tag("h1", heading), _tag("p", byline), "\n", *body, _FOOT)
     empty = F.array(*[F.when(content.isNull(), title) for content, title in zip(contents, sections)])
     return reports.withColumn("contents", F.array(*[content for content, _ in sections.values()])).select(
         "user_id",
-        F.format_string("health_report_%d.html", "user_id").alias("file_name"),
+        F.format_string("%02d/health_report_%d.html", F.pmod("user_id", 100), "user_id").alias("path"),
         F.array_compact(empty).alias("empty_sections"),
-        _join(_HEAD, _tag("title", heading), "\n", _tag("h1", heading), _tag("p", byline), "\n", *body, _FOOT).alias("html"),
+        page.alias("html"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import first_of_last_days
-from pulsemart.functions.numbers import or_zero, round_half_up
+from pulsemart.functions.numbers import round_half_up
 from pulsemart.functions.text import or_else, unless_empty
 from pulsemart.operators.activities import recent_cards
 from pulsemart.operators.calls import newest_answers
@@ -51,13 +51,13 @@ def _day_and_trend(calls: DataFrame, as_of: date) -> DataFrame:
     in_trend = (F.col("endpoint") == "user_summary") & day.between(first_of_last_days(as_of, TREND_DAYS), as_of)
     answers = newest_answers(calls.where((day == as_of) | in_trend), ["user_id", "calendar_date"], *_ENDPOINTS)
 
-    def counted(endpoint: str, field: str) -> Column:
-        return F.when(F.col(f"has_{endpoint}"), or_zero(f"{endpoint}.{field}"))
+    def counted(endpoint: str, field: str, default: int = 0) -> Column:
+        return F.when(F.col(f"has_{endpoint}"), F.coalesce(f"{endpoint}.{field}", F.lit(default)))
 
     battery = F.try_element_at("body_battery", F.lit(-1))
     figures = {
         "steps": counted("user_summary", "totalSteps"),
-        "step_goal": F.when(F.col("has_user_summary"), F.coalesce("user_summary.dailyStepGoal", F.lit(DEFAULT_STEP_GOAL))),
+        "step_goal": counted("user_summary", "dailyStepGoal", DEFAULT_STEP_GOAL),
         "calories": counted("user_summary", "totalKilocalories"),
         "active_calories": counted("user_summary", "activeKilocalories"),
         "distance_km": round_half_up(counted("user_summary", "totalDistanceMeters") / 1000, 2),

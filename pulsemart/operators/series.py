@@ -5,12 +5,13 @@ Copies are removed before any window runs, so a window holds at most one row per
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import first_of_last_days
-from pulsemart.functions.numbers import round_half_away
+from pulsemart.functions.numbers import or_zero, round_half_away
 from pulsemart.operators.kpis import RECENT_DAYS
 from pulsemart.operators.metrics import KPI_METRICS, PERIOD_DAYS, Metrics, distinct_days, measured_rows, row_per_metric
 from pulsemart.operators.rows import first_rows
@@ -21,29 +22,36 @@ _TRAILING_SPANS = {"7d": RECENT_DAYS, "6w": PERIOD_DAYS}
 def trailing_averages(daily: DataFrame, metrics: Metrics = KPI_METRICS) -> DataFrame:
     """Each measured value with the mean and number of values in the 7 and 42 calendar days up to it."""
     by_day = Window.partitionBy("user_id").orderBy("day_no")
-    frames = {span: by_day.rangeBetween(1 - days, 0) for span, days in _TRAILING_SPANS.items()}
-    figures = [(kind, span) for span in frames for kind in ("avg", "count")]
-    windowed = (
-        distinct_days(daily, *metrics)
-        .withColumn("day_no", F.unix_date("stat_date"))
-        .withColumns(
-            {
-                f"{column}_{kind}_{span}": F.call_function(kind, column).over(frames[span])
-                for column in metrics
-                for kind, span in figures
-            }
-        )
-    )
+    is_whole = {name: kind in ("int", "bigint") for name, kind in daily.dtypes}
+
+    # Spark adds a sliding frame up anew for every row. The difference of two running totals costs
+    # the same for any span, but is exact only for whole numbers.
+    def trailing(aggregate: Column, days: int, whole: bool) -> Column:
+        if not whole:
+            return aggregate.over(by_day.rangeBetween(1 - days, 0))
+        so_far, before = (aggregate.over(by_day.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -days))
+        return so_far - or_zero(before)
+
+    totals = {}
+    for column, (span, days) in product(metrics, _TRAILING_SPANS.items()):
+        totals[f"{column}_sum_{span}"] = trailing(F.sum(column), days, is_whole[column]).cast("double")
+        totals[f"{column}_count_{span}"] = trailing(F.count(column), days, whole=True)
 
     def figures_of(column: str) -> list[Column]:
-        trailing = [F.col(f"{column}_{kind}_{span}").alias(f"{kind}_{span}") for kind, span in figures]
-        return [F.col(column).cast("double").alias("metric_value"), *trailing]
+        names = [f"{kind}_{span}" for kind, span in product(("sum", "count"), _TRAILING_SPANS)]
+        return [F.col(column).cast("double").alias("metric_value"), *[F.col(f"{column}_{n}").alias(n) for n in names]]
 
+    shown = []
+    for span in _TRAILING_SPANS:
+        mean = F.try_divide(f"sum_{span}", f"count_{span}")
+        shown += [round_half_away(mean, 2).alias(f"avg_{span}"), f"count_{span}"]
     return (
-        windowed.select("user_id", "stat_date", row_per_metric(metrics, figures_of))
+        distinct_days(daily, *metrics)
+        .withColumn("day_no", F.unix_date("stat_date"))
+        .withColumns(totals)
+        .select("user_id", "stat_date", row_per_metric(metrics, figures_of))
         .where(F.col("metric_value").isNotNull())
-        .withColumns({f"avg_{span}": round_half_away(F.col(f"avg_{span}"), 2) for span in frames})
-        .select("user_id", "metric", "stat_date", "metric_value", *[f"{kind}_{span}" for kind, span in figures])
+        .select("user_id", "metric", "stat_date", "metric_value", *shown)
     )
 
 
@@ -69,7 +77,9 @@ def carry_forward(daily: DataFrame, columns: Sequence[str] = ("body_fat", "vo2_m
     )
 
 
-def trend_lines(daily: DataFrame, as_of: date, days: int = 2 * PERIOD_DAYS, metrics: Metrics = KPI_METRICS) -> DataFrame:
+def trend_lines(
+    daily: DataFrame, as_of: date, days: int = 2 * PERIOD_DAYS, metrics: Metrics = KPI_METRICS
+) -> DataFrame:
     """The least squares line through each metric's values of the last ``days`` days."""
     recent = daily.where(F.col("stat_date").between(first_of_last_days(as_of, days), as_of))
     value, day = F.col("metric_value"), F.datediff("stat_date", F.lit(as_of))
@@ -97,6 +107,14 @@ def trend_lines(daily: DataFrame, as_of: date, days: int = 2 * PERIOD_DAYS, metr
     )
 
 
+def newest_values(daily: DataFrame, count: int, metrics: Metrics = KPI_METRICS) -> DataFrame:
+    """The last ``count`` measured values of each account and metric, chosen before the table is made long."""
+    newer = Window.partitionBy("user_id").orderBy(F.desc("stat_date")).rowsBetween(Window.unboundedPreceding, 0)
+    kept = {column: F.when(F.count(column).over(newer) <= count, F.col(column)) for column in metrics}
+    per_metric = row_per_metric(metrics, lambda column: [F.col(column).cast("double").alias("metric_value")])
+    return distinct_days(daily, *metrics).withColumns(kept).select("user_id", "stat_date", per_metric).dropna()
+
+
 def latest_two(values: DataFrame) -> DataFrame:
     """Per account and metric the newest and second-newest of the distinct dates in ``values``."""
     key = ["user_id", "metric"]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pulsemart.functions.dates import month_start, week_start
 from pulsemart.operators.metrics import KPI_METRICS, Metrics, measured_rows
 
-# A frequent-items sketch that tracks n items is off by at most this many n-ths of all rows.
-_FREQUENT_ITEMS_ERROR = 3.5
-# Sketches of the input partitions are merged in this many tasks before the final merge.
-_MERGE_TASKS = 64
+# A frequent-items sketch that tracks n items overcounts by at most 3.5 n-ths of its rows, and
+# leaves out only items with at most twice that.
+_FREQUENT_ITEMS_ERROR = 7
+# Sketches of the input partitions are merged in this many tasks, whose estimates are then added up.
+_MERGE_TASKS = 256
 
 
 def monthly_percentiles(
@@ -59,23 +60,21 @@ def active_accounts(activities: DataFrame, weeks: int = 6, precision_bits: int =
     )
 
 
-def frequent_names(activities: DataFrame, min_share: float = 0.002, error: float = 0.0004) -> DataFrame:
+def frequent_names(activities: DataFrame, min_share: float = 0.002, error: float = 0.0005) -> DataFrame:
     """The activity names, in lower case, that make up at least ``min_share`` of all named rows.
 
     Counts are off by at most ``error`` of those rows, so names that fall short of the share by up
     to twice that may appear too. Only sketches are shuffled, however many names there are.
     """
+    named = activities.where(F.col("activity_name").isNotNull())
     tracked = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    most_that_qualify = F.lit(math.ceil(1 / (min_share - 2 * error)))
-    sketch = F.call_function("approx_top_k_accumulate", F.lower("activity_name"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        activities.where(F.col("activity_name").isNotNull())
-        .select("activity_name", (F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
-        .groupBy("merge_task")
-        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_that_qualify)), "total_rows")
-        .where(F.col("count") >= (min_share - error) * F.col("total_rows"))
-        .select(F.col("item").alias("name_key"), F.col("count").alias("estimated_count"), "total_rows")
+        named.select(F.lower("activity_name").alias("name"), (F.spark_partition_id() % _MERGE_TASKS).alias("task"))
+        .groupBy("task")
+        .agg(F.call_function("approx_top_k", F.col("name"), tracked, tracked).alias("estimates"))
+        .select(F.inline("estimates"))
+        .groupBy(F.col("item").alias("name_key"))
+        .agg(F.sum("count").alias("estimated_count"))
+        .withColumn("total_rows", named.agg(F.count("*")).scalar())
+        .where(F.col("estimated_count") >= (min_share - error) * F.col("total_rows"))
     )

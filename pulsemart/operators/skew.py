@@ -1,99 +1,133 @@
-"""Joins and running totals for tables in which one account can hold a large part of all rows.
+"""Joins and running totals for tables in which one key, such as a shared account, holds much of the rows.
 
 Most operators aggregate before they shuffle and need nothing from here. These are for the rest,
-where each single row must meet its account's data or learn its place in the account's order.
+where each single row must meet its key's data or learn its place in the key's order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsemart.sources.folders import checkpointed
+from pulsemart.sources.folders import written
 
-HEAVY_ROWS_SETTING = "spark.pulsemart.heavyAccountRows"
-DEFAULT_HEAVY_ROWS = 30_000
+# However the rows are spread, a key with no more rows than this is not worth splitting.
+HOT_KEY_ROWS_SETTING = "spark.pulsemart.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 30_000
 
-# An account outside the largest thousand holds under a thousandth of the rows. It takes the
-# ordinary path, which gives the same result.
-_MAX_HEAVY_ACCOUNTS = 1000
+MAX_BROADCAST_ROWS = 100_000
 
 
-def heavy_accounts(rows: DataFrame) -> list[int]:
-    """The accounts with too many rows for one task, found by a scan of ``user_id`` alone."""
-    threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    sizes = rows.groupBy("user_id").count().where(F.col("count") > threshold)
-    return [row.user_id for row in sizes.orderBy(F.desc("count"), "user_id").take(_MAX_HEAVY_ACCOUNTS)]
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a column that hold more than one task's share of the rows.
 
+    There are always fewer of them than tasks. Results never depend on which values count as hot.
+    """
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, heavy: Sequence[int], spread_by: str
-) -> DataFrame:
-    """Inner or left join on columns that include ``user_id``, with heavy accounts spread over all tasks.
+    column: str
+    values: Sequence[int | str]
 
-    Their rows are dealt out by the hash of ``spread_by``, and only their lookup rows are repeated.
-    """
-    if not heavy:
-        return rows.join(lookup, list(on), how)
-    salts = F.when(F.col("user_id").isin(list(heavy)), _task_count(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    @classmethod
+    def find(cls, rows: DataFrame, column: str = "user_id") -> Self:
+        """Count the rows per value, in a scan of that column alone. It may not hold nulls."""
+        floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        tasks = task_count(rows)
+        largest = rows.rollup(column).count().where(F.col("count") > floor).orderBy(F.desc("count"))
+        sizes = dict(largest.take(tasks + 1))
+        total = sizes.pop(None, 0)
+        return cls(column, sorted(value for value, size in sizes.items() if size > total / tasks))
+
+    def holds_row(self) -> Column:
+        """Whether a row belongs to one of the hot values."""
+        return F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over a row and all rows before it, which can be put together from slices."""
+    """An aggregate over the rows up to the present one, which can be put together from slices."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    includes_row: bool = True
 
     @classmethod
-    def sum(cls, value: Column) -> "Running":
+    def sum(cls, value: Column) -> Self:
         """The sum of the non-null values so far."""
         return cls(value, F.sum, lambda before, within: F.coalesce(before + within, before, within))
 
     @classmethod
-    def max(cls, value: Column) -> "Running":
-        """The greatest value so far."""
-        return cls(value, F.max, F.greatest)
+    def max(cls, value: Column, includes_row: bool = True) -> Self:
+        """The greatest value so far, with or without the present row's."""
+        return cls(value, F.max, F.greatest, includes_row)
 
     @classmethod
-    def count(cls) -> "Running":
+    def count(cls) -> Self:
         """The number of the row, from 1."""
         return cls.sum(F.lit(1))
 
+    def over(self, ordered: WindowSpec) -> Column:
+        """The aggregate within one window."""
+        last_row = Window.currentRow if self.includes_row else -1
+        return self.aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, last_row))
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a narrow lookup for broadcast, which no hot key can slow down, after counting that it is small."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys, spread_by: str
+) -> DataFrame:
+    """Inner or left join on columns that include the ``hot`` one, with hot keys spread over all tasks.
+
+    Their rows, which should be distinct, are dealt out by the hash of ``spread_by``. Only their
+    lookup rows are repeated.
+    """
+    if not hot.values:
+        return rows.join(lookup, list(on), how)
+    salts = F.when(hot.holds_row(), task_count(rows)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running], heavy: Sequence[int]
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running], hot: HotKeys
 ) -> DataFrame:
-    """Add running aggregates per ``key``, which includes ``user_id``, along an order without ties.
+    """Add running aggregates per ``key``, which includes the ``hot`` column, along an order without ties.
 
-    Ordinary accounts take a plain window. The rows of heavy accounts are cut into sorted slices
-    of equal size; each slice runs its own window and starts from the total of the slices before it.
+    Ordinary keys take a plain window. The rows of hot keys are cut into sorted slices of equal
+    size; each slice runs its own window and starts from the total of the slices before it.
     """
-    if not heavy:
+    if not hot.values:
         return _run_within(rows, key, order, totals)
-    is_heavy = F.col("user_id").isin(list(heavy))
-    ordinary = _run_within(rows.where(~is_heavy), key, order, totals)
-    return ordinary.unionByName(_run_in_slices(rows.where(is_heavy), key, order, totals))
+    ordinary = _run_within(rows.where(~hot.holds_row()), key, order, totals)
+    return ordinary.unionByName(_run_in_slices(rows.where(hot.holds_row()), key, order, totals))
 
 
 def _run_within(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running]
 ) -> DataFrame:
-    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
+    ordered = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumns({name: total.over(ordered) for name, total in totals.items()})
 
 
 def _run_in_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running]
 ) -> DataFrame:
-    # Range boundaries come from a sample, so the slices are fixed before they are read twice.
-    ranged = rows.repartitionByRange(_task_count(rows), *key, *order)
-    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+    # Range boundaries come from a sample, so the slices are written down before they are read twice.
+    ranged = rows.repartitionByRange(task_count(rows), *key, *order)
+    sliced = written(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_key = [*key, "_slice"]
 
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +138,3 @@ def _run_in_slices(
     return within.select(
         *rows.columns, *[t.combine(F.col(f"_before_{name}"), F.col(name)).alias(name) for name, t in totals.items()]
     )
-
-
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import date_of, falls_on, month_start, week_start
-from pulsemart.functions.numbers import total
+from pulsemart.functions.numbers import or_zero, total
 from pulsemart.operators.activities import distinct_activities, timed_activities
-from pulsemart.operators.skew import heavy_accounts, salted_join
+from pulsemart.operators.skew import HotKeys, Running, with_running
 
 # The kinds of personal record and the columns that they are set in.
 RECORD_KINDS = {"distance": "distance_m", "duration": "duration_min", "calories": "calories"}
@@ -16,44 +16,31 @@ HEART_RATE_ZONES = {zone: f"hr_zone_{zone}_s" for zone in range(1, 6)}
 
 
 def personal_records(activities: DataFrame) -> DataFrame:
-    """Per account, type and kind: the best value, the first activity to reach it, and the record it beat.
-
-    One aggregation finds the records and a second the best earlier value, so no account is ever
-    sorted. Copies cannot change a maximum and need not be removed.
-    """
+    """Per account, type and kind: the best value, the first activity to reach it, and the record it beat."""
     key = ["user_id", "activity_type"]
-    rows = activities.where(F.col("start_time").isNotNull() & F.col("activity_type").isNotNull()).select(
-        "user_id",
+    efforts = timed_activities(
+        activities.where(F.col("activity_type").isNotNull()),
         F.lower("activity_type").alias("activity_type"),
-        F.struct("start_time", "activity_id").alias("moment"),
         *[F.when(F.col(column) > 0, F.col(column)).alias(kind) for kind, column in RECORD_KINDS.items()],
     )
+    to_beat = {f"{kind}_to_beat": Running.max(F.col(kind), includes_row=False) for kind in RECORD_KINDS}
 
-    def best_and_earliest(kind: str):
-        return F.min(F.when(F.col(kind).isNotNull(), F.struct((-F.col(kind)).alias("negated"), "moment")))
-
-    def record(kind: str):
-        best = F.col(f"best_{kind}")
-        return F.struct(
+    def record(kind: str) -> Column:
+        value, beaten = F.col(kind), F.col(f"{kind}_to_beat")
+        figures = F.struct(
             F.lit(kind).alias("record_kind"),
-            (-best["negated"]).alias("record_value"),
-            best["moment"]["activity_id"].alias("activity_id"),
-            best["moment"]["start_time"].alias("set_at"),
-            F.col(f"before_{kind}").alias("previous_record"),
+            value.alias("record_value"),
+            "activity_id",
+            F.col("start_time").alias("set_at"),
+            beaten.alias("previous_record"),
         )
+        return F.max(F.when(value > or_zero(beaten), figures))
 
-    records = rows.groupBy(*key).agg(*[best_and_earliest(kind).alias(f"best_{kind}") for kind in RECORD_KINDS])
     return (
-        salted_join(rows, records, key, "inner", heavy_accounts(activities), spread_by="moment")
-        .groupBy(*records.columns)
-        .agg(
-            *[
-                F.max(F.when(F.col("moment") < F.col(f"best_{kind}.moment"), F.col(kind))).alias(f"before_{kind}")
-                for kind in RECORD_KINDS
-            ]
-        )
-        .select(*key, F.inline(F.array(*[record(kind) for kind in RECORD_KINDS])))
-        .where(F.col("record_value").isNotNull())
+        with_running(efforts, key, [F.asc("start_time"), F.asc("activity_id")], to_beat, HotKeys.find(activities))
+        .groupBy(*key)
+        .agg(F.array_compact(F.array(*map(record, RECORD_KINDS))).alias("records"))
+        .select(*key, F.inline("records"))
     )
 
 
@@ -80,11 +67,12 @@ def zone_shares(activities: DataFrame) -> DataFrame:
 def weekly_intensity(activities: DataFrame) -> DataFrame:
     """Intensity minutes for every week from an account's first activity to its last; idle weeks show 0."""
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(date_of("start_time")))
+    vigorous_weekdays = F.bit_or(F.when(F.col("vigorous_intensity_minutes") > 0, weekday_bit).otherwise(0))
     figures = {
         "moderate_minutes": total("moderate_intensity_minutes"),
         "vigorous_minutes": total("vigorous_intensity_minutes"),
         "activity_count": F.count("*"),
-        "vigorous_days": F.bit_count(F.bit_or(F.when(F.col("vigorous_intensity_minutes") > 0, weekday_bit).otherwise(0))),
+        "vigorous_days": F.bit_count(vigorous_weekdays),
     }
     next_active = F.lead("active_week").over(Window.partitionBy("user_id").orderBy("active_week"))
     is_active = F.col("week_start") == F.col("active_week")

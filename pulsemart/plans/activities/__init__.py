@@ -90,6 +90,11 @@ def gear_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return equipment.gear_usage(*read_tables(spark, data_dir, "gear", "activities"))
 
 
+def gear_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activities behind each piece of gear's time of use, one line each, to see how it wore over time."""
+    return equipment.gear_log(read_table(spark, data_dir, "activities"))
+
+
 def gear_stats_first_three(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activities and kilometres of the three oldest pieces of gear of each account."""
     return equipment.first_gear_stats(*read_tables(spark, data_dir, "gear", "activities"))

@@ -29,6 +29,11 @@ def call_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.error_classes(read_table(spark, data_dir, "api_calls"))
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that never got an answer, as a work list for the next extraction."""
+    return calls.unanswered_requests(read_table(spark, data_dir, "api_calls"))
+
+
 def weigh_ins_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh-ins in one shape, whatever field names, units and time formats they came in."""
     return measurements.normalized_weigh_ins(read_table(spark, data_dir, "api_calls"))

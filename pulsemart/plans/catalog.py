@@ -1,10 +1,11 @@
-"""All plans by name, for the command line."""
+"""All plans and models by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pulsemart.models import cardio_forecast, habit_clusters, sleep_estimates, type_suggestions
 from pulsemart.plans import (
     activities,
     calls,
@@ -27,3 +28,11 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
     for name, plan in vars(module).items()
     if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# Per model: the table that it reads, and the function of (rows, store, as_of) that applies it without training.
+SCORERS: dict[str, tuple[str, Callable[..., DataFrame]]] = {
+    cardio_forecast.NAME: ("activities", cardio_forecast.apply_kept),
+    type_suggestions.NAME: ("activities", type_suggestions.apply_kept),
+    sleep_estimates.NAME: ("daily_stats", sleep_estimates.apply_kept),
+    habit_clusters.NAME: ("activities", habit_clusters.apply_kept),
+}

@@ -19,11 +19,6 @@ def past_week(as_of: date) -> tuple[date, date]:
     return as_of - timedelta(weeks=1), as_of
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """``out_dir``, or a new folder in the shared scratch space."""
-    return out_dir or fresh_folder(spark, "output")
-
-
 def output_store(spark: SparkSession, out_dir: str | None) -> Store:
-    """The store in the ``output_folder``."""
-    return Store(spark, output_folder(spark, out_dir))
+    """The store in ``out_dir``, or a new one in the shared scratch space."""
+    return Store(spark, out_dir or fresh_folder(spark, "output"))

@@ -5,17 +5,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.jobs import export
-from pulsemart.plans.defaults import AS_OF, NOW, output_folder, output_store, past_week
-from pulsemart.sources.exports import write_json
+from pulsemart.operators.export_checks import control_totals, exported_activities
+from pulsemart.plans.defaults import AS_OF, NOW, output_store, past_week
 from pulsemart.sources.tables import read_table
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the daily and activity tables as CSV, and take control totals from the files."""
     tables = {name: read_table(spark, data_dir, name) for name in ("daily_stats", "activities")}
-    read_back = export.export_csv(tables, output_folder(spark, out_dir))
-    return export.control_totals(read_back["daily_stats"], "daily_stats", "stat_date", "total_steps").union(
-        export.control_totals(read_back["activities"], "activities", "start_time", "vigorous_intensity_minutes")
+    read_back = export.export_csv(tables, output_store(spark, out_dir))
+    return control_totals(read_back["daily_stats"], "daily_stats", "stat_date", "total_steps").union(
+        control_totals(read_back["activities"], "activities", "start_time", "vigorous_intensity_minutes")
     )
 
 
@@ -23,18 +23,15 @@ def activities_json_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, indented: bool = False
 ) -> DataFrame:
     """Export every activity as a JSON document, compact or indented, and describe what was written."""
-    folder = output_folder(spark, out_dir)
-    write_json(read_table(spark, data_dir, "activities").distinct(), folder, indented)
-    return export.exported_activities(spark, folder, indented)
+    activities = read_table(spark, data_dir, "activities")
+    return exported_activities(export.export_json("activities", activities, output_store(spark, out_dir), indented))
 
 
 def workout_upload_copies(
     spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None
 ) -> DataFrame:
     """Write each workout as JSON that the service takes for a new one: without ids, renamed and restamped."""
-    store = output_store(spark, out_dir)
-    export.prepare_workout_uploads(read_table(spark, data_dir, "workouts"), store, now)
-    return store.read(export.WORKOUT_COPIES)
+    return export.prepare_workout_uploads(read_table(spark, data_dir, "workouts"), output_store(spark, out_dir), now)
 
 
 def activity_file_manifest(

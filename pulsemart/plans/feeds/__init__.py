@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.jobs import ingest, sync
 from pulsemart.operators import dumps
-from pulsemart.operators.daily_rows import CALL_FIELDS
+from pulsemart.operators.daily_rows import CALL_FIELDS, DAY_KEY
 from pulsemart.plans.defaults import output_store
 from pulsemart.sources.tables import read_table, read_tables
 
@@ -22,7 +22,7 @@ def activities_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     sync.seed(store, sync.ACTIVITIES, read_table(spark, data_dir, "activities"))
     sync.merge_pages(read_table(spark, data_dir, "activity_pages"), store)
     shown = ["user_id", "start_time", "activity_name", "activity_type", "duration_min", "vigorous_intensity_minutes"]
-    return sync.with_last_outcome(store.snapshot(), sync.ACTIVITIES, [*shown, "synced_at"], "untouched")
+    return store.read(sync.ACTIVITIES).select("activity_id", *shown, "synced_at", "outcome")
 
 
 def daily_stats_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = output_store(spark, out_dir)
     sync.seed(store, sync.DAILY_STATS, read_table(spark, data_dir, "daily_stats"))
     sync.merge_answers(read_table(spark, data_dir, "api_calls"), store)
-    return sync.with_last_outcome(store.snapshot(), sync.DAILY_STATS, [*CALL_FIELDS, "synced_at"], "unchanged")
+    return store.read(sync.DAILY_STATS).select(*DAY_KEY, *CALL_FIELDS, "synced_at", "outcome")
 
 
 def dump_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

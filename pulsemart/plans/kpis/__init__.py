@@ -1,4 +1,4 @@
-"""The KPI metrics: period comparisons, chart series and reference bands."""
+"""The KPI metrics: period comparisons, chart series and percentile bands."""
 
 from datetime import date
 

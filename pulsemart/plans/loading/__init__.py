@@ -21,14 +21,14 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW, o
 def load_export_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all CSV files into typed tables of their names, and say what each account now has in each."""
     store = output_store(spark, out_dir)
-    load.load_exports(_files(spark, data_dir), store)
+    load.load_exports(_files(spark, data_dir), store, declared={})
     return load.loaded_tables(store.snapshot())
 
 
 def refresh_run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the runs not yet recorded, and show each run's outcome and the run that readers saw after it."""
     store = output_store(spark, out_dir)
-    load.load_exports(_files(spark, data_dir), store, csv_files.DECLARED_TABLES)
+    load.load_exports(_files(spark, data_dir), store)
     return export_runs.with_visible_run(store.read(load.LEDGER))
 
 
@@ -44,12 +44,12 @@ def load_activities_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid and distinct column name that each header field gets."""
-    return csv_files.header_fields(csv_files.opened(csv_files.newest_sound_files(_files(spark, data_dir))))
+    return csv_files.header_fields(_files(spark, data_dir))
 
 
 def export_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of each account's newest files, judged from all their records."""
-    return csv_files.detected_schemas(csv_files.opened(csv_files.newest_sound_files(_files(spark, data_dir))))
+    return csv_files.detected_schemas(_files(spark, data_dir))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,5 +70,5 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
     store = output_store(spark, out_dir)
-    load.load_declared(_files(spark, data_dir), store, [table])
+    load.load_newest_sound(_files(spark, data_dir), store, [table])
     return store.read(stored_name(table))

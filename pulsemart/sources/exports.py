@@ -1,9 +1,4 @@
-"""CSV and JSON exports that read back to the values that were written.
-
-Every export goes to the next numbered edition of its folder, ``<folder>/edition-00000001``, and
-readers take the newest edition that Spark marked complete. A new export thus replaces the earlier
-one in a single step, and an interrupted one replaces nothing.
-"""
+"""CSV and JSON exports that read back to the values that were written."""
 
 import uuid
 
@@ -12,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemart.functions.json_text import to_document
-from pulsemart.sources.folders import Folder, join_path
 
 _CSV_DIALECT = {
     "header": True,
@@ -26,48 +20,28 @@ _CSV_DIALECT = {
 _CSV_RECORDS_PER_FILE = 1_000_000
 
 
-def next_edition(spark: SparkSession, folder: str) -> str:
-    """The path for a new export to ``folder``."""
-    return join_path(folder, f"edition-{Folder(spark, folder).count('edition-*') + 1:08d}")
-
-
-def current_edition(spark: SparkSession, folder: str) -> str:
-    """The path of the newest complete export to ``folder``."""
-    editions = Folder(spark, folder)
-    for number in range(editions.count("edition-*"), 0, -1):
-        if editions.count(f"edition-{number:08d}/_SUCCESS"):
-            return join_path(folder, f"edition-{number:08d}")
-    raise FileNotFoundError(f"No complete export in {folder}")
-
-
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Export rows as RFC 4180 CSV with a header. Null is an empty field and empty text is ``""``."""
+    """Write rows to a new folder as RFC 4180 CSV with a header. Null is an empty field and empty text is ``""``."""
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    writer = rows.withColumns(times).write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_RECORDS_PER_FILE)
-    writer.csv(next_edition(rows.sparkSession, folder))
+    rows.withColumns(times).write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read the current CSV export of ``folder``; fails on files that do not fit the schema."""
+    """Read what ``write_csv`` wrote; fails on files that do not fit the schema."""
     # Spark turns every field that equals nullValue into null. Naming a value that cannot occur
     # leaves only the unquoted empty fields, so that quoted empty text stays text.
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex)
-    return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(current_edition(spark, folder))
+    return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder)
 
 
 def write_json(rows: DataFrame, folder: str, indented: bool = False) -> None:
-    """Export each row as a UTF-8 JSON object: one per line, or indented with an empty line after each."""
-    write_json_text(rows.select(to_document(F.struct("*"), indented)), folder, indented)
-
-
-def write_json_text(documents: DataFrame, folder: str, indented: bool = False) -> None:
-    """Export a single column that already holds JSON text."""
-    documents.write.text(next_edition(documents.sparkSession, folder), lineSep=_document_end(indented))
+    """Write each row to a new folder as a UTF-8 JSON object: one per line, or indented with an empty line after it."""
+    rows.select(to_document(F.struct("*"), indented)).write.text(folder, lineSep=_document_end(indented))
 
 
 def read_json_text(spark: SparkSession, folder: str, indented: bool = False) -> DataFrame:
-    """The documents of the current JSON export of ``folder``, in the text column ``document``."""
-    return spark.read.text(current_edition(spark, folder), lineSep=_document_end(indented)).toDF("document")
+    """The objects that ``write_json`` wrote, in the text column ``document``."""
+    return spark.read.text(folder, lineSep=_document_end(indented)).toDF("document")
 
 
 def _document_end(indented: bool) -> str:

@@ -1,7 +1,11 @@
-"""A sink that writes one named text file per row, from the executors."""
+"""A sink that writes one named text file per row, from the executors. Spark's own sinks choose their file names."""
 
 import re
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from pulsemart.sources.folders import Folder
@@ -10,23 +14,23 @@ from pulsemart.sources.folders import Folder
 def write_files(files: DataFrame, folder: str) -> None:
     """Write the ``content`` of each row as UTF-8 to its relative ``path`` below ``folder``.
 
-    A retried task writes the same bytes to the same names, so the result survives lost executors.
+    A file gets its name only when it is complete, so a lost or repeated task leaves no half file under it.
     The folder may be on any file system that Arrow knows: a shared mount, HDFS, S3 or GCS.
     """
     uri = re.sub(r"^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri()).removeprefix("file:")
 
-    def write_partition(batches):
-        from pyarrow import fs
-
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
                 if {"", ".", ".."} & set(path.split("/")):
                     raise ValueError(f"Not a plain relative path: {path!r}")
-                target = f"{root}/{path}"
-                file_system.create_dir(target.rpartition("/")[0])
-                with file_system.open_output_stream(target, compression=None) as stream:
+                parent = f"{root}/{path}".rpartition("/")[0]
+                draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+                file_system.create_dir(parent)
+                with file_system.open_output_stream(draft) as stream:
                     stream.write(content.encode())
+                file_system.move(draft, f"{root}/{path}")
             yield batch.select(["path"])
 
     written_paths = files.select("path", "content").mapInArrow(write_partition, "path string")

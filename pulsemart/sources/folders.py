@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +26,14 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._root).toString()
 
-    def count(self, pattern: str) -> int:
-        """The number of files and folders below this one that match a glob pattern."""
-        return len(self._files.globStatus(self._hadoop_path(self._root, pattern)) or ())
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._root)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern; None if there is none."""
+        sorted_matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
+        return sorted_matches[-1].getPath().getName() if sorted_matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -51,32 +57,26 @@ class Folder:
 
 
 def shared_scratch(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``, which all executors can reach.
+    """The folder that ``spark.checkpoint.dir`` names, which all executors can reach.
 
     Only a local session without that setting gets a temporary folder of this machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pulsemart-"))
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pulsemart-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared scratch space that nothing else uses."""
-    return join_path(shared_scratch(spark), f"{purpose}-{uuid.uuid4().hex}")
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows computed once and kept in the shared scratch space, where they outlive any executor."""
-    shared_scratch(rows.sparkSession)
-    return rows.checkpoint()
+    """A path that nothing else uses, in this application's part of the shared scratch space."""
+    return join_path(shared_scratch(spark), spark.sparkContext.applicationId, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def written(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Like ``checkpointed``, but kept as Parquet, so that later steps read only what they need."""
+def written(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows computed once and kept as Parquet in the shared scratch space, where they outlive any executor."""
     path = fresh_folder(rows.sparkSession, purpose)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

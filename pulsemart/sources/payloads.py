@@ -38,15 +38,14 @@ ACTIVITY_PAGE_SCHEMA = """array<struct<
     vigorousIntensityMinutes bigint, moderateIntensityMinutes bigint,
     hrTimeInZone_1 bigint, hrTimeInZone_2 bigint, hrTimeInZone_3 bigint, hrTimeInZone_4 bigint, hrTimeInZone_5 bigint,
     totalSets bigint, totalReps bigint,
-    summarizedExerciseSets array<struct<category string, sets bigint, reps bigint, volume double, maxWeight double>>>>"""
+    summarizedExerciseSets array<struct<
+        category string, sets bigint, reps bigint, volume double, maxWeight double>>>>"""
 
-DUMP_FAMILY_SCHEMAS = {
-    "body_comp": """struct<dateWeightList array<struct<
-        timestampGMT bigint, weight double, bmi double, bodyFat double, bodyWater double,
-        boneMass double, muscleMass double>>>""",
-    "fitness_age": """struct<
-        chronologicalAge bigint, fitnessAge double, lastUpdated string,
-        components map<string, struct<
-            value double, targetValue double, potentialAge double, priority bigint, stale boolean,
-            lastMeasurementDate string>>>""",
-}
+# The fields of the entries in date-keyed dumps.
+BODY_COMP_FIELDS = """dateWeightList array<struct<
+    timestampGMT bigint, weight double, bmi double, bodyFat double, bodyWater double,
+    boneMass double, muscleMass double>>"""
+FITNESS_AGE_FIELDS = "chronologicalAge bigint, fitnessAge double, lastUpdated string"
+FITNESS_COMPONENT_FIELDS = """components map<string, struct<
+    value double, targetValue double, potentialAge double, priority bigint, stale boolean,
+    lastMeasurementDate string>>"""

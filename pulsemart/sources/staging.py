@@ -1,32 +1,42 @@
 """Staging folders of the exporter: ``<root>/<user_id>/<yyyyMMddTHHmmss>/<file name>``.
 
 Each innermost folder is one run and must appear whole, for instance by being moved into place.
-Reading gives the same rows as the ``export_files`` table, in which the folders are archived.
+Names that start with a dot or an underscore are hidden. Reading gives the same rows as the
+``export_files`` table, in which the folders are archived.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemart.functions.dates import parse_time
 from pulsemart.sources.files import write_files
-from pulsemart.sources.folders import Folder, join_path
-from pulsemart.sources.tables import SCHEMAS
+from pulsemart.sources.folders import Folder, join_path, written
 
 _RUN_FOLDERS = "*/*"
 _STAGED_PATH = r"/(-?\d+)/(\d{8}T\d{6}(?:\.\d+)?)/([^/]+)\z"
-_RUN_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
+_TEXT_FILES = "path string, file_text string"
 
 
 def read_staging_folders(spark: SparkSession, root: str) -> DataFrame:
-    """One row per staged file: user_id, exported_at, file_name and file_text."""
-    if not Folder(spark, root).count("*"):
-        return spark.createDataFrame([], SCHEMAS["export_files"])
-    return _as_export_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root))
+    """One row per staged file: user_id, exported_at, file_name and file_text.
+
+    The many small files are opened once and kept as Parquet, so all steps of a load see the same ones.
+    """
+    folder, context = Folder(spark, root), spark.sparkContext
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no staging folder {root}")
+    if folder.last_name(_RUN_FOLDERS) is None:
+        return _as_export_files(spark.createDataFrame([], _TEXT_FILES))
+    # The DataFrame sources skip files of length 0, but an empty CSV file has to fail its run.
+    texts = context.wholeTextFiles(join_path(root, _RUN_FOLDERS), _reading_tasks(spark))
+    return written(_as_export_files(texts.toDF(_TEXT_FILES)), "staging")
 
 
 def stream_staging_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The staged files as a stream that takes each file once."""
+    """The staged files as a stream that takes each file once. It does not see files of length 0."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_export_files(spark.readStream.format("binaryFile").schema(schema).load(join_path(root, _RUN_FOLDERS)))
+    files = spark.readStream.format("binaryFile").schema(schema).load(join_path(root, _RUN_FOLDERS))
+    return _as_export_files(files.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))))
 
 
 def write_staging_folders(export_files: DataFrame, root: str) -> None:
@@ -39,13 +49,18 @@ def write_staging_folders(export_files: DataFrame, root: str) -> None:
     write_files(files.dropDuplicates(["path"]), root)
 
 
-def _as_export_files(binary_files: DataFrame) -> DataFrame:
-    def piece(number: int):
+def _reading_tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _as_export_files(text_files: DataFrame) -> DataFrame:
+    def piece(number: int) -> Column:
         return F.regexp_extract("path", _STAGED_PATH, number)
 
-    return binary_files.select(
+    run_time = F.regexp_replace(piece(2), r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    return text_files.select(
         piece(1).try_cast("bigint").alias("user_id"),
-        F.to_timestamp_ntz(F.nullif(piece(2), F.lit("")), F.lit(_RUN_TIME_FORMAT)).alias("exported_at"),
+        parse_time(run_time).alias("exported_at"),
         piece(3).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    ).where(F.col("user_id").isNotNull())
+        "file_text",
+    ).dropna()

@@ -4,132 +4,181 @@ A job writes its data to new folders and then creates one small, numbered manife
 folders of every table. Readers go by the newest manifest. They see all tables of a commit or none,
 and whatever a stopped job left behind is never named. Nothing is overwritten or deleted.
 
-    <root>/data/<table>-<random>/    Parquet, written once
-    <root>/commits/00000001.json     manifests; one writer at a time
+    <root>/tables/<table>/write_id=<id>/    Parquet, written once
+    <root>/files/<name>/<id>/               exports, pages and models, written once
+    <root>/commits/00000001.json            manifests; one writer at a time
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial
+from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pulsemart.session import side_by_side
 from pulsemart.sources.folders import Folder, join_path
 
-# A table is rewritten in one piece once readers would have to merge more sets of changes than this.
-MAX_PENDING_CHANGES = 6
+# The partition column that tells the writes of a table apart. Ids sort in the order of writing.
+WRITE_ID = "write_id"
+
+# A table is rewritten in one piece once it has had more upserts than this.
+MAX_PENDING_UPSERTS = 10
+
+
+class _Table(NamedTuple):
+    """A table is the rows of its ``writes``, less those whose ``key`` occurs in a later one of ``upserts``."""
+
+    schema: dict
+    partition_by: Sequence[str]
+    writes: Sequence[str] = ()
+    key: Sequence[str] = ()
+    upserts: Sequence[str] = ()
 
 
 class Snapshot:
-    """The tables of a store as one commit left them, with the small notes that jobs keep beside them."""
+    """The tables and files of a store as one commit left them, with the small notes that jobs keep beside them."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, dict], notes: dict):
+    def __init__(self, spark: SparkSession, root: str, manifest: Mapping):
         self.spark = spark
         self.root = root
-        self.notes = notes
-        self._tables = tables
+        self.notes = dict(manifest.get("notes", {}))
+        self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
+        self._files = dict(manifest.get("files", {}))
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self._tables or name in self._files
 
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
         return sorted(self._tables)
 
-    def folders(self, name: str) -> list[str]:
-        """The data folders that make up a table, oldest first."""
-        return [join_path(self.root, "data", part["folder"]) for part in self._tables[name]["parts"]]
-
-    def attachment(self, name: str) -> str:
-        """The folder of something other than a table that was committed, such as a model."""
-        return join_path(self.root, "data", self.notes[name])
+    def folder(self, name: str) -> str:
+        """The folder of the files that were attached under ``name``."""
+        return join_path(self.root, self._files[name])
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table. Raises ``KeyError`` if there is no such table."""
+        """The rows of a table, from one scan and at most one join. Raises ``KeyError`` if there is no such table."""
+        if name not in self._tables:
+            raise KeyError(f"No table {name} has been committed to {self.root}")
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        folders = self.folders(name)
-
-        def scan(*paths: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*paths)
-            return rows.select(*schema.names) if table["partition_by"] else rows
-
-        if not table["partition_by"] and not any(part["replaces"] for part in table["parts"]):
-            return scan(*folders)
-        rows = scan(folders[0])
-        for part, folder in zip(table["parts"][1:], folders[1:]):
-            rows = _merge(rows, scan(folder), part["replaces"])
-        return rows
+        rows = self._scan(name, table.writes)
+        if table.upserts:
+            keys = [F.col(column).alias(f"{WRITE_ID}/{column}") for column in table.key]
+            newest = self._scan(name, table.upserts).groupBy(*keys).agg(F.max(WRITE_ID).alias(f"{WRITE_ID}/"))
+            same_key = [F.col(column).eqNullSafe(F.col(f"{WRITE_ID}/{column}")) for column in table.key]
+            rows = rows.join(newest, [*same_key, F.col(WRITE_ID) < F.col(f"{WRITE_ID}/")], "left_anti")
+        return self._own_columns(name, rows)
+
+    def _table_folder(self, name: str, *writes: str) -> str:
+        return join_path(self.root, "tables", _folder_name(name), *[f"{WRITE_ID}={write}" for write in writes])
+
+    def _scan(self, name: str, writes: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name].schema).add(StructField(WRITE_ID, StringType()))
+        reader = self.spark.read.schema(schema).option("basePath", self._table_folder(name))
+        return reader.parquet(*[self._table_folder(name, write) for write in writes])
+
+    def _own_columns(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        return rows.select(*StructType.fromJson(table.schema).names) if table.partition_by else rows.drop(WRITE_ID)
 
 
 class Commit(Snapshot):
-    """Writes that become visible together. Reading it shows what it has written so far."""
+    """Writes that become visible together. Reading it shows what it has written so far.
+
+    Each write returns the rows that it wrote, read back. Writes to different tables may run side by side.
+    """
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table. Like the other writes, it returns the rows as read back."""
-        return self._write(name, rows, partition_by, earlier=[], replaces=[])
+        """Make ``rows`` the whole table."""
+        return self._add(name, _Table(rows.schema.jsonValue(), partition_by), rows)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables at once."""
+        return side_by_side(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(name, rows, partition_by, earlier=self._parts(name, rows), replaces=[])
-
-    def append_new(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add those of ``rows`` whose key, which may not be null, is not in the table yet."""
-        if name in self:
-            rows = rows.join(self.read(name).select(*key), list(key), "left_anti").select(*rows.columns)
-        return self.append(name, rows, partition_by)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-        """Let ``rows`` replace all stored rows that share a key with them. Only ``rows`` are written."""
-        earlier = self._parts(name, rows)
-        changes = self._write(name, rows, partition_by, earlier, replaces=list(key) if earlier else [])
-        if sum(bool(part["replaces"]) for part in earlier) >= MAX_PENDING_CHANGES:
-            self.replace(name, self.read(name), partition_by)
+        """Add ``rows`` to the table. ``partition_by`` applies if it does not exist yet."""
+        if name not in self:
+            return self.replace(name, rows, partition_by)
+        if not self.accepts(name, rows):
+            raise ValueError(f"The columns of table {name} differ from {rows.schema.simpleString()}")
+        return self._add(name, self._tables[name], rows)
+
+    def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add those of ``rows`` whose key is not in the table yet."""
+        return self.append(name, self.not_in(name, rows, key))
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        replaced: DataFrame | None = None,
+    ) -> DataFrame:
+        """Let ``rows`` replace all stored rows that share a key with them. Only ``rows`` are written.
+
+        Where a key can be left without rows, ``replaced`` must list all the keys that are replaced.
+        """
+        if name not in self:
+            return self.replace(name, rows, partition_by)
+        if list(self._tables[name].key or key) != list(key):
+            raise ValueError(f"Table {name} is keyed by {self._tables[name].key}, not {key}")
+        upsert = None if replaced is None else self._write(name, self._tables[name], replaced.select(*key), "keys")
+        changes = self.append(name, rows)
+        table = self._tables[name]
+        self._tables[name] = table._replace(key=key, upserts=[*table.upserts, upsert or table.writes[-1]])
+        if len(table.upserts) >= MAX_PENDING_UPSERTS:
+            self.replace(name, self.read(name), table.partition_by)
         return changes
 
     def attach(self, name: str, write: Callable[[str], None]) -> None:
-        """Let ``write`` fill a new folder, which replaces any earlier attachment of that name."""
-        folder = _new_folder(name)
-        write(join_path(self.root, "data", folder))
-        self.notes[name] = folder
+        """Let ``write`` fill a new folder, which takes the place of any earlier one of that name."""
+        folder = join_path("files", _folder_name(name), uuid.uuid4().hex)
+        write(join_path(self.root, folder))
+        self._files[name] = folder
+
+    def detach(self, name: str) -> None:
+        """Stop naming the folder that was attached under ``name``, if there is one."""
+        self._files.pop(name, None)
+
+    def accepts(self, name: str, rows: DataFrame) -> bool:
+        """Whether the table is new or has the columns and types of ``rows``."""
+        table = self._tables.get(name)
+        return table is None or StructType.fromJson(table.schema).simpleString() == rows.schema.simpleString()
+
+    def not_in(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key, which may not be null, is not in the table."""
+        if name not in self:
+            return rows
+        return rows.join(self.read(name).select(*key), list(key), "left_anti").select(*rows.columns)
 
-    def concurrently(self, writes: Iterable[Callable[[], object]]) -> list:
-        """Run writes to different tables side by side and return their results in order."""
-        return side_by_side(self.spark, writes)
+    def manifest(self) -> dict:
+        """What makes this commit visible."""
+        tables = {name: table._asdict() for name, table in self._tables.items()}
+        return {"tables": tables, "files": self._files, "notes": self.notes}
 
-    def manifest(self) -> str:
-        """The JSON text that makes this commit visible."""
-        return json.dumps({"tables": self._tables, "notes": self.notes})
+    def _add(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+        write = self._write(name, table, rows, "rows")
+        self._tables[name] = table._replace(writes=[*table.writes, write])
+        return self._own_columns(name, self._scan(name, [write]))
 
-    def _parts(self, name: str, rows: DataFrame) -> list[dict]:
-        if name not in self:
-            return []
-        stored = StructType.fromJson(self._tables[name]["schema"]).simpleString()
-        if stored != rows.schema.simpleString():
-            raise ValueError(f"Table {name} holds {stored}, not {rows.schema.simpleString()}")
-        return self._tables[name]["parts"]
-
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], earlier: list[dict], replaces: list[str]
-    ) -> DataFrame:
-        folder = _new_folder(name)
-        path = join_path(self.root, "data", folder)
-        rows.write.partitionBy(*partition_by).parquet(path)
-        self._tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "parts": [*earlier, {"folder": folder, "replaces": replaces}],
-        }
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def _write(self, name: str, table: _Table, rows: DataFrame, kind: str) -> str:
+        # The keys of an upsert sort before its rows, and so replace only the rows of earlier writes.
+        write = f"{len(table.writes):08d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*table.partition_by).parquet(self._table_folder(name, write))
+        return write
 
 
 class Store:
-    """A folder of tables that change only by whole commits."""
+    """A folder of tables and files that change only by whole commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -138,7 +187,7 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The newest committed state; empty if nothing has been committed."""
-        return Snapshot(self.spark, self.root, **self._manifest(self._newest()))
+        return Snapshot(self.spark, self.root, self._manifest(self._newest()))
 
     def read(self, name: str) -> DataFrame:
         """One table in its newest committed state. Use ``snapshot`` to read several that agree."""
@@ -148,31 +197,22 @@ class Store:
     def commit(self, restore: bool = True) -> Iterator[Commit]:
         """Collect writes and publish them if the block ends without an error.
 
-        With ``restore`` off the commit starts from nothing instead of the saved state.
+        With ``restore`` off the commit starts from nothing instead of the saved state. Raises
+        ``FileExistsError`` if another job has committed in the meantime.
         """
         newest = self._newest()
-        commit = Commit(self.spark, self.root, **self._manifest(newest if restore else 0))
+        commit = Commit(self.spark, self.root, self._manifest(newest) if restore else {})
         yield commit
-        self._commits.create_text(f"{newest + 1:08d}.json", commit.manifest())
+        self._commits.create_text(f"{newest + 1:08d}.json", json.dumps(commit.manifest()))
 
     def _newest(self) -> int:
-        return self._commits.count("*.json")
+        name = self._commits.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _manifest(self, number: int) -> dict:
-        if number == 0:
-            return {"tables": {}, "notes": {}}
-        return json.loads(self._commits.read_text(f"{number:08d}.json"))
-
-
-def _new_folder(name: str) -> str:
-    # Table names can come from file names, so only their harmless characters reach the path.
-    label = re.sub(r"[^A-Za-z0-9]+", "_", name).strip("_")[:40] or "table"
-    return f"{label}-{uuid.uuid4().hex}"
+        return json.loads(self._commits.read_text(f"{number:08d}.json")) if number else {}
 
 
-def _merge(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """``changes`` together with the stored rows that they do not replace; null keys are equal."""
-    if key:
-        same_key = reduce(lambda left, right: left & right, [stored[name].eqNullSafe(changes[name]) for name in key])
-        stored = stored.join(changes.select(*key).distinct(), same_key, "left_anti")
-    return stored.union(changes)
+def _folder_name(name: str) -> str:
+    """Names can come from the data, so any but a plain one reaches the path only as a hash."""
+    return name if re.fullmatch(r"[a-z][a-z0-9_]{0,62}", name) else sha256(name.encode()).hexdigest()

@@ -39,10 +39,23 @@ SCHEMAS = {
     "workouts": "workout_id bigint, user_id bigint, body string",
 }
 
+# The tables in which every row is a whole file or document.
+_DOCUMENT_TABLES = {"export_files", "activity_pages", "api_calls", "health_dumps"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spread_for_parsing(rows) if name in _DOCUMENT_TABLES else rows
+
+
+def spread_for_parsing(documents: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits than that; a larger one is left alone.
+
+    CSV and JSON texts compress so well that a few megabytes of Parquet can be minutes of parsing.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

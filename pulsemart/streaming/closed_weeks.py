@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import after_midnight, time_literal, week_start
 from pulsemart.functions.numbers import total
+from pulsemart.session import side_by_side
 from pulsemart.sources.store import Commit, Store
 from pulsemart.streaming.runner import run_stream
 
@@ -21,14 +22,17 @@ CLOSED_WEEKS, LATE_ACTIVITIES, OPEN_ACTIVITIES = "closed_weeks", "late_activitie
 GRACE = timedelta(days=3)
 
 _CLOCK_NOTE = "latest arrival"
+_COUNTED = ["activity_id", "user_id", "start_time", "duration_min", "vigorous_intensity_minutes", "synced_at"]
 
 
 def close_weeks(activities: DataFrame, store: Store, grace: timedelta = GRACE) -> None:
     """Append an account's week once arrivals have passed its end by ``grace``. A written row never changes.
 
-    Activities must arrive in ``synced_at`` order. Those synced after their week closed go to a side table.
+    Activities should arrive in ``synced_at`` order. Those that are synced, or delivered out of that
+    order, after their week has closed go to a side table with the reason.
     """
-    run_stream(activities, store, CLOSED_WEEKS, partial(_advance, open_for=timedelta(weeks=1) + grace))
+    counted = activities.select(*_COUNTED)
+    run_stream(counted, store, CLOSED_WEEKS, partial(_advance, open_for=timedelta(weeks=1) + grace))
 
 
 def _advance(batch: DataFrame, commit: Commit, open_for: timedelta) -> None:
@@ -37,11 +41,11 @@ def _advance(batch: DataFrame, commit: Commit, open_for: timedelta) -> None:
     commit.notes[_CLOCK_NOTE] = clock.isoformat()
 
     closes_at = after_midnight(week_start("start_time"), open_for)
-    is_late = F.col("synced_at") >= closes_at
-    # A row that was in time for a week that is closed already can only be a redelivered copy.
-    pending = batch.where(~is_late & (closes_at > time_literal(clock_before))).select(
-        "activity_id", "user_id", "start_time", "duration_min", "vigorous_intensity_minutes"
+    reason = F.when(F.col("synced_at") >= closes_at, "synced_after_closing").when(
+        time_literal(clock_before) >= closes_at, "delivered_after_closing"
     )
+    late = batch.where(reason.isNotNull()).withColumn("reason", reason).distinct()
+    pending = batch.where(reason.isNull())
     if OPEN_ACTIVITIES in commit:
         pending = pending.union(commit.read(OPEN_ACTIVITIES))
     is_closed = closes_at <= time_literal(clock)
@@ -55,10 +59,11 @@ def _advance(batch: DataFrame, commit: Commit, open_for: timedelta) -> None:
             total("vigorous_intensity_minutes").alias("vigorous_minutes"),
         )
     )
-    commit.concurrently(
+    side_by_side(
+        commit.spark,
         [
             partial(commit.append, CLOSED_WEEKS, totals),
             partial(commit.replace, OPEN_ACTIVITIES, pending.where(~is_closed)),
-            partial(commit.append_new, LATE_ACTIVITIES, batch.where(is_late).distinct(), ["activity_id"]),
-        ]
+            partial(commit.append_new, LATE_ACTIVITIES, late, ["activity_id"]),
+        ],
     )

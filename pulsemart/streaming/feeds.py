@@ -1,7 +1,7 @@
 """Tables kept current from the streams of pages, daily rows and calls, which may arrive in any order.
 
 None of them may drop a row for being late, so none has a watermark. Their state grows with the
-number of ids seen; on a cluster, keep it off the heap with the RocksDB state store.
+number of ids seen, which is why the recommended settings keep it in RocksDB.
 """
 
 from functools import partial
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.operators.calls import hourly_failures
-from pulsemart.operators.metrics import KPI_METRICS, Metrics, measured_rows
+from pulsemart.operators.metrics import KPI_METRICS, Metrics
 from pulsemart.operators.pages import fetch_history, page_items
-from pulsemart.operators.series import latest_two
+from pulsemart.operators.series import latest_two, newest_values
 from pulsemart.sources.store import Commit, Store
+from pulsemart.streaming.copies import without_copies
 from pulsemart.streaming.runner import keep_current, run_stream
 
 ACTIVITY_STORE, LATEST_METRICS, CALL_MONITOR = "streamed_activities", "latest_metrics", "call_monitor"
@@ -23,26 +24,27 @@ _METRIC_KEY = ["user_id", "metric"]
 
 def maintain_activities(pages: DataFrame, store: Store) -> None:
     """Keep the newest version of every activity; an older one that arrives later never replaces it."""
-    items = page_items(pages.dropDuplicates(["page_id"]))
+    items = page_items(without_copies(pages, "page_id"))
     activities = fetch_history(items, "activity_name", "activity_type", "duration_min")
     keep_current(activities, store, ACTIVITY_STORE, ["activity_id"])
 
 
 def monitor_calls(calls: DataFrame, store: Store) -> None:
     """Keep calls and failures per endpoint and hour current, counting each call once."""
-    once = calls.select("call_id", "endpoint", "called_at", "status_code", "error_text").dropDuplicates(["call_id"])
+    once = without_copies(calls.select("call_id", "endpoint", "called_at", "status_code", "error_text"), "call_id")
     keep_current(hourly_failures(once), store, CALL_MONITOR, ["endpoint", "hour_start"])
 
 
 def track_latest_metrics(daily: DataFrame, store: Store, metrics: Metrics = KPI_METRICS) -> None:
     """Keep each account's latest and second-latest value of every metric. The table itself is the state."""
-    run_stream(daily, store, LATEST_METRICS, partial(_merge_latest, metrics=metrics))
+    measured = daily.select("user_id", "stat_date", *metrics)
+    run_stream(measured, store, LATEST_METRICS, partial(_merge_latest, metrics=metrics))
 
 
 def _merge_latest(batch: DataFrame, commit: Commit, metrics: Metrics) -> None:
-    values = measured_rows(batch, ["user_id", "stat_date"], metrics)
+    values = newest_values(batch, 2, metrics)
     if LATEST_METRICS in commit:
-        touched = commit.read(LATEST_METRICS).join(values.select(*_METRIC_KEY).distinct(), _METRIC_KEY, "left_semi")
+        touched = commit.read(LATEST_METRICS).join(values, _METRIC_KEY, "left_semi")
         known = [
             F.struct(F.col(f"{name}_date").alias("stat_date"), F.col(f"{name}_value").alias("metric_value"))
             for name in ("latest", "previous")

@@ -1,14 +1,13 @@
 """Weekly goals from a stream of activities: live progress, and an event when a goal is completed."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.numbers import or_zero, reaches
 from pulsemart.operators.goals import WEEKLY_GOALS, Goal, goal_amounts, progress_rows, weekly_totals
-from pulsemart.operators.skew import Running, heavy_accounts, salted_join, with_running
+from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
 from pulsemart.sources.store import Commit, Store
 from pulsemart.streaming.runner import keep_current, run_stream
 
@@ -16,6 +15,7 @@ PROGRESS = "weekly_progress"
 GOAL_EVENTS, GOAL_TALLIES = "goal_events", "goal_tallies"
 
 _GOAL_WEEK = ["user_id", "week_start", "goal_name"]
+_ARRIVAL = ["synced_at", "activity_id"]
 
 
 def track_progress(activities: DataFrame, store: Store, goals: Sequence[Goal] = WEEKLY_GOALS) -> None:
@@ -33,24 +33,21 @@ def announce_reached_goals(activities: DataFrame, store: Store, goals: Sequence[
 
     Activities must arrive in ``synced_at`` order, with equal times in one batch.
     """
-    run_stream(activities, store, GOAL_EVENTS, partial(_advance_tallies, goals=goals))
+    run_stream(goal_amounts(activities, _ARRIVAL, goals), store, GOAL_EVENTS, _advance_tallies)
 
 
-def _advance_tallies(batch: DataFrame, commit: Commit, goals: Sequence[Goal]) -> None:
-    heavy = heavy_accounts(batch)
-    arrival = F.struct("synced_at", "activity_id")
-    amounts = goal_amounts(batch, ["synced_at", "activity_id"], goals).distinct()
-    progress_then = F.col("added")
+def _advance_tallies(batch: DataFrame, commit: Commit) -> None:
+    hot, arrival = HotKeys.find(batch), F.struct(*_ARRIVAL)
+    amounts, progress_then = batch.distinct(), F.col("added")
     if GOAL_TALLIES in commit:
         # A tally remembers its last activity, which tells a redelivered copy without a list of all ids.
         is_news = F.col("counted_until").isNull() | (F.col("reached").isNull() & (arrival > F.col("counted_until")))
-        amounts = salted_join(amounts, commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", heavy, "activity_id").where(is_news)
-        progress_then = or_zero("progress") + progress_then
+        with_tally = salted_join(amounts, commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot, "activity_id")
+        amounts, progress_then = with_tally.where(is_news), or_zero("progress") + progress_then
 
-    order = [F.asc("synced_at"), F.asc("activity_id")]
     event = F.struct(F.col("synced_at").alias("reached_at"), "activity_id", progress_then.alias("progress_then"))
     tallies = (
-        with_running(amounts, _GOAL_WEEK, order, {"added": Running.sum(F.col("amount"))}, heavy)
+        with_running(amounts, _GOAL_WEEK, [*map(F.asc, _ARRIVAL)], {"added": Running.sum(F.col("amount"))}, hot)
         .groupBy(*_GOAL_WEEK)
         .agg(
             F.max_by(progress_then, arrival).alias("progress"),
@@ -59,4 +56,5 @@ def _advance_tallies(batch: DataFrame, commit: Commit, goals: Sequence[Goal]) ->
         )
     )
     reached = commit.upsert(GOAL_TALLIES, tallies, _GOAL_WEEK).where(F.col("reached").isNotNull())
-    commit.append(GOAL_EVENTS, reached.select(*_GOAL_WEEK, "reached.activity_id", "reached.reached_at", "reached.progress_then"))
+    events = reached.select(*_GOAL_WEEK, "reached.activity_id", "reached.reached_at", "reached.progress_then")
+    commit.append(GOAL_EVENTS, events)

@@ -1,13 +1,17 @@
 """Landing staged CSV files as they appear. Unlike the batch load, it judges files singly, not by run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.jobs.export_tables import LOADS, load_files
 from pulsemart.jobs.load import INVENTORY, QUARANTINE
 from pulsemart.operators import csv_files
-from pulsemart.operators.csv_files import FAULT_COLUMNS, FILE_KEY
+from pulsemart.operators.csv_files import FILE_KEY
+from pulsemart.session import side_by_side
 from pulsemart.sources.store import Commit, Snapshot, Store
+from pulsemart.sources.tables import spread_for_parsing
 from pulsemart.streaming.runner import run_stream
 
 
@@ -19,16 +23,20 @@ def land_files(files: DataFrame, store: Store) -> None:
 def landing_status(state: Snapshot) -> DataFrame:
     """Per account and table: the file that is landed, if any, and how many were seen and broken."""
     key = ["user_id", "table_name"]
-    seen = state.read(INVENTORY).groupBy(*key).agg(F.count("*").alias("files_seen"), F.count("reason").alias("files_broken"))
-    return seen.join(state.read(LOADS), key, "left").select(
-        *key, "exported_at", F.col("record_count").alias("rows_loaded"), "files_seen", "files_broken"
+    return (
+        state.read(INVENTORY)
+        .groupBy(*key)
+        .agg(F.count("*").alias("files_seen"), F.count("reason").alias("files_broken"))
+        .join(state.read(LOADS), key, "left")
+        .select(*key, "exported_at", F.col("record_count").alias("rows_loaded"), "files_seen", "files_broken")
     )
 
 
-def _land_batch(files: DataFrame, commit: Commit) -> None:
-    unseen = commit.append_new(INVENTORY, csv_files.inventory(files), FILE_KEY)
+def _land_batch(batch: DataFrame, commit: Commit) -> None:
+    unseen = commit.append_new(INVENTORY, csv_files.inventory(spread_for_parsing(batch)), FILE_KEY)
     is_broken = F.col("reason").isNotNull()
-    broken = unseen.where(is_broken).select(*FILE_KEY, *FAULT_COLUMNS).join(files, FILE_KEY).dropDuplicates(FILE_KEY)
-    commit.concurrently(
-        [lambda: commit.append(QUARANTINE, broken), lambda: load_files(commit, files, unseen.where(~is_broken), {})]
+    broken = csv_files.broken_files(csv_files.files_named(batch, unseen.where(is_broken)))
+    side_by_side(
+        commit.spark,
+        [partial(commit.append, QUARANTINE, broken), partial(load_files, commit, batch, unseen.where(~is_broken))],
     )

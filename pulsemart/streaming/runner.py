@@ -1,5 +1,6 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,10 @@ from pyspark.sql import DataFrame
 from pulsemart.sources.folders import join_path
 from pulsemart.sources.store import Commit, Store
 
+_NO_BATCH = -1
+
+logger = logging.getLogger(__name__)
+
 
 def run_stream(
     stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, Commit], object], mode: str = "append"
@@ -19,16 +24,22 @@ def run_stream(
     note = f"last batch of {name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().notes.get(note, -1):
-            # Stateful operators save their state only when the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-            return
         with store.commit() as commit:
             apply_batch(batch, commit)
             commit.notes[note] = batch_id
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(commit_batch).trigger(availableNow=True)
+    def commit_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.snapshot().notes.get(note, _NO_BATCH):
+            commit_batch(batch, batch_id)
+        else:
+            # Stateful operators save their state only when the batch is evaluated.
+            batch.write.format("noop").mode("append").save()
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(commit_once).trigger(availableNow=True)
     writer.option("checkpointLocation", join_path(store.root, "checkpoints", name)).start().awaitTermination()
+    if note not in store.snapshot().notes:
+        logger.warning("Nothing has arrived yet for %s; its tables are empty", name)
+        commit_batch(store.spark.createDataFrame([], stream.schema), _NO_BATCH)
 
 
 def keep_current(aggregate: DataFrame, store: Store, table: str, key: Sequence[str]) -> None:
