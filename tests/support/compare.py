@@ -33,7 +33,7 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path)
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
     """Both hold the same rows equally often. Doubles may differ by the order of addition."""
     found, wanted = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
-    differing = next(((a, b) for a, b in zip(found, wanted) if not _equal(a, b)), None)
+    differing = next(((a, b) for a, b in zip(found, wanted) if not is_close(a, b)), None)
     assert differing is None, f"found {differing[0]!r:.600}\nwanted {differing[1]!r:.600}"
     assert len(found) == len(wanted)
 
@@ -52,9 +52,12 @@ def _sort_key(row: tuple) -> tuple:
     return repr(exact), [value for value in row if isinstance(value, float)]
 
 
-def _equal(left: object, right: object) -> bool:
+def is_close(left: object, right: object) -> bool:
+    """Equality at any depth, with doubles allowed to differ by the order of addition."""
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9)
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(map(_equal, left, right))
+        return len(left) == len(right) and all(map(is_close, left, right))
+    if isinstance(left, dict) and isinstance(right, dict):
+        return left.keys() == right.keys() and all(is_close(left[key], right[key]) for key in left)
     return left == right
