@@ -70,10 +70,11 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run a plan on a folder of tables."""
+    """Run a plan on a folder of tables. Options that the plan has no use for are ignored."""
     plan, as_of = PLANS[options.plan], _as_of(options)
-    offered = {"as_of": as_of, "now": datetime.combine(as_of, options.now.time()), "out_dir": options.store}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(plan).parameters}
+    now = datetime.combine(as_of, options.now.time())
+    offered = {**vars(options), "as_of": as_of, "now": now, "out_dir": options.store}
+    accepted = {name: offered[name] for name in inspect.signature(plan).parameters if offered.get(name) is not None}
     _hand_over(plan(build_session(), options.data, **accepted), options)
 
 
@@ -134,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     run_command = add("run", _run, data, clock, result)
     run_command.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name from the 'list' command")
     run_command.add_argument("--store", help="where a plan that writes keeps its tables (default: scratch space)")
+    run_command.add_argument("--since", type=date.fromisoformat, help="the first day of a plan that goes week by week")
+    run_command.add_argument("--files-per-batch", type=int, help="for streams (default: all new files at once)")
+    run_command.add_argument("--indented", action="store_true", help="for JSON exports")
     add("score", _score, data, store, clock, result).add_argument("model", choices=SCORERS)
     add("list", _list)
     return parser

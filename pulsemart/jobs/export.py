@@ -44,10 +44,14 @@ def export_csv(tables: Mapping[str, DataFrame], store: Store) -> dict[str, DataF
 
 
 def export_json(name: str, table: DataFrame, store: Store, indented: bool = False) -> DataFrame:
-    """Export each distinct row as a JSON object to the folder ``<name>_json``, and return the texts as read back."""
+    """Export each distinct row as a JSON object to the folder ``<name>_json``.
+
+    Returns the rows as read back, with times as the text that was written.
+    """
     with store.commit() as commit:
         commit.attach(f"{name}_json", partial(exports.write_json, table.distinct(), indented=indented))
-    return exports.read_json_text(store.spark, commit.folder(f"{name}_json"), indented)
+    texts = {column: F.col(column).cast("string") for column, kind in table.dtypes if kind == "timestamp_ntz"}
+    return exports.read_json(store.spark, commit.folder(f"{name}_json"), table.withColumns(texts).schema, indented)
 
 
 def prepare_workout_uploads(workouts: DataFrame, store: Store, now: datetime) -> DataFrame:

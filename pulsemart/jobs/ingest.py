@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import calls as call_operators
 from pulsemart.operators import daily_rows, dumps, pages
 from pulsemart.operators.skew import task_count
@@ -71,7 +72,8 @@ def split_by_verdict(checked: DataFrame, store: Store, name: str) -> DataFrame:
 def append_call_log(calls: DataFrame, store: Store) -> None:
     """Add the calls that the log does not hold yet."""
     with store.commit() as commit:
-        commit.append_new(CALL_LOG, call_operators.log_entries(calls), ["call_id"])
+        recent = from_first_unrecorded(calls, commit, CALL_LOG, ["call_id"], "called_at")
+        commit.append_new(CALL_LOG, call_operators.log_entries(recent), ["call_id"])
 
 
 def land_calls(calls: DataFrame, store: Store, replace_days: bool = False) -> None:
@@ -84,7 +86,8 @@ def land_calls(calls: DataFrame, store: Store, replace_days: bool = False) -> No
         if replace_days:
             commit.upsert(LANDED_CALLS, _laid_out(calls.distinct()), LANDING_LAYOUT, LANDING_LAYOUT)
         else:
-            unseen = commit.not_in(LANDED_CALLS, calls.distinct(), ["call_id"])
+            recent = from_first_unrecorded(calls, commit, LANDED_CALLS, ["call_id"], "called_at")
+            unseen = commit.not_in(LANDED_CALLS, recent.distinct(), ["call_id"])
             commit.append(LANDED_CALLS, _laid_out(unseen), LANDING_LAYOUT)
 
 
@@ -94,9 +97,13 @@ def landed_calls_of(store: Store, endpoint: str) -> DataFrame:
 
 
 def _laid_out(calls: DataFrame) -> DataFrame:
-    """Sorted ranges of equal size give a small day one file and spread a large one over many tasks."""
+    """Ranges of equal size give a small day one file and spread a large one over many tasks.
+
+    Days are ranged by their hash, as the many small days of the past would otherwise share one task.
+    """
     placed = calls.withColumn("endpoint_folder", _folder_of(F.col("endpoint")))
-    return call_operators.with_outcome(placed.repartitionByRange(task_count(calls), *LANDING_LAYOUT, "call_id"))
+    ranged = placed.repartitionByRange(task_count(calls), F.xxhash64(*LANDING_LAYOUT), "call_id")
+    return call_operators.with_outcome(ranged)
 
 
 def _folder_of(endpoint: Column) -> Column:

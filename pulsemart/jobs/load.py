@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.jobs.export_tables import DETECTED_COLUMNS, LOADS, Declared, load_files, replace_accounts
+from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, RUN_KEY
 from pulsemart.operators.export_runs import COMMITTED, EMPTY, FAILED, loadable_files, run_outcomes
@@ -43,6 +44,7 @@ def load_runs(
     A run with a broken CSV file loads nothing. Of the others, the newest that holds a file wins.
     ``tables`` limits which tables are loaded; by default all are.
     """
+    files = from_first_unrecorded(files, commit, LEDGER, RUN_KEY, "exported_at")
     inventory = commit.append(INVENTORY, csv_files.inventory(commit.not_in(LEDGER, files, RUN_KEY)))
     candidates = loadable_files(inventory)
     if tables is not None:

@@ -1,20 +1,18 @@
 """Figures taken from exported files, to be set against the same figures of their source."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import date_of
 from pulsemart.functions.numbers import or_zero, total
-from pulsemart.operators.rows import with_computed
 
 
 def control_totals(rows: DataFrame, table_name: str, dated_by: str, amount: str) -> DataFrame:
     """Per account, figures that change if an export loses rows, nulls, text, dates or numbers."""
-    nulls = sum(F.col(name).isNull().cast("int") for name in rows.columns)
     text_length = sum((or_zero(F.length(name)) for name, kind in rows.dtypes if kind == "string"), F.lit(0))
     return rows.groupBy(F.lit(table_name).alias("table_name"), "user_id").agg(
         F.count("*").alias("row_count"),
-        F.sum(nulls).alias("null_cells"),
+        F.sum(_null_count(rows)).alias("null_cells"),
         F.sum(text_length).alias("text_length"),
         F.min(date_of(dated_by)).alias("first_date"),
         F.max(date_of(dated_by)).alias("last_date"),
@@ -23,16 +21,18 @@ def control_totals(rows: DataFrame, table_name: str, dated_by: str, amount: str)
 
 
 def exported_activities(documents: DataFrame) -> DataFrame:
-    """Per JSON ``document`` of an activity, the values that show whether it was written faithfully."""
-    # As a map, a field that is written as null can be told from one that was left out.
-    fields = F.col("fields")
-    return with_computed(documents, "fields", F.from_json("document", "map<string,string>")).select(
-        fields["activity_id"].cast("bigint").alias("activity_id"),
-        fields["user_id"].cast("bigint").alias("user_id"),
-        fields["start_time"].alias("start_text"),
-        fields["synced_at"].alias("synced_text"),
-        fields["activity_name"].alias("activity_name"),
-        fields["duration_min"].cast("double").alias("duration_min"),
-        F.json_array_length(fields["exercise_sets"]).alias("exercise_count"),
-        (F.size(fields) - F.size(F.array_compact(F.map_values(fields)))).alias("null_fields"),
+    """Per activity that was read back from JSON, the values that show whether it was written faithfully."""
+    return documents.select(
+        "activity_id",
+        "user_id",
+        F.col("start_time").alias("start_text"),
+        F.col("synced_at").alias("synced_text"),
+        "activity_name",
+        "duration_min",
+        F.array_size("exercise_sets").alias("exercise_count"),
+        _null_count(documents).alias("null_fields"),
     )
+
+
+def _null_count(rows: DataFrame) -> Column:
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in rows.columns))

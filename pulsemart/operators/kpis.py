@@ -1,10 +1,10 @@
 """Period-over-period comparison of the daily metrics.
 
-Both periods come from one scan and one aggregation with conditional aggregates; there is no
-self-join. Every row of the daily table counts, redelivered copies too.
+Both periods and all metrics come from one scan and one aggregation of the wide rows; only its
+result is turned into a row per metric. Every row of the daily table counts, redelivered copies too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,54 +12,56 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import first_of_last_days, monday_of, week_start
 from pulsemart.functions.numbers import or_zero, percent_change, round_half_away
-from pulsemart.operators.metrics import (
-    KPI_METRICS,
-    PERIOD_DAYS,
-    Metrics,
-    Periods,
-    measured_rows,
-    metric_rows,
-    row_per_metric,
-)
+from pulsemart.operators.metrics import KPI_METRICS, PERIOD_DAYS, Metrics, Periods, per_metric
 
 RECENT_DAYS = 7
 
+_PERIODS = ("current", "previous")
+
 
 def period_statistics(
     daily: DataFrame,
     periods: Periods,
+    aggregates: Mapping[str, Sequence[str]],
     metrics: Metrics = KPI_METRICS,
     keys: Sequence[str] = ("user_id",),
     dates_may_conflict: bool = False,
 ) -> DataFrame:
-    """Unrounded statistics of both periods for every key that has a row in the current one.
+    """Unrounded statistics per key and metric, with ``has_current`` and ``has_previous`` for the key's rows.
 
-    Where a date can occur with different values, ``dates_may_conflict`` makes the greatest of
-    them the latest. That is optional because it costs a sort in every task.
+    ``aggregates`` names SQL functions per span ('current', 'previous' or 'recent'); each gives a
+    column ``<span>_<function>``. ``latest`` and ``latest_date`` are the newest current value. Where a
+    date can occur with different values, ``dates_may_conflict`` makes the greatest of them the
+    latest. That is optional because it costs a sort in every task.
     """
-    day, value = F.col("stat_date"), F.col("metric_value")
-    is_current = day >= periods.current_start
-    current, previous = F.when(is_current, value), F.when(~is_current, value)
-    measured_on = F.when(is_current & value.isNotNull(), day)
-    recency = F.when(measured_on.isNotNull(), F.struct(day, value)) if dates_may_conflict else measured_on
-
-    statistics = [
-        aggregate(values).alias(f"{period}_{name}")
-        for period, values in (("current", current), ("previous", previous))
-        for name, aggregate in (("avg", F.avg), ("min", F.min), ("max", F.max), ("count", F.count))
-    ]
+    day = F.col("stat_date")
+    spans = {
+        "is_current": day >= periods.current_start,
+        "is_previous": day < periods.current_start,
+        "is_recent": day >= first_of_last_days(periods.as_of, RECENT_DAYS),
+    }
+
+    def statistics(column: str) -> list[Column]:
+        value = f"double(`{column}`)"
+        measured = f"FILTER (WHERE is_current AND {value} IS NOT NULL)"
+        recency = f"struct(stat_date, {value})" if dates_may_conflict else "stat_date"
+        texts = [
+            f"{function}({value}) FILTER (WHERE is_{span}) AS {span}_{function}"
+            for span, functions in aggregates.items()
+            for function in functions
+        ]
+        texts += [f"max(stat_date) {measured} AS latest_date", f"max_by({value}, {recency}) {measured} AS latest"]
+        return [F.expr(text) for text in texts]
+
     return (
-        metric_rows(daily.where(day >= periods.previous_start), [*keys, "stat_date"], metrics)
-        .groupBy(*keys, "metric")
+        daily.where(day >= periods.previous_start)
+        .withColumns(spans)
+        .groupBy(*keys)
         .agg(
-            *statistics,
-            F.avg(F.when(day >= first_of_last_days(periods.as_of, RECENT_DAYS), value)).alias("recent_avg"),
-            F.max(measured_on).alias("latest_date"),
-            F.max_by(value, recency).alias("latest"),
-            F.bool_or(is_current).alias("has_current"),
-            F.bool_or(~is_current).alias("has_previous"),
+            per_metric(metrics, statistics).alias("metrics"),
+            *[F.bool_or(f"is_{period}").alias(f"has_{period}") for period in _PERIODS],
         )
-        .where("has_current")
+        .select(*keys, "has_current", "has_previous", F.inline("metrics"))
     )
 
 
@@ -92,7 +94,9 @@ def period_compare(
             round_half_away(count / periods.days * 100, 2).alias(f"{period}_record_pct"),
         )
     ]
-    return period_statistics(daily, periods, metrics, keys, dates_may_conflict).select(
+    aggregates = dict.fromkeys(_PERIODS, ("avg", "min", "max", "count"))
+    statistics = period_statistics(daily, periods, aggregates, metrics, keys, dates_may_conflict)
+    return statistics.where("has_current").select(
         *keys,
         "metric",
         *comparisons,
@@ -106,7 +110,8 @@ def dashboard_figures(
     daily: DataFrame, periods: Periods, metrics: Metrics = KPI_METRICS, keys: Sequence[str] = ("user_id",)
 ) -> DataFrame:
     """The period mean against the period before, and the recent mean and latest value against the period mean."""
-    return period_statistics(daily, periods, metrics, keys).select(
+    statistics = period_statistics(daily, periods, dict.fromkeys([*_PERIODS, "recent"], ["avg"]), metrics, keys)
+    return statistics.where("has_current").select(
         *keys,
         "metric",
         "latest_date",
@@ -150,11 +155,11 @@ def weekly_backfill(
     )
 
     def sums_of(column: str) -> list[Column]:
-        names = [(period, part) for period in ("current", "previous") for part in ("sum", "count")]
+        names = [(period, part) for period in _PERIODS for part in ("sum", "count")]
         return [or_zero(f"{period}_{column}_{part}").alias(f"{period}_{part}") for period, part in names]
 
     return (
-        per_sunday.select("user_id", "as_of", row_per_metric(metrics, sums_of))
+        per_sunday.select("user_id", "as_of", F.inline(per_metric(metrics, sums_of)))
         .where(F.col("current_count") > 0)
         .select("user_id", "metric", "as_of", *_compared_means(), "current_count", "previous_count")
     )
@@ -167,24 +172,15 @@ def cohort_compare(
 
     Values are summed per account before the join, which also makes the account counts plain counts.
     """
-    is_current, value = F.col("stat_date") >= periods.current_start, F.col("metric_value")
-    in_period = {"current": F.when(is_current, value), "previous": F.when(~is_current, value)}
-    per_account = (
-        measured_rows(daily.where(F.col("stat_date") >= periods.previous_start), ["user_id", "stat_date"], metrics)
-        .groupBy("user_id", "metric")
-        .agg(
-            *[F.sum(values).alias(f"{period}_sum") for period, values in in_period.items()],
-            *[F.count(values).alias(f"{period}_count") for period, values in in_period.items()],
-        )
-    )
     ages = accounts.select("user_id", _decade_of_age(F.col("birth_date"), periods.as_of).alias("decade"))
     return (
-        per_account.join(ages, "user_id", "left")
+        period_statistics(daily, periods, dict.fromkeys(_PERIODS, ("sum", "count")), metrics)
+        .join(ages, "user_id", "left")
         .withColumn("cohort", F.explode(F.array(F.lit("all"), F.coalesce("decade", F.lit("unknown")))))
         .groupBy("cohort", "metric")
         .agg(
-            *[F.sum(name).alias(name) for name in per_account.columns[2:]],
-            *[F.count_if(F.col(f"{period}_count") > 0).alias(f"{period}_accounts") for period in in_period],
+            *[F.sum(f"{period}_{part}").alias(f"{period}_{part}") for period in _PERIODS for part in ("sum", "count")],
+            *[F.count_if(F.col(f"{period}_count") > 0).alias(f"{period}_accounts") for period in _PERIODS],
         )
         .where(F.col("current_accounts") > 0)
         .select("cohort", "metric", *_compared_means(), "current_accounts", "previous_accounts")
@@ -198,7 +194,7 @@ def _decade_of_age(birth_date: Column, as_of: date) -> Column:
 
 
 def _compared_means() -> list[Column]:
-    current, previous = (F.try_divide(f"{period}_sum", f"{period}_count") for period in ("current", "previous"))
+    current, previous = (F.try_divide(f"{period}_sum", f"{period}_count") for period in _PERIODS)
     return [
         round_half_away(current, 2).alias("current_avg"),
         round_half_away(previous, 2).alias("previous_avg"),

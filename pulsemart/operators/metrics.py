@@ -63,9 +63,9 @@ def measured_rows(wide: DataFrame, keep: Sequence[str], metrics: Metrics = KPI_M
     return metric_rows(wide, keep, metrics).where(F.col("metric_value").isNotNull())
 
 
-def row_per_metric(metrics: Metrics, figures: Callable[[str], Sequence[Column]]) -> Column:
-    """A generator that gives each metric a row with its name and the ``figures`` of its column."""
-    return F.inline(F.array(*[F.struct(F.lit(n).alias("metric"), *figures(column)) for column, n in metrics.items()]))
+def per_metric(metrics: Metrics, figures: Callable[[str], Sequence[Column]]) -> Column:
+    """A list with a struct per metric: its name in ``metric``, and the ``figures`` of its column."""
+    return F.array(*[F.struct(F.lit(name).alias("metric"), *figures(column)) for column, name in metrics.items()])
 
 
 def long_table(daily: DataFrame, periods: Periods, metrics: Metrics = KPI_METRICS) -> DataFrame:

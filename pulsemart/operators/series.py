@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.dates import first_of_last_days
 from pulsemart.functions.numbers import or_zero, round_half_away
 from pulsemart.operators.kpis import RECENT_DAYS
-from pulsemart.operators.metrics import KPI_METRICS, PERIOD_DAYS, Metrics, distinct_days, measured_rows, row_per_metric
+from pulsemart.operators.metrics import KPI_METRICS, PERIOD_DAYS, Metrics, distinct_days, per_metric
 from pulsemart.operators.rows import first_rows
 
 _TRAILING_SPANS = {"7d": RECENT_DAYS, "6w": PERIOD_DAYS}
@@ -49,7 +49,7 @@ def trailing_averages(daily: DataFrame, metrics: Metrics = KPI_METRICS) -> DataF
         distinct_days(daily, *metrics)
         .withColumn("day_no", F.unix_date("stat_date"))
         .withColumns(totals)
-        .select("user_id", "stat_date", row_per_metric(metrics, figures_of))
+        .select("user_id", "stat_date", F.inline(per_metric(metrics, figures_of)))
         .where(F.col("metric_value").isNotNull())
         .select("user_id", "metric", "stat_date", "metric_value", *shown)
     )
@@ -84,14 +84,14 @@ def trend_lines(
     recent = daily.where(F.col("stat_date").between(first_of_last_days(as_of, days), as_of))
     value, day = F.col("metric_value"), F.datediff("stat_date", F.lit(as_of))
     moments = (
-        measured_rows(distinct_days(recent, *metrics), ["user_id", "stat_date"], metrics)
+        _measured_values(distinct_days(recent, *metrics).repartition("user_id"), metrics)
         .groupBy("user_id", "metric")
         .agg(
             F.count(value).alias("point_count"),
             F.avg(day).alias("mean_day"),
             F.avg(value).alias("mean_value"),
             F.var_pop(day).alias("day_variance"),
-            F.var_pop(value).alias("value_variance"),
+            F.when(F.min(value) < F.max(value), F.var_pop(value)).alias("value_variance"),
             F.covar_pop(value, day).alias("covariance"),
         )
         .where(F.col("point_count") >= 2)
@@ -111,8 +111,7 @@ def newest_values(daily: DataFrame, count: int, metrics: Metrics = KPI_METRICS)
     """The last ``count`` measured values of each account and metric, chosen before the table is made long."""
     newer = Window.partitionBy("user_id").orderBy(F.desc("stat_date")).rowsBetween(Window.unboundedPreceding, 0)
     kept = {column: F.when(F.count(column).over(newer) <= count, F.col(column)) for column in metrics}
-    per_metric = row_per_metric(metrics, lambda column: [F.col(column).cast("double").alias("metric_value")])
-    return distinct_days(daily, *metrics).withColumns(kept).select("user_id", "stat_date", per_metric).dropna()
+    return _measured_values(distinct_days(daily, *metrics).withColumns(kept), metrics)
 
 
 def latest_two(values: DataFrame) -> DataFrame:
@@ -126,3 +125,9 @@ def latest_two(values: DataFrame) -> DataFrame:
             for part, column in (("date", "stat_date"), ("value", "metric_value"))
         ]
     )
+
+
+def _measured_values(days: DataFrame, metrics: Metrics) -> DataFrame:
+    """A row per non-null value. Unlike ``unpivot`` this keeps the partitioning, so only the wide rows are shuffled."""
+    values = per_metric(metrics, lambda column: [F.col(column).cast("double").alias("metric_value")])
+    return days.select("user_id", "stat_date", F.inline(values)).where(F.col("metric_value").isNotNull())

@@ -1,4 +1,7 @@
-"""The streaming jobs. Each takes the files that are new since its last start in ``out_dir``, and ends."""
+"""The streaming jobs. Each takes the files that are new since its last start in ``out_dir``, and ends.
+
+By default these are one batch. With ``files_per_batch``, a long backlog is committed piece by piece.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,50 +10,64 @@ from pulsemart.sources.tables import stream_table
 from pulsemart.streaming import closed_weeks, feeds, goals, landing
 
 
-def stream_export_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_export_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Land new CSV files in their tables, quarantine broken ones, and show the state of every table."""
     store = output_store(spark, out_dir)
-    landing.land_files(stream_table(spark, data_dir, "export_files"), store)
+    landing.land_files(stream_table(spark, data_dir, "export_files", files_per_batch), store)
     return landing.landing_status(store.snapshot())
 
 
-def stream_week_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_week_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Update the goal progress of the weeks that new activities belong to, however late they come."""
     store = output_store(spark, out_dir)
-    goals.track_progress(stream_table(spark, data_dir, "activities"), store)
+    goals.track_progress(stream_table(spark, data_dir, "activities", files_per_batch), store)
     return store.read(goals.PROGRESS)
 
 
-def stream_goal_reached(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_goal_reached(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Append an event whenever an activity completes a weekly goal, once per goal and week."""
     store = output_store(spark, out_dir)
-    goals.announce_reached_goals(stream_table(spark, data_dir, "activities"), store)
+    goals.announce_reached_goals(stream_table(spark, data_dir, "activities", files_per_batch), store)
     return store.read(goals.GOAL_EVENTS)
 
 
-def stream_closed_weeks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_closed_weeks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Append a week's final totals on the Thursday after it, and set later arrivals aside."""
     store = output_store(spark, out_dir)
-    closed_weeks.close_weeks(stream_table(spark, data_dir, "activities"), store)
+    closed_weeks.close_weeks(stream_table(spark, data_dir, "activities", files_per_batch), store)
     return store.read(closed_weeks.CLOSED_WEEKS)
 
 
-def stream_activity_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_activity_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the newest version of every activity from pages that repeat and arrive in any order."""
     store = output_store(spark, out_dir)
-    feeds.maintain_activities(stream_table(spark, data_dir, "activity_pages"), store)
+    feeds.maintain_activities(stream_table(spark, data_dir, "activity_pages", files_per_batch), store)
     return store.read(feeds.ACTIVITY_STORE)
 
 
-def stream_latest_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the last two values of every KPI metric as daily rows arrive."""
     store = output_store(spark, out_dir)
-    feeds.track_latest_metrics(stream_table(spark, data_dir, "daily_stats"), store)
+    feeds.track_latest_metrics(stream_table(spark, data_dir, "daily_stats", files_per_batch), store)
     return store.read(feeds.LATEST_METRICS)
 
 
-def stream_call_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_call_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep hourly counts of calls, failures and rate limiting per endpoint, to watch the extraction."""
     store = output_store(spark, out_dir)
-    feeds.monitor_calls(stream_table(spark, data_dir, "api_calls"), store)
+    feeds.monitor_calls(stream_table(spark, data_dir, "api_calls", files_per_batch), store)
     return store.read(feeds.CALL_MONITOR)

@@ -39,9 +39,10 @@ def write_json(rows: DataFrame, folder: str, indented: bool = False) -> None:
     rows.select(to_document(F.struct("*"), indented)).write.text(folder, lineSep=_document_end(indented))
 
 
-def read_json_text(spark: SparkSession, folder: str, indented: bool = False) -> DataFrame:
-    """The objects that ``write_json`` wrote, in the text column ``document``."""
-    return spark.read.text(folder, lineSep=_document_end(indented)).toDF("document")
+def read_json(spark: SparkSession, folder: str, schema: StructType | str, indented: bool = False) -> DataFrame:
+    """Read what ``write_json`` wrote; fails on objects that do not fit the schema."""
+    separator = {"lineSep": _document_end(indented), "encoding": "UTF-8"} if indented else {}
+    return spark.read.schema(schema).options(mode="FAILFAST", **separator).json(folder)
 
 
 def _document_end(indented: bool) -> str:

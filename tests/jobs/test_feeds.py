@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 from pulsemart.jobs import ingest, restatement, sync
+from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import goals
 from pulsemart.plans import calls, feeds
 from pulsemart.sources.tables import read_table
@@ -66,6 +67,19 @@ def test_landing_and_logging_take_each_call_once(spark, store):
     assert rows_of(ingest.landed_calls_of(store, "Sleep"), "call_id", "calendar_date") == [(2, None)]
 
 
+def test_a_rerun_starts_at_the_oldest_call_that_is_missing_however_late_it_came(spark, store):
+    archive = table(spark, "api_calls", *[{"endpoint": "hrv", "called_at": f"2025-06-0{day}"} for day in (1, 2, 3, 4)])
+
+    def still_to_read() -> list:
+        recent = from_first_unrecorded(archive, store.snapshot(), ingest.CALL_LOG, ["call_id"], "called_at")
+        return [call_id for (call_id,) in rows_of(recent, "call_id")]
+
+    ingest.append_call_log(archive.where("call_id IN (1, 3)"), store)
+    assert still_to_read() == [2, 3, 4]
+    ingest.append_call_log(archive, store)
+    assert still_to_read() == [] and store.read(ingest.CALL_LOG).count() == 4
+
+
 def test_one_landed_endpoint_and_day_can_be_replaced_alone(spark, store):
     landed = [call(1, "sleep", "2025-06-01"), call(2, "sleep", "2025-06-02"), call(3, "hrv", "2025-06-01")]
     ingest.land_calls(table(spark, "api_calls", *landed), store)

@@ -39,8 +39,12 @@ def test_a_new_export_takes_the_place_of_the_earlier_one(spark, store):
 @pytest.mark.parametrize("indented", [False, True])
 def test_json_holds_every_column_of_every_distinct_row(spark, awkward_dir, store, indented):
     activities = read_table(spark, awkward_dir, "activities")
-    texts = [row.document for row in export.export_json("activities", activities, store, indented).collect()]
+    read_back = export.export_json("activities", activities, store, indented)
+    times = ["start_time", "synced_at"]
+    assert rows_of(read_back.drop(*times)) == rows_of(activities.distinct().drop(*times))
 
+    files = Path(store.snapshot().folder("activities_json")).glob("part-*")
+    texts = [text for path in files for text in path.read_text().split("\n\n" if indented else "\n") if text]
     expected = activities.distinct().orderBy("activity_id").toArrow().to_pylist()
     as_json = json.loads(json.dumps(expected, default=lambda moment: moment.isoformat(timespec="seconds")))
     assert sorted(map(json.loads, texts), key=lambda document: document["activity_id"]) == as_json

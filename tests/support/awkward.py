@@ -35,7 +35,7 @@ MOMENTS = [
 ]
 DAYS_BACK = [-3, -1, 0, 0, 0, 1, 6, 7, 28, 29, 30, 41, 42, 83, 84]
 ERRORS = ["", "timed out", "400 Client Error: Bad Request", "waited 4000 ms", "500 after 401", "trace 14297"]
-ERRORS += ["409 Client Error: Conflict", "413 Request Entity Too Large", "422", "401 unauthorized", 'a "b\\c"\n\té']
+ERRORS += ["409 Client Error: Conflict", "413 Request Entity Too Large", "422", "401 unauthorized", 'a "b\\c"\n\té😀']
 
 _TIME, _TEXT, _WHOLE, _REAL = pa.timestamp("us"), pa.string(), pa.int64(), pa.float64()
 _SET = pa.struct({"category": _TEXT, "set_count": _WHOLE, "reps": _WHOLE, "volume_g": _REAL, "max_weight_g": _REAL})

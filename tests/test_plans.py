@@ -1,5 +1,6 @@
-"""Every plan against its DuckDB statement, and on tables without rows."""
+"""Every plan against its DuckDB statement: on the sample tables, on awkward ones, and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,41 +9,56 @@ import pytest
 from pulsemart.operators.skew import HOT_KEY_ROWS_SETTING
 from pulsemart.plans.catalog import PLANS
 from pulsemart.plans.statements import statement_names
+from pulsemart.session import RECOMMENDED_SETTINGS
 from tests.support.compare import assert_matches_statement, assert_same_rows
 
 STATED = [name for name in PLANS if name in statement_names()]
 
+# The awkward tables also meet an unkind session: every large key is hot, nothing is broadcast
+# unasked, and the time zone has clock changes of its own.
+SETTINGS = {
+    "sample": RECOMMENDED_SETTINGS,
+    "awkward": {
+        HOT_KEY_ROWS_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
+    "empty": {"spark.sql.shuffle.partitions": "2"},
+}
+CASES = [(tables, name) for tables in SETTINGS for name in (PLANS if tables == "empty" else STATED)]
+
 
 @pytest.fixture(scope="module")
-def empty_dir(awkward_dir, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+def folders(samples, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty = tmp_path_factory.mktemp("empty")
     for path in Path(awkward_dir).glob("*.parquet"):
-        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
+        pq.write_table(pq.read_schema(path).empty_table(), empty / path.name)
+    return {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": str(empty)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_statement(PLANS[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The selected cases, running a few at a time: on tables this small one plan keeps only one core busy."""
 
+    def check(tables: str, name: str) -> None:
+        session = spark.newSession()
+        for setting, value in SETTINGS[tables].items():
+            session.conf.set(setting, value)
+        result = PLANS[name](session, folders[tables])
+        if name in STATED:
+            assert_matches_statement(result, name, folders[tables])
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, awkward_dir, setting, name):
-    setting(HOT_KEY_ROWS_SETTING, "0")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.session.timeZone", "America/New_York")
-    assert_matches_statement(PLANS[name](spark, awkward_dir), name, awkward_dir)
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty_dir, setting, name):
-    setting("spark.sql.shuffle.partitions", "2")
-    result = PLANS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_statement(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_plan(checks, case):
+    checks[case].result()
 
 
 @pytest.mark.parametrize(
