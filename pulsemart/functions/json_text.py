@@ -19,7 +19,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
-def parse_whole(text: Column) -> Column:
+def parse_variant(text: Column) -> Column:
     """The text as a variant if it is valid JSON, else null."""
 
     def unwrap(pair: Column) -> Column:
@@ -28,22 +28,30 @@ def parse_whole(text: Column) -> Column:
     return evaluated_once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))), unwrap)
 
 
-def parse_as(text: Column, schema: str, leniently: Callable[[Column], Column] | None = None) -> Column:
-    """Valid JSON read with a declared schema, else null. For large documents twice as fast as a variant.
+def parse_if_valid(text: Column, schema: str, leniently: Callable[[Column], Column] | None = None) -> Column:
+    """Null if the text is not valid JSON, else a struct whose ``value`` is the text read with a declared schema.
 
-    The streaming parser takes the texts that fit the schema. Only the others become a variant,
-    which is read by ``leniently`` or, by default, by ``typed``.
+    Texts that fit the schema take the streaming parser, which is twice as fast. Only the others
+    become a variant, which is read by ``leniently`` or, by default, by ``typed``.
     """
+
+    def from_variant(variant: Column) -> Column:
+        value = leniently(variant) if leniently else typed(variant, schema)
+        return F.when(variant.isNotNull(), F.struct(value.alias("value")))
+
+    def unwrap(streamed: Column) -> Column:
+        found = streamed["found"]
+        return F.when(streamed["refused"].isNotNull(), evaluated_once(parse_variant(text), from_variant)).when(
+            (streamed["mark"] == _END_MARK) & (F.size(found) == 1), F.struct(F.get(found, 0).alias("value"))
+        )
+
     enclosed = F.concat(F.lit('{"found":['), text, F.lit(f'],"mark":"{_END_MARK}"}}'))
-    streamed = F.from_json(enclosed, f"found array<{schema}>, mark string, refused string", _STRICT)
-    variant = parse_whole(text)
-    fallback = leniently(variant) if leniently else typed(variant, schema)
+    return evaluated_once(F.from_json(enclosed, f"found array<{schema}>, mark string, refused string", _STRICT), unwrap)
 
-    def unwrap(parsed: Column) -> Column:
-        is_whole = (parsed["mark"] == _END_MARK) & (F.size(parsed["found"]) == 1)
-        return F.when(parsed["refused"].isNotNull(), fallback).when(is_whole, F.get(parsed["found"], 0))
 
-    return evaluated_once(streamed, unwrap)
+def is_valid(text: Column) -> Column:
+    """Whether the text is valid JSON."""
+    return parse_if_valid(text, "string").isNotNull()
 
 
 def typed(value: Column | str, schema: str) -> Column:
@@ -56,11 +64,6 @@ def members(value: Column | str) -> Column:
     return typed(value, "map<string,variant>")
 
 
-def key_count(value: Column | str) -> Column:
-    """The number of keys of a variant object; null for anything but an object."""
-    return F.array_size(F.map_keys(members(value)))
-
-
 def objects_of(elements: Column) -> Column:
     """The non-null elements of a typed list; a missing list has none."""
     return F.coalesce(F.filter(elements, lambda element: element.isNotNull()), F.array())

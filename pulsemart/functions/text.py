@@ -41,11 +41,10 @@ def with_thousands(value: Column) -> Column:
     return F.format_number(value, 0)
 
 
-def duration_text(seconds: Column, hour_digits: int = 1) -> Column:
+def duration_text(seconds: Column) -> Column:
     """Whole seconds as H:MM:SS. Hours never roll over into days: 90000 is '25:00:00'."""
-    return F.format_string(
-        f"%0{hour_digits}d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds % 3600 / 60), seconds % 60
-    )
+    minutes, rest = (F.lpad(part.cast("string"), 2, "0") for part in (F.floor(seconds % 3600 / 60), seconds % 60))
+    return F.concat(F.floor(seconds / 3600).cast("string"), F.lit(":"), minutes, F.lit(":"), rest)
 
 
 def escape_html(text: Column) -> Column:

@@ -34,42 +34,64 @@ def upload_copy(body: Column, name_suffix: str, stamp: str) -> Column:
     return _per_workout(lambda workout: _copy_for_upload(workout, name_suffix, stamp), _UPLOAD_COPY, body)
 
 
-class _Verbatim(str):
-    """JSON text to be written as it is: punctuation, and decimals in their original spelling."""
-
-
 def _per_workout(walk: Callable[[dict], dict], schema: str, body: Column) -> Column:
     result_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 
+    def walk_text(text: str) -> dict | None:
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 2 * len(text))
+        try:
+            workout = _parse(text)
+            return walk(workout) if isinstance(workout, dict) else None
+        finally:
+            sys.setrecursionlimit(limit)
+
     def walk_batch(bodies: pa.Array) -> pa.Array:
-        workouts = map(_parse, bodies.to_pylist())
-        return pa.array([walk(workout) if isinstance(workout, dict) else None for workout in workouts], arrow_type)
+        return pa.array([walk_text(text or "") for text in bodies.to_pylist()], arrow_type)
 
     return F.arrow_udf(walk_batch, result_type)(body)
 
 
-def _parse(text: str | None) -> object:
+def _parse(text: str) -> object:
     # JSON has no NaN or Infinity; int() refuses their names.
-    decoder = json.JSONDecoder(parse_float=_Verbatim, parse_constant=int)
+    decoder = json.JSONDecoder(parse_float=_exact_number, parse_constant=int)
     try:
         try:
-            return decoder.decode(text or "")
+            return decoder.decode(text)
         except RecursionError:
-            return _decode_deeply(decoder, text)
+            # The scanner that is written in Python is slower, but its depth is not bound by the C stack.
+            decoder.scan_once = json.scanner.py_make_scanner(decoder)
+            return decoder.decode(text)
     except ValueError:
         return None
 
 
-def _decode_deeply(decoder: json.JSONDecoder, text: str) -> object:
-    """Decode with the slower Python scanner, whose depth is not bound by the C stack."""
-    decoder.scan_once = json.scanner.py_make_scanner(decoder)
-    limit = sys.getrecursionlimit()
-    sys.setrecursionlimit(limit + 2 * len(text))
+class _SpelledNumber:
+    """A number that a float would not write back as it was given."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
+def _exact_number(text: str) -> float | _SpelledNumber:
+    return float(text) if repr(float(text)) == text else _SpelledNumber(text)
+
+
+def _to_text(value: object) -> str:
     try:
-        return decoder.decode(text)
-    finally:
-        sys.setrecursionlimit(limit)
+        return json.dumps(value, separators=(",", ":"))
+    except (TypeError, RecursionError):
+        return _to_text_slowly(value)
+
+
+def _to_text_slowly(value: object) -> str:
+    """For what the standard encoder cannot write: spelled numbers and very deep nesting."""
+    if isinstance(value, dict):
+        return "{" + ",".join([f"{json.dumps(key)}:{_to_text_slowly(inner)}" for key, inner in value.items()]) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join([_to_text_slowly(inner) for inner in value]) + "]"
+    return value.text if isinstance(value, _SpelledNumber) else json.dumps(value)
 
 
 def _objects_under(parent: dict, key: str) -> list[dict]:
@@ -107,35 +129,20 @@ def _copy_for_upload(workout: dict, name_suffix: str, stamp: str) -> dict:
     name = f"Uploaded {'Workout' if old_name is None else old_name} - {name_suffix}"
     copy = {key: value for key, value in workout.items() if key not in ("workoutId", "ownerId")}
     copy |= {"workoutName": name, "createdDate": stamp, "updatedDate": stamp}
-
-    pieces, removed, keys_left = [], 0, 0
-    pending = [(copy, False)]
-    while pending:
-        value, in_segments = pending.pop()
-        if isinstance(value, dict):
-            keys = [key for key in value if not (in_segments and key == "stepId")]
-            removed += len(value) - len(keys)
-            keys_left += len(keys)
-            members = [
-                (f"{json.dumps(key)}:", value[key], in_segments or (value is copy and key == "workoutSegments"))
-                for key in keys
-            ]
-            pending += _to_be_written("{", members, "}")
-        elif isinstance(value, list):
-            pending += _to_be_written("[", [("", element, in_segments) for element in value], "]")
-        else:
-            pieces.append(value if isinstance(value, _Verbatim) else json.dumps(value))
+    with_step_id = [found for found in _all_objects(copy.get("workoutSegments")) if "stepId" in found]
+    for found in with_step_id:
+        del found["stepId"]
     return {
         "workout_name": name.encode(errors="replace").decode(),
-        "step_ids_removed": removed,
-        "keys_left": keys_left,
-        "body": "".join(pieces),
+        "step_ids_removed": len(with_step_id),
+        "keys_left": sum(map(len, _all_objects(copy))),
+        "body": _to_text(copy),
     }
 
 
-def _to_be_written(opening: str, members: list[tuple[str, object, bool]], closing: str) -> list[tuple[object, bool]]:
-    """The parts of an object or array, last first, ready to be pushed on the stack."""
-    parts = [(_Verbatim(opening), False)]
-    for index, (label, value, in_segments) in enumerate(members):
-        parts += [(_Verbatim(f",{label}" if index else label), False), (value, in_segments)]
-    return [(_Verbatim(closing), False), *reversed(parts)]
+def _all_objects(value: object) -> list[dict]:
+    containers = [[value]]
+    for container in containers:
+        members = container.values() if isinstance(container, dict) else container
+        containers.extend(member for member in members if isinstance(member, (dict, list)))
+    return [container for container in containers if isinstance(container, dict)]

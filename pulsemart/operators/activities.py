@@ -151,6 +151,6 @@ def file_manifest(activities: DataFrame, first_day: date, last_day: date) -> Dat
             "file_format",
             "user_id",
             or_else("activity_name", "Unknown").alias("activity_name"),
-            F.format_string("%s_%d_ACTIVITY.%s", started, "activity_id", "ending").alias("file_name"),
+            F.concat(started, F.lit("_"), "activity_id", F.lit("_ACTIVITY."), "ending").alias("file_name"),
         )
     )

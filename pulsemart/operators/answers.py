@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.dates import first_of_last_days
 from pulsemart.functions.numbers import or_zero, round_half_up
 from pulsemart.functions.text import with_thousands
-from pulsemart.operators.calls import CALL_ORDER, answer, distinct_answers, newest_answers, usable_calls
+from pulsemart.operators.calls import CALL_ORDER, FILLED_OBJECT, distinct_answers, newest_answers, usable_calls
 from pulsemart.operators.rows import newest
 from pulsemart.operators.wellness import activity_band
 
@@ -23,7 +23,7 @@ def daily_banners(calls: DataFrame) -> DataFrame:
     water, has_goal = F.col("hydration_ml"), or_zero(goal) > 0
     figures = (
         newest_answers(dated, ["user_id", "calendar_date"], "user_summary", "hydration")
-        .where(F.col("user_summary_keys") > 0)
+        .where(F.col("user_summary_shape") == FILLED_OBJECT)
         .withColumn("steps", or_zero("user_summary.totalSteps"))
         .withColumn("hydration_ml", F.when(drunk != 0, drunk.try_cast("bigint")))
         .select(
@@ -48,7 +48,7 @@ def latest_hrv(accounts: DataFrame, calls: DataFrame, as_of: date, days: int = 3
     """Every account with its most recent heart rate variability answer of the last ``days`` days, if any."""
     recent = calls.where(F.col("calendar_date").between(first_of_last_days(as_of, days), as_of))
     order = ["calendar_date", *CALL_ORDER]
-    answers = usable_calls(recent, "hrv").select("user_id", *order, answer("hrv").alias("hrv"))
+    answers = usable_calls(recent, "hrv").select("user_id", *order, "hrv")
     return accounts.join(newest(answers, ["user_id"], order), "user_id", "left").select(
         "user_id",
         F.col("calendar_date").alias("found_on"),
@@ -64,7 +64,7 @@ def route_training_plans(calls: DataFrame) -> DataFrame:
     A request without an id means the last plan of the list. An id that is not listed is passed on as it is.
     """
     asked_for, chosen = F.col("plan_id"), F.col("chosen")
-    plans = F.filter("answer.trainingPlanList", lambda plan: plan["trainingPlanId"].isNotNull())
+    plans = F.filter("training_plans.trainingPlanList", lambda plan: plan["trainingPlanId"].isNotNull())
     first_with_id = F.get(F.filter(plans, lambda plan: plan["trainingPlanId"] == asked_for), 0)
     chosen_id, category = chosen["trainingPlanId"], chosen["trainingPlanCategory"]
     name = F.coalesce(chosen["name"], chosen_id.cast("string"), F.format_string("Plan %d", asked_for))

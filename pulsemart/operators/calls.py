@@ -5,11 +5,13 @@ payload is valid JSON as a whole. Of several calls the newest counts: by time, t
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.json_text import key_count, parse_whole, typed
+from pulsemart.functions.json_text import is_valid, parse_if_valid
 from pulsemart.functions.numbers import total
 from pulsemart.functions.text import or_else
 from pulsemart.operators.rows import with_computed
@@ -18,6 +20,7 @@ from pulsemart.sources.payloads import ANSWER_SCHEMAS
 CALL_ORDER = ["called_at", "call_id"]
 CALL_ARGUMENTS = ["device_id", "plan_id", "calendar_date"]
 OUTCOMES = ("failed", "no_data", "malformed", "usable")
+FILLED_OBJECT, EMPTY_OBJECT, NO_OBJECT = "filled", "empty", "other"
 
 # HTTP status codes in the order in which they are tried, each with the words that an error text
 # must hold besides the digits.
@@ -42,40 +45,42 @@ def has_failed() -> Column:
 
 
 def usable_calls(calls: DataFrame, *endpoints: str) -> DataFrame:
-    """The usable calls of some endpoints, with the parsed payload in the variant column ``body``."""
-    answered = calls.where(F.col("endpoint").isin(*endpoints) & ~has_failed() & F.col("payload").isNotNull())
-    return with_computed(answered, "body", parse_whole(F.col("payload"))).where(F.col("body").isNotNull())
-
-
-def answer(endpoint: str) -> Column:
-    """The ``body`` of a usable call, read with the declared schema of ``endpoint``."""
-    return typed("body", ANSWER_SCHEMAS[endpoint])
+    """The usable calls of some endpoints. Each has its typed answer in the column named like its endpoint."""
+    endpoint, payload = F.col("endpoint"), F.col("payload")
+    parsed = [F.when(endpoint == name, parse_if_valid(payload, ANSWER_SCHEMAS[name])).alias(name) for name in endpoints]
+    return (
+        with_computed(calls.where(endpoint.isin(*endpoints) & ~has_failed()), "parsed", F.struct(*parsed))
+        .where(reduce(or_, [F.isnotnull(f"parsed.{name}") for name in endpoints]))
+        .withColumns({name: F.col(f"parsed.{name}.value") for name in endpoints})
+        .drop("parsed")
+    )
 
 
 def distinct_answers(calls: DataFrame, endpoint: str, *columns: str) -> DataFrame:
-    """Each usable call of an endpoint once: call_id, user_id, ``columns`` and its typed ``answer``."""
-    keep = ["call_id", "user_id", *columns]
-    once = calls.select(*keep, "endpoint", "error_text", "payload").distinct()
-    return usable_calls(once, endpoint).select(*keep, answer(endpoint).alias("answer"))
+    """Each of the ``usable_calls`` of an endpoint once, with call_id, user_id and ``columns``."""
+    once = calls.select("call_id", "user_id", *columns, "endpoint", "error_text", "payload").distinct()
+    return usable_calls(once, endpoint)
 
 
 def newest_answers(calls: DataFrame, key: Sequence[str], *endpoints: str) -> DataFrame:
     """One row per key with the newest usable answer of each endpoint, from one scan and one shuffle.
 
-    Per endpoint there are three columns: ``<endpoint>`` is the typed answer, ``has_<endpoint>``
-    tells whether there was a usable call, and ``<endpoint>_keys`` counts the keys of its object.
+    Per endpoint there are two columns. ``<endpoint>`` is the typed answer. ``<endpoint>_shape`` is
+    ``FILLED_OBJECT``, ``EMPTY_OBJECT`` or ``NO_OBJECT``, and null if there was no usable call.
     """
-
-    def newest_of(endpoint: str) -> Column:
-        content = F.struct(answer(endpoint).alias("answer"), key_count("body").alias("keys"))
-        return F.max(F.when(F.col("endpoint") == endpoint, F.struct(*CALL_ORDER, content.alias("content"))))["content"]
-
-    chosen = usable_calls(calls, *endpoints).groupBy(*key).agg(*[newest_of(name).alias(name) for name in endpoints])
-    return chosen.select(
-        *key,
-        *[F.col(f"{name}.answer").alias(name) for name in endpoints],
-        *[F.col(name).isNotNull().alias(f"has_{name}") for name in endpoints],
-        *[F.col(f"{name}.keys").alias(f"{name}_keys") for name in endpoints],
+    payload = F.col("payload")
+    shape = F.when(payload.rlike(r'\A\s*\{\s*"'), FILLED_OBJECT).when(payload.rlike(r"\A\s*\{"), EMPTY_OBJECT)
+    versions = {name: F.when(F.col("endpoint") == name, F.struct(*CALL_ORDER, "shape", name)) for name in endpoints}
+    return (
+        usable_calls(calls, *endpoints)
+        .withColumn("shape", shape.otherwise(NO_OBJECT))
+        .groupBy(*key)
+        .agg(*[F.max(version).alias(name) for name, version in versions.items()])
+        .select(
+            *key,
+            *[f"{name}.{name}" for name in endpoints],
+            *[F.col(f"{name}.shape").alias(f"{name}_shape") for name in endpoints],
+        )
     )
 
 
@@ -83,7 +88,7 @@ def with_outcome(calls: DataFrame) -> DataFrame:
     """The calls, unchanged, with one of the ``OUTCOMES`` each."""
     payload = F.col("payload")
     outcome = F.when(has_failed(), "failed").when(payload.isNull(), "no_data")
-    return calls.withColumn("outcome", outcome.when(parse_whole(payload).isNull(), "malformed").otherwise("usable"))
+    return calls.withColumn("outcome", outcome.when(is_valid(payload), "usable").otherwise("malformed"))
 
 
 def arrivals(landed: DataFrame) -> DataFrame:

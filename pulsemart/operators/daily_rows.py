@@ -6,19 +6,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.operators.calls import answer, usable_calls
+from pulsemart.operators.calls import usable_calls
 from pulsemart.operators.dumps import BODY_COMP, FITNESS_AGE, family_entries, sample_mean, youth_bonus
 from pulsemart.operators.metrics import KPI_METRICS
 from pulsemart.sources.payloads import BODY_COMP_FIELDS, FITNESS_AGE_FIELDS
 
 DAY_KEY = ["user_id", "stat_date"]
 
-# The daily columns that calls fill: the endpoint, then the path to the value in its answer.
+# The daily columns that calls fill, each with its endpoint and the path to the value in the answer.
 CALL_FIELDS = {
     "vo2_max": ("max_metrics", "vo2Max"),
     "resting_heart_rate": ("heart_rates", "restingHeartRate"),
     "average_stress": ("stress", "avgStressLevel"),
-    "sleep_score": ("sleep", "dailySleepDTO", "sleepScore"),
+    "sleep_score": ("sleep", "dailySleepDTO.sleepScore"),
     "total_steps": ("user_summary", "totalSteps"),
 }
 
@@ -69,12 +69,11 @@ def _offer(at: str, tie_break: str, value: Column) -> Column:
 
 
 def _call_offers(calls: DataFrame) -> DataFrame:
-    def offered(endpoint: str, *path: str) -> Column:
-        value = reduce(lambda parent, field: parent[field], path, answer(endpoint))
-        return F.when(F.col("endpoint") == endpoint, _offer("called_at", "call_id", value))
+    def offered(endpoint: str, path: str) -> Column:
+        return F.when(F.col("endpoint") == endpoint, _offer("called_at", "call_id", F.col(f"{endpoint}.{path}")))
 
     dated = calls.where(F.col("calendar_date").isNotNull())
-    return usable_calls(dated, *[source[0] for source in CALL_FIELDS.values()]).select(
+    return usable_calls(dated, *[endpoint for endpoint, _ in CALL_FIELDS.values()]).select(
         "user_id",
         F.col("calendar_date").alias("stat_date"),
         *[offered(*source).alias(name) for name, source in CALL_FIELDS.items()],

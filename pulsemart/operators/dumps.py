@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import epoch_seconds, from_epoch_millis, parse_date, parse_time
-from pulsemart.functions.json_text import members, objects_of, parse_as, parse_whole, typed
+from pulsemart.functions.json_text import members, objects_of, parse_if_valid, parse_variant, typed
 from pulsemart.functions.reuse import evaluated_once
 from pulsemart.operators.rows import newest, with_computed
 from pulsemart.sources.payloads import BODY_COMP_FIELDS, FITNESS_AGE_FIELDS, FITNESS_COMPONENT_FIELDS
@@ -40,13 +40,14 @@ def split_dumps(dumps: DataFrame) -> DataFrame:
     def as_json(texts: Column) -> Column:
         # Read as text, objects stay JSON but strings lose their quotes.
         only_objects = F.forall(F.map_values(texts), lambda text: text.isNull() | text.startswith("{"))
-        return F.when(~only_objects, _each_entry(parse_whole(F.col("body")), F.to_json)).otherwise(texts)
+        return F.when(~only_objects, _each_entry(parse_variant(F.col("body")), F.to_json)).otherwise(texts)
 
     problem = F.when(F.col("is_unreadable"), "unreadable_dump").when(
         F.col("key").isNotNull() & F.col("entry_date").isNull(), "unusable_key"
     )
+    entries = evaluated_once(parse_if_valid(F.col("body"), "map<string,string>")["value"], as_json)
     return (
-        with_computed(dumps, "entries", evaluated_once(parse_as(F.col("body"), "map<string,string>"), as_json))
+        with_computed(dumps, "entries", entries)
         .withColumn("is_unreadable", F.col("entries").isNull())
         .select("user_id", *DUMP_ORDER, "is_unreadable", F.explode_outer("entries").alias("key", "entry"))
         .withColumns(_family_and_date())
@@ -76,9 +77,9 @@ def family_entries(dumps: DataFrame, fields: str, *families: str) -> DataFrame:
     def read_entry(entry: Column) -> Column:
         return F.coalesce(typed(entry, schema), F.from_json(F.lit("{}"), schema))
 
-    entries = parse_as(F.col("body"), f"map<string,{schema}>", lambda dump: _each_entry(dump, read_entry))
+    parsed = parse_if_valid(F.col("body"), f"map<string,{schema}>", lambda dump: _each_entry(dump, read_entry))
     return (
-        dumps.select("user_id", *DUMP_ORDER, F.explode(entries).alias("key", "entry"))
+        dumps.select("user_id", *DUMP_ORDER, F.explode(parsed["value"]).alias("key", "entry"))
         .withColumns(_family_and_date())
         .where(F.col("entry").isNotNull() & F.col("family").isin(*families) & F.col("entry_date").isNotNull())
     )

@@ -9,7 +9,7 @@ from pulsemart.functions.dates import DATE_PATTERN, parse_date, parse_time, time
 from pulsemart.functions.json_text import objects_of, typed
 from pulsemart.functions.numbers import round_half_up
 from pulsemart.functions.text import duration_text, or_else, strip, unless_empty
-from pulsemart.operators.calls import CALL_ORDER, answer, distinct_answers, usable_calls
+from pulsemart.operators.calls import CALL_ORDER, distinct_answers, usable_calls
 from pulsemart.operators.rows import newest
 from pulsemart.sources.payloads import WEIGH_IN_ID_FIELDS, WEIGH_IN_TIME_FIELDS
 
@@ -38,7 +38,7 @@ def normalized_weigh_ins(calls: DataFrame) -> DataFrame:
     """The weigh-ins of each day's newest answer, with one id, weight in kilograms, date and clock time."""
     day = ["user_id", "calendar_date"]
     usable = usable_calls(calls.where(F.col("calendar_date").isNotNull()), "weigh_ins")
-    chosen = newest(usable.select(*day, *CALL_ORDER, "body"), day, CALL_ORDER).withColumn("answer", answer("weigh_ins"))
+    chosen = newest(usable.select(*day, *CALL_ORDER, "weigh_ins"), day, CALL_ORDER)
     weight = F.col("weight")
     return (
         _weigh_in_entries(chosen, day)
@@ -75,7 +75,7 @@ def checked_weigh_ins(calls: DataFrame) -> DataFrame:
 
 def blood_pressure_readings(calls: DataFrame) -> DataFrame:
     """One row per complete reading, in its newest version, with its date and display text."""
-    answers = usable_calls(calls, "blood_pressure").withColumn("answer", answer("blood_pressure"))
+    answers = usable_calls(calls, "blood_pressure")
     timestamp = unless_empty(F.col("measurementTimestampLocal"))
     is_complete = (F.col("reading_id") != 0) & (F.col("systolic") != 0) & (F.col("diastolic") != 0)
     complete = (
@@ -112,7 +112,7 @@ def checked_blood_pressure(calls: DataFrame) -> DataFrame:
 
 def _weigh_in_entries(answers: DataFrame, keep: Sequence[str]) -> DataFrame:
     return (
-        answers.select(*keep, F.posexplode(objects_of(F.col("answer.dateWeightList"))).alias("index", "entry"))
+        answers.select(*keep, F.posexplode(objects_of(F.col("weigh_ins.dateWeightList"))).alias("index", "entry"))
         .select(*keep, (F.col("index") + 1).alias("entry_no"), "entry.*")
         .withColumn("weight", F.coalesce("weight", "weightValue"))
     )
@@ -124,7 +124,7 @@ def _readings(answers: DataFrame, keep: Sequence[str]) -> DataFrame:
             objects_of(summary["measurements"]), lambda reading: reading.withField("startDate", summary["startDate"])
         )
 
-    readings = F.flatten(F.transform("answer.measurementSummaries", of_summary))
+    readings = F.flatten(F.transform("blood_pressure.measurementSummaries", of_summary))
     return (
         answers.select(*keep, F.posexplode(readings).alias("index", "reading"))
         .select(*keep, (F.col("index") + 1).alias("reading_no"), "reading.*")
@@ -151,6 +151,5 @@ def _clock_text(time: Column) -> Column:
     seconds = or_else(unless_empty(F.regexp_extract(text, _ISO_TIME, 2)), ":00")
     written = parse_time(F.concat(F.regexp_extract(text, _ISO_TIME, 1), seconds))
     second_of_day = F.pmod(F.floor(typed(time, "double") / 1000), _SECONDS_PER_DAY)
-    return F.when(_is_text(time), F.substring_index(time_text(written), " ", -1)).when(
-        second_of_day.isNotNull(), duration_text(second_of_day, hour_digits=2)
-    )
+    from_epoch = F.lpad(duration_text(second_of_day), len("HH:mm:ss"), "0")
+    return F.when(_is_text(time), F.substring_index(time_text(written), " ", -1)).otherwise(from_epoch)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import parse_time
-from pulsemart.functions.json_text import parse_as
+from pulsemart.functions.json_text import parse_if_valid
 from pulsemart.functions.numbers import or_zero
 from pulsemart.operators.rows import newest, with_computed
 from pulsemart.operators.training import HEART_RATE_ZONES
@@ -28,7 +28,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     items, activity_id = F.col("items"), F.col("item.activityId")
     problem = F.when(F.col("index").isNull(), "unreadable_page").when(or_zero(activity_id) == 0, "no_activity_id")
     return (
-        with_computed(pages, "items", parse_as(F.col("body"), ACTIVITY_PAGE_SCHEMA))
+        with_computed(pages, "items", parse_if_valid(F.col("body"), ACTIVITY_PAGE_SCHEMA)["value"])
         .where(items.isNull() | (F.size(items) > 0))
         .withColumn("ids", items["activityId"])
         .select(*_PAGE, "ids", F.posexplode_outer(items).alias("index", "item"))

@@ -9,7 +9,7 @@ from pulsemart.functions.dates import first_of_last_days
 from pulsemart.functions.numbers import round_half_up
 from pulsemart.functions.text import or_else, unless_empty
 from pulsemart.operators.activities import recent_cards
-from pulsemart.operators.calls import newest_answers
+from pulsemart.operators.calls import EMPTY_OBJECT, newest_answers
 from pulsemart.operators.wellness import DEFAULT_STEP_GOAL
 
 TREND_DAYS = 7
@@ -52,7 +52,7 @@ def _day_and_trend(calls: DataFrame, as_of: date) -> DataFrame:
     answers = newest_answers(calls.where((day == as_of) | in_trend), ["user_id", "calendar_date"], *_ENDPOINTS)
 
     def counted(endpoint: str, field: str, default: int = 0) -> Column:
-        return F.when(F.col(f"has_{endpoint}"), F.coalesce(f"{endpoint}.{field}", F.lit(default)))
+        return F.when(F.isnotnull(f"{endpoint}_shape"), F.coalesce(f"{endpoint}.{field}", F.lit(default)))
 
     battery = F.try_element_at("body_battery", F.lit(-1))
     figures = {
@@ -70,7 +70,7 @@ def _day_and_trend(calls: DataFrame, as_of: date) -> DataFrame:
         "charged": battery["charged"],
         "drained": battery["drained"],
     }
-    has_summary = F.col("has_user_summary") & ~F.col("user_summary_keys").eqNullSafe(0)
+    has_summary = F.col("user_summary_shape") != EMPTY_OBJECT
     trend_day = F.struct(day.alias("trend_date"), "steps", "calories", "distance_km")
     return (
         answers.withColumns(figures)

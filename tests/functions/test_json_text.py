@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from pulsemart.functions.json_text import parse_as, parse_whole, to_document, typed
+from pulsemart.functions.json_text import is_valid, parse_if_valid, parse_variant, to_document, typed
 
 DOCUMENT = '{"a": [1, {"b": "x\\"]}"}], "n": 2.5e0, "s": "é"}'
 SCHEMA = "struct<n double, s string>"
@@ -14,15 +14,17 @@ def test_only_texts_that_are_valid_as_a_whole_are_read(spark):
     invalid = [DOCUMENT[:end] for end in range(len(DOCUMENT))]
     invalid += [DOCUMENT + rest for rest in ("x", ",", "]", "}", "]}", ",1", ',"b":2', DOCUMENT, f",{DOCUMENT}")]
     invalid += [None, " ", "{'n': 1}", '{"n": NaN}', '{"n": 01}', '{"n": 1,}', "{n: 1}", '{"other": "a\nb"}']
-    valid = [DOCUMENT, f"\n {DOCUMENT}\t", json.dumps(json.loads(DOCUMENT), indent=2), "{}"]
+    valid = [DOCUMENT, f"\n {DOCUMENT}\t", json.dumps(json.loads(DOCUMENT), indent=2), "{}", "[]", "null", "7"]
     texts = spark.createDataFrame([(text,) for text in invalid + valid], "text string")
-    for parsed in (parse_whole(F.col("text")), parse_as(F.col("text"), SCHEMA)):
-        assert [row.text for row in texts.where(parsed.isNotNull()).collect()] == valid
+    text = F.col("text")
+    for is_read in (is_valid(text), parse_variant(text).isNotNull(), parse_if_valid(text, SCHEMA).isNotNull()):
+        assert [row.text for row in texts.where(is_read).collect()] == valid
 
 
 def test_a_value_of_the_wrong_form_spoils_only_itself(spark):
     text, schema = F.lit('[{"n": [1], "s": "kept"}, 7, null, {"n": 2, "N": 3}]'), f"array<{SCHEMA}>"
-    for elements in spark.range(1).select(parse_as(text, schema), typed(parse_whole(text), schema)).first():
+    both_ways = [parse_if_valid(text, schema)["value"], typed(parse_variant(text), schema)]
+    for elements in spark.range(1).select(*both_ways).first():
         assert elements == [(None, "kept"), None, None, (2.0, None)]
 
 

@@ -57,6 +57,6 @@ def test_unused_columns_are_not_read(explain, name):
     assert not re.search("exercise_sets|hr_zone", explain(name))
 
 
-@pytest.mark.parametrize("name", ["daily_goal_banner", "weigh_ins_normalized", "fitness_age_history"])
+@pytest.mark.parametrize("name", ["latest_hrv_lookback", "weigh_ins_normalized", "fitness_age_history"])
 def test_json_is_not_parsed_again_for_filters(explain, name):
     assert explain(name).count("parseJson") == 1
