@@ -3,7 +3,6 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,11 +12,10 @@ from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, CsvColumn
 from pulsemart.operators.rows import newest
 from pulsemart.session import side_by_side
-from pulsemart.sources.folders import written
 from pulsemart.sources.store import WRITE_ID, Commit, Snapshot
 
-# Per account and table: the file that is loaded, and the columns detected in that file.
-LOADS, DETECTED_COLUMNS = "loads", "detected_columns"
+# Per account and table: which file is loaded and, for detected schemas, its records and column profiles.
+LOADS, PROFILED_FILES = "loads", "profiled_files"
 
 # Schemas are the only thing that a load collects. It refuses to collect more tables or columns than this.
 MAX_SCHEMA_ROWS = 50_000
@@ -60,7 +58,7 @@ def load_files(
 
     # The first load creates the tables that readers count on even if it has no files for them.
     writes = [partial(load_declared, t) for t in declared if t in row_counts or stored_name(t) not in commit]
-    if row_counts.keys() - declared.keys() or DETECTED_COLUMNS not in commit:
+    if row_counts.keys() - declared.keys() or PROFILED_FILES not in commit:
         is_declared = F.col("file_name").isin([table + CSV_ENDING for table in declared])
         writes.append(lambda: _load_detected(commit, chosen(csv_files.is_csv() & ~is_declared)))
     side_by_side(commit.spark, writes)
@@ -68,15 +66,8 @@ def load_files(
 
 
 def replace_accounts(commit: Commit, table: str, rows: DataFrame, accounts: DataFrame) -> None:
-    """Make ``rows`` all that ``accounts`` have in a table. Other accounts are rewritten only if its schema changes."""
-    name = stored_name(table)
-    if commit.accepts(name, rows):
-        commit.upsert(name, rows, ["user_id"], replaced=accounts)
-        return
-    others = commit.read(name).join(accounts.select("user_id"), "user_id", "left_anti")
-    texts = {column.lower(): F.col(f"`{column}`").cast("string") for column in others.columns}
-    reshaped = [texts.get(field.name.lower(), F.lit(None)).try_cast(field.dataType) for field in rows.schema]
-    commit.replace(name, rows.union(others.select(*reshaped)))
+    """Make ``rows`` all that ``accounts`` have in a table; a file without records leaves its account none."""
+    commit.upsert(stored_name(table), rows, ["user_id"], replaced=accounts)
 
 
 def _newer_than_loaded(commit: Commit, candidates: DataFrame) -> DataFrame:
@@ -90,25 +81,37 @@ def _newer_than_loaded(commit: Commit, candidates: DataFrame) -> DataFrame:
 
 
 def _load_detected(commit: Commit, opened: DataFrame) -> None:
-    # The files are split once and laid out by table, so that each table's write reads only its own.
-    split = csv_files.with_column_names(opened).withColumn("table_hash", F.sha2("file_name", 256))
-    staged = written(csv_files.with_profiles(split, "column_names"), "staged-files", partition_by=["table_hash"])
-    profiled = commit.upsert(DETECTED_COLUMNS, staged.select(*_LOAD_KEY, "profiles"), _LOAD_KEY)
+    """Split the files once and keep them by table, so that each table's write reads only its own.
 
-    def load_table(file_name: str, columns: list[CsvColumn]) -> None:
-        own_files = staged.where(F.col("table_hash") == sha256(file_name.encode()).hexdigest())
-        by_cleaned_name = own_files.withColumn("header", F.transform("column_names", lambda name: F.lower(name)))
-        rows = csv_files.typed_records(by_cleaned_name, _clear_of_reserved_names(columns))
-        replace_accounts(commit, file_name.removesuffix(CSV_ENDING), rows, own_files)
+    If the new files change a table's schema, it is built anew from the kept files of all accounts.
+    """
+    profiled = csv_files.with_profiles(csv_files.with_column_names(opened), "column_names")
+    by_table = profiled.withColumn("table_hash", F.sha2("file_name", 256))
+    new_files = commit.upsert(PROFILED_FILES, by_table, _LOAD_KEY, partition_by=["table_hash"])
+    all_files = commit.read(PROFILED_FILES)
 
-    schemas = _detected_schemas(commit.read(DETECTED_COLUMNS), profiled.select("file_name").distinct())
+    def load_table(file_name: str, columns: list[CsvColumn]) -> None:
+        table = file_name.removesuffix(CSV_ENDING)
+        is_own = F.col("table_hash") == F.sha2(F.lit(file_name), 256)
+        rows = _typed_by_cleaned_name(new_files.where(is_own), columns)
+        if commit.accepts(stored_name(table), rows):
+            replace_accounts(commit, table, rows, new_files.where(is_own))
+        else:
+            commit.replace(stored_name(table), _typed_by_cleaned_name(all_files.where(is_own), columns))
+
+    schemas = _detected_schemas(all_files, new_files.select("file_name").distinct())
     side_by_side(commit.spark, [partial(load_table, *schema) for schema in schemas.items()])
 
 
-def _detected_schemas(profiles: DataFrame, file_names: DataFrame) -> dict[str, list[CsvColumn]]:
+def _typed_by_cleaned_name(profiled: DataFrame, columns: list[CsvColumn]) -> DataFrame:
+    cleaned = profiled.withColumn("header", F.transform("column_names", lambda name: F.lower(name)))
+    return csv_files.typed_records(cleaned, _clear_of_reserved_names(columns))
+
+
+def _detected_schemas(profiled: DataFrame, file_names: DataFrame) -> dict[str, list[CsvColumn]]:
     """The columns of some file names across all accounts. Names that differ only in case are one column."""
     columns = (
-        profiles.select("file_name", F.inline("profiles"))
+        profiled.select("file_name", F.inline("profiles"))
         .groupBy("file_name", F.lower("name").alias("header"))
         .agg(
             F.min("name").alias("name"),

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.jobs.export_tables import DETECTED_COLUMNS, LOADS, Declared, load_files, replace_accounts
+from pulsemart.jobs.export_tables import LOADS, PROFILED_FILES, Declared, load_files, replace_accounts
 from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, RUN_KEY
@@ -89,7 +89,7 @@ def loaded_tables(state: Snapshot) -> DataFrame:
     load_counts = loadable_files(state.read(INVENTORY)).groupBy(*key).agg(F.count("*").alias("load_count"))
     return (
         state.read(LOADS)
-        .join(state.read(DETECTED_COLUMNS).select(*key, empty_cells.alias("empty_cells")), key, "left")
+        .join(state.read(PROFILED_FILES).select(*key, empty_cells.alias("empty_cells")), key, "left")
         .join(load_counts, key)
         .withColumnRenamed("record_count", "rows_loaded")
         .select("user_id", "table_name", "exported_at", "column_count", "rows_loaded", "empty_cells", "load_count")

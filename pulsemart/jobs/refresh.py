@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pulsemart.jobs.export_tables import loaded_table_names, stored_name
+from pulsemart.jobs.export_tables import LOADS, loaded_table_names, stored_name
 from pulsemart.jobs.load import LEDGER, LoadReport, load_runs
 from pulsemart.jobs.publish import DOCUMENTS, Views, dashboard_views
 from pulsemart.operators.documents import headline_figures, to_documents
@@ -33,7 +34,7 @@ def refresh(
 
 
 def republish(store: Store, as_of: date, published_at: datetime) -> None:
-    """Publish the documents anew from what earlier refreshes have loaded."""
+    """Publish the documents anew from what earlier refreshes or landings have loaded."""
     with store.commit() as commit:
         _publish_loaded(commit, as_of, published_at)
 
@@ -52,7 +53,10 @@ def register_views(state: Snapshot, as_of: date) -> None:
 
 
 def _accounts(state: Snapshot) -> DataFrame:
-    return newest_successful_runs(state.read(LEDGER))
+    if LEDGER in state:
+        return newest_successful_runs(state.read(LEDGER))
+    # A store that the landing stream fills knows single files, not runs.
+    return state.read(LOADS).groupBy("user_id").agg(F.max("exported_at").alias("exported_at"))
 
 
 def _views(state: Snapshot, as_of: date) -> Views:

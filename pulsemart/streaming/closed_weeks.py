@@ -29,7 +29,8 @@ def close_weeks(activities: DataFrame, store: Store, grace: timedelta = GRACE) -
     """Append an account's week once arrivals have passed its end by ``grace``. A written row never changes.
 
     Activities should arrive in ``synced_at`` order. Those that are synced, or delivered out of that
-    order, after their week has closed go to a side table with the reason.
+    order, after their week has closed go to a side table with the reason; the latter may be copies
+    of activities that were counted.
     """
     counted = activities.select(*_COUNTED)
     run_stream(counted, store, CLOSED_WEEKS, partial(_advance, open_for=timedelta(weeks=1) + grace))

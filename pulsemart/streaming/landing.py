@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.jobs.export_tables import LOADS, load_files
-from pulsemart.jobs.load import INVENTORY, QUARANTINE
+from pulsemart.jobs.load import QUARANTINE
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import FILE_KEY
 from pulsemart.session import side_by_side
@@ -14,6 +14,8 @@ from pulsemart.sources.store import Commit, Snapshot, Store
 from pulsemart.sources.tables import spread_for_parsing
 from pulsemart.streaming.runner import run_stream
 
+SEEN_FILES = "seen_files"
+
 
 def land_files(files: DataFrame, store: Store) -> None:
     """Keep each account's newest sound file in the table of its name, and quarantine the broken ones."""
@@ -24,7 +26,7 @@ def landing_status(state: Snapshot) -> DataFrame:
     """Per account and table: the file that is landed, if any, and how many were seen and broken."""
     key = ["user_id", "table_name"]
     return (
-        state.read(INVENTORY)
+        state.read(SEEN_FILES)
         .groupBy(*key)
         .agg(F.count("*").alias("files_seen"), F.count("reason").alias("files_broken"))
         .join(state.read(LOADS), key, "left")
@@ -33,7 +35,7 @@ def landing_status(state: Snapshot) -> DataFrame:
 
 
 def _land_batch(batch: DataFrame, commit: Commit) -> None:
-    unseen = commit.append_new(INVENTORY, csv_files.inventory(spread_for_parsing(batch)), FILE_KEY)
+    unseen = commit.append_new(SEEN_FILES, csv_files.inventory(spread_for_parsing(batch)), FILE_KEY)
     is_broken = F.col("reason").isNotNull()
     broken = csv_files.broken_files(csv_files.files_named(batch, unseen.where(is_broken)))
     side_by_side(

@@ -9,7 +9,9 @@ from pulsemart.functions.csv_text import clean_name
 from pulsemart.jobs import export_tables, load
 from pulsemart.jobs.export_tables import stored_name
 from pulsemart.plans import loading
-from tests.support.compare import assert_matches_statement
+from pulsemart.sources.store import Store
+from pulsemart.sources.tables import read_table
+from tests.support.compare import assert_matches_statement, assert_same_rows
 from tests.support.rows import rows_of, run_time, staged, table
 
 BROKEN = 'a,b\n1,"never closed'
@@ -62,6 +64,13 @@ def test_a_table_has_the_columns_of_all_accounts_and_widens_with_later_files(sto
     ]
 
 
+def test_changes_of_type_lose_nothing_of_other_accounts(store, load_files):
+    load_files(staged(1, 1, "codes.csv", "code\n007\n"))
+    for run, (other, kept) in enumerate([("1.5", 7.0), ("3", 7), ("x", "007"), ("4", 7)]):
+        load_files(staged(2, run, "codes.csv", f"code\n{other}\n"))
+        assert store.read(stored_name("codes")).where("user_id = 1").first().code == kept
+
+
 def test_the_tables_to_load_are_a_parameter(store, load_files):
     report = load_files(staged(1, 1, "a.csv", "x\n1\n"), staged(1, 1, "b.csv", "x\n1\n"), tables=["b"])
     assert report.rows_loaded == {"b": 1} and stored_name("a") not in store.snapshot()
@@ -87,6 +96,18 @@ def test_the_written_tables_hold_the_reported_rows_and_a_second_load_changes_not
     assert load_and_read() == (report, tables)
 
 
+def test_runs_that_arrive_in_any_order_leave_the_same_tables_as_one_load(spark, awkward_dir, store, tmp_path):
+    files, in_one_go = read_table(spark, awkward_dir, "export_files"), Store(spark, str(tmp_path / "other"))
+    load.load_exports(files, in_one_go)
+    for arrived in range(3):
+        load.load_exports(files.where(F.pmod(F.hash("user_id", "exported_at"), 3) <= arrived), store)
+
+    assert store.snapshot().table_names() == in_one_go.snapshot().table_names()
+    for name in store.snapshot().table_names():
+        assert store.read(name).dtypes == in_one_go.read(name).dtypes
+        assert_same_rows(store.read(name), in_one_go.read(name))
+
+
 def test_single_tables_load_from_the_newest_sound_file_whatever_its_run(spark, store):
     def load_days(*files: dict) -> list:
         load.load_newest_sound(table(spark, "export_files", *files), store, ["daily_stats"])

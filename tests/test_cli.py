@@ -48,12 +48,14 @@ def test_refresh_publish_and_query(spark, store, tmp_path):
     assert rows_of(spark.read.parquet(result)) == [(7, "Flexibility", 70.5)]
 
 
-def test_landing_takes_only_new_files(store, tmp_path):
+def test_landing_takes_only_new_files_and_can_be_published(store, tmp_path):
     staging = tmp_path / "staging"
     for user in (1, 2):
         stage(staging, f"{user}/20250620T090000/sleep.csv", "Hours\n7\n")
         assert cli.main(["land", "--staging", str(staging), "--store", store.root]) == cli.SUCCESS
     assert rows_of(store.read(stored_name("sleep")), "user_id", "Hours") == [(1, 7), (2, 7)]
+    assert cli.main(["publish", "--store", store.root]) == cli.SUCCESS
+    assert store.read(DOCUMENTS).count() == 6
 
 
 def test_a_missing_staging_folder_is_a_failure_and_commits_nothing(store, tmp_path):
