@@ -1,4 +1,4 @@
-"""The command line: ``python -m pulsemart refresh | publish | land | sql | run | score | list``."""
+"""The command line: ``python -m pulsemart refresh | load | publish | land | sql | run | score | list``."""
 
 import argparse
 import inspect
@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pulsemart.jobs.load import load_exports
 from pulsemart.jobs.refresh import refresh, register_views, republish
+from pulsemart.operators.csv_files import DECLARED_TABLES
 from pulsemart.plans.catalog import PLANS, SCORERS
 from pulsemart.session import build_session
 from pulsemart.sources.staging import read_staging_folders, stream_staging_folders
@@ -17,7 +19,7 @@ from pulsemart.sources.tables import read_table, stream_table
 from pulsemart.streaming.landing import land_files
 
 SUCCESS, FAILURE = 0, 1
-# The refresh was committed, but some runs held broken files and were left out. Status 2 is wrong usage.
+# The load was committed, but some runs held broken files and were left out. Status 2 is wrong usage.
 RUNS_FAILED = 3
 
 logger = logging.getLogger("pulsemart")
@@ -38,18 +40,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> int:
     """Load the staged exports, publish the dashboard documents and commit."""
     spark = build_session()
-    if options.staging:
-        files = read_staging_folders(spark, options.staging)
-    else:
-        files = read_table(spark, options.data, "export_files")
-    store, restore = Store(spark, options.store), not options.skip_restore
-    report = refresh(files, store, _as_of(options), options.now, restore, options.tables)
+    report = refresh(
+        _staged_files(spark, options),
+        Store(spark, options.store),
+        _as_of(options),
+        options.now,
+        restore=not options.skip_restore,
+        tables=options.tables,
+        kpi_cards=options.kpi_cards,
+    )
+    return RUNS_FAILED if report.failed_runs else SUCCESS
+
+
+def _load(options: argparse.Namespace) -> int:
+    """Load the staged exports into one table per file name, without publishing."""
+    spark, declared = build_session(), {} if options.detect_all else DECLARED_TABLES
+    report = load_exports(_staged_files(spark, options), Store(spark, options.store), declared, options.tables)
     return RUNS_FAILED if report.failed_runs else SUCCESS
 
 
 def _publish(options: argparse.Namespace) -> None:
     """Publish the dashboard documents from the loaded tables, without loading."""
-    republish(Store(build_session(), options.store), _as_of(options), options.now)
+    republish(Store(build_session(), options.store), _as_of(options), options.now, options.kpi_cards)
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -63,7 +75,7 @@ def _land(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Query the loaded tables and the dashboard views with Spark SQL."""
+    """Query the loaded tables, the views and the published cards with Spark SQL."""
     spark = build_session()
     register_views(Store(spark, options.store).snapshot(), _as_of(options))
     _hand_over(spark.sql(options.query), options)
@@ -90,6 +102,12 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
 
 
+def _staged_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.staging:
+        return read_staging_folders(spark, options.staging)
+    return read_table(spark, options.data, "export_files")
+
+
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
@@ -107,7 +125,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    clock, store, exports, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    clock, store, exports, tables, cards, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     present = datetime.now(UTC).isoformat(timespec="seconds")
     clock.add_argument("--now", type=_utc_time, default=present, help="the time of the run in UTC (default: the clock)")
     clock.add_argument("--as-of", type=date.fromisoformat, help="the day to report on (default: the day of --now)")
@@ -115,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     source = exports.add_mutually_exclusive_group(required=True)
     source.add_argument("--staging", help="the root of the staging folders <user_id>/<yyyyMMddTHHmmss>/<file>")
     source.add_argument("--data", help="a folder of input tables whose export_files table holds the staged files")
+    tables.add_argument("--tables", nargs="+", help="load only these tables (default: all)")
+    cards.add_argument("--kpi-cards", action="store_true", help="also publish the figures behind the KPI cards")
     data.add_argument("--data", required=True, help="the folder of input tables")
     result.add_argument("--result", help="a new folder for the result as Parquet (default: show the first rows)")
 
@@ -126,10 +146,11 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh_command = add("refresh", _refresh, exports, store, clock)
+    refresh_command = add("refresh", _refresh, exports, tables, store, clock, cards)
     refresh_command.add_argument("--skip-restore", action="store_true", help="ignore saved state, as in a first run")
-    refresh_command.add_argument("--tables", nargs="+", help="load only these tables (default: all)")
-    add("publish", _publish, store, clock)
+    load_command = add("load", _load, exports, tables, store)
+    load_command.add_argument("--detect-all", action="store_true", help="detect the types of the declared tables too")
+    add("publish", _publish, store, clock, cards)
     add("land", _land, exports, store)
     add("sql", _sql, store, clock, result).add_argument("query", help="for instance 'SELECT * FROM week_progress'")
     run_command = add("run", _run, data, clock, result)

@@ -48,7 +48,7 @@ def ingest_pages(activity_pages: DataFrame, store: Store) -> None:
 def ingest_dumps(health_dumps: DataFrame, store: Store) -> None:
     """Write the entry that counts for every family and day, and the dumps and keys that were unusable."""
     split = written(dumps.split_dumps(health_dumps).dropDuplicates(["dump_id", "key"]), "dump-keys")
-    rejected = split.where(F.col("problem").isNotNull()).drop("family", "entry_date")
+    rejected = split.where(F.col("problem").isNotNull()).drop("family", "entry_date").hint("rebalance")
     with store.commit() as commit:
         commit.replace_all({DUMP_ENTRIES: dumps.newest_entries(split), REJECTED_DUMP_KEYS: rejected})
 
@@ -62,10 +62,9 @@ def assemble_daily_table(calls: DataFrame, health_dumps: DataFrame, store: Store
 def split_by_verdict(checked: DataFrame, store: Store, name: str) -> DataFrame:
     """Write valid rows to the table ``name`` and the others to ``quarantined_<name>``; return both, read back."""
     rows = written(checked, name)
+    refused = rows.where(~F.col("is_valid")).hint("rebalance")
     with store.commit() as commit:
-        valid, invalid = commit.replace_all(
-            {name: rows.where(F.col("is_valid")), f"quarantined_{name}": rows.where(~F.col("is_valid"))}
-        )
+        valid, invalid = commit.replace_all({name: rows.where(F.col("is_valid")), f"quarantined_{name}": refused})
     return valid.union(invalid)
 
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pulsemart.jobs.export_tables import LOADS, loaded_table_names, stored_name
 from pulsemart.jobs.load import LEDGER, LoadReport, load_runs
 from pulsemart.jobs.publish import DOCUMENTS, Views, dashboard_views
-from pulsemart.operators.documents import headline_figures, to_documents
+from pulsemart.operators import cards
+from pulsemart.operators.documents import KPI_DASHBOARD, headline_figures, to_documents
 from pulsemart.operators.export_runs import newest_successful_runs
+from pulsemart.operators.kpis import dashboard_figures
+from pulsemart.operators.metrics import Periods
 from pulsemart.sources.store import Commit, Snapshot, Store
 
 
@@ -21,22 +24,24 @@ def refresh(
     published_at: datetime,
     restore: bool = True,
     tables: Sequence[str] | None = None,
+    kpi_cards: bool = False,
 ) -> LoadReport:
     """Run one refresh. Tables, ledger and documents change together or, after any error, not at all.
 
     The saved state tells which runs are done; without one, or with ``restore`` off, this is a first
-    run. A run with a broken file holds back only itself and is counted in the report.
+    run. A run with a broken file holds back only itself and is counted in the report. With
+    ``kpi_cards``, each account gets a fourth document with the figures behind its KPI cards.
     """
     with store.commit(restore) as commit:
         report = load_runs(commit, files, tables=tables)
-        _publish_loaded(commit, as_of, published_at)
+        _publish(commit, _views(commit, as_of, kpi_cards), published_at)
     return report
 
 
-def republish(store: Store, as_of: date, published_at: datetime) -> None:
-    """Publish the documents anew from what earlier refreshes or landings have loaded."""
+def republish(store: Store, as_of: date, published_at: datetime, kpi_cards: bool = False) -> None:
+    """Publish the documents anew from what has been loaded or landed."""
     with store.commit() as commit:
-        _publish_loaded(commit, as_of, published_at)
+        _publish(commit, _views(commit, as_of, kpi_cards), published_at)
 
 
 def published_entries(state: Snapshot) -> DataFrame:
@@ -45,11 +50,14 @@ def published_entries(state: Snapshot) -> DataFrame:
 
 
 def register_views(state: Snapshot, as_of: date) -> None:
-    """Let Spark SQL see the loaded tables that have a plain name, and the three views under their documents' ids."""
-    for table in filter(str.isidentifier, loaded_table_names(state)):
-        state.read(stored_name(table)).createOrReplaceTempView(f"`{table}`")
-    for kind, rows in _views(state, as_of).items():
-        rows.createOrReplaceTempView(kind.doc_id)
+    """Let Spark SQL see the loaded tables that have a plain name, the views, and the cards of what is published."""
+    named = {table: state.read(stored_name(table)) for table in filter(str.isidentifier, loaded_table_names(state))}
+    named |= {kind.doc_id: rows for kind, rows in _views(state, as_of, kpi_cards=True).items()}
+    if DOCUMENTS in state:
+        documents = state.read(DOCUMENTS)
+        named |= {draw.__name__: draw(documents) for draw in (cards.kpi_cards, cards.goal_cards, cards.history_bars)}
+    for name, rows in named.items():
+        rows.createOrReplaceTempView(f"`{name}`")
 
 
 def _accounts(state: Snapshot) -> DataFrame:
@@ -59,11 +67,14 @@ def _accounts(state: Snapshot) -> DataFrame:
     return state.read(LOADS).groupBy("user_id").agg(F.max("exported_at").alias("exported_at"))
 
 
-def _views(state: Snapshot, as_of: date) -> Views:
+def _views(state: Snapshot, as_of: date, kpi_cards: bool) -> Views:
     daily, activities = state.read(stored_name("daily_stats")), state.read(stored_name("activities"))
-    return dashboard_views(_accounts(state), daily, activities, as_of, dates_may_conflict=True)
+    views = dict(dashboard_views(_accounts(state), daily, activities, as_of, dates_may_conflict=True))
+    if kpi_cards:
+        views[KPI_DASHBOARD] = dashboard_figures(daily, Periods(as_of), dates_may_conflict=True)
+    return views
 
 
-def _publish_loaded(commit: Commit, as_of: date, published_at: datetime) -> None:
+def _publish(commit: Commit, views: Views, published_at: datetime) -> None:
     # The views move with the date, so every account gets new documents whether or not it has a new run.
-    commit.replace(DOCUMENTS, to_documents(_views(commit, as_of), published_at, _accounts(commit)))
+    commit.replace(DOCUMENTS, to_documents(views, published_at, _accounts(commit)))

@@ -107,10 +107,15 @@ def period_compare(
 
 
 def dashboard_figures(
-    daily: DataFrame, periods: Periods, metrics: Metrics = KPI_METRICS, keys: Sequence[str] = ("user_id",)
+    daily: DataFrame,
+    periods: Periods,
+    metrics: Metrics = KPI_METRICS,
+    keys: Sequence[str] = ("user_id",),
+    dates_may_conflict: bool = False,
 ) -> DataFrame:
     """The period mean against the period before, and the recent mean and latest value against the period mean."""
-    statistics = period_statistics(daily, periods, dict.fromkeys([*_PERIODS, "recent"], ["avg"]), metrics, keys)
+    aggregates = dict.fromkeys([*_PERIODS, "recent"], ("avg",))
+    statistics = period_statistics(daily, periods, aggregates, metrics, keys, dates_may_conflict)
     return statistics.where("has_current").select(
         *keys,
         "metric",

@@ -10,96 +10,156 @@ from pulsemart.sources.tables import read_table, read_tables
 
 
 def recent_activity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's last five activities, in the units and with the defaults of the health report."""
+    """Each account's last five activities, in the units and with the defaults of the health report.
+
+    Activities without a start time come last, and missing numbers show as 0.
+    """
     return activities.recent_cards(read_table(spark, data_dir, "activities"))
 
 
 def activity_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's complete activity list in pages of 100, ready to be served by offset."""
+    """Every account's complete activity list in pages of 100, ready to be served by offset.
+
+    One row per page, newest first, with the ids in order and whether another page follows.
+    """
     return activities.list_pages(read_table(spark, data_dir, "activities"))
 
 
 def account_activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many activities an account has, its last one, and the active gear to attach to it."""
+    """How many activities an account has, its last one, and the active gear to attach to it.
+
+    One row per account. Retired gear is never offered, even if the account has no other.
+    """
     return activities.account_overview(*read_tables(spark, data_dir, "accounts", "activities", "gear"))
 
 
 def activity_start_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start times moved from the device's wall clock to UTC, with the delay until each was synced."""
+    """Start times moved from the device's wall clock to UTC, with the delay until each was synced.
+
+    Without a known time zone the figures are null, since a guessed zone would look like a sync delay.
+    """
     return activities.starts_in_utc(*read_tables(spark, data_dir, "activities", "accounts"))
 
 
 def personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest, furthest and most demanding activity of each type, and the record that it beat."""
+    """The longest, furthest and most demanding activity of each type, and the record that it beat.
+
+    One row per account, type and kind of record. Equalling a record does not take it from the activity that set
+    it.
+    """
     return training.personal_records(read_table(spark, data_dir, "activities"))
 
 
 def heart_rate_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's training time divides among the five heart rate zones."""
+    """How each month's training time divides among the five heart rate zones.
+
+    Five rows per account and month with an activity. Shares are null in a month without any zone time.
+    """
     return training.zone_shares(read_table(spark, data_dir, "activities"))
 
 
 def weekly_intensity_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moderate and vigorous minutes for an unbroken series of weeks."""
+    """Moderate and vigorous minutes for an unbroken series of weeks.
+
+    Weeks between an account's first and last activity show 0 if idle, so that a chart does not skip them.
+    """
     return training.weekly_intensity(read_table(spark, data_dir, "activities"))
 
 
 def progress_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Statistics of the last week's distances and durations, per activity type and in total."""
+    """Statistics of the last week's distances and durations, per activity type and in total.
+
+    The range holds eight dates, both ends included. ``is_total`` tells an account's total from its untyped
+    activities.
+    """
     return training.progress_summary(read_table(spark, data_dir, "activities"), *past_week(as_of))
 
 
 def daily_totals_by_parent_type(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The last week's duration and distance per day, with subtypes counted under their parent."""
+    """The last week's duration and distance per day, with subtypes counted under their parent.
+
+    Types move up one level only, and those that the type tree does not list count as 'unknown'.
+    """
     tables = read_tables(spark, data_dir, "activities", "activity_types")
     return activity_types.daily_totals_by_parent(*tables, *past_week(as_of))
 
 
 def activity_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities, minutes and accounts of each type together with all the types below it."""
+    """Activities, minutes and accounts of each type together with all the types below it.
+
+    One row per type, with its root and depth. An account that does several subtypes counts once.
+    """
     return activity_types.subtree_rollup(*read_tables(spark, data_dir, "activity_types", "activities"))
 
 
 def active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many accounts do each sport in a week and in six weeks, from HyperLogLog sketches."""
+    """About how many accounts do each sport in a week and in six weeks, from HyperLogLog sketches.
+
+    Weekly sketches can be merged, so the six-week figure needs no second pass. Estimates are typically within
+    1%.
+    """
     return sketches.active_accounts(read_table(spark, data_dir, "activities"))
 
 
 def frequent_activity_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The common activity names with estimated counts, to notice spellings that name-based goals miss."""
+    """The common activity names with estimated counts, to notice spellings that name-based goals miss.
+
+    Every name with at least 0.2% of the named rows appears, and no count is off by more than 0.05% of them.
+    """
     return sketches.frequent_names(read_table(spark, data_dir, "activities"))
 
 
 def latest_strength_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exercise sets of the last strength session, if it is among an account's newest twenty activities."""
+    """The exercise sets of the last strength session, if it is among an account's newest twenty activities.
+
+    What to start the next session from. One row per set, or a single row numbered 0 if none was recorded.
+    """
     return exercise_sets.latest_strength_sets(read_table(spark, data_dir, "activities"))
 
 
 def exercise_set_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All that an account has lifted, per exercise category."""
+    """All that an account has lifted, per exercise category.
+
+    Devices report grams; volume and top weight are given in kilograms.
+    """
     return exercise_sets.category_summary(read_table(spark, data_dir, "activities"))
 
 
 def exercise_set_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activities whose set and repetition totals do not add up from their exercise sets."""
+    """The activities whose set and repetition totals do not add up from their exercise sets.
+
+    A check on devices and on the extraction. Missing totals and missing sets both count as 0.
+    """
     return exercise_sets.total_mismatches(read_table(spark, data_dir, "activities"))
 
 
 def gear_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long and how often each piece of gear has been used."""
+    """How long and how often each piece of gear has been used.
+
+    Tells when shoes or a chain are due. Use by anyone counts, and unused gear keeps its row.
+    """
     return equipment.gear_usage(*read_tables(spark, data_dir, "gear", "activities"))
 
 
 def gear_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activities behind each piece of gear's time of use, one line each, to see how it wore over time."""
+    """The activities behind each piece of gear's time of use, one line each, to see how it wore over time.
+
+    Activities without a start time come first, and gear that has since been removed keeps its log.
+    """
     return equipment.gear_log(read_table(spark, data_dir, "activities"))
 
 
 def gear_stats_first_three(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activities and kilometres of the three oldest pieces of gear of each account."""
+    """Activities and kilometres of the three oldest pieces of gear of each account.
+
+    As much gear as an account's overview has room for, retired pieces included.
+    """
     return equipment.first_gear_stats(*read_tables(spark, data_dir, "gear", "activities"))
 
 
 def workout_step_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps, time and distance that a planned workout comes to once its repeats are multiplied out."""
+    """The steps, time and distance that a planned workout comes to once its repeats are multiplied out.
+
+    Repeats nest to any depth. One row per workout whose body is a JSON object.
+    """
     return workouts.expanded_lengths(read_table(spark, data_dir, "workouts"))

@@ -11,66 +11,108 @@ from pulsemart.sources.tables import read_table, read_tables
 
 
 def endpoint_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the raw answers in a folder per endpoint and day, and count them by outcome."""
+    """Land the raw answers in a folder per endpoint and day, and count them by outcome.
+
+    Payloads are kept as they came, cut-off ones too, so that any view can be rebuilt without asking the service
+    again.
+    """
     store = output_store(spark, out_dir)
     ingest.land_calls(read_table(spark, data_dir, "api_calls"), store)
     return calls.arrivals(store.read(ingest.LANDED_CALLS))
 
 
 def call_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every call that is not logged yet to a log that people can read."""
+    """Append every call that is not logged yet to a log that people can read.
+
+    One row per call. A failed call's body is a small JSON object with its error, and that of a call without
+    data is ``{}``.
+    """
     store = output_store(spark, out_dir)
     ingest.append_call_log(read_table(spark, data_dir, "api_calls"), store)
     return store.read(ingest.CALL_LOG)
 
 
 def call_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kind of each failure, from its status code or message, for counting and retrying."""
+    """The kind of each failure, from its status code or message, for counting and retrying.
+
+    Codes are tried in a fixed order and the first that fits wins. Uploads have codes and rules of their own.
+    """
     return calls.error_classes(read_table(spark, data_dir, "api_calls"))
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that never got an answer, as a work list for the next extraction."""
+    """The requests that never got an answer, as a work list for the next extraction.
+
+    One row per account, endpoint and arguments. ``next_step`` is 'retry', 'wait', 'sign_in' or 'give_up'.
+    """
     return calls.unanswered_requests(read_table(spark, data_dir, "api_calls"))
 
 
 def weigh_ins_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh-ins in one shape, whatever field names, units and time formats they came in."""
+    """Weigh-ins in one shape, whatever field names, units and time formats they came in.
+
+    Scales and manual entries differ in all three. One row per entry of each day's newest answer; a weight above
+    1000 is taken for grams.
+    """
     return measurements.normalized_weigh_ins(read_table(spark, data_dir, "api_calls"))
 
 
 def weigh_in_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the plausible weigh-ins, and quarantine the others with every reason that applies."""
+    """Write the plausible weigh-ins, and quarantine the others with every reason that applies.
+
+    A weight must lie between 30 and 300, in 'kg' or 'lbs'. One row per call and entry.
+    """
     checked = measurements.checked_weigh_ins(read_table(spark, data_dir, "api_calls"))
     return ingest.split_by_verdict(checked, output_store(spark, out_dir), "weigh_ins")
 
 
 def blood_pressure_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete blood pressure reading once, with its date and a line of text to show."""
+    """Each complete blood pressure reading once, with its date and a line of text to show.
+
+    Answers cover overlapping ranges, so readings repeat; the newest complete version counts.
+    """
     return measurements.blood_pressure_readings(read_table(spark, data_dir, "api_calls"))
 
 
 def blood_pressure_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the plausible blood pressure readings, and quarantine the others with every reason that applies."""
+    """Write the plausible blood pressure readings, and quarantine the others with every reason that applies.
+
+    A reading needs an id and pressures within the ranges that the service accepts; its pulse may be missing.
+    One row per call and reading.
+    """
     checked = measurements.checked_blood_pressure(read_table(spark, data_dir, "api_calls"))
     return ingest.split_by_verdict(checked, output_store(spark, out_dir), "blood_pressure")
 
 
 def training_plan_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which training plan each request means, and whether it takes the adaptive route."""
+    """Which training plan each request means, and whether it takes the adaptive route.
+
+    Adaptive plans have an endpoint of their own. A request that names no plan means the last one listed.
+    """
     return answers.route_training_plans(read_table(spark, data_dir, "api_calls"))
 
 
 def device_details(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Settings, solar minutes and last use of every device."""
+    """Settings, solar minutes and last use of every device.
+
+    One row per device. The one that an account used last is marked, as it is the one to ask for fresh data.
+    """
     return equipment.device_details(*read_tables(spark, data_dir, "devices", "api_calls", "activities"), as_of)
 
 
 def latest_hrv_lookback(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The newest heart rate variability answer of every account, looking back 30 days."""
+    """The newest heart rate variability answer of every account, looking back 30 days.
+
+    Not every night has one, and a failed call does not hide an earlier answer. Accounts without any keep their
+    row.
+    """
     return answers.latest_hrv(*read_tables(spark, data_dir, "accounts", "api_calls"), as_of)
 
 
 def daily_goal_banner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steps, calories and water of each day in one line."""
+    """Steps, calories and water of each day in one line.
+
+    One row per account and day that has a summary, with its band: 'low' below 5,000 steps and 'high' above
+    15,000.
+    """
     return answers.daily_banners(read_table(spark, data_dir, "api_calls"))

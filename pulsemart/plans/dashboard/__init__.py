@@ -18,32 +18,49 @@ _REPORT_SOURCES = ("accounts", "api_calls", "activities", "devices")
 def publish_dashboard_documents(
     spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish every account's KPI, goal and history documents from the tables, without a load."""
+    """Publish every account's KPI, goal and history documents from the tables, without a load.
+
+    The dashboard then needs three key lookups and no query. An account without data still gets its documents,
+    with empty lists.
+    """
     accounts, daily, activities = read_tables(spark, data_dir, "accounts", "daily_stats", "activities")
     views = dashboard_views(accounts, daily, activities, now.date())
     return publish(output_store(spark, out_dir), views, now, accounts)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
-    """Publish the KPI figures and derive the texts, arrows and status of each card's three views."""
+    """Publish the KPI figures and derive the texts, arrows and status of each card's three views.
+
+    One row per account, metric and view. A fall is good for stress, body fat and heart rate, and a rise for the
+    other metrics.
+    """
     view = kpis.kpi_dashboard(spark, data_dir, now.date())
     return cards.kpi_cards(publish(output_store(spark, out_dir), {KPI_DASHBOARD: view}, now))
 
 
 def goal_cards(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
-    """Publish this week's progress and derive the texts and bar widths of the goal cards."""
+    """Publish this week's progress and derive the texts and bar widths of the goal cards.
+
+    One row per account and goal. The main bar stops at 100%, and a second one shows the excess.
+    """
     view = goals.week_progress(spark, data_dir, now.date())
     return cards.goal_cards(publish(output_store(spark, out_dir), {WEEK_PROGRESS: view}, now))
 
 
 def history_bars(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
-    """Publish the goal history and derive each week's bar widths and the headline total."""
+    """Publish the goal history and derive each week's bar widths and the headline total.
+
+    One row per account and week, numbered from the newest, which alone carries the headline.
+    """
     view = goals.week_progress_history(spark, data_dir)
     return cards.history_bars(publish(output_store(spark, out_dir), {WEEK_HISTORY: view}, now))
 
 
 def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Write a nested report per account with the day's figures, the week's trend, activities and devices."""
+    """Write a nested report per account with the day's figures, the week's trend, activities and devices.
+
+    Sections are independent: a call that failed or never came leaves only its own figures null.
+    """
     store = output_store(spark, out_dir)
     export.write_reports(reports.health_reports(*read_tables(spark, data_dir, *_REPORT_SOURCES), as_of), store)
     return reports.report_outline(store.read(export.REPORTS))
@@ -52,7 +69,10 @@ def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_d
 def health_report_pages(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each account's health report as an HTML file that says so where a section has no data."""
+    """Write each account's health report as an HTML file that says so where a section has no data.
+
+    The pages need no scripts or other files, so they can be mailed or served as they are.
+    """
     store = output_store(spark, out_dir)
     export.write_report_pages(reports.health_reports(*read_tables(spark, data_dir, *_REPORT_SOURCES), as_of), store)
     return store.read(export.REPORT_PAGES)

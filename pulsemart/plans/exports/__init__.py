@@ -11,7 +11,11 @@ from pulsemart.sources.tables import read_table
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the daily and activity tables as CSV, and take control totals from the files."""
+    """Export the daily and activity tables as CSV, and take control totals from the files.
+
+    The files read back to the same values, including the difference between null and empty text. The totals are
+    per table and account.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in ("daily_stats", "activities")}
     read_back = export.export_csv(tables, output_store(spark, out_dir))
     return control_totals(read_back["daily_stats"], "daily_stats", "stat_date", "total_steps").union(
@@ -22,7 +26,10 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 def activities_json_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, indented: bool = False
 ) -> DataFrame:
-    """Export every activity as a JSON document, compact or indented, and describe what was written."""
+    """Export every activity as a JSON document, compact or indented, and describe what was written.
+
+    Unlike CSV, this keeps the nested exercise sets. The result is read from the files, one row per activity.
+    """
     activities = read_table(spark, data_dir, "activities")
     return exported_activities(export.export_json("activities", activities, output_store(spark, out_dir), indented))
 
@@ -30,14 +37,21 @@ def activities_json_export(
 def workout_upload_copies(
     spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None
 ) -> DataFrame:
-    """Write each workout as JSON that the service takes for a new one: without ids, renamed and restamped."""
+    """Write each workout as JSON that the service takes for a new one: without ids, renamed and restamped.
+
+    The service assigns the ids of a new workout itself. Fields that this library does not know are passed on
+    as they are.
+    """
     return export.prepare_workout_uploads(read_table(spark, data_dir, "workouts"), output_store(spark, out_dir), now)
 
 
 def activity_file_manifest(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the names of the files to download for the last week's activities, in all four formats."""
+    """Write the names of the files to download for the last week's activities, in all four formats.
+
+    A name holds the start time and the activity's id, so names sort by time and never clash.
+    """
     store = output_store(spark, out_dir)
     export.write_file_manifest(read_table(spark, data_dir, "activities"), store, *past_week(as_of))
     return store.read(export.FILE_MANIFEST)

@@ -10,14 +10,22 @@ from pulsemart.sources.tables import read_table, read_tables
 
 
 def activities_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the JSON pages into one typed row per activity, and set aside what is unusable."""
+    """Flatten the JSON pages into one typed row per activity, and set aside what is unusable.
+
+    An activity can be fetched many times and edited in between. Its row comes wholly from the newest version,
+    never from a mix.
+    """
     store = output_store(spark, out_dir)
     ingest.ingest_pages(read_table(spark, data_dir, "activity_pages"), store)
     return store.read(ingest.FETCHED_ACTIVITIES)
 
 
 def activities_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the fetched pages into the activity store, and show what became of each activity."""
+    """Merge the fetched pages into the activity store, and show what became of each activity.
+
+    A page that was fetched before the stored row was synced must not undo later edits, and is marked 'stale'.
+    The first run starts the store from the activity table.
+    """
     store = output_store(spark, out_dir)
     sync.seed(store, sync.ACTIVITIES, read_table(spark, data_dir, "activities"))
     sync.merge_pages(read_table(spark, data_dir, "activity_pages"), store)
@@ -26,14 +34,21 @@ def activities_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def daily_stats_from_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the wide daily table from five endpoints and two families of dump entries."""
+    """Build the wide daily table from five endpoints and two families of dump entries.
+
+    This is how the rows that the KPIs read come about. A source that has not answered leaves its column null.
+    """
     store = output_store(spark, out_dir)
     ingest.assemble_daily_table(*read_tables(spark, data_dir, "api_calls", "health_dumps"), store)
     return store.read(ingest.ASSEMBLED_DAYS)
 
 
 def daily_stats_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge later answers into the daily store field by field, and show what became of each day."""
+    """Merge later answers into the daily store field by field, and show what became of each day.
+
+    A day's sleep score can come hours after its steps, so a null never replaces a value. The first run starts
+    the store from the daily table.
+    """
     store = output_store(spark, out_dir)
     sync.seed(store, sync.DAILY_STATS, read_table(spark, data_dir, "daily_stats"))
     sync.merge_answers(read_table(spark, data_dir, "api_calls"), store)
@@ -41,22 +56,36 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def dump_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the dumps into one row per family and day, and set aside what is unusable."""
+    """Split the dumps into one row per family and day, and set aside what is unusable.
+
+    Entries stay JSON text, so families that nothing reads yet are kept too; ``field_names`` shows what they
+    hold.
+    """
     store = output_store(spark, out_dir)
     ingest.ingest_dumps(read_table(spark, data_dir, "health_dumps"), store)
     return store.read(ingest.DUMP_ENTRIES)
 
 
 def body_composition_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's mean weight, body fat and other scale readings."""
+    """Each day's mean weight, body fat and other scale readings.
+
+    A day on which nobody stepped on the scale keeps its row, with no samples and null means.
+    """
     return dumps.body_composition(read_table(spark, data_dir, "health_dumps"))
 
 
 def fitness_age_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's fitness age and youth bonus, with the value before the last recalculation."""
+    """Each day's fitness age and youth bonus, with the value before the last recalculation.
+
+    A result is repeated for days until the next recalculation, so yesterday's value is rarely the previous one.
+    """
     return dumps.fitness_age_history(read_table(spark, data_dir, "health_dumps"))
 
 
 def fitness_age_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each day's fitness age is made of, and how old each underlying measurement is."""
+    """What each day's fitness age is made of, and how old each underlying measurement is.
+
+    The service carries old measurements forward, and this shows which of them are due again. One row per
+    account, day and component.
+    """
     return dumps.fitness_age_components(read_table(spark, data_dir, "health_dumps"))

@@ -11,46 +11,75 @@ from pulsemart.sources.tables import read_table, read_tables
 
 
 def week_progress(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How far every account has come this week with Cardio, Sauna, Flexibility and Strength."""
+    """How far every account has come this week with Cardio, Sauna, Flexibility and Strength.
+
+    Four rows per account, idle ones too. The week has no upper end, so an activity from a device whose clock
+    runs ahead still counts.
+    """
     return goals.week_progress(*read_tables(spark, data_dir, "accounts", "activities"), as_of)
 
 
 def week_progress_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction reached of each goal and the total completion, for every week with an activity."""
+    """The fraction reached of each goal and the total completion, for every week with an activity.
+
+    The fractions can exceed 1. Total completion caps each of them first, so it reaches 1 only if all four goals
+    are met.
+    """
     return goals.week_history(read_table(spark, data_dir, "activities"))
 
 
 def week_pace(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Progress against the part of the account's local week that has gone, and where that pace leads."""
+    """Progress against the part of the account's local week that has gone, and where that pace leads.
+
+    Tells on a Friday whether two of three sessions is behind. An account without a known time zone is on UTC.
+    """
     return goals.week_pace(*read_tables(spark, data_dir, "accounts", "activities"), now)
 
 
 def goal_streaks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How many weeks in a row each goal has been met, at best and at present."""
+    """How many weeks in a row each goal has been met, at best and at present.
+
+    Only finished weeks count, so a streak does not look broken on a Monday morning. Four rows per account.
+    """
     return goal_trends.streaks(*read_tables(spark, data_dir, "accounts", "activities"), as_of)
 
 
 def goal_attainment_by_week(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = FIRST_DAY
 ) -> DataFrame:
-    """The share of all accounts, idle ones included, that started and met each goal, week by week."""
+    """The share of all accounts, idle ones included, that started and met each goal, week by week.
+
+    Shows whether the fixed targets are set sensibly. An account counts from the week in which it joined.
+    """
     return goal_trends.attainment_by_week(*read_tables(spark, data_dir, "accounts", "activities"), since, as_of)
 
 
 def custom_goal_progress(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """This week's progress of the goals that accounts defined with their own rule, measure and target."""
+    """This week's progress of the goals that accounts defined with their own rule, measure and target.
+
+    One row per active goal with a supported measure. A rule takes all activities, those with some name or type,
+    or those with any other.
+    """
     return own_goals.own_goal_progress(*read_tables(spark, data_dir, "user_goals", "activities"), as_of)
 
 
 def goals_by_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each account's own goals in numbered lists of active, future and past ones."""
+    """Each account's own goals in numbered lists of active, future and past ones.
+
+    The numbering is stable, so the lists can be served in pages. Active goals that have an end show the days
+    left.
+    """
     return own_goals.list_by_status(read_table(spark, data_dir, "user_goals"), as_of)
 
 
 def late_activity_restatement(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the weekly goal figures, correct them for late activities, and list the corrections."""
+    """Store the weekly goal figures, correct them for late activities, and list the corrections.
+
+    Devices can sync weeks after the fact. One row per account, finished week and goal that gained from
+    activities synced after that week's last refresh.
+    """
     store, activities = output_store(spark, out_dir), read_table(spark, data_dir, "activities")
     restatement.store_on_time_figures(activities, store, as_of)
     restatement.apply_late_rows(activities, store, as_of)

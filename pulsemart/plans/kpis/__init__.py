@@ -11,45 +11,77 @@ from pulsemart.sources.tables import read_table, read_tables
 
 
 def kpi_period_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each account's metrics in the last six weeks, set against the six weeks before."""
+    """Each account's metrics in the last six weeks, set against the six weeks before.
+
+    One row per metric for every account with a row in the current period. Coverage says how much of the period
+    was measured, and thus how far its mean can be trusted.
+    """
     return kpis.period_compare(read_table(spark, data_dir, "daily_stats"), Periods(as_of))
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The figures behind a KPI card: six-week mean, seven-day mean and latest value, each with its change."""
+    """The figures behind a KPI card: six-week mean, seven-day mean and latest value, each with its change.
+
+    The six-week mean is compared with the period before it, and the other two with the six-week mean.
+    """
     return kpis.dashboard_figures(read_table(spark, data_dir, "daily_stats"), Periods(as_of))
 
 
 def kpi_weekly_backfill(spark: SparkSession, data_dir: str, as_of: date = AS_OF, since: date = FIRST_DAY) -> DataFrame:
-    """The six-week means as they stood on each past Sunday, for charting how they moved."""
+    """The six-week means as they stood on each past Sunday, for charting how they moved.
+
+    One row per account, metric and Sunday with a value in its six weeks. Unlike the live view, it ignores dates
+    after that Sunday.
+    """
     return kpis.weekly_backfill(read_table(spark, data_dir, "daily_stats"), since, as_of)
 
 
 def kpi_cohort_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The six-week means of each decade of age and of everyone, as a yardstick for single accounts."""
+    """The six-week means of each decade of age and of everyone, as a yardstick for single accounts.
+
+    Means are over values, not over accounts. Accounts without a usable birth date form the cohort 'unknown'.
+    """
     return kpis.cohort_compare(*read_tables(spark, data_dir, "daily_stats", "accounts"), Periods(as_of))
 
 
 def kpi_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measured value with its moving seven-day and six-week means."""
+    """Every measured value with its moving seven-day and six-week means.
+
+    For charts. The spans are calendar days, so a gap shortens a mean's basis rather than reaching further back;
+    the counts show by how much.
+    """
     return series.trailing_averages(read_table(spark, data_dir, "daily_stats"))
 
 
 def kpi_trend_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Slope, present level and fit of a straight line through each metric's last twelve weeks."""
+    """Slope, present level and fit of a straight line through each metric's last twelve weeks.
+
+    One row per account and metric with at least two values. A flat series has slope 0 and no measure of fit.
+    """
     return series.trend_lines(read_table(spark, data_dir, "daily_stats"), as_of)
 
 
 def metric_long_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The daily table unpivoted to one metric per row, with the comparison period of each date."""
+    """The daily table unpivoted to one metric per row, with the comparison period of each date.
+
+    The shape that charting tools want. Null values keep their row, so that gaps stay visible.
+    """
     return metrics.long_table(read_table(spark, data_dir, "daily_stats"), Periods(as_of))
 
 
 def metric_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Body fat and VO2 max for every calendar day, carried on from the day they were last measured."""
+    """Body fat and VO2 max for every calendar day, carried on from the day they were last measured.
+
+    Both are measured only now and then. Nothing is filled in before the first measurement or after an account's
+    last row.
+    """
     return series.carry_forward(read_table(spark, data_dir, "daily_stats"))
 
 
 def metric_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly percentile bands of each metric across all accounts, from quantile sketches."""
+    """Monthly percentile bands of each metric across all accounts, from quantile sketches.
+
+    Drawn behind an account's own series, they show what is usual. Counts and extremes are exact, and an
+    estimate's rank is off by at most a thousandth.
+    """
     return sketches.monthly_percentiles(read_table(spark, data_dir, "daily_stats"))

@@ -12,55 +12,91 @@ from pulsemart.sources.tables import read_table
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
-    """Load the exports, publish the three documents, commit, and list every published entry."""
+    """Load the exports, publish the three documents, commit, and list every published entry.
+
+    This is the job to schedule after each export. An account whose newest run is broken keeps what it had, so
+    one bad file neither blanks a dashboard nor holds up other accounts. One row per account, document and
+    entry.
+    """
     store = output_store(spark, out_dir)
     refresh.refresh(_files(spark, data_dir), store, now.date(), now)
     return refresh.published_entries(store.snapshot())
 
 
 def load_export_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all CSV files into typed tables of their names, and say what each account now has in each."""
+    """Load all CSV files into typed tables of their names, and say what each account now has in each.
+
+    Exports hold an account's full history, so a load replaces its rows instead of adding to them. Names are
+    cleaned and types detected, which lets new kinds of file load without a code change.
+    """
     store = output_store(spark, out_dir)
     load.load_exports(_files(spark, data_dir), store, declared={})
     return load.loaded_tables(store.snapshot())
 
 
 def refresh_run_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the runs not yet recorded, and show each run's outcome and the run that readers saw after it."""
+    """Load the runs not yet recorded, and show each run's outcome and the run that readers saw after it.
+
+    The ledger answers why an account's dashboard is stale, and tells a restart which runs are done. One row per
+    run; a failed or empty run leaves the last committed one visible.
+    """
     store = output_store(spark, out_dir)
     load.load_exports(_files(spark, data_dir), store)
     return export_runs.with_visible_run(store.read(load.LEDGER))
 
 
 def load_daily_stats_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load just the daily export by its declared schema, counting the cells that could not be read."""
+    """Load just the daily export by its declared schema, counting the cells that could not be read.
+
+    A cheap load for when only the KPIs are needed. One row per record of each account's newest sound file; a
+    cell that does not fit its type becomes null rather than failing the file.
+    """
     return _load_one(spark, data_dir, out_dir, "daily_stats")
 
 
 def load_activities_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load just the activity export by its declared schema, keeping its free text exactly."""
+    """Load just the activity export by its declared schema, keeping its free text exactly.
+
+    A cheap load for when only the goals are needed. Goals match on names, so padding, case and quoted line
+    breaks must survive. One row per record of each account's newest sound file.
+    """
     return _load_one(spark, data_dir, out_dir, "activities").drop("unreadable_cells")
 
 
 def export_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid and distinct column name that each header field gets."""
+    """The valid and distinct column name that each header field gets.
+
+    Shows how to find a field in its loaded table. Forbidden characters become underscores, and a name that is
+    taken already, ignoring case, gets a number.
+    """
     return csv_files.header_fields(_files(spark, data_dir))
 
 
 def export_schema_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of each account's newest files, judged from all their records."""
+    """The type of every column of each account's newest files, judged from all their records.
+
+    A sample would miss the one late cell that does not fit. Empty cells say nothing about the type, and a
+    column with nothing else is text.
+    """
     return csv_files.detected_schemas(_files(spark, data_dir))
 
 
 def export_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set the broken CSV files aside, and name the first faulty record of each and its fault."""
+    """Set the broken CSV files aside, and name the first faulty record of each and its fault.
+
+    The files are kept unchanged, so that whoever repairs the exporter can see what it wrote.
+    """
     store = output_store(spark, out_dir)
     load.quarantine_broken(_files(spark, data_dir), store)
     return store.read(load.QUARANTINE).drop("file_text")
 
 
 def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that the latest daily export added, removed or revised."""
+    """The days that the latest daily export added, removed or revised.
+
+    Since every load replaces everything, this is the only trace of history being rewritten. One row per account
+    and day that differs between its two newest sound files.
+    """
     return csv_files.daily_export_changes(_files(spark, data_dir))
 
 

@@ -12,7 +12,11 @@ from pulsemart.sources.tables import read_table
 def cardio_goal_forecast(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """The midweek chance of still reaching the Cardio goal, for the last six finished weeks."""
+    """The midweek chance of still reaching the Cardio goal, for the last six finished weeks.
+
+    For reminding those who are likely to miss it. These weeks are held out from training, so they also measure
+    the model.
+    """
     activities = read_table(spark, data_dir, "activities")
     return cardio_forecast.train_and_evaluate(activities, output_store(spark, out_dir), as_of)
 
@@ -20,7 +24,10 @@ def cardio_goal_forecast(
 def activity_type_suggestions(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """The likeliest type of untyped and recent activities, so that type-based goals need not miss them."""
+    """The likeliest type of untyped and recent activities, so that type-based goals need not miss them.
+
+    The last six weeks are held out from training; their typed activities measure the model.
+    """
     activities = read_table(spark, data_dir, "activities")
     return type_suggestions.train_and_evaluate(activities, output_store(spark, out_dir), as_of)
 
@@ -28,11 +35,18 @@ def activity_type_suggestions(
 def sleep_score_estimates(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """An estimated sleep score for every day of the current KPI period, to stand in for missing nights."""
+    """An estimated sleep score for every day of the current KPI period, to stand in for missing nights.
+
+    The period is held out from training; its nights with a score measure the model against the account's usual
+    score.
+    """
     daily = read_table(spark, data_dir, "daily_stats")
     return sleep_estimates.train_and_evaluate(daily, output_store(spark, out_dir), as_of)
 
 
 def training_habit_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Up to five groups of accounts with a similar mix of sports, from which to design goal sets."""
+    """Up to five groups of accounts with a similar mix of sports, from which to design goal sets.
+
+    One row per account with at least ten activities. The numbers of the groups mean nothing by themselves.
+    """
     return habit_clusters.train_and_evaluate(read_table(spark, data_dir, "activities"), output_store(spark, out_dir))

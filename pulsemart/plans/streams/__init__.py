@@ -13,7 +13,10 @@ from pulsemart.streaming import closed_weeks, feeds, goals, landing
 def stream_export_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Land new CSV files in their tables, quarantine broken ones, and show the state of every table."""
+    """Land new CSV files in their tables, quarantine broken ones, and show the state of every table.
+
+    Files may come in any order: an older one never replaces a newer one. One row per account and table.
+    """
     store = output_store(spark, out_dir)
     landing.land_files(stream_table(spark, data_dir, "export_files", files_per_batch), store)
     return landing.landing_status(store.snapshot())
@@ -22,7 +25,10 @@ def stream_export_landing(
 def stream_week_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Update the goal progress of the weeks that new activities belong to, however late they come."""
+    """Update the goal progress of the weeks that new activities belong to, however late they come.
+
+    Four rows per account and week with an activity, always equal to a computation over all that has arrived.
+    """
     store = output_store(spark, out_dir)
     goals.track_progress(stream_table(spark, data_dir, "activities", files_per_batch), store)
     return store.read(goals.PROGRESS)
@@ -31,7 +37,10 @@ def stream_week_progress(
 def stream_goal_reached(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append an event whenever an activity completes a weekly goal, once per goal and week."""
+    """Append an event whenever an activity completes a weekly goal, once per goal and week.
+
+    For congratulating an account at once. Activities must arrive in the order in which they were synced.
+    """
     store = output_store(spark, out_dir)
     goals.announce_reached_goals(stream_table(spark, data_dir, "activities", files_per_batch), store)
     return store.read(goals.GOAL_EVENTS)
@@ -40,7 +49,10 @@ def stream_goal_reached(
 def stream_closed_weeks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append a week's final totals on the Thursday after it, and set later arrivals aside."""
+    """Append a week's final totals on the Thursday after it, and set later arrivals aside.
+
+    For consumers that cannot take corrections. Weeks close by sync time, so a wrong device clock closes none.
+    """
     store = output_store(spark, out_dir)
     closed_weeks.close_weeks(stream_table(spark, data_dir, "activities", files_per_batch), store)
     return store.read(closed_weeks.CLOSED_WEEKS)
@@ -49,7 +61,10 @@ def stream_closed_weeks(
 def stream_activity_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the newest version of every activity from pages that repeat and arrive in any order."""
+    """Keep the newest version of every activity from pages that repeat and arrive in any order.
+
+    Also tells when an activity was first and last fetched, and on how many pages.
+    """
     store = output_store(spark, out_dir)
     feeds.maintain_activities(stream_table(spark, data_dir, "activity_pages", files_per_batch), store)
     return store.read(feeds.ACTIVITY_STORE)
@@ -58,7 +73,10 @@ def stream_activity_store(
 def stream_latest_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the last two values of every KPI metric as daily rows arrive."""
+    """Keep the last two values of every KPI metric as daily rows arrive.
+
+    What counts is the date that a row is about, so a late row never displaces a newer value.
+    """
     store = output_store(spark, out_dir)
     feeds.track_latest_metrics(stream_table(spark, data_dir, "daily_stats", files_per_batch), store)
     return store.read(feeds.LATEST_METRICS)
@@ -67,7 +85,10 @@ def stream_latest_metrics(
 def stream_call_failures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep hourly counts of calls, failures and rate limiting per endpoint, to watch the extraction."""
+    """Keep hourly counts of calls, failures and rate limiting per endpoint, to watch the extraction.
+
+    A rise in 429 means asking too often, one in 401 or 403 an expired sign-in. A redelivered call counts once.
+    """
     store = output_store(spark, out_dir)
     feeds.monitor_calls(stream_table(spark, data_dir, "api_calls", files_per_batch), store)
     return store.read(feeds.CALL_MONITOR)

@@ -10,25 +10,44 @@ from pulsemart.sources.tables import read_table, read_tables
 
 
 def seven_day_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Steps against the step goal, calories and distance for each of the last seven days."""
+    """Steps against the step goal, calories and distance for each of the last seven days.
+
+    Days that are missing are left out rather than shown as zero. Without a goal of its own, a day is measured
+    against 10,000 steps.
+    """
     return wellness.daily_trend(read_table(spark, data_dir, "daily_stats"), as_of)
 
 
 def weekly_wellness_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """A year of steps, distance, stress and endurance, week by week."""
+    """A year of steps, distance, stress and endurance, week by week.
+
+    A negative stress level means that the device had too little data and is left out. Figures without any value
+    are null, not 0.
+    """
     return wellness.weekly_rollup(read_table(spark, data_dir, "daily_stats"), as_of)
 
 
 def threshold_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The current lactate threshold heart rate and how it moved in the last four weeks."""
+    """The current lactate threshold heart rate and how it moved in the last four weeks.
+
+    The threshold is estimated rarely, so the latest value counts however old it is. One row per account that
+    has one.
+    """
     return wellness.threshold_history(read_table(spark, data_dir, "daily_stats"), as_of)
 
 
 def weekly_training_and_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's training load beside sleep, stress and resting heart rate, to spot overload."""
+    """Each week's training load beside sleep, stress and resting heart rate, to spot overload.
+
+    One row per account and week with an activity or a daily row. The change in heart rate is against the
+    calendar week just before, never an older one.
+    """
     return wellness.training_and_recovery(*read_tables(spark, data_dir, "activities", "daily_stats"))
 
 
 def data_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Last sync, missing days and rows dated in the future, to find accounts whose sync has stalled."""
+    """Last sync, missing days and rows dated in the future, to find accounts whose sync has stalled.
+
+    One row per account. Gaps are measured over the twelve weeks that the KPI comparison reads.
+    """
     return wellness.freshness(*read_tables(spark, data_dir, "accounts", "daily_stats", "activities"), as_of)

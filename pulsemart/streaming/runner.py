@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pulsemart.sources.folders import join_path
+from pulsemart.sources.folders import Folder, join_path
 from pulsemart.sources.store import Commit, Store
 
 _NO_BATCH = -1
@@ -21,7 +21,9 @@ def run_stream(
     The stream's checkpoint lies in the store. Spark repeats a batch that it had not recorded as
     done; each commit notes its batch, so a repeat of one that was committed writes nothing.
     """
-    note = f"last batch of {name}"
+    note, checkpoint = f"last batch of {name}", join_path(store.root, "checkpoints", name)
+    if note in store.snapshot().notes and not Folder(store.spark, checkpoint).exists():
+        raise FileNotFoundError(f"Without {checkpoint}, new batches would pass for repeats. Start in a new store.")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with store.commit() as commit:
@@ -36,7 +38,7 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_once).trigger(availableNow=True)
-    writer.option("checkpointLocation", join_path(store.root, "checkpoints", name)).start().awaitTermination()
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
     if note not in store.snapshot().notes:
         logger.warning("Nothing has arrived yet for %s; its tables are empty", name)
         commit_batch(store.spark.createDataFrame([], stream.schema), _NO_BATCH)

@@ -48,6 +48,18 @@ def test_refresh_publish_and_query(spark, store, tmp_path):
     assert rows_of(spark.read.parquet(result)) == [(7, "Flexibility", 70.5)]
 
 
+def test_loading_then_publishing_then_reading_the_cards(spark, store, tmp_path):
+    staging, result = tmp_path / "staging", str(tmp_path / "result")
+    stage(staging, "7/20250620T090000/daily_stats.csv", "Date,RestingHeartRate\n2025-04-01,60\n2025-06-19,57\n")
+    assert cli.main(["load", "--staging", str(staging), "--store", store.root]) == cli.SUCCESS
+    assert DOCUMENTS not in store.snapshot()
+    assert cli.main(["publish", "--store", store.root, "--kpi-cards", *CLOCK]) == cli.SUCCESS
+
+    query = "SELECT display_name, value_text, diff_text, status FROM kpi_cards WHERE status <> 'neutral'"
+    assert cli.main(["sql", query, "--store", store.root, "--result", result]) == cli.SUCCESS
+    assert rows_of(spark.read.parquet(result)) == [("Resting HR", "57", "▼ -5%", "good")]
+
+
 def test_landing_takes_only_new_files_and_can_be_published(store, tmp_path):
     staging = tmp_path / "staging"
     for user in (1, 2):

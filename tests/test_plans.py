@@ -1,5 +1,6 @@
 """Every plan against its DuckDB statement: on the sample tables, on awkward ones, and on empty ones."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -28,6 +29,12 @@ SETTINGS = {
 CASES = [(tables, name) for tables in SETTINGS for name in (PLANS if tables == "empty" else STATED)]
 
 
+def documented_columns(name: str) -> list[str]:
+    catalogue = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    returns = re.search(rf"^### {name}$.*?^- Returns ([^#]*)", catalogue, re.MULTILINE | re.DOTALL)
+    return re.findall(r"`(\w+)`", returns[1]) if returns else []
+
+
 @pytest.fixture(scope="module")
 def folders(samples, awkward_dir, tmp_path_factory) -> dict[str, str]:
     empty = tmp_path_factory.mktemp("empty")
@@ -45,6 +52,7 @@ def checks(request, spark, folders):
         for setting, value in SETTINGS[tables].items():
             session.conf.set(setting, value)
         result = PLANS[name](session, folders[tables])
+        assert result.columns == documented_columns(name)
         if name in STATED:
             assert_matches_statement(result, name, folders[tables])
         else:

@@ -1,5 +1,6 @@
 """The streams give the batch result in any batches, across restarts and repeated batches."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,19 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
         assert_matches_statement(PLANS[name](spark, str(inbox), store.root), name, awkward_dir)
 
 
+def test_a_store_that_was_copied_without_its_checkpoint_is_refused(spark, store, tmp_path):
+    deliver(tmp_path, "daily_stats", arrow_table("daily_stats", {"stat_date": "2025-06-01"}))
+    streams.stream_latest_metrics(spark, str(tmp_path), store.root)
+    copy = shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(FileNotFoundError, match="new store"):
+        streams.stream_latest_metrics(spark, str(tmp_path), str(copy))
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_before_anything_has_arrived_the_tables_are_empty(spark, tmp_path, name):
+    assert PLANS[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_each_batch_writes_only_the_weeks_that_it_changes(spark, store, tmp_path):
     for starts in (["2025-06-02", "2025-06-09", "2030-01-01"], ["2025-06-03"]):
         deliver(tmp_path, "activities", arrow_table("activities", *[{"start_time": start} for start in starts]))
