@@ -5,7 +5,7 @@ interrupted one changes nothing.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import AtomicType
 
 from pulsemart.operators.activities import file_manifest
 from pulsemart.operators.report_pages import render_pages
+from pulsemart.operators.rows import one_copy_each
 from pulsemart.operators.workouts import upload_copies
 from pulsemart.session import side_by_side
 from pulsemart.sources import exports
@@ -43,13 +44,13 @@ def export_csv(tables: Mapping[str, DataFrame], store: Store) -> dict[str, DataF
         return dict(zip(tables, side_by_side(store.spark, [partial(export, *table) for table in tables.items()])))
 
 
-def export_json(name: str, table: DataFrame, store: Store, indented: bool = False) -> DataFrame:
-    """Export each distinct row as a JSON object to the folder ``<name>_json``.
+def export_json(name: str, table: DataFrame, key: Sequence[str], store: Store, indented: bool = False) -> DataFrame:
+    """Export one row per ``key`` as a JSON object to the folder ``<name>_json``.
 
     Returns the rows as read back, with times as the text that was written.
     """
     with store.commit() as commit:
-        commit.attach(f"{name}_json", partial(exports.write_json, table.distinct(), indented=indented))
+        commit.attach(f"{name}_json", partial(exports.write_json, one_copy_each(table, key), indented=indented))
     texts = {column: F.col(column).cast("string") for column, kind in table.dtypes if kind == "timestamp_ntz"}
     return exports.read_json(store.spark, commit.folder(f"{name}_json"), table.withColumns(texts).schema, indented)
 

@@ -81,13 +81,14 @@ def land_calls(calls: DataFrame, store: Store, replace_days: bool = False) -> No
     Calls are added to those already landed. With ``replace_days`` they replace all that is landed
     for their endpoints and days instead; other days are not rewritten either way.
     """
+    if HotKeys.find(calls, "endpoint", "call_id").has_hot_copies:
+        calls = calls.distinct()
     with store.commit() as commit:
         if replace_days:
-            commit.upsert(LANDED_CALLS, _laid_out(calls.distinct()), LANDING_LAYOUT, LANDING_LAYOUT)
+            commit.upsert(LANDED_CALLS, _laid_out(calls), LANDING_LAYOUT, LANDING_LAYOUT)
         else:
             recent = from_first_unrecorded(calls, commit, LANDED_CALLS, ["call_id"], "called_at")
-            unseen = commit.not_in(LANDED_CALLS, recent.distinct(), ["call_id"])
-            commit.append(LANDED_CALLS, _laid_out(unseen), LANDING_LAYOUT)
+            commit.append(LANDED_CALLS, _laid_out(commit.not_in(LANDED_CALLS, recent, ["call_id"])), LANDING_LAYOUT)
 
 
 def landed_calls_of(store: Store, endpoint: str) -> DataFrame:
@@ -96,13 +97,14 @@ def landed_calls_of(store: Store, endpoint: str) -> DataFrame:
 
 
 def _laid_out(calls: DataFrame) -> DataFrame:
-    """Ranges of equal size give a small day one file and spread a large one over many tasks.
+    """The distinct calls in ranges of equal size, which give a small day one file and a large one many tasks.
 
     Days are ranged by their hash, as the many small days of the past would otherwise share one task.
     """
     placed = calls.withColumn("endpoint_folder", _folder_of(F.col("endpoint")))
-    ranged = placed.repartitionByRange(task_count(calls), F.xxhash64(*LANDING_LAYOUT), "call_id")
-    return call_operators.with_outcome(ranged)
+    hashed = placed.withColumn("day_hash", F.xxhash64(*LANDING_LAYOUT))
+    ranged = hashed.repartitionByRange(task_count(calls), "day_hash", "call_id")
+    return call_operators.with_outcome(ranged.distinct().drop("day_hash"))
 
 
 def _folder_of(endpoint: Column) -> Column:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from pulsemart.operators.daily_rows import DAY_KEY, daily_changes, newest_offers
 from pulsemart.operators.pages import activity_changes, fetched_versions
+from pulsemart.operators.rows import one_copy_each
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
 
 ACTIVITIES, DAILY_STATS = "activities", "daily_stats"
 
+_KEYS = {ACTIVITIES: ["activity_id"], DAILY_STATS: DAY_KEY}
 _OUTCOME_BEFORE_ANY_MERGE = {ACTIVITIES: "untouched", DAILY_STATS: "unchanged"}
 
 
@@ -24,25 +26,24 @@ def seed(store: Store, table: str, rows: DataFrame) -> None:
     """Start a stored table from the distinct ``rows``, unless the store has it already."""
     if table not in store.snapshot():
         with store.commit() as commit:
-            commit.replace(table, rows.distinct().withColumn("outcome", F.lit(_OUTCOME_BEFORE_ANY_MERGE[table])))
+            outcome = F.lit(_OUTCOME_BEFORE_ANY_MERGE[table])
+            commit.replace(table, one_copy_each(rows, _KEYS[table]).withColumn("outcome", outcome))
 
 
 def merge_pages(pages: DataFrame, store: Store) -> None:
     """Insert new activities and apply edits from fetched pages, but never a stale version."""
     fetched = fetched_versions(pages, store.read(ACTIVITIES).columns)
-    _merge(store, ACTIVITIES, ["activity_id"], fetched, activity_changes)
+    _merge(store, ACTIVITIES, fetched, activity_changes)
 
 
 def merge_answers(calls: DataFrame, store: Store) -> None:
     """Apply later answers to the stored days field by field, and add the days that are missing."""
-    _merge(store, DAILY_STATS, DAY_KEY, newest_offers(calls), daily_changes)
+    _merge(store, DAILY_STATS, newest_offers(calls), daily_changes)
 
 
-def _merge(
-    store: Store, table: str, key: list[str], news: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
+def _merge(store: Store, table: str, news: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     # Once written, the news have a known size. If they are few, Spark picks their rows without shuffling the table.
-    news = written(news, table)
+    news, key = written(news, table), _KEYS[table]
     with store.commit() as commit:
         met = commit.read(table).drop("outcome").join(news, key, "left_semi")
         commit.upsert(table, changes(met, news), key)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pulsemart.functions.dates import date_of, time_literal
 from pulsemart.functions.numbers import or_zero
 from pulsemart.models import registry
-from pulsemart.operators.activities import distinct_activities
 from pulsemart.operators.metrics import Periods
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
@@ -55,8 +54,8 @@ def described(activities: DataFrame) -> DataFrame:
         f"band_{index}": F.coalesce(scale.try_cast("int"), F.lit(_MISSING_BAND)) * len(scales) + index
         for index, scale in enumerate(scales)
     }
-    rows = distinct_activities(activities.withColumns(bands), "user_id", known_type().alias("known_type"), *bands)
-    return rows.withColumn("bands", F.array(*bands)).drop(*bands)
+    rows = activities.withColumns(bands).select("activity_id", "user_id", known_type().alias("known_type"), *bands)
+    return rows.distinct().withColumn("bands", F.array(*bands)).drop(*bands)
 
 
 def train(typed_activities: DataFrame) -> PipelineModel | None:

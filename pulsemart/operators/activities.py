@@ -9,20 +9,23 @@ from pulsemart.functions.dates import date_of, falls_on, seconds_between, time_t
 from pulsemart.functions.numbers import or_zero, round_half_away
 from pulsemart.functions.text import or_else
 from pulsemart.functions.zones import iana_zone, to_utc
-from pulsemart.operators.rows import first_rows
-from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
+from pulsemart.operators.skew import HotKeys, Running, distinct_by_key, first_distinct_rows, salted_join, with_running
 
 # The formats in which an activity can be downloaded, with their file endings.
 DOWNLOAD_FORMATS = {"GPX": "gpx", "TCX": "tcx", "ORIGINAL": "zip", "CSV": "csv"}
 
 
-def distinct_activities(activities: DataFrame, *columns: Column | str) -> DataFrame:
-    """Some columns of the activity table with one row per activity.
+def hot_keys(activities: DataFrame, column: str = "user_id") -> HotKeys:
+    """The accounts, or the values of another column, that hold too many activities for one task."""
+    return HotKeys.find(activities, column, "activity_id")
 
-    Redelivered rows are exact copies, so a distinct over just the needed columns removes them.
-    That shuffles by activity rather than by account, and collapses copies before the shuffle.
+
+def distinct_activities(activities: DataFrame, key: str, *columns: Column | str) -> DataFrame:
+    """One row per activity with its id, ``key`` and ``columns``, placed for grouping by that key.
+
+    Redelivered rows are exact copies, so comparing just the needed columns removes them.
     """
-    return activities.select("activity_id", *columns).distinct()
+    return distinct_by_key(activities.select("activity_id", key, *columns), hot_keys(activities, key))
 
 
 def timed_activities(activities: DataFrame, *columns: Column | str) -> DataFrame:
@@ -35,6 +38,12 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("start_time"), F.desc("activity_id")]
 
 
+def newest_activities(activities: DataFrame, count: int, number: str, *columns: Column | str) -> DataFrame:
+    """The first ``count`` of each account's distinct activities, with their place in the column ``number``."""
+    rows = activities.select("activity_id", "user_id", "start_time", *columns)
+    return first_distinct_rows(rows, hot_keys(activities), newest_first(), count, number)
+
+
 def last_activity(*columns: str) -> Column:
     """Aggregate: ``start_time``, ``activity_id`` and ``columns`` of the latest activity with a start time."""
     return F.max(F.when(F.col("start_time").isNotNull(), F.struct("start_time", "activity_id", *columns)))
@@ -43,9 +52,8 @@ def last_activity(*columns: str) -> Column:
 def recent_cards(activities: DataFrame, count: int = 5) -> DataFrame:
     """Each account's newest activities in display units, with defaults for what is missing."""
     shown = ["activity_name", "activity_type", "duration_min", "distance_m", "calories", "average_hr"]
-    rows = distinct_activities(activities, "user_id", "start_time", *shown)
     name, kind = or_else("activity_name", "Unknown Activity"), or_else("activity_type", "Unknown")
-    return first_rows(rows, ["user_id"], newest_first(), count, "card_no").select(
+    return newest_activities(activities, count, "card_no", *shown).select(
         "user_id",
         "card_no",
         "activity_id",
@@ -61,11 +69,11 @@ def recent_cards(activities: DataFrame, count: int = 5) -> DataFrame:
 def list_pages(activities: DataFrame, page_size: int = 100) -> DataFrame:
     """Each account's whole activity list, newest first, cut into pages that can be served by offset."""
     numbered = with_running(
-        distinct_activities(activities, "user_id", "start_time"),
+        activities.select("activity_id", "user_id", "start_time"),
         ["user_id"],
         newest_first(),
         {"place": Running.count()},
-        HotKeys.find(activities),
+        hot_keys(activities),
     )
     index = F.col("place") - 1
     own_page = index - index % page_size
@@ -123,10 +131,11 @@ def starts_in_utc(activities: DataFrame, accounts: DataFrame) -> DataFrame:
     There is no default zone: without a known one the figures are null.
     """
     zones = accounts.select("user_id", iana_zone("time_zone").alias("zone"))
-    rows = distinct_activities(activities, "user_id", "start_time", "synced_at")
+    hot = hot_keys(activities)
+    rows = distinct_by_key(activities.select("activity_id", "user_id", "start_time", "synced_at"), hot)
     start_utc = F.col("start_utc")
     return (
-        salted_join(rows, zones, ["user_id"], "left", HotKeys.find(activities), spread_by="activity_id")
+        salted_join(rows, zones, ["user_id"], "left", hot, spread_by="activity_id")
         .withColumn("start_utc", to_utc(F.col("start_time"), F.col("zone")))
         .select(
             "activity_id",
@@ -144,7 +153,8 @@ def file_manifest(activities: DataFrame, first_day: date, last_day: date) -> Dat
     formats = F.create_map(*[F.lit(text) for pair in DOWNLOAD_FORMATS.items() for text in pair])
     started = F.translate(time_text(F.col("start_time")), ":", "-")
     return (
-        timed_activities(wanted, "activity_name")
+        wanted.select("activity_id", "user_id", "start_time", "activity_name")
+        .distinct()
         .select("*", F.explode(formats).alias("file_format", "ending"))
         .select(
             "activity_id",

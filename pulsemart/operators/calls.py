@@ -15,6 +15,7 @@ from pulsemart.functions.json_text import is_valid, parse_if_valid
 from pulsemart.functions.numbers import total
 from pulsemart.functions.text import or_else
 from pulsemart.operators.rows import with_computed
+from pulsemart.operators.skew import HotKeys, distinct_by_key
 from pulsemart.sources.payloads import ANSWER_SCHEMAS
 
 CALL_ORDER = ["called_at", "call_id"]
@@ -149,10 +150,10 @@ def unanswered_requests(calls: DataFrame) -> DataFrame:
     request = ["user_id", "endpoint", *CALL_ARGUMENTS]
     problem = F.when(has_failed(), error_class()).when(F.col("outcome") == "malformed", "malformed")
     next_step = F.coalesce(*[F.when(F.col("last_problem") == code, step) for code, step in NEXT_STEPS.items()])
+    reads = with_outcome(calls.where(F.col("endpoint") != UPLOAD_ENDPOINT))
+    attempts = reads.select(*request, *CALL_ORDER, problem.alias("problem"))
     return (
-        with_outcome(calls.where(F.col("endpoint") != UPLOAD_ENDPOINT))
-        .select(*request, *CALL_ORDER, problem.alias("problem"))
-        .distinct()
+        distinct_by_key(attempts, HotKeys.find(calls, "user_id", "call_id"))
         .groupBy(*request)
         .agg(
             F.count("*").alias("attempts"),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pulsemart.functions import csv_text
 from pulsemart.functions.reuse import evaluated_once
 from pulsemart.functions.text import or_else
-from pulsemart.operators.rows import first_rows, newest, with_computed
+from pulsemart.operators.rows import newest, with_computed
+from pulsemart.operators.skew import HotKeys, first_distinct_rows
 
 RUN_KEY = ["user_id", "exported_at"]
 FILE_KEY = [*RUN_KEY, "file_name"]
@@ -224,10 +225,10 @@ def daily_export_changes(files: DataFrame) -> DataFrame:
     Cells are compared as text. If a date comes twice in a file, its last record counts.
     """
     columns = DECLARED_TABLES["daily_stats"]
-    candidates = sound_files(files.where(F.col("file_name") == f"daily_stats{CSV_ENDING}")).dropDuplicates(FILE_KEY)
-    both = Window.partitionBy("user_id")
+    daily_files = files.where(F.col("file_name") == f"daily_stats{CSV_ENDING}")
+    hot, both = HotKeys.find(daily_files, "user_id", "exported_at"), Window.partitionBy("user_id")
     newest_two = (
-        first_rows(candidates, ["user_id"], [F.desc("exported_at")], 2, "place")
+        first_distinct_rows(sound_files(daily_files), hot, [F.desc("exported_at")], 2, "place")
         .withColumns({"old_run": F.min("exported_at").over(both), "new_run": F.max("exported_at").over(both)})
         .where(F.col("old_run") < F.col("new_run"))
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pulsemart.functions.dates import time_text
 from pulsemart.functions.numbers import or_zero, round_half_up
 from pulsemart.functions.text import duration_text, or_else, unless_empty
-from pulsemart.operators.activities import distinct_activities, last_activity
+from pulsemart.operators.activities import distinct_activities, hot_keys, last_activity
 from pulsemart.operators.calls import newest_answers
 from pulsemart.operators.rows import first_rows, newest
-from pulsemart.operators.skew import HotKeys, Running, with_running
+from pulsemart.operators.skew import Running, with_running
 
 
 def whole_seconds(minutes: Column) -> Column:
@@ -49,12 +49,13 @@ def gear_usage(gear: DataFrame, activities: DataFrame) -> DataFrame:
 
 def gear_log(activities: DataFrame) -> DataFrame:
     """Every use of a piece of gear, oldest first, with its duration and the time of use up to its end."""
+    with_gear = activities.where(F.col("gear_uuid").isNotNull())
     uses = with_running(
-        _with_gear(activities, "start_time", "activity_name", "duration_min"),
+        with_gear.select("activity_id", "gear_uuid", "start_time", "activity_name", "duration_min"),
         ["gear_uuid"],
         [F.asc_nulls_first("start_time"), F.asc("activity_id")],
         {"use_no": Running.count(), "minutes_so_far": Running.sum(F.col("duration_min"))},
-        HotKeys.find(activities.where(F.col("gear_uuid").isNotNull()), "gear_uuid"),
+        hot_keys(with_gear, "gear_uuid"),
     )
     started = or_else(time_text(F.col("start_time")), "Unknown")
     return uses.select(

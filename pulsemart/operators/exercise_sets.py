@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.json_text import objects_of
 from pulsemart.functions.numbers import or_zero, total
 from pulsemart.functions.text import contains_any
-from pulsemart.operators.activities import distinct_activities, newest_first
+from pulsemart.operators.activities import distinct_activities, newest_activities, newest_first
 from pulsemart.operators.rows import first_rows
 
 # An activity whose type holds one of these words is taken to be strength work.
@@ -19,14 +19,8 @@ def latest_strength_sets(activities: DataFrame, among_newest: int = 20) -> DataF
     An activity without sets gives one row with ``set_no`` 0.
     """
     is_strength = contains_any(F.lower("activity_type"), STRENGTH_WORDS)
-    rows = distinct_activities(
-        activities,
-        "user_id",
-        "start_time",
-        is_strength.alias("is_strength"),
-        F.when(is_strength, F.col("exercise_sets")).alias("exercise_sets"),
-    )
-    candidates = first_rows(rows, ["user_id"], newest_first(), among_newest, "list_rank").where("is_strength")
+    carried = [is_strength.alias("is_strength"), F.when(is_strength, F.col("exercise_sets")).alias("exercise_sets")]
+    candidates = newest_activities(activities, among_newest, "list_rank", *carried).where("is_strength")
     return (
         first_rows(candidates, ["user_id"], newest_first(), 1, "place")
         .select("user_id", "activity_id", "list_rank", F.posexplode_outer("exercise_sets").alias("index", "done"))

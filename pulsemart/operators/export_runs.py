@@ -32,7 +32,8 @@ def with_visible_run(ledger: DataFrame) -> DataFrame:
     """Add the run whose state readers saw after each run: the account's newest committed one so far."""
     committed_at = F.when(F.col("status") == COMMITTED, F.col("exported_at"))
     visible = {"visible_run": Running.max(committed_at)}
-    return with_running(ledger, ["user_id"], [F.asc("exported_at")], visible, HotKeys.find(ledger))
+    hot = HotKeys.find(ledger, "user_id", "exported_at")
+    return with_running(ledger, ["user_id"], [F.asc("exported_at")], visible, hot)
 
 
 def newest_successful_runs(ledger: DataFrame) -> DataFrame:

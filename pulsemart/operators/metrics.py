@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import first_of_last_days
+from pulsemart.operators.skew import HotKeys, distinct_by_key
 
 Metrics = Mapping[str, str]
 
@@ -48,8 +49,8 @@ class Periods:
 
 
 def distinct_days(daily: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of the daily table with one row per account and date; redelivered copies drop out."""
-    return daily.select("user_id", "stat_date", *columns).distinct()
+    """Some columns of the daily table without redelivered copies, placed for windows and grouping by account."""
+    return distinct_by_key(daily.select("user_id", "stat_date", *columns), HotKeys.find(daily, "user_id", "stat_date"))
 
 
 def metric_rows(wide: DataFrame, keep: Sequence[str], metrics: Metrics = KPI_METRICS) -> DataFrame:
@@ -70,5 +71,6 @@ def per_metric(metrics: Metrics, figures: Callable[[str], Sequence[Column]]) ->
 
 def long_table(daily: DataFrame, periods: Periods, metrics: Metrics = KPI_METRICS) -> DataFrame:
     """The daily table with one row per account, date and metric, tagged with its comparison period."""
-    rows = metric_rows(distinct_days(daily, *metrics), ["user_id", "stat_date"], metrics)
+    day = ["user_id", "stat_date"]
+    rows = metric_rows(daily.select(*day, *metrics).distinct(), day, metrics)
     return rows.withColumn("period_name", periods.name_of(F.col("stat_date")))

@@ -23,12 +23,13 @@ def goal_status(as_of: date) -> Column:
 
 def list_by_status(user_goals: DataFrame, as_of: date) -> DataFrame:
     """Every goal with its status, numbered within account and status, the latest start first."""
+    listed = user_goals.select("goal_id", "user_id", "goal_name", "starts_on", "ends_on")
     numbered = with_running(
-        user_goals.withColumn("status", goal_status(as_of)),
+        listed.withColumn("status", goal_status(as_of)),
         ["user_id", "status"],
         [F.desc("starts_on"), F.asc("goal_id")],
         {"list_no": Running.count()},
-        HotKeys.find(user_goals),
+        HotKeys.find(user_goals, "user_id", "goal_id"),
     )
     return numbered.select(
         "goal_id",

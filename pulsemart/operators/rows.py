@@ -22,6 +22,11 @@ def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column], cou
     return numbered.where(F.col(number) <= count)
 
 
+def one_copy_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies. On wide, nested rows this beats ``distinct``."""
+    return first_rows(rows, key, [F.asc(key[0])], 1, "_copy").drop("_copy")
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as parsed JSON, so that it is evaluated once per row.
 

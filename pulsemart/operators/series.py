@@ -84,7 +84,7 @@ def trend_lines(
     recent = daily.where(F.col("stat_date").between(first_of_last_days(as_of, days), as_of))
     value, day = F.col("metric_value"), F.datediff("stat_date", F.lit(as_of))
     moments = (
-        _measured_values(distinct_days(recent, *metrics).repartition("user_id"), metrics)
+        _measured_values(distinct_days(recent, *metrics), metrics)
         .groupBy("user_id", "metric")
         .agg(
             F.count(value).alias("point_count"),
@@ -128,6 +128,6 @@ def latest_two(values: DataFrame) -> DataFrame:
 
 
 def _measured_values(days: DataFrame, metrics: Metrics) -> DataFrame:
-    """A row per non-null value. Unlike ``unpivot`` this keeps the partitioning, so only the wide rows are shuffled."""
+    """A row per non-null value. Unlike ``unpivot`` this keeps the partitioning by account."""
     values = per_metric(metrics, lambda column: [F.col(column).cast("double").alias("metric_value")])
     return days.select("user_id", "stat_date", F.inline(values)).where(F.col("metric_value").isNotNull())

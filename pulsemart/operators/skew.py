@@ -1,7 +1,8 @@
-"""Joins and running totals for tables in which one key, such as a shared account, holds much of the rows.
+"""Shuffles by a key of which one value, such as a shared account, may hold much of the rows.
 
-Most operators aggregate before they shuffle and need nothing from here. These are for the rest,
-where each single row must meet its key's data or learn its place in the key's order.
+Sums and maxima need nothing from here, as Spark aggregates before it shuffles. These are for work
+on single rows: removing copies, joining, and running totals. A sample tells which keys are hot.
+All other keys then take the plain plan with its single shuffle, and only the hot ones are split.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,34 +16,49 @@ from pulsemart.sources.folders import written
 
 # However the rows are spread, a key with no more rows than this is not worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.pulsemart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 30_000
+DEFAULT_HOT_KEY_ROWS = 2_000
 
 MAX_BROADCAST_ROWS = 100_000
 
+# The sample is just large enough to hold this many rows of the smallest key that can be hot.
+_SAMPLED_ROWS_PER_HOT_KEY = 20
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a column that hold more than one task's share of the rows.
+    """The values of ``column`` that hold more than one task's share of the rows, with their estimated sizes.
 
-    There are always fewer of them than tasks. Results never depend on which values count as hot.
+    There are always fewer of them than tasks. ``has_hot_copies`` tells whether the copies of a single
+    row are that many. Results never depend on what counts as hot; only the plans do.
     """
 
     column: str
-    values: Sequence[int | str]
+    sizes: Mapping[int | str, float]
+    has_hot_copies: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str = "user_id") -> Self:
-        """Count the rows per value, in a scan of that column alone. It may not hold nulls."""
-        floor = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        tasks = task_count(rows)
-        largest = rows.rollup(column).count().where(F.col("count") > floor).orderBy(F.desc("count"))
-        sizes = dict(largest.take(tasks + 1))
-        total = sizes.pop(None, 0)
-        return cls(column, sorted(value for value, size in sizes.items() if size > total / tasks))
+    def find(cls, rows: DataFrame, column: str, row_id: Column | str) -> Self:
+        """Count a sample of two columns. ``row_id`` is equal only in copies within a key; neither may be null."""
+        floor, tasks = _hot_key_floor(rows), task_count(rows)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
+        largest = (
+            rows.select(column, row_id)
+            .toDF("key", "row_id")
+            .sample(fraction, seed=0)
+            .rollup("key", "row_id")
+            .agg((F.count("*") / fraction).alias("size"))
+            .where(F.col("size") > floor)
+            .orderBy(F.desc("size"))
+            .take(2 * tasks + 1)
+        )
+        # The first and largest group is that of all rows.
+        hot = [group for group in largest if group.key is not None and group.size > largest[0].size / tasks]
+        sizes = {group.key: group.size for group in hot if group.row_id is None}
+        return cls(column, sizes, has_hot_copies=len(hot) > len(sizes))
 
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the hot values."""
-        return F.col(self.column).isin(*self.values)
+        return F.col(self.column).isin(*self.sizes)
 
 
 @dataclass(frozen=True)
@@ -85,6 +101,30 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
+def distinct_by_key(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The distinct rows, with those of each ordinary key in one task for the aggregation that follows.
+
+    A plain ``distinct`` scatters a key's rows, and grouping them would then shuffle nearly all of
+    them again. It is still the right plan for hot copies, which it collapses before the shuffle.
+    """
+    if hot.has_hot_copies:
+        return rows.distinct()
+    if not hot.sizes:
+        return rows.repartition(hot.column).distinct()
+    salted = rows.withColumn("_salt", F.when(hot.holds_row(), F.hash(*rows.columns)))
+    return salted.repartition(hot.column, "_salt").distinct().drop("_salt")
+
+
+def first_distinct_rows(rows: DataFrame, hot: HotKeys, order: Sequence[Column], count: int, number: str) -> DataFrame:
+    """The first ``count`` distinct rows of each key along an order in which only copies tie, numbered from 1.
+
+    Every task passes on only its own first rows of a key. That includes their copies, so hot ones go first.
+    """
+    candidates = rows.distinct() if hot.has_hot_copies else rows
+    ranked = candidates.withColumn(number, F.dense_rank().over(Window.partitionBy(hot.column).orderBy(*order)))
+    return ranked.where(F.col(number) <= count).distinct()
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys, spread_by: str
 ) -> DataFrame:
@@ -93,7 +133,7 @@ def salted_join(
     Their rows, which should be distinct, are dealt out by the hash of ``spread_by``. Only their
     lookup rows are repeated.
     """
-    if not hot.values:
+    if not hot.sizes:
         return rows.join(lookup, list(on), how)
     salts = F.when(hot.holds_row(), task_count(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
@@ -104,15 +144,20 @@ def salted_join(
 def with_running(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running], hot: HotKeys
 ) -> DataFrame:
-    """Add running aggregates per ``key``, which includes the ``hot`` column, along an order without ties.
+    """The distinct rows with running aggregates per ``key``, which includes the ``hot`` column.
 
-    Ordinary keys take a plain window. The rows of hot keys are cut into sorted slices of equal
-    size; each slice runs its own window and starts from the total of the slices before it.
+    Only copies may tie in ``order``. Ordinary keys take a plain window. The rows of hot keys are cut into
+    sorted slices of equal size; each runs its own window and starts from the total of the slices before it.
     """
-    if not hot.values:
-        return _run_within(rows, key, order, totals)
-    ordinary = _run_within(rows.where(~hot.holds_row()), key, order, totals)
-    return ordinary.unionByName(_run_in_slices(rows.where(hot.holds_row()), key, order, totals))
+    if not hot.sizes:
+        return _run_within(rows.repartition(*key).distinct(), key, order, totals)
+    ordinary = _run_within(rows.where(~hot.holds_row()).repartition(*key).distinct(), key, order, totals)
+    slices = min(task_count(rows), int(sum(hot.sizes.values()) / _hot_key_floor(rows)) + 2)
+    return ordinary.unionByName(_run_in_slices(rows.where(hot.holds_row()).distinct(), key, order, totals, slices))
+
+
+def _hot_key_floor(rows: DataFrame) -> int:
+    return max(1, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
 
 
 def _run_within(
@@ -123,11 +168,10 @@ def _run_within(
 
 
 def _run_in_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running]
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running], slices: int
 ) -> DataFrame:
     # Range boundaries come from a sample, so the slices are written down before they are read twice.
-    ranged = rows.repartitionByRange(task_count(rows), *key, *order)
-    sliced = written(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    sliced = written(rows.repartitionByRange(slices, *key, *order).withColumn("_slice", F.spark_partition_id()), "hot")
     slice_key = [*key, "_slice"]
 
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import date_of, falls_on, month_start, week_start
 from pulsemart.functions.numbers import or_zero, total
-from pulsemart.operators.activities import distinct_activities, timed_activities
-from pulsemart.operators.skew import HotKeys, Running, with_running
+from pulsemart.operators.activities import distinct_activities, hot_keys, timed_activities
+from pulsemart.operators.skew import Running, with_running
 
 # The kinds of personal record and the columns that they are set in.
 RECORD_KINDS = {"distance": "distance_m", "duration": "duration_min", "calories": "calories"}
@@ -18,8 +18,10 @@ HEART_RATE_ZONES = {zone: f"hr_zone_{zone}_s" for zone in range(1, 6)}
 def personal_records(activities: DataFrame) -> DataFrame:
     """Per account, type and kind: the best value, the first activity to reach it, and the record it beat."""
     key = ["user_id", "activity_type"]
-    efforts = timed_activities(
-        activities.where(F.col("activity_type").isNotNull()),
+    efforts = activities.where(F.col("start_time").isNotNull() & F.col("activity_type").isNotNull()).select(
+        "activity_id",
+        "user_id",
+        "start_time",
         F.lower("activity_type").alias("activity_type"),
         *[F.when(F.col(column) > 0, F.col(column)).alias(kind) for kind, column in RECORD_KINDS.items()],
     )
@@ -37,7 +39,7 @@ def personal_records(activities: DataFrame) -> DataFrame:
         return F.max(F.when(value > or_zero(beaten), figures))
 
     return (
-        with_running(efforts, key, [F.asc("start_time"), F.asc("activity_id")], to_beat, HotKeys.find(activities))
+        with_running(efforts, key, [F.asc("start_time"), F.asc("activity_id")], to_beat, hot_keys(activities))
         .groupBy(*key)
         .agg(F.array_compact(F.array(*map(record, RECORD_KINDS))).alias("records"))
         .select(*key, F.inline("records"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pulsemart.functions.dates import date_of, first_of_last_days, monday_of, week_start
 from pulsemart.functions.numbers import or_zero, round_half_away, total
 from pulsemart.functions.text import with_thousands
-from pulsemart.operators.activities import timed_activities
 from pulsemart.operators.metrics import PERIOD_DAYS, distinct_days
+from pulsemart.operators.skew import HotKeys, distinct_by_key
 
 DEFAULT_STEP_GOAL = 10_000
 # A day is 'low' below the first number of steps and 'high' above the second.
@@ -93,13 +93,18 @@ def threshold_history(daily: DataFrame, as_of: date, weeks: int = 4) -> DataFram
 
 
 def training_and_recovery(activities: DataFrame, daily: DataFrame) -> DataFrame:
-    """Weekly training load next to mean sleep score, resting heart rate and stress."""
-    training = timed_activities(activities, "duration_min", "vigorous_intensity_minutes")
-    recovery = distinct_days(daily, "sleep_score", "resting_heart_rate", "average_stress")
+    """Weekly training load next to mean sleep score, resting heart rate and stress.
+
+    The two tables are stacked and aggregated together, which needs no join.
+    """
+    training = activities.where(F.col("start_time").isNotNull()).select(
+        "user_id", date_of("start_time").alias("stat_date"), "activity_id", "duration_min", "vigorous_intensity_minutes"
+    )
+    recovery = daily.select("user_id", "stat_date", "sleep_score", "resting_heart_rate", "average_stress")
+    both = training.unionByName(recovery, allowMissingColumns=True)
     weekly = (
-        training.withColumn("week_start", week_start("start_time"))
-        .unionByName(recovery.withColumn("week_start", week_start("stat_date")), allowMissingColumns=True)
-        .groupBy("user_id", "week_start")
+        distinct_by_key(both, HotKeys.find(both, "user_id", F.xxhash64("stat_date", "activity_id")))
+        .groupBy("user_id", week_start("stat_date").alias("week_start"))
         .agg(
             F.count("activity_id").alias("activity_count"),
             total("duration_min").alias("training_minutes"),

@@ -30,8 +30,8 @@ def activities_json_export(
 
     Unlike CSV, this keeps the nested exercise sets. The result is read from the files, one row per activity.
     """
-    activities = read_table(spark, data_dir, "activities")
-    return exported_activities(export.export_json("activities", activities, output_store(spark, out_dir), indented))
+    activities, store = read_table(spark, data_dir, "activities"), output_store(spark, out_dir)
+    return exported_activities(export.export_json("activities", activities, ["activity_id"], store, indented))
 
 
 def workout_upload_copies(

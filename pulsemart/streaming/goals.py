@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.numbers import or_zero, reaches
+from pulsemart.operators.activities import hot_keys
 from pulsemart.operators.goals import WEEKLY_GOALS, Goal, goal_amounts, progress_rows, weekly_totals
-from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
+from pulsemart.operators.skew import Running, salted_join, with_running
 from pulsemart.sources.store import Commit, Store
 from pulsemart.streaming.runner import keep_current, run_stream
 
@@ -37,12 +38,12 @@ def announce_reached_goals(activities: DataFrame, store: Store, goals: Sequence[
 
 
 def _advance_tallies(batch: DataFrame, commit: Commit) -> None:
-    hot, arrival = HotKeys.find(batch), F.struct(*_ARRIVAL)
-    amounts, progress_then = batch.distinct(), F.col("added")
+    hot, arrival = hot_keys(batch), F.struct(*_ARRIVAL)
+    amounts, progress_then = batch, F.col("added")
     if GOAL_TALLIES in commit:
         # A tally remembers its last activity, which tells a redelivered copy without a list of all ids.
         is_news = F.col("counted_until").isNull() | (F.col("reached").isNull() & (arrival > F.col("counted_until")))
-        with_tally = salted_join(amounts, commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot, "activity_id")
+        with_tally = salted_join(batch.distinct(), commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot, "activity_id")
         amounts, progress_then = with_tally.where(is_news), or_zero("progress") + progress_then
 
     event = F.struct(F.col("synced_at").alias("reached_at"), "activity_id", progress_then.alias("progress_then"))

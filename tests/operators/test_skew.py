@@ -1,13 +1,21 @@
 """Hot keys are split, and splitting them changes no result."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulsemart.operators import skew
-from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
+from pulsemart.operators.skew import HotKeys, Running, distinct_by_key, first_distinct_rows, salted_join, with_running
 from tests.support.compare import assert_same_rows
 
-NONE_HOT = HotKeys("user_id", [])
+ACCOUNT_ZERO = HotKeys("user_id", {0: 1e6})
+# Right or wrong, no verdict on the keys may change a result.
+VERDICTS = [
+    HotKeys("user_id", {}),
+    ACCOUNT_ZERO,
+    HotKeys("user_id", {0: 1e6, 5: 1e6, 77: 1e6}, has_hot_copies=True),
+    HotKeys("user_id", {-1: 1e6}),
+]
 
 
 @pytest.fixture
@@ -18,44 +26,65 @@ def rows(spark):
     )
 
 
+@pytest.fixture
+def with_copies(rows):
+    return rows.union(rows.where("id % 4 = 0"))
+
+
 def test_a_key_is_hot_above_both_a_fair_share_and_a_floor(rows, setting):
-    assert HotKeys.find(rows).values == []
+    assert HotKeys.find(rows, "user_id", "id").sizes == {}
     setting(skew.HOT_KEY_ROWS_SETTING, "5")
-    assert HotKeys.find(rows).values == [0]
+    assert HotKeys.find(rows, "user_id", "id") == HotKeys("user_id", {0: 1000})
     setting("spark.sql.shuffle.partitions", "2")
-    assert HotKeys.find(rows).values == []
+    assert HotKeys.find(rows, "user_id", "id").sizes == {}
+
+
+@pytest.mark.parametrize(("row_id", "has_hot_copies"), [("id", False), ("if(id % 3 = 0, 0, id)", True)])
+def test_a_sample_is_enough_to_tell_a_busy_account_from_hot_copies(spark, row_id, has_hot_copies):
+    many = spark.range(300_000).selectExpr(f"{row_id} AS row_id", "if(id % 3 = 0, 0, id % 1000 + 1) AS user_id")
+    hot = HotKeys.find(many, "user_id", "row_id")
+    assert (hot.sizes, hot.has_hot_copies) == ({0: pytest.approx(100_000, rel=0.2)}, has_hot_copies)
+
+
+@pytest.mark.parametrize("hot", VERDICTS)
+def test_copies_are_removed(rows, with_copies, hot):
+    assert_same_rows(distinct_by_key(with_copies, hot), rows)
+    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("id")))
+    assert_same_rows(first_distinct_rows(with_copies, hot, [F.asc("id")], 3, "place"), numbered.where("place <= 3"))
 
 
-@pytest.mark.parametrize("hot", [[0], [0, 5, 6], [-1]])
-def test_running_totals_in_slices_equal_a_plain_window(rows, hot):
-    amount, order = F.col("amount"), [F.asc("id")]
+@pytest.mark.parametrize("hot", VERDICTS)
+def test_running_totals_equal_a_plain_window(rows, with_copies, hot):
+    amount, by_id = F.col("amount"), Window.partitionBy("user_id").orderBy("id")
     totals = {
         "place": Running.count(),
         "so_far": Running.sum(amount),
         "best": Running.max(amount),
         "best_before": Running.max(amount, includes_row=False),
     }
-    assert_same_rows(
-        with_running(rows, ["user_id"], order, totals, HotKeys("user_id", hot)),
-        with_running(rows, ["user_id"], order, totals, NONE_HOT),
+    plain = rows.select(
+        "*",
+        *[aggregate.over(by_id) for aggregate in (F.count("*"), F.sum(amount), F.max(amount))],
+        F.max(amount).over(by_id.rowsBetween(Window.unboundedPreceding, -1)),
     )
+    assert_same_rows(with_running(with_copies, ["user_id"], [F.asc("id")], totals, hot), plain)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(spark, rows, how):
+@pytest.mark.parametrize("hot", VERDICTS)
+def test_a_salted_join_equals_a_plain_one(spark, rows, hot):
     lookup = spark.range(50).selectExpr("id AS user_id", "id * 2 AS extra")
-    salted = salted_join(rows, lookup, ["user_id"], how, HotKeys("user_id", [0, 77]), spread_by="id")
-    assert_same_rows(salted, rows.join(lookup, "user_id", how))
+    for how in ("inner", "left"):
+        assert_same_rows(salted_join(rows, lookup, ["user_id"], how, hot, "id"), rows.join(lookup, "user_id", how))
 
 
 def test_no_task_gets_most_of_a_hot_key(spark, rows, setting):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.shuffle.partitions", "32")
-    hot, lookup = HotKeys("user_id", [0]), spark.range(101).toDF("user_id")
     for result in (
-        salted_join(rows, lookup, ["user_id"], "inner", hot, spread_by="id"),
-        with_running(rows, ["user_id"], [F.asc("id")], {"place": Running.count()}, hot).where("place > 0"),
+        distinct_by_key(rows, ACCOUNT_ZERO),
+        salted_join(rows, spark.range(101).toDF("user_id"), ["user_id"], "inner", ACCOUNT_ZERO, "id"),
+        with_running(rows, ["user_id"], [F.asc("id")], {"place": Running.count()}, ACCOUNT_ZERO).where("place > 0"),
     ):
         per_task = result.withColumn("task", F.spark_partition_id()).where("user_id = 0").groupBy("task").count()
         assert per_task.agg(F.max("count")).first()[0] < 200

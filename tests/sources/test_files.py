@@ -39,7 +39,7 @@ def test_a_new_export_takes_the_place_of_the_earlier_one(spark, store):
 @pytest.mark.parametrize("indented", [False, True])
 def test_json_holds_every_column_of_every_distinct_row(spark, awkward_dir, store, indented):
     activities = read_table(spark, awkward_dir, "activities")
-    read_back = export.export_json("activities", activities, store, indented)
+    read_back = export.export_json("activities", activities, ["activity_id"], store, indented)
     times = ["start_time", "synced_at"]
     assert rows_of(read_back.drop(*times)) == rows_of(activities.distinct().drop(*times))
 

@@ -32,7 +32,14 @@ def test_no_view_pairs_all_rows_or_gathers_them_in_one_task(explain, name):
         assert name in ("daily_totals_by_parent_type", "activity_type_rollup")
 
 
-@pytest.mark.parametrize("name", ["kpi_period_compare", "kpi_dashboard", "week_progress_history", "threshold_history"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("kpi_period_compare", "kpi_dashboard", "kpi_time_series", "kpi_trend_lines", "metric_carry_forward"),
+        *("week_progress_history", "weekly_wellness_rollup", "weekly_intensity_minutes", "heart_rate_zone_shares"),
+        *("recent_activity_cards", "latest_strength_sets", "activity_list_pages", "personal_records"),
+    ],
+)
 def test_one_scan_and_one_shuffle(explain, name):
     plan = explain(name)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
