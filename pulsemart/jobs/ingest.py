@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import calls as call_operators
 from pulsemart.operators import daily_rows, dumps, pages
-from pulsemart.operators.skew import task_count
+from pulsemart.operators.skew import HotKeys, task_count
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
 
