@@ -61,6 +61,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """The signed number of seconds from ``start`` to ``end``, cut towards zero."""
+    return (end - start).cast("bigint")
+
+
 def epoch_seconds(moment: Column) -> Column:
     """The exact number of seconds from 1970 to a time, as a decimal."""
     return seconds_between(time_literal(_EPOCH), moment)

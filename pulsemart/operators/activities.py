@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.functions.dates import date_of, falls_on, seconds_between, time_text
+from pulsemart.functions.dates import date_of, falls_on, time_text, whole_seconds_between
 from pulsemart.functions.numbers import or_zero, round_half_away
 from pulsemart.functions.text import or_else
 from pulsemart.functions.zones import iana_zone, to_utc
@@ -131,18 +131,17 @@ def starts_in_utc(activities: DataFrame, accounts: DataFrame) -> DataFrame:
     There is no default zone: without a known one the figures are null.
     """
     zones = accounts.select("user_id", iana_zone("time_zone").alias("zone"))
-    hot = hot_keys(activities)
-    rows = distinct_by_key(activities.select("activity_id", "user_id", "start_time", "synced_at"), hot)
+    rows = activities.select("activity_id", "user_id", "start_time", "synced_at")
     start_utc = F.col("start_utc")
     return (
-        salted_join(rows, zones, ["user_id"], "left", hot, spread_by="activity_id")
+        salted_join(rows, zones, ["user_id"], "left", hot_keys(activities))
         .withColumn("start_utc", to_utc(F.col("start_time"), F.col("zone")))
         .select(
             "activity_id",
             "user_id",
             start_utc,
-            (seconds_between(start_utc, F.col("start_time")) / 60).cast("int").alias("utc_offset_minutes"),
-            seconds_between(start_utc, F.col("synced_at")).cast("bigint").alias("sync_delay_seconds"),
+            (whole_seconds_between(start_utc, F.col("start_time")) / 60).cast("int").alias("utc_offset_minutes"),
+            whole_seconds_between(start_utc, F.col("synced_at")).alias("sync_delay_seconds"),
         )
     )
 

@@ -6,7 +6,7 @@ All other keys then take the plain plan with its single shuffle, and only the ho
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,19 +22,22 @@ MAX_BROADCAST_ROWS = 100_000
 
 # The sample is just large enough to hold this many rows of the smallest key that can be hot.
 _SAMPLED_ROWS_PER_HOT_KEY = 20
+# Salts reach their tasks by hash, so it takes several each to even the load out.
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``column`` that hold more than one task's share of the rows, with their estimated sizes.
+    """The values of ``column`` that hold over half of a ``task_share`` of the rows, with their estimated sizes.
 
-    There are always fewer of them than tasks. ``has_hot_copies`` tells whether the copies of a single
+    There are thus fewer than two per task. ``has_hot_copies`` tells whether the copies of a single
     row are that many. Results never depend on what counts as hot; only the plans do.
     """
 
     column: str
     sizes: Mapping[int | str, float]
     has_hot_copies: bool = False
+    task_share: float = 0
 
     @classmethod
     def find(cls, rows: DataFrame, column: str, row_id: Column | str) -> Self:
@@ -49,12 +52,13 @@ class HotKeys:
             .agg((F.count("*") / fraction).alias("size"))
             .where(F.col("size") > floor)
             .orderBy(F.desc("size"))
-            .take(2 * tasks + 1)
+            .take(4 * tasks + 1)
         )
         # The first and largest group is that of all rows.
-        hot = [group for group in largest if group.key is not None and group.size > largest[0].size / tasks]
+        task_share = largest[0].size / tasks if largest else 0
+        hot = [group for group in largest if group.key is not None and group.size > task_share / 2]
         sizes = {group.key: group.size for group in hot if group.row_id is None}
-        return cls(column, sizes, has_hot_copies=len(hot) > len(sizes))
+        return cls(column, sizes, has_hot_copies=len(hot) > len(sizes), task_share=task_share)
 
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the hot values."""
@@ -120,25 +124,19 @@ def first_distinct_rows(rows: DataFrame, hot: HotKeys, order: Sequence[Column],
 
     Every task passes on only its own first rows of a key. That includes their copies, so hot ones go first.
     """
-    candidates = rows.distinct() if hot.has_hot_copies else rows
-    ranked = candidates.withColumn(number, F.dense_rank().over(Window.partitionBy(hot.column).orderBy(*order)))
-    return ranked.where(F.col(number) <= count).distinct()
+    place = F.dense_rank().over(Window.partitionBy(hot.column).orderBy(*order))
+    return _without_hot_copies(rows, hot).withColumn(number, place).where(F.col(number) <= count).distinct()
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys, spread_by: str
-) -> DataFrame:
-    """Inner or left join on columns that include the ``hot`` one, with hot keys spread over all tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """Inner or left join of the distinct rows on columns that include the ``hot`` one, in a single shuffle.
 
-    Their rows, which should be distinct, are dealt out by the hash of ``spread_by``. Only their
-    lookup rows are repeated.
+    The rows of hot keys are dealt out to all tasks, and only their lookup rows are repeated.
     """
-    if not hot.sizes:
-        return rows.join(lookup, list(on), how)
-    salts = F.when(hot.holds_row(), task_count(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salts = F.when(hot.holds_row(), _SALTS_PER_TASK * task_count(rows)).otherwise(1)
+    dealt = _without_hot_copies(rows, hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return dealt.repartition(*on, "_salt").distinct().join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def with_running(
@@ -149,6 +147,8 @@ def with_running(
     Only copies may tie in ``order``. Ordinary keys take a plain window. The rows of hot keys are cut into
     sorted slices of equal size; each runs its own window and starts from the total of the slices before it.
     """
+    # Slicing costs a write, which pays only for keys that would more than fill a task.
+    hot = replace(hot, sizes={value: size for value, size in hot.sizes.items() if size > hot.task_share})
     if not hot.sizes:
         return _run_within(rows.repartition(*key).distinct(), key, order, totals)
     ordinary = _run_within(rows.where(~hot.holds_row()).repartition(*key).distinct(), key, order, totals)
@@ -156,6 +156,10 @@ def with_running(
     return ordinary.unionByName(_run_in_slices(rows.where(hot.holds_row()).distinct(), key, order, totals, slices))
 
 
+def _without_hot_copies(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    return rows.distinct() if hot.has_hot_copies else rows
+
+
 def _hot_key_floor(rows: DataFrame) -> int:
     return max(1, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
 

@@ -43,7 +43,7 @@ def _advance_tallies(batch: DataFrame, commit: Commit) -> None:
     if GOAL_TALLIES in commit:
         # A tally remembers its last activity, which tells a redelivered copy without a list of all ids.
         is_news = F.col("counted_until").isNull() | (F.col("reached").isNull() & (arrival > F.col("counted_until")))
-        with_tally = salted_join(batch.distinct(), commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot, "activity_id")
+        with_tally = salted_join(batch, commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot)
         amounts, progress_then = with_tally.where(is_news), or_zero("progress") + progress_then
 
     event = F.struct(F.col("synced_at").alias("reached_at"), "activity_id", progress_then.alias("progress_then"))

@@ -31,12 +31,12 @@ def with_copies(rows):
     return rows.union(rows.where("id % 4 = 0"))
 
 
-def test_a_key_is_hot_above_both_a_fair_share_and_a_floor(rows, setting):
+def test_a_key_is_hot_above_both_half_a_task_and_a_floor(rows, setting):
     assert HotKeys.find(rows, "user_id", "id").sizes == {}
     setting(skew.HOT_KEY_ROWS_SETTING, "5")
-    assert HotKeys.find(rows, "user_id", "id") == HotKeys("user_id", {0: 1000})
-    setting("spark.sql.shuffle.partitions", "2")
-    assert HotKeys.find(rows, "user_id", "id").sizes == {}
+    assert HotKeys.find(rows, "user_id", "id") == HotKeys("user_id", {0: 1000}, task_share=375)
+    assert HotKeys.find(rows.where("user_id > 0 OR id < 450"), "user_id", "id").sizes == {0: 150}
+    assert HotKeys.find(rows.where("user_id > 0 OR id < 360"), "user_id", "id").sizes == {}
 
 
 @pytest.mark.parametrize(("row_id", "has_hot_copies"), [("id", False), ("if(id % 3 = 0, 0, id)", True)])
@@ -71,10 +71,10 @@ def test_running_totals_equal_a_plain_window(rows, with_copies, hot):
 
 
 @pytest.mark.parametrize("hot", VERDICTS)
-def test_a_salted_join_equals_a_plain_one(spark, rows, hot):
+def test_a_salted_join_equals_a_plain_one(spark, rows, with_copies, hot):
     lookup = spark.range(50).selectExpr("id AS user_id", "id * 2 AS extra")
     for how in ("inner", "left"):
-        assert_same_rows(salted_join(rows, lookup, ["user_id"], how, hot, "id"), rows.join(lookup, "user_id", how))
+        assert_same_rows(salted_join(with_copies, lookup, ["user_id"], how, hot), rows.join(lookup, "user_id", how))
 
 
 def test_no_task_gets_most_of_a_hot_key(spark, rows, setting):
@@ -83,7 +83,7 @@ def test_no_task_gets_most_of_a_hot_key(spark, rows, setting):
     setting("spark.sql.shuffle.partitions", "32")
     for result in (
         distinct_by_key(rows, ACCOUNT_ZERO),
-        salted_join(rows, spark.range(101).toDF("user_id"), ["user_id"], "inner", ACCOUNT_ZERO, "id"),
+        salted_join(rows, spark.range(101).toDF("user_id"), ["user_id"], "inner", ACCOUNT_ZERO),
         with_running(rows, ["user_id"], [F.asc("id")], {"place": Running.count()}, ACCOUNT_ZERO).where("place > 0"),
     ):
         per_task = result.withColumn("task", F.spark_partition_id()).where("user_id = 0").groupBy("task").count()

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from pulsemart.operators.skew import HOT_KEY_ROWS_SETTING
 from pulsemart.plans.catalog import PLANS
 
 VIEWS = [name for name, plan in PLANS.items() if "out_dir" not in inspect.signature(plan).parameters]
@@ -45,6 +46,12 @@ def test_one_scan_and_one_shuffle(explain, name):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("hot_key_rows", ["0", "1000000"])
+def test_a_join_shuffles_each_side_once_with_or_without_hot_keys(explain, setting, hot_key_rows):
+    setting(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    assert explain("activity_start_utc").count("Exchange") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
