@@ -10,6 +10,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream runs the same generated code, and a landing needs more classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
