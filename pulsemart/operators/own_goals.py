@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import monday_of, time_literal
 from pulsemart.functions.numbers import or_zero, round_half_away
+from pulsemart.operators.activities import hot_keys
 from pulsemart.operators.goals import MATCH_FIELDS, MEASURES, measured_amount
 from pulsemart.operators.rows import first_rows
-from pulsemart.operators.skew import HotKeys, Running, with_running
+from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
 
 # Stands for the rule of a goal that counts every activity.
 _ANY_FIELD = "*"
+# Stands for all texts of a field together. Real texts are in lower case, so none can equal it.
+_ALL_TEXTS = "ALL"
 _RULE = ["user_id", "measure_kind", "field"]
 
 
@@ -47,59 +50,76 @@ def own_goal_progress(user_goals: DataFrame, activities: DataFrame, as_of: date)
     Goals are never paired with activities. Activities are summed per name and per type, and a goal
     looks up the sum for its text; a negated goal takes the account's total less that sum.
     """
-    per_text = _amounts_per_text(activities.where(F.col("start_time") >= time_literal(monday_of(as_of))))
-    overall = per_text.groupBy(*_RULE).agg(F.sum("amount").alias("overall_amount"))
-    # The latest activity under any other text belongs to one of the two most recently used texts.
-    latest_texts = (
-        first_rows(per_text, _RULE, [F.desc("last"), F.asc("text")], 2, "place")
-        .groupBy(*_RULE)
-        .agg(F.collect_list(F.struct("text", "last")).alias("latest_texts"))
-    )
-
-    counts_all = F.col("match_field").isNull()
-    field = F.when(counts_all, _ANY_FIELD).when(
-        F.col("match_field").isin(*MATCH_FIELDS) & F.col("match_text").isNotNull(), F.col("match_field")
-    )
-    goals = user_goals.where((goal_status(as_of) == "active") & F.col("measure_kind").isin(*MEASURES)).withColumns(
-        {
-            "field": field,
-            "text": F.when(counts_all, "").otherwise(F.lower("match_text")),
-            "is_negated": F.col("is_negated") & ~counts_all,
-        }
-    )
-
+    this_week = activities.where(F.col("start_time") >= time_literal(monday_of(as_of)))
+    goals, per_text = _active_rules(user_goals, as_of), _amounts_per_text(this_week)
     negated = F.col("is_negated")
-    progress = F.when(negated, or_zero("overall_amount") - or_zero("amount")).otherwise(or_zero("amount"))
+    negated_rules = goals.where(negated).select(*_RULE).distinct()
+    summaries = _summarized(salted_join(per_text, negated_rules, ["user_id", "field"], "inner", hot_keys(this_week)))
+
+    of_own_text = or_zero(_of_measure("amount"))
+    progress = F.when(negated, or_zero("overall_amount") - of_own_text).otherwise(of_own_text)
     last_of_others = F.array_max(F.filter("latest_texts", lambda other: other["text"] != F.col("text"))["last"])
     return (
-        goals.join(per_text, [*_RULE, "text"], "left")
-        .join(overall.join(latest_texts, _RULE), _RULE, "left")
+        goals.join(per_text, ["user_id", "field", "text"], "left")
+        .join(summaries, _RULE, "left")
         .select(
             "goal_id",
             "user_id",
             progress.alias("progress"),
             "weekly_target",
-            F.when(negated, last_of_others).otherwise(F.col("last")).alias("last_recorded"),
+            F.when(negated, last_of_others).otherwise(_of_measure("last")).alias("last_recorded"),
             round_half_away(F.try_divide(progress, "weekly_target"), 4).alias("percentage"),
         )
     )
 
 
+def _active_rules(user_goals: DataFrame, as_of: date) -> DataFrame:
+    """The active goals with the ``field`` and ``text`` to look up; ``field`` is null if nothing can match."""
+    counts_all = F.col("match_field").isNull()
+    field = F.when(counts_all, _ANY_FIELD).when(
+        F.col("match_field").isin(*MATCH_FIELDS) & F.col("match_text").isNotNull(), F.col("match_field")
+    )
+    return user_goals.where((goal_status(as_of) == "active") & F.col("measure_kind").isin(*MEASURES)).withColumns(
+        {
+            "field": field,
+            "text": F.when(counts_all, _ALL_TEXTS).otherwise(F.lower("match_text")),
+            "is_negated": F.col("is_negated") & ~counts_all,
+        }
+    )
+
+
 def _amounts_per_text(activities: DataFrame) -> DataFrame:
-    texts = {_ANY_FIELD: F.lit(""), **{field: F.lower(column) for field, column in MATCH_FIELDS.items()}}
-    by_field = [F.struct(F.lit(field).alias("field"), text.alias("text")) for field, text in texts.items()]
-    by_measure = [
-        F.struct(
-            F.lit(measure).alias("measure_kind"),
-            F.sum(measured_amount(measure)).alias("amount"),
-            F.max(F.when(measured_amount(measure) > 0, F.col("start_time"))).alias("last"),
-        )
-        for measure in MEASURES
-    ]
+    """Per account, field and text: ``<measure>_amount`` and ``<measure>_last`` for all measures."""
+    texts = [(_ANY_FIELD, F.lit(_ALL_TEXTS))]
+    for field, column in MATCH_FIELDS.items():
+        texts += [(field, F.lower(column)), (field, F.when(F.isnotnull(column), _ALL_TEXTS))]
+    by_field = [F.struct(F.lit(field).alias("field"), text.alias("text")) for field, text in texts]
+    amounts = {measure: measured_amount(measure) for measure in MEASURES}
     return (
         activities.select("*", F.inline(F.array(*by_field)))
         .where(F.col("text").isNotNull())
         .groupBy("user_id", "field", "text")
-        .agg(F.array(*by_measure).alias("measures"))
-        .select("user_id", "field", "text", F.inline("measures"))
+        .agg(
+            *[F.sum(amount).alias(f"{name}_amount") for name, amount in amounts.items()],
+            *[F.max(F.when(amount > 0, F.col("start_time"))).alias(f"{name}_last") for name, amount in amounts.items()],
+        )
     )
+
+
+def _summarized(texts_of_rules: DataFrame) -> DataFrame:
+    """Per rule the amount of all texts, and the two used last: whichever text is left out, one of them remains."""
+    is_overall = F.col("text") == _ALL_TEXTS
+    figures = texts_of_rules.select(*_RULE, "text", *[_of_measure(name).alias(name) for name in ("amount", "last")])
+    return (
+        first_rows(figures, _RULE, [is_overall.desc(), F.desc("last"), F.asc("text")], 3, "place")
+        .groupBy(*_RULE)
+        .agg(
+            F.max(F.when(is_overall, F.col("amount"))).alias("overall_amount"),
+            F.collect_list(F.when(~is_overall, F.struct("text", "last"))).alias("latest_texts"),
+        )
+    )
+
+
+def _of_measure(figure: str) -> Column:
+    """The 'amount' or 'last' under a row's own ``measure_kind``."""
+    return F.coalesce(*[F.when(F.col("measure_kind") == name, F.col(f"{name}_{figure}")) for name in MEASURES])
