@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern; None if there is none."""
         sorted_matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
