@@ -35,7 +35,7 @@ def keep(
 ) -> DataFrame:
     """Commit a model, its predictions as the table ``name`` and their quality; return the stored predictions.
 
-    ``model`` is None if there was nothing to learn from. ``lookups`` are tables that scoring needs.
+    ``lookups`` are tables that scoring needs. ``model`` is None if they are all, or there was nothing to learn from.
     """
     with store.commit() as commit:
 
@@ -43,7 +43,7 @@ def keep(
             commit.notes[f"{name} quality"] = measure(commit.replace(name, predictions))
 
         def write_model() -> None:
-            commit.detach(f"{name}_model")
+            commit.drop(f"{name}_model")
             if model is not None:
                 commit.attach(f"{name}_model", model.save)
 
@@ -54,11 +54,21 @@ def keep(
 
 def load(state: Snapshot, name: str) -> PipelineModel | None:
     """The model last kept under ``name``; None if its training had nothing to learn from."""
-    if name not in state:
-        raise KeyError(f"No model {name} has been trained in {state.root}")
+    _require_trained(state, name)
     return PipelineModel.load(state.folder(f"{name}_model")) if f"{name}_model" in state else None
 
 
+def lookup(state: Snapshot, name: str, table: str) -> DataFrame:
+    """One of the tables that were kept with the model ``name``."""
+    _require_trained(state, name)
+    return state.read(table)
+
+
 def quality(store: Store, name: str) -> Quality:
     """The quality that was measured when the model was kept."""
     return store.snapshot().notes[f"{name} quality"]
+
+
+def _require_trained(state: Snapshot, name: str) -> None:
+    if name not in state:
+        raise KeyError(f"No model {name} has been trained in {state.root}")

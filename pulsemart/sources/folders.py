@@ -30,6 +30,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._root)
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._root).getLength()
@@ -79,8 +83,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_scratch(spark), spark.sparkContext.applicationId, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def written(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def written(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """The rows computed once and kept as Parquet in the shared scratch space, where they outlive any executor."""
     path = fresh_folder(rows.sparkSession, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from functools import partial
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,13 +33,17 @@ MAX_PENDING_UPSERTS = 10
 
 
 class _Table(NamedTuple):
-    """A table is the rows of its ``writes``, less those whose ``key`` occurs in a later one of ``upserts``."""
+    """A table is the rows of its ``writes``, less those whose ``key`` occurs in a later one of ``upserts``.
+
+    A partition that is listed in ``restarts`` counts only from the write named there.
+    """
 
     schema: dict
     partition_by: Sequence[str]
     writes: Sequence[str] = ()
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    restarts: Mapping[str, str] | None = None
 
 
 class Snapshot:
@@ -69,6 +73,9 @@ class Snapshot:
             raise KeyError(f"No table {name} has been committed to {self.root}")
         table = self._tables[name]
         rows = self._scan(name, table.writes)
+        if table.restarts:
+            restarts = F.from_json(F.lit(json.dumps(table.restarts)), "map<string,string>")
+            rows = rows.where(F.col(WRITE_ID) >= F.nvl(F.try_element_at(restarts, _partition(table)), F.lit("")))
         if table.upserts:
             keys = [F.col(column).alias(f"{WRITE_ID}/{column}") for column in table.key]
             newest = self._scan(name, table.upserts).groupBy(*keys).agg(F.max(WRITE_ID).alias(f"{WRITE_ID}/"))
@@ -113,7 +120,7 @@ class Commit(Snapshot):
         """Add ``rows`` to the table. ``partition_by`` applies if it does not exist yet."""
         if name not in self:
             return self.replace(name, rows, partition_by)
-        if not self.accepts(name, rows):
+        if StructType.fromJson(self._tables[name].schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"The columns of table {name} differ from {rows.schema.simpleString()}")
         return self._add(name, self._tables[name], rows)
 
@@ -121,6 +128,14 @@ class Commit(Snapshot):
         """Add those of ``rows`` whose key is not in the table yet."""
         return self.append(name, self.not_in(name, rows, key))
 
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Let ``rows`` replace the partitions that they fall into. Readers just skip the older folders of those."""
+        changes = self.append(name, rows, partition_by)
+        table = self._tables[name]
+        folders = {folder: table.writes[-1] for (folder,) in changes.select(_partition(table)).distinct().collect()}
+        self._tables[name] = table._replace(restarts={**(table.restarts or {}), **folders})
+        return changes
+
     def upsert(
         self,
         name: str,
@@ -151,15 +166,11 @@ class Commit(Snapshot):
         write(join_path(self.root, folder))
         self._files[name] = folder
 
-    def detach(self, name: str) -> None:
-        """Stop naming the folder that was attached under ``name``, if there is one."""
+    def drop(self, name: str) -> None:
+        """Stop naming the table or the attached folder ``name``, if there is one. Its files stay."""
+        self._tables.pop(name, None)
         self._files.pop(name, None)
 
-    def accepts(self, name: str, rows: DataFrame) -> bool:
-        """Whether the table is new or has the columns and types of ``rows``."""
-        table = self._tables.get(name)
-        return table is None or StructType.fromJson(table.schema).simpleString() == rows.schema.simpleString()
-
     def manifest(self) -> dict:
         """What makes this commit visible."""
         tables = {name: table._asdict() for name, table in self._tables.items()}
@@ -213,6 +224,10 @@ class Store:
         return json.loads(self._commits.read_text(f"{number:08d}.json")) if number else {}
 
 
+def _partition(table: _Table) -> Column:
+    return F.to_json(F.array(*[F.col(name).cast("string") for name in table.partition_by]))
+
+
 def _folder_name(name: str) -> str:
     """Names can come from the data, so any but a plain one reaches the path only as a hash."""
     return name if re.fullmatch(r"[a-z][a-z0-9_]{0,62}", name) else sha256(name.encode()).hexdigest()
