@@ -4,6 +4,7 @@ Text counts only if all of it is one valid JSON value. Declared schemas are appl
 field of an unexpected form becomes null and spoils nothing else.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,10 +13,15 @@ from pyspark.sql import functions as F
 from pulsemart.functions.reuse import evaluated_once
 
 # Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
-# inside a larger value, which must turn out to end with this mark.
-_END_MARK = "pulsemart:end-of-document"
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+# inside a larger value, between marks that no text can know and so cannot forge or step around.
+_START_MARK, _END_MARK = uuid.uuid4().hex, uuid.uuid4().hex
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "refused",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
@@ -32,7 +38,8 @@ def parse_if_valid(text: Column, schema: str, leniently: Callable[[Column], Colu
     """Null if the text is not valid JSON, else a struct whose ``value`` is the text read with a declared schema.
 
     Texts that fit the schema take the streaming parser, which is twice as fast. Only the others
-    become a variant, which is read by ``leniently`` or, by default, by ``typed``.
+    become a variant, which is read by ``leniently`` or, by default, by ``typed``. The streaming
+    parser takes any depth; a variant can be nested at most 1,000 deep.
     """
 
     def from_variant(variant: Column) -> Column:
@@ -41,17 +48,21 @@ def parse_if_valid(text: Column, schema: str, leniently: Callable[[Column], Colu
 
     def unwrap(streamed: Column) -> Column:
         found = streamed["found"]
-        return F.when(streamed["refused"].isNotNull(), evaluated_once(parse_variant(text), from_variant)).when(
-            (streamed["mark"] == _END_MARK) & (F.size(found) == 1), F.struct(F.get(found, 0).alias("value"))
+        is_alone = F.map_keys(found) == F.lit([_START_MARK, _END_MARK])
+        leniently_read = evaluated_once(parse_variant(text), from_variant)
+        return F.when(streamed["refused"].isNotNull(), leniently_read).when(
+            is_alone, F.struct(found[_START_MARK].alias("value"))
         )
 
-    enclosed = F.concat(F.lit('{"found":['), text, F.lit(f'],"mark":"{_END_MARK}"}}'))
-    return evaluated_once(F.from_json(enclosed, f"found array<{schema}>, mark string, refused string", _STRICT), unwrap)
+    enclosed = F.concat(F.lit(f'{{"found":{{"{_START_MARK}":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
+    return evaluated_once(F.from_json(enclosed, f"found map<string, {schema}>, refused string", _STRICT), unwrap)
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is valid JSON."""
-    return parse_if_valid(text, "string").isNotNull()
+    # These schemas let the parser skip the content of the usual answers, however deep it is.
+    as_list, as_object = (parse_if_valid(text, schema).isNotNull() for schema in ("array<struct<>>", "struct<>"))
+    return F.when(text.rlike(r"\A\s*\["), as_list).otherwise(as_object)
 
 
 def typed(value: Column | str, schema: str) -> Column:

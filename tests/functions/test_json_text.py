@@ -14,6 +14,7 @@ def test_only_texts_that_are_valid_as_a_whole_are_read(spark):
     invalid = [DOCUMENT[:end] for end in range(len(DOCUMENT))]
     invalid += [DOCUMENT + rest for rest in ("x", ",", "]", "}", "]}", ",1", ',"b":2', DOCUMENT, f",{DOCUMENT}")]
     invalid += [None, " ", "{'n': 1}", '{"n": NaN}', '{"n": 01}', '{"n": 1,}', "{n: 1}", '{"other": "a\nb"}']
+    invalid += ['{"n":5}],"x":[1', '1,"x":2', '1},"x":{"y":2', '1},"found":{"y":2', "1}}", '1],[2', '1,"x"]']
     valid = [DOCUMENT, f"\n {DOCUMENT}\t", json.dumps(json.loads(DOCUMENT), indent=2), "{}", "[]", "null", "7"]
     texts = spark.createDataFrame([(text,) for text in invalid + valid], "text string")
     text = F.col("text")
@@ -21,6 +22,11 @@ def test_only_texts_that_are_valid_as_a_whole_are_read(spark):
         assert [row.text for row in texts.where(is_read).collect()] == valid
 
 
+def test_an_unused_field_may_be_nested_to_any_depth(spark):
+    text = F.lit('{"unused": ' + "[" * 20_000 + "]" * 20_000 + ', "n": 5}')
+    assert spark.range(1).select(is_valid(text), parse_if_valid(text, SCHEMA)["value"]["n"]).first() == (True, 5.0)
+
+
 def test_a_value_of_the_wrong_form_spoils_only_itself(spark):
     text, schema = F.lit('[{"n": [1], "s": "kept"}, 7, null, {"n": 2, "N": 3}]'), f"array<{SCHEMA}>"
     both_ways = [parse_if_valid(text, schema)["value"], typed(parse_variant(text), schema)]
