@@ -12,10 +12,8 @@ from pulsemart.operators.goals import MATCH_FIELDS, MEASURES, measured_amount
 from pulsemart.operators.rows import first_rows
 from pulsemart.operators.skew import HotKeys, Running, salted_join, with_running
 
-# Stands for the rule of a goal that counts every activity.
-_ANY_FIELD = "*"
-# Stands for all texts of a field together. Real texts are in lower case, so none can equal it.
-_ALL_TEXTS = "ALL"
+# The field and text of a goal that counts every activity.
+_ANY_FIELD, _ALL_TEXTS = "*", "*"
 _RULE = ["user_id", "measure_kind", "field"]
 
 
@@ -48,16 +46,19 @@ def own_goal_progress(user_goals: DataFrame, activities: DataFrame, as_of: date)
     """This week's progress of every active goal with a supported measure.
 
     Goals are never paired with activities. Activities are summed per name and per type, and a goal
-    looks up the sum for its text; a negated goal takes the account's total less that sum.
+    looks up the sum for its text; a negated goal takes the other texts. Their sum is put together
+    from the largest one and the rest, as subtracting a dominant sum from the total would cancel the others.
     """
     this_week = activities.where(F.col("start_time") >= time_literal(monday_of(as_of)))
     goals, per_text = _active_rules(user_goals, as_of), _amounts_per_text(this_week)
     negated = F.col("is_negated")
     negated_rules = goals.where(negated).select(*_RULE).distinct()
-    summaries = _summarized(salted_join(per_text, negated_rules, ["user_id", "field"], "inner", hot_keys(this_week)))
+    hot = hot_keys(this_week)
+    summaries = _summarized(salted_join(per_text, negated_rules, ["user_id", "field"], "inner", hot), hot)
 
-    of_own_text = or_zero(_of_measure("amount"))
-    progress = F.when(negated, or_zero("overall_amount") - of_own_text).otherwise(of_own_text)
+    of_own_text, rest = or_zero(_of_measure("amount")), or_zero("rest")
+    of_others = F.when(F.col("largest.text") != F.col("text"), F.col("largest.amount") + (rest - of_own_text))
+    progress = F.when(negated, of_others.otherwise(rest)).otherwise(of_own_text)
     last_of_others = F.array_max(F.filter("latest_texts", lambda other: other["text"] != F.col("text"))["last"])
     return (
         goals.join(per_text, ["user_id", "field", "text"], "left")
@@ -90,9 +91,7 @@ def _active_rules(user_goals: DataFrame, as_of: date) -> DataFrame:
 
 def _amounts_per_text(activities: DataFrame) -> DataFrame:
     """Per account, field and text: ``<measure>_amount`` and ``<measure>_last`` for all measures."""
-    texts = [(_ANY_FIELD, F.lit(_ALL_TEXTS))]
-    for field, column in MATCH_FIELDS.items():
-        texts += [(field, F.lower(column)), (field, F.when(F.isnotnull(column), _ALL_TEXTS))]
+    texts = [(_ANY_FIELD, F.lit(_ALL_TEXTS)), *[(field, F.lower(column)) for field, column in MATCH_FIELDS.items()]]
     by_field = [F.struct(F.lit(field).alias("field"), text.alias("text")) for field, text in texts]
     amounts = {measure: measured_amount(measure) for measure in MEASURES}
     return (
@@ -106,18 +105,18 @@ def _amounts_per_text(activities: DataFrame) -> DataFrame:
     )
 
 
-def _summarized(texts_of_rules: DataFrame) -> DataFrame:
-    """Per rule the amount of all texts, and the two used last: whichever text is left out, one of them remains."""
-    is_overall = F.col("text") == _ALL_TEXTS
-    figures = texts_of_rules.select(*_RULE, "text", *[_of_measure(name).alias(name) for name in ("amount", "last")])
-    return (
-        first_rows(figures, _RULE, [is_overall.desc(), F.desc("last"), F.asc("text")], 3, "place")
-        .groupBy(*_RULE)
-        .agg(
-            F.max(F.when(is_overall, F.col("amount"))).alias("overall_amount"),
-            F.collect_list(F.when(~is_overall, F.struct("text", "last"))).alias("latest_texts"),
-        )
+def _summarized(texts_of_rules: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per rule the ``largest`` text, the amount of the ``rest``, and the two used last, of which one always remains."""
+    figures = texts_of_rules.select(*_RULE, "text", or_zero(_of_measure("amount")), _of_measure("last"))
+    figures = figures.toDF(*_RULE, "text", "amount", "last")
+    largest = figures.groupBy(*_RULE).agg(F.max(F.struct("amount", "text")).alias("largest"))
+    amounts = (
+        salted_join(figures, largest, _RULE, "inner", hot)
+        .groupBy(*_RULE, "largest")
+        .agg(F.sum(F.when(F.col("text") != F.col("largest.text"), F.col("amount"))).alias("rest"))
     )
+    latest = first_rows(figures, _RULE, [F.desc("last"), F.asc("text")], 2, "place").groupBy(*_RULE)
+    return amounts.join(latest.agg(F.collect_list(F.struct("text", "last")).alias("latest_texts")), _RULE)
 
 
 def _of_measure(figure: str) -> Column:
