@@ -1,30 +1,30 @@
 """Suggesting a type for untyped activities from their measurements, never from their name.
 
 Measurements are cut into fixed bands, of which 'missing' is one, and a naive Bayes model learns how
-often each type falls into each band. Those counts come from one aggregation and are all that the
-fit needs, so its cost and its result do not depend on the number or the order of rows.
+often each type falls into each band. Those counts come from one aggregation and are the whole model.
+Types are free text, so the counts stay a table, which scoring joins with the distinct sets of bands.
 """
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import date_of, time_literal
-from pulsemart.functions.numbers import or_zero
+from pulsemart.functions.numbers import or_zero, total
 from pulsemart.models import registry
 from pulsemart.operators.metrics import Periods
+from pulsemart.operators.skew import broadcast_if_small
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
 
 NAME = "activity_type_suggestions"
+BAND_COUNTS = "activity_type_band_counts"
 UNTYPED = "other"
 
-_HASHED_FEATURES = 1 << 12
+_SMOOTHING = 0.05
+_LOG_UNITS = 1e12
+_BANDS_PER_ACTIVITY = 6
 _MISSING_BAND = -1
 
 
@@ -51,51 +51,69 @@ def described(activities: DataFrame) -> DataFrame:
         F.signum(or_zero(F.array_size("exercise_sets"))),
     ]
     bands = {
-        f"band_{index}": F.coalesce(scale.try_cast("int"), F.lit(_MISSING_BAND)) * len(scales) + index
+        f"band_{index}": F.coalesce(scale.try_cast("int"), F.lit(_MISSING_BAND)) * _BANDS_PER_ACTIVITY + index
         for index, scale in enumerate(scales)
     }
     rows = activities.withColumns(bands).select("activity_id", "user_id", known_type().alias("known_type"), *bands)
     return rows.distinct().withColumn("bands", F.array(*bands)).drop(*bands)
 
 
-def train(typed_activities: DataFrame) -> PipelineModel | None:
-    """Fit the model to ``described`` activities that have a known type; None if there are none."""
+def train(typed_activities: DataFrame) -> DataFrame:
+    """The model: the ``count`` of ``described`` activities per ``known_type`` and ``band``."""
     per_band = typed_activities.select("known_type", F.explode("bands").alias("band"))
-    counts = written(per_band.groupBy("known_type", "band").count().withColumn("bands", F.array("band")), NAME)
-    if counts.isEmpty():
-        return None
-    indexer = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(counts)
-    stages = [
-        HashingTF(inputCol="bands", outputCol="features", numFeatures=_HASHED_FEATURES),
-        NaiveBayes(smoothing=0.05, weightCol="count"),
-        IndexToString(inputCol="prediction", outputCol="suggested_type", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(counts))
+    return written(per_band.groupBy("known_type", "band").count(), NAME)
 
 
-def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
-    """The likeliest type of each ``described`` activity and its probability; both null without a model."""
-    suggestion, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if model is not None:
-        rows, suggestion = model.transform(rows), F.col("suggested_type")
-        confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), registry.PREDICTION_DIGITS)
-    return rows.select(
-        "activity_id", "user_id", "known_type", suggestion.alias("suggested_type"), confidence.alias("confidence")
-    )
+def score(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The likeliest type of each ``described`` activity and its probability; both null if nothing was learned."""
+    rows = written(rows, "described")
+    verdicts = written(_verdicts(counts, rows.select("bands").distinct()), "verdicts")
+    scored = rows.join(broadcast_if_small(verdicts), "bands", "left")
+    return scored.select("activity_id", "user_id", "known_type", "suggested_type", "confidence")
 
 
 def train_and_evaluate(activities: DataFrame, store: Store, as_of: date) -> DataFrame:
     """Learn from the typed activities before the current KPI period, keep the model, and score all others."""
     timed = activities.where(F.col("start_time").isNotNull())
     is_training = known_type().isNotNull() & (F.col("start_time") < time_literal(Periods(as_of).current_start))
-    model = train(described(timed.where(is_training)))
-    return registry.keep(store, NAME, model, score(model, described(timed.where(~is_training))), _quality)
+    counts = train(described(timed.where(is_training)))
+    suggestions = score(counts, described(timed.where(~is_training)))
+    return registry.keep(store, NAME, None, suggestions, _quality, {BAND_COUNTS: counts})
 
 
 def apply_kept(activities: DataFrame, store: Store, as_of: date) -> DataFrame:
     """The kept model's suggestions for all untyped activities that started up to ``as_of``."""
     untyped = activities.where(known_type().isNull() & (date_of("start_time") <= as_of))
-    return score(registry.load(store.snapshot(), NAME), described(untyped)).drop("known_type")
+    return score(registry.lookup(store.snapshot(), NAME, BAND_COUNTS), described(untyped)).drop("known_type")
+
+
+def _verdicts(counts: DataFrame, band_sets: DataFrame) -> DataFrame:
+    """A type's weight is its ``floor`` times a gain for each band in which it was seen, so only those are joined."""
+    n_bands = counts.select("band").distinct().count()
+    size = F.sum("count")
+    floors = counts.groupBy("known_type").agg(
+        (size * F.pow(_SMOOTHING / (size + _SMOOTHING * n_bands), _BANDS_PER_ACTIVITY)).alias("floor")
+    )
+    highest = F.max(F.struct("floor", "known_type"))
+    all_floors, top_floor, top_type = floors.agg(F.sum("floor"), highest["floor"], highest["known_type"]).first()
+    fallback = F.struct(F.lit(top_floor), F.lit(top_type)).cast("struct<weight double, known_type string>")
+
+    # Whole numbers add up alike in any order.
+    log_gain = (F.log1p(F.col("count") / _SMOOTHING) * _LOG_UNITS).cast("bigint")
+    gains = counts.join(floors, "known_type").withColumn("log_gain", log_gain)
+    best = F.greatest(F.max(F.struct("weight", "known_type")), fallback)
+    all_weights = F.lit(all_floors) + total(F.col("weight") - F.col("floor"))
+    return (
+        band_sets.select("bands", F.explode("bands").alias("band"))
+        .join(broadcast_if_small(gains), "band", "left")
+        .groupBy("bands", "known_type", "floor")
+        .agg((F.col("floor") * F.exp(F.sum("log_gain") / _LOG_UNITS)).alias("weight"))
+        .groupBy("bands")
+        .agg(
+            best["known_type"].alias("suggested_type"),
+            F.round(best["weight"] / all_weights, registry.PREDICTION_DIGITS).alias("confidence"),
+        )
+    )
 
 
 def _quality(suggestions: DataFrame) -> registry.Quality:
