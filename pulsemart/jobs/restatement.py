@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import after_midnight, monday_of, time_literal
-from pulsemart.functions.numbers import or_zero, reaches
+from pulsemart.functions.numbers import or_zero, reaches, total
 from pulsemart.operators.goals import WEEKLY_GOALS, Goal, goal_amounts
+from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
 
-WEEKLY_FIGURES = "weekly_goal_figures"
+WEEKLY_FIGURES, LATE_AMOUNTS = "weekly_goal_figures", "late_goal_amounts"
 
 # The last refresh of a week runs on Sunday at 22:00.
 LAST_REFRESH = timedelta(days=6, hours=22)
@@ -22,7 +23,7 @@ _KEY = ["user_id", "week_start", "goal_name"]
 def store_on_time_figures(
     activities: DataFrame, store: Store, as_of: date, goals: Sequence[Goal] = WEEKLY_GOALS
 ) -> None:
-    """Store the figures of the finished weeks as each week's last refresh saw them."""
+    """Store the figures of the finished weeks as each week's last refresh saw them. A figure is stored only once."""
     figures = (
         _finished_amounts(activities, as_of, goals)
         .where(~_is_late())
@@ -34,24 +35,35 @@ def store_on_time_figures(
         )
     )
     with store.commit() as commit:
-        commit.replace(WEEKLY_FIGURES, figures)
+        unstored = commit.not_in(WEEKLY_FIGURES, figures, _KEY)
+        if WEEKLY_FIGURES not in commit or not (unstored := written(unstored, WEEKLY_FIGURES)).isEmpty():
+            commit.append(WEEKLY_FIGURES, unstored)
 
 
 def apply_late_rows(activities: DataFrame, store: Store, as_of: date, goals: Sequence[Goal] = WEEKLY_GOALS) -> None:
-    """Rewrite the figures that late rows touch, and no others.
+    """Rewrite the figures that new late rows touch, and no others, from all the late rows ever applied to them.
 
-    A figure becomes its on-time part plus all its late rows in ``activities``. Since the on-time
-    part is kept, applying the same rows again changes nothing.
+    ``activities`` may be the whole table or only what is new. Repeats within it count; an activity
+    is new only as far as it comes more often than it has before, so the same input changes nothing.
     """
-    late = (
-        _finished_amounts(activities, as_of, goals)
-        .where(_is_late())
-        .groupBy(*_KEY, "target")
-        .agg(F.count_if(F.col("amount") > 0).alias("late_rows"), F.sum("amount").alias("late_amount"))
-    )
+    identity = [*_KEY, "target", "activity_id", "amount"]
+    arrived = _finished_amounts(activities, as_of, goals).where(_is_late()).select(*identity, F.lit(1).alias("copies"))
     with store.commit() as commit:
+        if LATE_AMOUNTS in commit:
+            arrived = arrived.union(commit.read(LATE_AMOUNTS).withColumn("copies", -F.col("copies")))
+        news = written(arrived.groupBy(*identity).agg(F.sum("copies").alias("copies")).where("copies > 0"), "late-rows")
+        if news.isEmpty():
+            return
+        touched = commit.append(LATE_AMOUNTS, news).select(*_KEY).distinct()
         restated = (
-            late.join(commit.read(WEEKLY_FIGURES).select(*_KEY, "progress_before"), _KEY, "left")
+            commit.read(LATE_AMOUNTS)
+            .groupBy(*_KEY, "target")
+            .agg(
+                total(F.when(F.col("amount") > 0, F.col("copies"))).alias("late_rows"),
+                F.sum(F.col("amount") * F.col("copies")).alias("late_amount"),
+            )
+            .join(touched, _KEY, "left_semi")
+            .join(commit.read(WEEKLY_FIGURES).select(*_KEY, "progress_before"), _KEY, "left")
             .withColumn("progress_before", or_zero("progress_before"))
             .withColumn("progress_after", F.col("progress_before") + F.col("late_amount"))
         )
@@ -66,7 +78,8 @@ def restated_figures(figures: DataFrame) -> DataFrame:
 
 
 def _finished_amounts(activities: DataFrame, as_of: date, goals: Sequence[Goal]) -> DataFrame:
-    return goal_amounts(activities.where(F.col("start_time") < time_literal(monday_of(as_of))), ["synced_at"], goals)
+    finished = activities.where(F.col("start_time") < time_literal(monday_of(as_of)))
+    return goal_amounts(finished, ["activity_id", "synced_at"], goals)
 
 
 def _is_late() -> Column:
