@@ -1,21 +1,25 @@
-"""The command line: ``python -m pulsemart refresh | load | publish | land | sql | run | score | list``."""
+"""The command line: ``python -m pulsemart COMMAND``."""
 
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.jobs.load import load_exports
+from pulsemart.jobs.publish import fetch_documents
 from pulsemart.jobs.refresh import refresh, register_views, republish
+from pulsemart.jobs.sync import sync_to_dashboard
+from pulsemart.operators.cards import page_items
 from pulsemart.operators.csv_files import DECLARED_TABLES
 from pulsemart.plans.catalog import PLANS, SCORERS
 from pulsemart.session import build_session
-from pulsemart.sources.staging import read_staging_folders, stream_staging_folders
+from pulsemart.sources.staging import find_staged_files
 from pulsemart.sources.store import Store
-from pulsemart.sources.tables import read_table, stream_table
+from pulsemart.sources.tables import read_table, read_tables, stream_table
 from pulsemart.streaming.landing import land_files
 
 SUCCESS, FAILURE = 0, 1
@@ -47,11 +51,17 @@ def _refresh(options: argparse.Namespace) -> int:
         options.now,
         restore=not options.skip_restore,
         tables=options.tables,
-        kpi_cards=options.kpi_cards,
     )
     return RUNS_FAILED if report.failed_runs else SUCCESS
 
 
+def _sync(options: argparse.Namespace) -> int:
+    """Merge the raw feeds, export the result as staging folders, load those, publish and commit."""
+    spark = build_session()
+    tables = read_tables(spark, options.data, "activities", "activity_pages", "daily_stats", "api_calls")
+    return RUNS_FAILED if sync_to_dashboard(*tables, Store(spark, options.store), options.now).failed_runs else SUCCESS
+
+
 def _load(options: argparse.Namespace) -> int:
     """Load the staged exports into one table per file name, without publishing."""
     spark, declared = build_session(), {} if options.detect_all else DECLARED_TABLES
@@ -61,23 +71,33 @@ def _load(options: argparse.Namespace) -> int:
 
 def _publish(options: argparse.Namespace) -> None:
     """Publish the dashboard documents from the loaded tables, without loading."""
-    republish(Store(build_session(), options.store), _as_of(options), options.now, options.kpi_cards)
+    republish(Store(build_session(), options.store), _as_of(options), options.now)
 
 
 def _land(options: argparse.Namespace) -> None:
     """Land the staged files that are new since the last start, judging each by itself."""
     spark = build_session()
     if options.staging:
-        files = stream_staging_folders(spark, options.staging)
+        files = find_staged_files(spark, options.staging)
     else:
         files = stream_table(spark, options.data, "export_files")
     land_files(files, Store(spark, options.store))
 
 
+def _fetch(options: argparse.Namespace) -> None:
+    """Fetch one account's page, or one of its published documents."""
+    state = Store(build_session(), options.store).snapshot()
+    if options.doc_id:
+        _hand_over(fetch_documents(state, options.user_id, [options.doc_id]), options)
+    else:
+        _hand_over(page_items(fetch_documents(state, options.user_id)), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Query the loaded tables, the views and the published cards with Spark SQL."""
     spark = build_session()
-    register_views(Store(spark, options.store).snapshot(), _as_of(options))
+    mentioned = [*re.findall(r"\w+", options.query), *re.findall("`([^`]+)`", options.query)]
+    register_views(Store(spark, options.store).snapshot(), _as_of(options), mentioned)
     _hand_over(spark.sql(options.query), options)
 
 
@@ -104,7 +124,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _staged_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.staging:
-        return read_staging_folders(spark, options.staging)
+        return find_staged_files(spark, options.staging)
     return read_table(spark, options.data, "export_files")
 
 
@@ -125,7 +145,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    clock, store, exports, tables, cards, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    clock, store, exports, tables, data, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     present = datetime.now(UTC).isoformat(timespec="seconds")
     clock.add_argument("--now", type=_utc_time, default=present, help="the time of the run in UTC (default: the clock)")
     clock.add_argument("--as-of", type=date.fromisoformat, help="the day to report on (default: the day of --now)")
@@ -134,7 +154,6 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--staging", help="the root of the staging folders <user_id>/<yyyyMMddTHHmmss>/<file>")
     source.add_argument("--data", help="a folder of input tables whose export_files table holds the staged files")
     tables.add_argument("--tables", nargs="+", help="load only these tables (default: all)")
-    cards.add_argument("--kpi-cards", action="store_true", help="also publish the figures behind the KPI cards")
     data.add_argument("--data", required=True, help="the folder of input tables")
     result.add_argument("--result", help="a new folder for the result as Parquet (default: show the first rows)")
 
@@ -146,12 +165,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh_command = add("refresh", _refresh, exports, tables, store, clock, cards)
+    refresh_command = add("refresh", _refresh, exports, tables, store, clock)
     refresh_command.add_argument("--skip-restore", action="store_true", help="ignore saved state, as in a first run")
     load_command = add("load", _load, exports, tables, store)
     load_command.add_argument("--detect-all", action="store_true", help="detect the types of the declared tables too")
-    add("publish", _publish, store, clock, cards)
+    add("publish", _publish, store, clock)
     add("land", _land, exports, store)
+    add("sync", _sync, data, store, clock)
+    fetch_command = add("fetch", _fetch, store, result)
+    fetch_command.add_argument("user_id", type=int)
+    fetch_command.add_argument("doc_id", nargs="?", help="for instance week_progress (default: the whole page)")
     add("sql", _sql, store, clock, result).add_argument("query", help="for instance 'SELECT * FROM week_progress'")
     run_command = add("run", _run, data, clock, result)
     run_command.add_argument("plan", choices=PLANS, metavar="PLAN", help="a name from the 'list' command")

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsemart.functions.dates import CLOCK_PATTERN, DATE_PATTERN
+from pulsemart.functions.dates import CLOCK_PATTERN, DATE_PATTERN, time_text
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
@@ -94,6 +94,21 @@ def common_type(cell_types: Iterable[str]) -> str:
     return wider.pop() if len(wider) == 1 else "string"
 
 
+def widens(narrow: Column, wide: Column) -> Column:
+    """Whether, of two different cell types, the second fits every cell that the first does."""
+    also_fits = F.coalesce(*[F.when(narrow == cell_type, other) for cell_type, other in _ALSO_FITS.items()])
+    return (wide == "string") | (wide == also_fits)
+
+
+def written_cell(value: Column, cell_type: str) -> Column:
+    """A value as a field that ``read_cell`` gives back, except for fractions of a second and empty text."""
+    text = time_text(value) if cell_type == "datetime" else value.cast("string")
+    if cell_type == "string":
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
 def clean_name(name: Column) -> Column:
     """A header field as a valid column name: each forbidden character becomes an underscore."""
     return F.when(name == "", "_").otherwise(F.regexp_replace(name, _FORBIDDEN_IN_NAMES, "_"))

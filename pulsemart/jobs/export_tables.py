@@ -1,77 +1,114 @@
-"""The tables that staged CSV files load into: one per file name, holding each account's newest file."""
+"""The tables that staged CSV files load into: one per file name, holding each account's newest file.
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+A declared table is written with its types. The names and headers of all other files are free text, and
+may differ for every account. Those files are split, profiled and written together in one job; a table's
+cleaned and typed columns are put together from the profiles when it is read. Neither a new table nor
+a new, reordered or widened column therefore costs a job or rewrites another account's rows.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.functions.csv_text import common_type
+from pulsemart.functions.dates import time_literal
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, CsvColumn
 from pulsemart.operators.rows import newest
 from pulsemart.session import side_by_side
+from pulsemart.sources.folders import written
+from pulsemart.sources.staging import with_texts
 from pulsemart.sources.store import WRITE_ID, Commit, Snapshot
 
 # Per account and table: which file is loaded and, for detected schemas, its records and column profiles.
 LOADS, PROFILED_FILES = "loads", "profiled_files"
 
-# Schemas are the only thing that a load collects. It refuses to collect more tables or columns than this.
-MAX_SCHEMA_ROWS = 50_000
-
-_STORED_PREFIX = "export_"
-_LOAD_KEY = ["user_id", "file_name"]
+_FILE_NAME_KEY = ["user_id", "file_name"]
+# A file can be loaded both by its declared schema and with detected types.
+_LOAD_KEY = [*_FILE_NAME_KEY, "is_detected"]
 _RESERVED_NAMES = {"user_id", "record_no", "exported_at", "unreadable_cells", WRITE_ID}
+# However many tables there are, the profiled files lie in so many folders, sorted by name within each.
+_TABLE_FOLDERS = 32
 
 Declared = Mapping[str, Sequence[CsvColumn]]
 
 
 def stored_name(table: str) -> str:
-    """The name of a loaded table in the store, where it must not meet the bookkeeping tables."""
-    return _STORED_PREFIX + table
-
-
-def loaded_table_names(state: Snapshot) -> list[str]:
-    """The names of the tables that files have been loaded into."""
-    return [name.removeprefix(_STORED_PREFIX) for name in state.table_names() if name.startswith(_STORED_PREFIX)]
+    """The name of a declared table in the store, where it must not meet the bookkeeping tables."""
+    return f"export_{table}"
 
 
 def load_files(
     commit: Commit, files: DataFrame, candidates: DataFrame, declared: Declared = DECLARED_TABLES
-) -> dict[str, int]:
+) -> DataFrame:
     """Load each account's newest candidate for every table, unless a file as new is loaded already.
 
-    ``candidates`` is the inventory of the sound ``files`` that may load. A load replaces all of the
-    account's rows in its table. Tables that are not ``declared`` get the cleaned column names of all
-    loaded files, each with the most specific type that fits them all. Returns the rows loaded per table.
+    ``candidates`` is the inventory of the sound files that may load, and ``files`` must hold those that win.
+    A load replaces all of the account's rows in its table. Returns the new rows of ``LOADS``.
     """
-    loads = commit.upsert(LOADS, _newer_than_loaded(commit, candidates), _LOAD_KEY)
-    row_counts = dict(_collect_schema(loads.groupBy("table_name").sum("record_count")))
+    loads = commit.upsert(LOADS, _newer_than_loaded(commit, candidates, declared), _LOAD_KEY)
+    target = F.when(csv_files.table_name().isin(list(declared)), csv_files.table_name()).alias("target")
+    oldest = dict(loads.groupBy(target).agg(F.min("exported_at")).collect())
+    recent = files.where(F.col("exported_at") >= time_literal(min(oldest.values())) if oldest else F.lit(False))
+    winners = with_texts(csv_files.files_named(recent, loads)).select("*", target)
+    if len(oldest) > 1:
+        winners = written(winners, "winning-files", partition_by=["target"])
+
+    def load(table: str | None) -> None:
+        is_wanted = F.lit(table in oldest)
+        opened = csv_files.opened(winners.where(is_wanted & F.col("target").eqNullSafe(table)).drop("target"))
+        if table is None:
+            commit.upsert(PROFILED_FILES, _profiled(opened), _FILE_NAME_KEY, partition_by=["table_folder"])
+        else:
+            rows = csv_files.typed_records(opened, declared[table])
+            commit.upsert(stored_name(table), rows, ["user_id"], replaced=loads.where(F.col("table_name") == table))
+
+    # The first load creates the tables that readers count on even if it has no files for them.
+    stored = {None: PROFILED_FILES, **{table: stored_name(table) for table in declared}}
+    side_by_side(commit.spark, [partial(load, t) for t, name in stored.items() if t in oldest or name not in commit])
+    return loads
 
-    def chosen(is_wanted: Column) -> DataFrame:
-        return csv_files.opened(csv_files.files_named(files.where(is_wanted), loads.where(is_wanted)))
 
-    def load_declared(table: str) -> None:
-        is_own = F.col("file_name") == table + CSV_ENDING
-        replace_accounts(commit, table, csv_files.typed_records(chosen(is_own), declared[table]), loads.where(is_own))
+def current_loads(state: Snapshot) -> DataFrame:
+    """Per account and file name, the newest file that is loaded in either way."""
+    return newest(state.read(LOADS), _FILE_NAME_KEY, ["exported_at", "is_detected"])
 
-    # The first load creates the tables that readers count on even if it has no files for them.
-    writes = [partial(load_declared, t) for t in declared if t in row_counts or stored_name(t) not in commit]
-    if row_counts.keys() - declared.keys() or PROFILED_FILES not in commit:
-        is_declared = F.col("file_name").isin([table + CSV_ENDING for table in declared])
-        writes.append(lambda: _load_detected(commit, chosen(csv_files.is_csv() & ~is_declared)))
-    side_by_side(commit.spark, writes)
-    return row_counts
+
+def loaded_among(state: Snapshot, names: Iterable[str]) -> list[str]:
+    """The loaded tables that have one of these names, ignoring case."""
+    named = state.read(LOADS).where(F.lower("table_name").isin([name.lower() for name in names]))
+    return sorted(table for (table,) in named.select("table_name").distinct().collect())
 
 
-def replace_accounts(commit: Commit, table: str, rows: DataFrame, accounts: DataFrame) -> None:
-    """Make ``rows`` all that ``accounts`` have in a table; a file without records leaves its account none."""
-    commit.upsert(stored_name(table), rows, ["user_id"], replaced=accounts)
+def read_loaded(state: Snapshot, table: str) -> DataFrame:
+    """A loaded table: by its declared schema if it has been loaded so, else as ``read_detected`` gives it."""
+    return state.read(stored_name(table)) if stored_name(table) in state else read_detected(state, table)
 
 
-def _newer_than_loaded(commit: Commit, candidates: DataFrame) -> DataFrame:
-    sizes = candidates.select(*FILE_KEY, "table_name", "column_count", "record_count")
+def read_detected(state: Snapshot, table: str, user_id: int | None = None) -> DataFrame:
+    """A table with the cleaned column names of all its files, each with the most specific type that fits them all.
+
+    With ``user_id``, just that account's rows and columns, which suits tables whose headers have little in common.
+    """
+    file_name = F.lit(table + CSV_ENDING)
+    files = state.read(PROFILED_FILES).where(F.col("table_folder") == _folder_of(file_name))
+    files = files.where((F.col("file_name") == file_name) & (user_id is None or F.col("user_id") == user_id))
+    found = sorted(_columns_of(files).collect(), key=lambda column: (column.column_no, column.header))
+    columns = [CsvColumn(column.header, column.name, common_type(column.types)) for column in found]
+    cleaned = files.withColumn("header", F.transform("column_names", lambda name: F.lower(name)))
+    return csv_files.typed_records(cleaned, _clear_of_reserved_names(columns))
+
+
+def detected_columns(state: Snapshot) -> DataFrame:
+    """The schemas of all detected tables: per ``file_name`` and column its ``name``, ``column_no`` and ``types``."""
+    return _columns_of(state.read(PROFILED_FILES)).drop("header")
+
+
+def _newer_than_loaded(commit: Commit, candidates: DataFrame, declared: Declared) -> DataFrame:
+    is_detected = (~F.col("table_name").isin(list(declared))).alias("is_detected")
+    sizes = candidates.select(*FILE_KEY, is_detected, "table_name", "column_count", "record_count")
     latest = newest(sizes, _LOAD_KEY, ["exported_at"])
     if LOADS not in commit:
         return latest
@@ -80,37 +117,19 @@ def _newer_than_loaded(commit: Commit, candidates: DataFrame) -> DataFrame:
     return latest.join(loaded, _LOAD_KEY, "left").where(is_newer).drop("loaded_at")
 
 
-def _load_detected(commit: Commit, opened: DataFrame) -> None:
-    """Split the files once and keep them by table, so that each table's write reads only its own.
-
-    If the new files change a table's schema, it is built anew from the kept files of all accounts.
-    """
+def _profiled(opened: DataFrame) -> DataFrame:
     profiled = csv_files.with_profiles(csv_files.with_column_names(opened), "column_names")
-    by_table = profiled.withColumn("table_hash", F.sha2("file_name", 256))
-    new_files = commit.upsert(PROFILED_FILES, by_table, _LOAD_KEY, partition_by=["table_hash"])
-    all_files = commit.read(PROFILED_FILES)
-
-    def load_table(file_name: str, columns: list[CsvColumn]) -> None:
-        table = file_name.removesuffix(CSV_ENDING)
-        is_own = F.col("table_hash") == F.sha2(F.lit(file_name), 256)
-        rows = _typed_by_cleaned_name(new_files.where(is_own), columns)
-        if commit.accepts(stored_name(table), rows):
-            replace_accounts(commit, table, rows, new_files.where(is_own))
-        else:
-            commit.replace(stored_name(table), _typed_by_cleaned_name(all_files.where(is_own), columns))
-
-    schemas = _detected_schemas(all_files, new_files.select("file_name").distinct())
-    side_by_side(commit.spark, [partial(load_table, *schema) for schema in schemas.items()])
+    placed = profiled.withColumn("table_folder", _folder_of(F.col("file_name")))
+    return placed.sortWithinPartitions("table_folder", "file_name", "user_id")
 
 
-def _typed_by_cleaned_name(profiled: DataFrame, columns: list[CsvColumn]) -> DataFrame:
-    cleaned = profiled.withColumn("header", F.transform("column_names", lambda name: F.lower(name)))
-    return csv_files.typed_records(cleaned, _clear_of_reserved_names(columns))
+def _folder_of(file_name: Column) -> Column:
+    return F.pmod(F.hash(file_name), F.lit(_TABLE_FOLDERS))
 
 
-def _detected_schemas(profiled: DataFrame, file_names: DataFrame) -> dict[str, list[CsvColumn]]:
-    """The columns of some file names across all accounts. Names that differ only in case are one column."""
-    columns = (
+def _columns_of(profiled: DataFrame) -> DataFrame:
+    """The columns of every file name across accounts. Names that differ only in case are one column."""
+    return (
         profiled.select("file_name", F.inline("profiles"))
         .groupBy("file_name", F.lower("name").alias("header"))
         .agg(
@@ -118,19 +137,7 @@ def _detected_schemas(profiled: DataFrame, file_names: DataFrame) -> dict[str, l
             F.min("column_no").alias("column_no"),
             F.collect_set(F.when(F.col("filled_cells") > 0, F.col("detected_type"))).alias("types"),
         )
-        .join(file_names, "file_name", "left_semi")
     )
-    schemas = defaultdict(list)
-    for column in sorted(_collect_schema(columns), key=lambda column: (column.column_no, column.header)):
-        schemas[column.file_name].append(CsvColumn(column.header, column.name, common_type(column.types)))
-    return schemas
-
-
-def _collect_schema(rows: DataFrame) -> list[Row]:
-    collected = rows.orderBy(rows.columns[0]).take(MAX_SCHEMA_ROWS + 1)
-    if len(collected) > MAX_SCHEMA_ROWS:
-        raise ValueError(f"The files name over {MAX_SCHEMA_ROWS} tables or columns; name the tables to load.")
-    return collected
 
 
 def _clear_of_reserved_names(columns: list[CsvColumn]) -> list[CsvColumn]:

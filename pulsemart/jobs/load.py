@@ -1,4 +1,7 @@
-"""Loading staged export runs into a store, with a ledger of what became of each run."""
+"""Loading staged export runs into a store, with a ledger of what became of each run.
+
+The ``files`` of a load are rows of the ``export_files`` table, or those that ``find_staged_files`` lists.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -8,25 +11,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.jobs.export_tables import LOADS, PROFILED_FILES, Declared, load_files, replace_accounts
+from pulsemart.jobs.export_tables import PROFILED_FILES, Declared, current_loads, load_files
 from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, RUN_KEY
 from pulsemart.operators.export_runs import COMMITTED, EMPTY, FAILED, loadable_files, run_outcomes
 from pulsemart.session import side_by_side
+from pulsemart.sources.staging import with_texts
 from pulsemart.sources.store import Commit, Snapshot, Store
 
 LEDGER, INVENTORY, QUARANTINE = "run_ledger", "staged_files", "quarantined_files"
 
-# The log names this many runs that loaded nothing. The ledger has them all.
+# The report names this many runs that loaded nothing, and so many tables. The ledger and ``LOADS`` have them all.
 _RUNS_NAMED_IN_LOG = 20
+_TABLES_NAMED_IN_LOG = 100
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did: the number of new runs per status, and the rows loaded per table."""
+    """What one load did: the number of new runs per status, and the rows loaded into the largest tables."""
 
     runs: dict[str, int]
     rows_loaded: dict[str, int]
@@ -42,15 +47,19 @@ def load_runs(
     """Load the runs that the ledger does not know yet, and then enter them in it.
 
     A run with a broken CSV file loads nothing. Of the others, the newest that holds a file wins.
-    ``tables`` limits which tables are loaded; by default all are.
+    ``tables`` limits which tables are loaded now; a later load catches up on the others from the
+    recorded runs that are still among its ``files``.
     """
-    files = from_first_unrecorded(files, commit, LEDGER, RUN_KEY, "exported_at")
-    inventory = commit.append(INVENTORY, csv_files.inventory(commit.not_in(LEDGER, files, RUN_KEY)))
-    candidates = loadable_files(inventory)
+    is_first = LEDGER not in commit
+    unrecorded = commit.not_in(LEDGER, from_first_unrecorded(files, commit, LEDGER, RUN_KEY, "exported_at"), RUN_KEY)
+    inventory = commit.append(INVENTORY, csv_files.inventory(with_texts(unrecorded)))
+    candidates = loadable_files(commit.read(INVENTORY))
+    if not is_first:
+        candidates = candidates.join(files.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
     if tables is not None:
         candidates = candidates.where(F.col("table_name").isin(list(tables)))
-    rows_loaded = load_files(commit, files, candidates, declared)
-    return _report(commit.append(LEDGER, run_outcomes(inventory)), rows_loaded)
+    loads = load_files(commit, files, candidates, declared)
+    return _report(commit.append(LEDGER, run_outcomes(inventory)), loads)
 
 
 def load_exports(
@@ -64,19 +73,18 @@ def load_exports(
 def load_newest_sound(files: DataFrame, store: Store, tables: Sequence[str] = tuple(DECLARED_TABLES)) -> None:
     """Load only some of the ``DECLARED_TABLES``, from each account's newest sound file, without a ledger.
 
-    Files are judged singly. Accounts without a sound file among ``files`` keep their rows.
+    Files are judged singly. An account keeps its rows unless ``files`` has a sound file newer than the loaded one.
     """
+    wanted = files.where(F.col("file_name").isin([table + CSV_ENDING for table in tables]))
+    sound = csv_files.judged(with_texts(wanted)).where(F.col("reason").isNull())
     with store.commit() as commit:
-        for table in tables:
-            chosen = csv_files.newest_sound_files(files.where(F.col("file_name") == table + CSV_ENDING))
-            rows = csv_files.typed_records(csv_files.opened(chosen), DECLARED_TABLES[table])
-            replace_accounts(commit, table, rows, chosen)
+        load_files(commit, wanted, sound, {table: DECLARED_TABLES[table] for table in tables})
 
 
 def quarantine_broken(files: DataFrame, store: Store) -> None:
     """Keep every broken CSV file, unchanged and with its first fault, once."""
     with store.commit() as commit:
-        commit.append_new(QUARANTINE, csv_files.broken_files(files), FILE_KEY)
+        commit.append_new(QUARANTINE, csv_files.broken_files(with_texts(files)), FILE_KEY)
 
 
 def loaded_tables(state: Snapshot) -> DataFrame:
@@ -88,22 +96,27 @@ def loaded_tables(state: Snapshot) -> DataFrame:
     empty_cells = F.aggregate("profiles.empty_cells", F.lit(0).cast("bigint"), lambda so_far, cells: so_far + cells)
     load_counts = loadable_files(state.read(INVENTORY)).groupBy(*key).agg(F.count("*").alias("load_count"))
     return (
-        state.read(LOADS)
-        .join(state.read(PROFILED_FILES).select(*key, empty_cells.alias("empty_cells")), key, "left")
+        current_loads(state)
+        .join(state.read(PROFILED_FILES).select(*FILE_KEY, empty_cells.alias("empty_cells")), FILE_KEY, "left")
         .join(load_counts, key)
         .withColumnRenamed("record_count", "rows_loaded")
         .select("user_id", "table_name", "exported_at", "column_count", "rows_loaded", "empty_cells", "load_count")
     )
 
 
-def _report(entries: DataFrame, rows_loaded: dict[str, int]) -> LoadReport:
+def _report(entries: DataFrame, loads: DataFrame) -> LoadReport:
     without_effect = entries.where(F.col("status") != COMMITTED).orderBy(*RUN_KEY)
-    counts, named_runs = side_by_side(
+    sizes = loads.groupBy("table_name").agg(F.sum("record_count").alias("rows")).orderBy(F.desc("rows"), "table_name")
+    counts, named_runs, named_tables = side_by_side(
         entries.sparkSession,
-        [entries.groupBy("status").count().collect, partial(without_effect.take, _RUNS_NAMED_IN_LOG)],
+        [
+            entries.groupBy("status").count().collect,
+            partial(without_effect.take, _RUNS_NAMED_IN_LOG),
+            partial(sizes.take, _TABLES_NAMED_IN_LOG),
+        ],
     )
-    report = LoadReport(dict(counts), rows_loaded)
-    for table, row_count in rows_loaded.items():
+    report = LoadReport(dict(counts), dict(named_tables))
+    for table, row_count in named_tables:
         logger.info("Loaded %d rows into %s", row_count, table)
     for status, problem in {FAILED: "could not be loaded", EMPTY: "hold no CSV files"}.items():
         if status in report.runs:

@@ -1,23 +1,32 @@
-"""Publishing the dashboard views as cached documents."""
+"""Publishing the dashboard views as cached documents, and fetching them.
 
-from collections.abc import Mapping
+Documents are read far more often than written. Each kind is therefore a table of its own, sorted
+by account and written whole, so that a page view is a filtered scan that skips all other accounts.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulsemart.operators import goals, kpis
 from pulsemart.operators.documents import (
-    DOCUMENT_KEY,
+    DOCUMENT_SCHEMA,
     HEALTH_KPIS,
+    KINDS,
     WEEK_HISTORY,
     WEEK_PROGRESS,
     DocumentKind,
     to_documents,
 )
 from pulsemart.operators.metrics import Periods
-from pulsemart.sources.store import Store
+from pulsemart.session import side_by_side
+from pulsemart.sources.folders import written
+from pulsemart.sources.store import Commit, Snapshot, Store
 
-DOCUMENTS = "documents"
+DOC_IDS = tuple(kind.doc_id for kind in KINDS)
 
 Views = Mapping[DocumentKind, DataFrame]
 
@@ -39,6 +48,36 @@ def publish(store: Store, views: Views, published_at: datetime, accounts: DataFr
     Each replaces the earlier one of the same account and kind. If any view fails, the error
     is raised and the earlier documents stay in place.
     """
+
+    def publish_kind(kind: DocumentKind) -> None:
+        write_documents(commit, kind, to_documents(kind, views[kind], published_at, accounts))
+
     with store.commit() as commit:
-        commit.upsert(DOCUMENTS, to_documents(views, published_at, accounts), DOCUMENT_KEY)
-    return store.read(DOCUMENTS)
+        side_by_side(store.spark, [partial(publish_kind, kind) for kind in views])
+    return read_documents(commit, [kind.doc_id for kind in views])
+
+
+def documents_table(doc_id: str) -> str:
+    """The table of one kind of document. A note of the same name may say for which day a refresh made it."""
+    return f"documents_{doc_id}"
+
+
+def write_documents(commit: Commit, kind: DocumentKind, documents: DataFrame, of_all: bool = False) -> None:
+    """Replace the documents of these accounts. Those of others are carried over, unless these are ``of_all``."""
+    table = documents_table(kind.doc_id)
+    if table in commit and not of_all:
+        documents = written(documents, table)
+        documents = commit.read(table).join(documents, "user_id", "left_anti").union(documents)
+    commit.replace(table, documents.orderBy("user_id"))
+    commit.notes.pop(table, None)
+
+
+def read_documents(state: Snapshot, doc_ids: Sequence[str] = DOC_IDS) -> DataFrame:
+    """The published documents of some kinds. A kind that is unknown or not published has none."""
+    tables = [state.read(table) for table in map(documents_table, doc_ids) if table in state]
+    return reduce(lambda some, more: some.union(more), tables or [state.spark.createDataFrame([], DOCUMENT_SCHEMA)])
+
+
+def fetch_documents(state: Snapshot, user_id: int, doc_ids: Sequence[str] = DOC_IDS) -> DataFrame:
+    """One account's documents of some kinds, without a join or a shuffle; none for an unknown account."""
+    return read_documents(state, doc_ids).where(F.col("user_id") == user_id)

@@ -1,21 +1,36 @@
 """The scheduled refresh: load the staged exports, compute the views, publish them, and commit last."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.jobs.export_tables import LOADS, loaded_table_names, stored_name
+from pulsemart.jobs.export_tables import LOADS, loaded_among, read_loaded, stored_name
 from pulsemart.jobs.load import LEDGER, LoadReport, load_runs
-from pulsemart.jobs.publish import DOCUMENTS, Views, dashboard_views
+from pulsemart.jobs.publish import Views, dashboard_views, documents_table, read_documents, write_documents
 from pulsemart.operators import cards
-from pulsemart.operators.documents import KPI_DASHBOARD, headline_figures, to_documents
+from pulsemart.operators.csv_files import DECLARED_TABLES
+from pulsemart.operators.documents import (
+    HEALTH_KPIS,
+    KPI_DASHBOARD,
+    WEEK_HISTORY,
+    WEEK_PROGRESS,
+    DocumentKind,
+    headline_figures,
+    to_documents,
+)
 from pulsemart.operators.export_runs import newest_successful_runs
 from pulsemart.operators.kpis import dashboard_figures
 from pulsemart.operators.metrics import Periods
+from pulsemart.session import side_by_side
+from pulsemart.sources.folders import written
 from pulsemart.sources.store import Commit, Snapshot, Store
 
+# Per account: its newest successful run and the loaded files that its documents show.
+PUBLISHED_ACCOUNTS = "published_accounts"
+
 
 def refresh(
     files: DataFrame,
@@ -24,57 +39,80 @@ def refresh(
     published_at: datetime,
     restore: bool = True,
     tables: Sequence[str] | None = None,
-    kpi_cards: bool = False,
 ) -> LoadReport:
     """Run one refresh. Tables, ledger and documents change together or, after any error, not at all.
 
     The saved state tells which runs are done; without one, or with ``restore`` off, this is a first
-    run. A run with a broken file holds back only itself and is counted in the report. With
-    ``kpi_cards``, each account gets a fourth document with the figures behind its KPI cards.
+    run. A run with a broken file holds back only itself and is counted in the report.
     """
     with store.commit(restore) as commit:
         report = load_runs(commit, files, tables=tables)
-        _publish(commit, _views(commit, as_of, kpi_cards), published_at)
+        publish_loaded(commit, as_of, published_at)
     return report
 
 
-def republish(store: Store, as_of: date, published_at: datetime, kpi_cards: bool = False) -> None:
-    """Publish the documents anew from what has been loaded or landed."""
+def republish(store: Store, as_of: date, published_at: datetime) -> None:
+    """Publish all documents anew from what has been loaded or landed."""
     with store.commit() as commit:
-        _publish(commit, _views(commit, as_of, kpi_cards), published_at)
+        commit.drop(PUBLISHED_ACCOUNTS)
+        publish_loaded(commit, as_of, published_at)
 
 
-def published_entries(state: Snapshot) -> DataFrame:
-    """The label and figure of every published entry, with the account's newest successful run."""
-    return headline_figures(state.read(DOCUMENTS).join(_accounts(state), "user_id"), keep=["exported_at"])
+def publish_loaded(commit: Commit, as_of: date, published_at: datetime) -> None:
+    """Publish the three views and the figures behind the KPI cards from the loaded tables.
+
+    An account without a new run or load keeps its documents, except those that move with a new ``as_of``.
+    """
+    published_before = commit.read(PUBLISHED_ACCOUNTS) if PUBLISHED_ACCOUNTS in commit else None
+    accounts = commit.replace(PUBLISHED_ACCOUNTS, _accounts(commit))
+    changed = None if published_before is None else written(accounts.subtract(published_before), "changed-accounts")
+    all_views = _views(commit, accounts, as_of)
+    changed_views = {} if changed is None or changed.isEmpty() else _views(commit, changed, as_of, only_theirs=True)
+
+    def publish_kind(kind: DocumentKind) -> None:
+        day = "any day" if kind is WEEK_HISTORY else as_of.isoformat()
+        if changed is None or commit.notes.get(documents_table(kind.doc_id)) != day:
+            write_documents(commit, kind, to_documents(kind, all_views[kind], published_at, accounts), of_all=True)
+        elif changed_views:
+            write_documents(commit, kind, to_documents(kind, changed_views[kind], published_at, changed))
+        commit.notes[documents_table(kind.doc_id)] = day
 
+    side_by_side(commit.spark, [partial(publish_kind, kind) for kind in all_views])
 
-def register_views(state: Snapshot, as_of: date) -> None:
-    """Let Spark SQL see the loaded tables that have a plain name, the views, and the cards of what is published."""
-    named = {table: state.read(stored_name(table)) for table in filter(str.isidentifier, loaded_table_names(state))}
-    named |= {kind.doc_id: rows for kind, rows in _views(state, as_of, kpi_cards=True).items()}
-    if DOCUMENTS in state:
-        documents = state.read(DOCUMENTS)
-        named |= {draw.__name__: draw(documents) for draw in (cards.kpi_cards, cards.goal_cards, cards.history_bars)}
+
+def published_entries(state: Snapshot) -> DataFrame:
+    """The label and figure of every published entry of the three views, with the account's newest successful run."""
+    documents = read_documents(state, [kind.doc_id for kind in (HEALTH_KPIS, WEEK_PROGRESS, WEEK_HISTORY)])
+    return headline_figures(documents.join(state.read(PUBLISHED_ACCOUNTS), "user_id"), keep=["exported_at"])
+
+
+def register_views(state: Snapshot, as_of: date, tables: Iterable[str] = ()) -> None:
+    """Let Spark SQL see the declared tables, the loaded ones among ``tables``, the views and the published cards."""
+    declared = [table for table in DECLARED_TABLES if stored_name(table) in state]
+    named = {table: read_loaded(state, table) for table in (*loaded_among(state, tables), *declared)}
+    if declared == list(DECLARED_TABLES):
+        named |= {kind.doc_id: rows for kind, rows in _views(state, _accounts(state), as_of).items()}
+    documents = read_documents(state)
+    named |= {draw.__name__: draw(documents) for draw in (cards.kpi_cards, cards.goal_cards, cards.history_bars)}
     for name, rows in named.items():
         rows.createOrReplaceTempView(f"`{name}`")
 
 
 def _accounts(state: Snapshot) -> DataFrame:
+    declared_table = F.when(~F.col("is_detected"), F.col("table_name"))
+    shown = {table: F.when(declared_table == table, F.col("exported_at")) for table in DECLARED_TABLES}
+    times = state.read(LOADS).withColumns(shown).select("user_id", "exported_at", *shown)
+    # A store that the landing fills knows single files, not runs.
     if LEDGER in state:
-        return newest_successful_runs(state.read(LEDGER))
-    # A store that the landing stream fills knows single files, not runs.
-    return state.read(LOADS).groupBy("user_id").agg(F.max("exported_at").alias("exported_at"))
+        times = times.unionByName(newest_successful_runs(state.read(LEDGER)), allowMissingColumns=True)
+    return times.groupBy("user_id").agg(*[F.max(name).alias(name) for name in ("exported_at", *shown)])
 
 
-def _views(state: Snapshot, as_of: date, kpi_cards: bool) -> Views:
+def _views(state: Snapshot, accounts: DataFrame, as_of: date, only_theirs: bool = False) -> Views:
     daily, activities = state.read(stored_name("daily_stats")), state.read(stored_name("activities"))
-    views = dict(dashboard_views(_accounts(state), daily, activities, as_of, dates_may_conflict=True))
-    if kpi_cards:
-        views[KPI_DASHBOARD] = dashboard_figures(daily, Periods(as_of), dates_may_conflict=True)
-    return views
-
-
-def _publish(commit: Commit, views: Views, published_at: datetime) -> None:
-    # The views move with the date, so every account gets new documents whether or not it has a new run.
-    commit.replace(DOCUMENTS, to_documents(views, published_at, _accounts(commit)))
+    if only_theirs:
+        daily, activities = (rows.join(accounts, "user_id", "left_semi") for rows in (daily, activities))
+    return {
+        **dashboard_views(accounts, daily, activities, as_of, dates_may_conflict=True),
+        KPI_DASHBOARD: dashboard_figures(daily, Periods(as_of), dates_may_conflict=True),
+    }

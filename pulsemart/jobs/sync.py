@@ -6,16 +6,25 @@ tells what the last merge to meet a row did with it.
 """
 
 from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.numbers import total
+from pulsemart.jobs.export_tables import stored_name
+from pulsemart.jobs.load import LoadReport, load_runs
+from pulsemart.jobs.refresh import publish_loaded, published_entries
 from pulsemart.operators.daily_rows import DAY_KEY, daily_changes, newest_offers
 from pulsemart.operators.pages import activity_changes, fetched_versions
 from pulsemart.operators.rows import one_copy_each
-from pulsemart.sources.folders import written
-from pulsemart.sources.store import Store
+from pulsemart.session import side_by_side
+from pulsemart.sources.folders import Folder, written
+from pulsemart.sources.staging import find_staged_files, write_runs
+from pulsemart.sources.store import Commit, Snapshot, Store
 
+STAGED_RUNS = "staged_runs"
 ACTIVITIES, DAILY_STATS = "activities", "daily_stats"
 
 _KEYS = {ACTIVITIES: ["activity_id"], DAILY_STATS: DAY_KEY}
@@ -26,24 +35,69 @@ def seed(store: Store, table: str, rows: DataFrame) -> None:
     """Start a stored table from the distinct ``rows``, unless the store has it already."""
     if table not in store.snapshot():
         with store.commit() as commit:
-            outcome = F.lit(_OUTCOME_BEFORE_ANY_MERGE[table])
-            commit.replace(table, one_copy_each(rows, _KEYS[table]).withColumn("outcome", outcome))
+            _seed(commit, table, rows)
 
 
 def merge_pages(pages: DataFrame, store: Store) -> None:
     """Insert new activities and apply edits from fetched pages, but never a stale version."""
-    fetched = fetched_versions(pages, store.read(ACTIVITIES).columns)
-    _merge(store, ACTIVITIES, fetched, activity_changes)
+    with store.commit() as commit:
+        _merge_pages(commit, pages)
 
 
 def merge_answers(calls: DataFrame, store: Store) -> None:
     """Apply later answers to the stored days field by field, and add the days that are missing."""
-    _merge(store, DAILY_STATS, newest_offers(calls), daily_changes)
+    with store.commit() as commit:
+        _merge_answers(commit, calls)
+
+
+def sync_to_dashboard(
+    activities: DataFrame, pages: DataFrame, daily: DataFrame, calls: DataFrame, store: Store, now: datetime
+) -> LoadReport:
+    """Update both stores, export them as staging folders, load those and publish, all in one commit.
+
+    ``activities`` and ``daily`` start the stores in the first run. The exported runs are named by ``now``,
+    so running again for the same time finds them in the ledger and loads nothing.
+    """
+
+    def update(table: str, first_rows: DataFrame, merge: Callable[[Commit, DataFrame], None], feed: DataFrame) -> None:
+        _seed(commit, table, first_rows)
+        merge(commit, feed)
+
+    with store.commit() as commit:
+        updates = [(ACTIVITIES, activities, _merge_pages, pages), (DAILY_STATS, daily, _merge_answers, calls)]
+        side_by_side(store.spark, [partial(update, *arguments) for arguments in updates])
+        commit.attach(STAGED_RUNS, partial(write_runs, {table: commit.read(table) for table in _KEYS}, now))
+        Folder(store.spark, commit.folder(STAGED_RUNS)).create()
+        report = load_runs(commit, find_staged_files(store.spark, commit.folder(STAGED_RUNS)))
+        publish_loaded(commit, now.date(), now)
+    return report
+
 
+def synced_entries(state: Snapshot) -> DataFrame:
+    """Every published entry with control totals of the account's loaded rows, which show that none were lost."""
+    days = state.read(stored_name(DAILY_STATS)).groupBy("user_id").agg(F.count("*").alias("daily_rows"))
+    activities = state.read(stored_name(ACTIVITIES)).groupBy("user_id")
+    sizes = activities.agg(F.count("*").alias("activity_rows"), total(F.length("activity_name")).alias("name_chars"))
+    entries = published_entries(state).drop("exported_at").join(days, "user_id", "left").join(sizes, "user_id", "left")
+    return entries.fillna(0, ["daily_rows", "activity_rows", "name_chars"])
 
-def _merge(store: Store, table: str, news: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+
+def _seed(commit: Commit, table: str, rows: DataFrame) -> None:
+    if table not in commit:
+        outcome = F.lit(_OUTCOME_BEFORE_ANY_MERGE[table])
+        commit.replace(table, one_copy_each(rows, _KEYS[table]).withColumn("outcome", outcome))
+
+
+def _merge_pages(commit: Commit, pages: DataFrame) -> None:
+    _merge(commit, ACTIVITIES, fetched_versions(pages, commit.read(ACTIVITIES).columns), activity_changes)
+
+
+def _merge_answers(commit: Commit, calls: DataFrame) -> None:
+    _merge(commit, DAILY_STATS, newest_offers(calls), daily_changes)
+
+
+def _merge(commit: Commit, table: str, news: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     # Once written, the news have a known size. If they are few, Spark picks their rows without shuffling the table.
     news, key = written(news, table), _KEYS[table]
-    with store.commit() as commit:
-        met = commit.read(table).drop("outcome").join(news, key, "left_semi")
-        commit.upsert(table, changes(met, news), key)
+    met = commit.read(table).drop("outcome").join(news, key, "left_semi")
+    commit.upsert(table, changes(met, news), key)

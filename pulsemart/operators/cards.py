@@ -1,6 +1,6 @@
 """What the dashboard shows, derived from the published documents so that the page does no arithmetic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import iso_text
@@ -86,6 +86,30 @@ def history_bars(documents: DataFrame) -> DataFrame:
     )
 
 
+def page_items(documents: DataFrame) -> DataFrame:
+    """Everything that an account's page shows, numbered within the tabs 'kpis', 'week' and 'history'."""
+
+    def numbered(tab: str, *order: Column | str) -> list[Column | str]:
+        number = F.row_number().over(Window.partitionBy("user_id").orderBy(*order)) if order else F.col("row_no")
+        return ["user_id", F.lit(tab).alias("tab"), number.alias("item_no")]
+
+    def shown(**sources: str) -> list[Column]:
+        return [F.expr(source).alias(name) for name, source in sources.items()]
+
+    kpis = kpi_cards(documents).select(
+        *numbered("kpis", "metric", "view_name"),
+        *shown(title="display_name", view_name="view_name", value_text="value_text", note_text="diff_text"),
+        "status",
+    )
+    week = goal_cards(documents).select(
+        *numbered("week", "goal_name"), "title", *shown(value_text="units_text", note_text="footer"), "bar_width"
+    )
+    history = history_bars(documents).select(
+        *numbered("history"), *shown(title="string(week_start)", value_text="headline_text", bar_width="total_width")
+    )
+    return kpis.unionByName(week, allowMissingColumns=True).unionByName(history, allowMissingColumns=True)
+
+
 def _percent(fraction: str) -> Column:
     return round_half_away(or_zero(fraction) * 100, 2)
 

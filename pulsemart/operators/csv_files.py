@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions import csv_text
 from pulsemart.functions.reuse import evaluated_once
 from pulsemart.functions.text import or_else
-from pulsemart.operators.rows import newest, with_computed
+from pulsemart.operators.rows import newest, probably_among, with_computed
 from pulsemart.operators.skew import HotKeys, first_distinct_rows
 
 RUN_KEY = ["user_id", "exported_at"]
@@ -114,8 +114,8 @@ def newest_sound_files(files: DataFrame) -> DataFrame:
 
 
 def files_named(files: DataFrame, names: DataFrame) -> DataFrame:
-    """One copy of each file that ``names`` lists by its key. Copies go first, so that none of them crowd the join."""
-    return files.dropDuplicates(FILE_KEY).join(names, FILE_KEY, "left_semi")
+    """One copy of each file that ``names`` lists by its key. Other files and copies go before the shuffle."""
+    return probably_among(files, names, FILE_KEY).dropDuplicates(FILE_KEY).join(names, FILE_KEY, "left_semi")
 
 
 def opened(sound: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def record_cells(files: DataFrame, columns: Sequence[CsvColumn], keep: Sequence[
     def pick(fields: Column) -> Column:
         return F.transform("places", lambda place: or_else(F.get(fields, place), ""))
 
-    wanted = F.lit([column.header for column in columns])
+    wanted = F.lit([column.header for column in columns]).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     records = files.withColumn("places", places).select(*keep, "places", F.posexplode("records").alias("index", "text"))
     cells = evaluated_once(csv_text.split_fields(F.col("text")), pick)

@@ -1,9 +1,8 @@
 """Cached dashboard documents: all of an account's rows of one view, in order, as a single JSON array."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from pulsemart.functions.dates import time_literal
 from pulsemart.functions.json_text import to_document
 
 DOCUMENT_KEY = ["user_id", "doc_id"]
+DOCUMENT_SCHEMA = """user_id bigint, doc_id string, entry_count int, labels array<string>, figures array<double>,
+    updated_at timestamp_ntz, data string"""
 
 
 @dataclass(frozen=True)
@@ -56,40 +57,27 @@ WEEK_HISTORY = DocumentKind(
        total_completion_pct double""",
     descending=True,
 )
+KINDS = (HEALTH_KPIS, KPI_DASHBOARD, WEEK_PROGRESS, WEEK_HISTORY)
 
 
 def to_documents(
-    views: Mapping[DocumentKind, DataFrame], published_at: datetime, accounts: DataFrame | None = None
+    kind: DocumentKind, view: DataFrame, published_at: datetime, accounts: DataFrame | None = None
 ) -> DataFrame:
-    """One document per account and view. A view has one row per metric, goal or week, so lists stay small.
+    """One document per account. A view has one row per metric, goal or week, so lists stay small.
 
-    With ``accounts``, exactly those get documents, empty ones where a view has no rows for them.
+    With ``accounts``, exactly those get documents, empty ones where the view has no rows for them.
     """
-    entries = [
-        rows.select(
-            "user_id",
-            F.lit(kind.doc_id).alias("doc_id"),
-            F.struct(
-                F.col(kind.label).cast("string").alias("label"),
-                F.col(kind.figure).alias("figure"),
-                to_document(F.struct(*[name for name in rows.columns if name != "user_id"])).alias("json"),
-            ).alias("entry"),
-        )
-        for kind, rows in views.items()
-    ]
-    lists = (
-        reduce(DataFrame.union, entries)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    entry = F.struct(
+        F.col(kind.label).cast("string").alias("label"),
+        F.col(kind.figure).alias("figure"),
+        to_document(F.struct(*view.drop("user_id").columns)).alias("json"),
     )
+    lists = view.groupBy("user_id").agg(F.sort_array(F.collect_list(entry), not kind.descending).alias("entries"))
     if accounts is not None:
-        wanted = accounts.select("user_id", F.explode(F.lit([kind.doc_id for kind in views])).alias("doc_id"))
-        lists = wanted.join(lists, DOCUMENT_KEY, "left")
-
-    ascending = F.coalesce("entries", F.array())
-    is_descending = F.col("doc_id").isin([kind.doc_id for kind in views if kind.descending])
-    return lists.withColumn("entries", F.when(is_descending, F.reverse(ascending)).otherwise(ascending)).select(
-        *DOCUMENT_KEY,
+        lists = accounts.select("user_id").join(lists, "user_id", "left")
+    return lists.withColumn("entries", F.coalesce("entries", F.array())).select(
+        "user_id",
+        F.lit(kind.doc_id).alias("doc_id"),
         F.size("entries").alias("entry_count"),
         F.col("entries.label").alias("labels"),
         F.col("entries.figure").alias("figures"),

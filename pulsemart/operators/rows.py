@@ -1,10 +1,15 @@
 """Choosing rows within groups. Each helper shrinks a group before the shuffle, however large it is."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The size of a Bloom filter in 64-bit words. With 30 million keys it still stops 97 in 100 of the other rows.
+_BLOOM_WORDS = 1 << 22
+_BLOOM_BITS_PER_KEY = 4
+
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key the row that is greatest by ``order``, with any further aggregates of its group."""
@@ -27,6 +32,20 @@ def one_copy_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_rows(rows, key, [F.asc(key[0])], 1, "_copy").drop("_copy")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the ``wanted``, and a few others, without shuffling them.
+
+    The keys are broadcast as a Bloom filter, which has at most ``_BLOOM_WORDS`` rows however many they are.
+    """
+    hashed = F.xxhash64(*key)
+    word = F.pmod(hashed, F.lit(_BLOOM_WORDS))
+    places = [F.shiftright(hashed, 32 + 6 * n).bitwiseAND(63).cast("int") for n in range(_BLOOM_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask), "semi")
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column, such as parsed JSON, so that it is evaluated once per row.
 

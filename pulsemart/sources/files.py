@@ -1,37 +1,46 @@
-"""A sink that writes one named text file per row, from the executors. Spark's own sinks choose their file names."""
+"""A sink that writes named text files from the executors. Spark's own sinks choose their file names."""
 
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.sources.folders import Folder
 
+_BUFFER_BYTES = 1 << 16
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Arrow names it. It may be on any file system that Arrow knows: a shared mount, HDFS, S3 or GCS."""
+    return re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri()).removeprefix("file:")
+
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write the ``content`` of each row as UTF-8 to its relative ``path`` below ``folder``.
 
+    Rows with the same path that follow each other in a partition are parts of one file, which is never held whole.
     A file gets its name only when it is complete, so a lost or repeated task leaves no half file under it.
-    The folder may be on any file system that Arrow knows: a shared mount, HDFS, S3 or GCS.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri()).removeprefix("file:")
+    uri = arrow_uri(files.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"Not a plain relative path: {path!r}")
-                parent = f"{root}/{path}".rpartition("/")[0]
-                draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
-                with file_system.open_output_stream(draft) as stream:
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+        for path, parts in groupby(rows, key=lambda row: row[0]):
+            if {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"Not a plain relative path: {path!r}")
+            parent = f"{root}/{path}".rpartition("/")[0]
+            draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+            file_system.create_dir(parent)
+            with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+                for _, content in parts:
                     stream.write(content.encode())
-                file_system.move(draft, f"{root}/{path}")
-            yield batch.select(["path"])
+            file_system.move(draft, f"{root}/{path}")
+            yield pa.record_batch({"path": [path]})
 
     written_paths = files.select("path", "content").mapInArrow(write_partition, "path string")
     written_paths.write.format("noop").mode("append").save()

@@ -1,66 +1,145 @@
 """Staging folders of the exporter: ``<root>/<user_id>/<yyyyMMddTHHmmss>/<file name>``.
 
 Each innermost folder is one run and must appear whole, for instance by being moved into place.
-Names that start with a dot or an underscore are hidden. Reading gives the same rows as the
-``export_files`` table, in which the folders are archived.
+Reading gives the same files as the ``export_files`` table, in which the folders are archived.
+
+Spark's file sources skip empty files and names that start with a dot or an underscore, yet such a
+CSV file has to load or to fail its run. The executors therefore list and open the files through Arrow.
 """
 
+import logging
+from collections.abc import Iterator, Mapping
+from datetime import datetime
+from functools import cache, reduce
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemart.functions.dates import parse_time
-from pulsemart.sources.files import write_files
-from pulsemart.sources.folders import Folder, join_path, written
+from pulsemart.functions.csv_text import written_cell
+from pulsemart.functions.dates import parse_time, time_literal
+from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, is_csv
+from pulsemart.operators.skew import task_count
+from pulsemart.sources.files import arrow_uri, write_files
+from pulsemart.sources.folders import Folder, written
 
-_RUN_FOLDERS = "*/*"
-_STAGED_PATH = r"/(-?\d+)/(\d{8}T\d{6}(?:\.\d+)?)/([^/]+)\z"
-_TEXT_FILES = "path string, file_text string"
+_STAGED_PATH = r"\A(-?\d+)/(\d{8}T\d{6}(?:\.\d+)?)/([^/]+)\z"
+_FILES_AT_ONCE = 32
+# The log names this many files that belong to no run. ``list_staging_folders`` has them all.
+_STRAYS_NAMED_IN_LOG = 20
 
+logger = logging.getLogger(__name__)
 
-def read_staging_folders(spark: SparkSession, root: str) -> DataFrame:
-    """One row per staged file: user_id, exported_at, file_name and file_text.
 
-    The many small files are opened once and kept as Parquet, so all steps of a load see the same ones.
-    """
-    folder, context = Folder(spark, root), spark.sparkContext
-    if not folder.exists():
+def list_staging_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root``: user_id, exported_at, file_name, relative ``path`` and whether it ``is_in_run``."""
+    if not Folder(spark, root).exists():
         raise FileNotFoundError(f"There is no staging folder {root}")
-    if folder.last_name(_RUN_FOLDERS) is None:
-        return _as_export_files(spark.createDataFrame([], _TEXT_FILES))
-    # The DataFrame sources skip files of length 0, but an empty CSV file has to fail its run.
-    texts = context.wholeTextFiles(join_path(root, _RUN_FOLDERS), _reading_tasks(spark))
-    return written(_as_export_files(texts.toDF(_TEXT_FILES)), "staging")
+    uri = arrow_uri(spark, root)
+
+    def list_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, base = fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                found = []
+                for entry in batch.to_pylist():
+                    if not entry["is_folder"]:
+                        found.append(entry)
+                        continue
+                    for info in file_system.get_file_info(fs.FileSelector(base + entry["path"], recursive=recursive)):
+                        found.append({"path": info.path[len(base) :], "is_folder": info.type == fs.FileType.Directory})
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+        return entries.mapInArrow(list_partition, entries.schema)
+
+    def piece(number: int) -> Column:
+        return F.regexp_extract("path", _STAGED_PATH, number)
+
+    accounts = list_folders(spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder"), False)
+    files = list_folders(accounts.repartition(task_count(accounts), "path"), True).where("NOT is_folder")
+    run_time = F.regexp_replace(piece(2), r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    listing = files.select(F.regexp_replace("path", r"\A/", "").alias("path")).select(
+        piece(1).try_cast("bigint").alias("user_id"),
+        parse_time(run_time).alias("exported_at"),
+        piece(3).alias("file_name"),
+        "path",
+    )
+    return listing.withColumn("is_in_run", F.isnotnull("user_id") & F.isnotnull("exported_at"))
+
+
+def find_staged_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file of a run: user_id, exported_at, file_name and ``location``. Other files are logged as warnings.
+
+    The folders are listed once, so that all steps of a load see the same files. A load that is given
+    these rows opens only the files that it needs.
+    """
+    listing = written(list_staging_folders(spark, root), "staging")
+    strays = listing.where("NOT is_in_run").select("path")
+    if named := strays.orderBy("path").take(_STRAYS_NAMED_IN_LOG):
+        paths = ", ".join(path for (path,) in named)
+        logger.warning("%d files lie outside <user_id>/<yyyyMMddTHHmmss> and cannot load: %s", strays.count(), paths)
+    location = F.struct(F.lit(arrow_uri(spark, root)).alias("root"), "path")
+    return listing.where("is_in_run").select(*FILE_KEY, location.alias("location"))
+
 
+def with_texts(files: DataFrame) -> DataFrame:
+    """The files with ``file_text``, read from their ``location`` unless they have it. Only CSV files are opened."""
+    if "file_text" in files.columns:
+        return files
 
-def stream_staging_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The staged files as a stream that takes each file once. It does not see files of length 0."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(join_path(root, _RUN_FOLDERS))
-    return _as_export_files(files.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))))
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(fs.FileSystem.from_uri)
+
+        def content(root: str, path: str) -> bytes:
+            file_system, base = connect(root)
+            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_AT_ONCE):
+                some = batch.slice(first, _FILES_AT_ONCE)
+                contents = [location and content(**location) for location in some["location"].to_pylist()]
+                yield some.drop_columns("location").append_column("content", pa.array(contents, pa.binary()))
+
+    dealt = files.repartition(task_count(files), *FILE_KEY).withColumn("location", F.when(is_csv(), F.col("location")))
+    opened = dealt.mapInArrow(read_partition, dealt.drop("location").schema.add("content", "binary"))
+    return opened.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+
+
+def read_staging_folders(spark: SparkSession, root: str) -> DataFrame:
+    """All staged files as rows of the ``export_files`` table; those that are not CSV files have no text."""
+    return with_texts(find_staged_files(spark, root))
 
 
 def write_staging_folders(export_files: DataFrame, root: str) -> None:
     """Lay archived files out as staging folders again, to replay or inspect their runs."""
-    run_time = F.translate(F.col("exported_at").cast("string"), " -:", "T")
-    files = export_files.select(
-        F.concat_ws("/", F.col("user_id").cast("string"), run_time, "file_name").alias("path"),
-        F.col("file_text").alias("content"),
-    )
+    files = export_files.select(_staged_path().alias("path"), F.col("file_text").alias("content"))
     write_files(files.dropDuplicates(["path"]), root)
 
 
-def _reading_tasks(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def write_runs(tables: Mapping[str, DataFrame], exported_at: datetime, root: str) -> None:
+    """Export some of the ``DECLARED_TABLES`` as one run per account, in the form that the load reads.
+
+    An account that is in any of the tables gets all their files, if need be with only a header.
+    A file is written by one task, which streams its records from a sort that can spill.
+    """
 
+    def lines(rows: DataFrame, table: str, line: Column, is_record: bool) -> DataFrame:
+        named = rows.withColumns({"exported_at": time_literal(exported_at), "file_name": F.lit(table + CSV_ENDING)})
+        return named.select(_staged_path(), F.lit(is_record), F.concat(line, F.lit("\n")))
 
-def _as_export_files(text_files: DataFrame) -> DataFrame:
-    def piece(number: int) -> Column:
-        return F.regexp_extract("path", _STAGED_PATH, number)
+    accounts = reduce(DataFrame.union, [rows.select("user_id") for rows in tables.values()]).distinct()
+    parts = []
+    for table, rows in tables.items():
+        columns = DECLARED_TABLES[table]
+        record = F.concat_ws(",", *[written_cell(F.col(column.name), column.cell_type) for column in columns])
+        header = F.lit(",".join(column.header for column in columns))
+        parts += [lines(accounts, table, header, False), lines(rows, table, record, True)]
+    files = reduce(DataFrame.union, parts).toDF("path", "is_record", "content")
+    write_files(files.repartition(task_count(files), "path").sortWithinPartitions(*files.columns), root)
 
-    run_time = F.regexp_replace(piece(2), r"\A(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
-    return text_files.select(
-        piece(1).try_cast("bigint").alias("user_id"),
-        parse_time(run_time).alias("exported_at"),
-        piece(3).alias("file_name"),
-        "file_text",
-    ).dropna()
+
+def _staged_path() -> Column:
+    run_time = F.translate(F.col("exported_at").cast("string"), " -:", "T")
+    return F.concat_ws("/", F.col("user_id").cast("string"), run_time, "file_name")

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemart.jobs.export_tables import LOADS, load_files
+from pulsemart.jobs.export_tables import current_loads, load_files
 from pulsemart.jobs.load import QUARANTINE
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import FILE_KEY
 from pulsemart.session import side_by_side
+from pulsemart.sources.staging import with_texts
 from pulsemart.sources.store import Commit, Snapshot, Store
 from pulsemart.sources.tables import spread_for_parsing
 from pulsemart.streaming.runner import run_stream
@@ -18,8 +19,16 @@ SEEN_FILES = "seen_files"
 
 
 def land_files(files: DataFrame, store: Store) -> None:
-    """Keep each account's newest sound file in the table of its name, and quarantine the broken ones."""
-    run_stream(files.where(csv_files.is_csv()), store, "landed_files", _land_batch)
+    """Keep each account's newest sound file in the table of its name, and quarantine the broken ones.
+
+    ``files`` is a stream, or else all that is staged by now, of which only those not yet seen are read.
+    """
+    csv = files.where(csv_files.is_csv())
+    if files.isStreaming:
+        run_stream(csv, store, "landed_files", _land_batch)
+    else:
+        with store.commit() as commit:
+            _land_batch(commit.not_in(SEEN_FILES, csv, FILE_KEY), commit)
 
 
 def landing_status(state: Snapshot) -> DataFrame:
@@ -29,15 +38,15 @@ def landing_status(state: Snapshot) -> DataFrame:
         state.read(SEEN_FILES)
         .groupBy(*key)
         .agg(F.count("*").alias("files_seen"), F.count("reason").alias("files_broken"))
-        .join(state.read(LOADS), key, "left")
+        .join(current_loads(state), key, "left")
         .select(*key, "exported_at", F.col("record_count").alias("rows_loaded"), "files_seen", "files_broken")
     )
 
 
 def _land_batch(batch: DataFrame, commit: Commit) -> None:
-    unseen = commit.append_new(SEEN_FILES, csv_files.inventory(spread_for_parsing(batch)), FILE_KEY)
+    unseen = commit.append_new(SEEN_FILES, csv_files.inventory(spread_for_parsing(with_texts(batch))), FILE_KEY)
     is_broken = F.col("reason").isNotNull()
-    broken = csv_files.broken_files(csv_files.files_named(batch, unseen.where(is_broken)))
+    broken = csv_files.broken_files(with_texts(csv_files.files_named(batch, unseen.where(is_broken))))
     side_by_side(
         commit.spark,
         [partial(commit.append, QUARANTINE, broken), partial(load_files, commit, batch, unseen.where(~is_broken))],

@@ -4,13 +4,15 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from pulsemart.jobs import ingest, restatement, sync
 from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import goals
 from pulsemart.plans import calls, feeds
 from pulsemart.sources.tables import read_table
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.rows import TODAY, rows_of, table
+from tests.support.rows import NOW, TODAY, rows_of, table
 
 
 def call(call_id: int, endpoint: str, day: str | None, payload: str = "{}") -> dict:
@@ -84,11 +86,14 @@ def test_one_landed_endpoint_and_day_can_be_replaced_alone(spark, store):
     landed = [call(1, "sleep", "2025-06-01"), call(2, "sleep", "2025-06-02"), call(3, "hrv", "2025-06-01")]
     ingest.land_calls(table(spark, "api_calls", *landed), store)
     files_before = set(Path(store.root).rglob("*.parquet"))
-    ingest.land_calls(table(spark, "api_calls", call(4, "sleep", "2025-06-01")), store, replace_days=True)
+    for call_id in range(4, 16):
+        ingest.land_calls(table(spark, "api_calls", call(call_id, "sleep", "2025-06-01")), store, replace_days=True)
 
-    assert rows_of(store.read(ingest.LANDED_CALLS), "call_id") == [(2,), (3,), (4,)]
-    (new_file,) = set(Path(store.root).rglob("*.parquet")) - files_before
-    assert new_file.parts[-3:-1] == ("calendar_date=2025-06-01", "endpoint_folder=sleep")
+    landed = store.read(ingest.LANDED_CALLS)
+    assert rows_of(landed, "call_id") == [(2,), (3,), (15,)]
+    assert "Join" not in landed._jdf.queryExecution().executedPlan().toString()
+    new_folders = [path.parts[-3:-1] for path in set(Path(store.root).rglob("*.parquet")) - files_before]
+    assert new_folders == [("calendar_date=2025-06-01", "endpoint_folder=sleep")] * 12
 
 
 def test_every_checked_measurement_lands_in_exactly_one_table(spark, awkward_dir, store):
@@ -109,3 +114,45 @@ def test_restated_weeks_equal_a_full_recomputation_however_often_late_rows_are_a
     for _ in range(2):
         restatement.apply_late_rows(activities, store, TODAY)
         assert_same_rows(store.read(restatement.WEEKLY_FIGURES).select(*key, "progress_after"), expected)
+
+
+def test_late_rows_add_up_over_runs_and_a_rerun_writes_nothing(spark, store):
+    def apply(*activities: tuple[int, int, str]) -> list:
+        columns = ("activity_id", "vigorous_intensity_minutes", "synced_at")
+        rows = [{"start_time": "2025-06-03", "activity_name": "Run", **dict(zip(columns, row))} for row in activities]
+        for step in (restatement.store_on_time_figures, restatement.apply_late_rows):
+            step(table(spark, "activities", *rows), store, TODAY)
+        return [row[3:] for row in rows_of(restatement.restated_figures(store.read(restatement.WEEKLY_FIGURES)))]
+
+    in_time, late, later = (1, 2, "2025-06-03"), (2, 50, "2025-06-10"), (3, 45, "2025-06-12")
+    assert apply(in_time, late) == [(1, 2.0, 52.0, False)]
+    assert apply(later) == [(2, 2.0, 97.0, True)]
+    files_before = set(Path(store.root).rglob("*.parquet"))
+    assert apply(in_time, late, later) == [(2, 2.0, 97.0, True)]
+    assert set(Path(store.root).rglob("*.parquet")) == files_before
+    assert apply(later, later) == [(3, 2.0, 142.0, True)]
+
+
+def test_the_whole_chain_saves_nothing_before_it_has_published_and_can_run_again(spark, store, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    name = ' say "hi",\r\n日本 '
+    activity = {"start_time": "2025-06-17 08:00:00.5", "activity_name": name, "duration_min": 1e-7}
+    tables = [
+        table(spark, "activities", activity),
+        table(spark, "activity_pages"),
+        table(spark, "daily_stats"),
+        table(spark, "api_calls", {**call(1, "max_metrics", "2025-06-19", '{"vo2Max": 41}'), "user_id": 2}),
+    ]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sync, "publish_loaded", stop)
+        sync.sync_to_dashboard(*tables, store, NOW)
+    assert store.snapshot().table_names() == []
+
+    assert sync.sync_to_dashboard(*tables, store, NOW).rows_loaded == {"activities": 1, "daily_stats": 1}
+    entries = rows_of(sync.synced_entries(store.snapshot()))
+    assert (2, "health_kpis", 5, "VO2 Max", 41.0, 1, 0, 0) in entries
+    assert rows_of(store.read("export_activities"), "activity_name", "duration_min") == [(name, 1e-7)]
+    assert sync.sync_to_dashboard(*tables, store, NOW).rows_loaded == {}
+    assert rows_of(sync.synced_entries(store.snapshot())) == entries

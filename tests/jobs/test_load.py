@@ -1,18 +1,22 @@
 """Loading export runs. The files are made up, and BROKEN is deliberately so."""
 
 import logging
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsemart.functions.csv_text import clean_name
-from pulsemart.jobs import export_tables, load
-from pulsemart.jobs.export_tables import stored_name
+from pulsemart.jobs import export_tables, load, refresh
+from pulsemart.jobs.export_tables import loaded_among, read_detected, read_loaded, stored_name
+from pulsemart.operators import csv_files
+from pulsemart.operators.rows import probably_among
 from pulsemart.plans import loading
 from pulsemart.sources.store import Store
 from pulsemart.sources.tables import read_table
 from tests.support.compare import assert_matches_statement, assert_same_rows
-from tests.support.rows import rows_of, run_time, staged, table
+from tests.support.rows import NOW, TODAY, rows_of, run_time, staged, table
 
 BROKEN = 'a,b\n1,"never closed'
 
@@ -43,7 +47,7 @@ def test_a_broken_file_holds_back_its_whole_run_and_is_reported(store, load_file
         staged(2, 1, "NOTES.CSV", BROKEN),
     )
     assert report.runs == {"committed": 1, "failed": 1, "empty": 1}
-    assert rows_of(store.read(stored_name("sleep")), "exported_at", "Hours") == [(run_time(1), 7)]
+    assert rows_of(read_loaded(store.snapshot(), "sleep"), "exported_at", "Hours") == [(run_time(1), 7)]
     assert stored_name("weight") not in store.snapshot()
     for message in ("Loaded 1 rows into sleep", "weight.csv is broken", "1 runs hold no CSV files"):
         assert message in caplog.text
@@ -51,14 +55,14 @@ def test_a_broken_file_holds_back_its_whole_run_and_is_reported(store, load_file
 
 def test_a_table_has_the_columns_of_all_accounts_and_widens_with_later_files(store, load_files):
     load_files(staged(1, 1, "scale.csv", "Weight (kg),On,user_id,Fat %\n70,2025-06-01,true,\n"))
-    assert store.read(stored_name("scale")).dtypes[3:-1] == [
+    assert read_loaded(store.snapshot(), "scale").dtypes[3:-1] == [
         ("Weight _kg_", "bigint"),
         ("On", "date"),
         ("source_user_id", "boolean"),
         ("Fat %", "string"),
     ]
     load_files(staged(2, 1, "scale.csv", "weight [kg],on,write_id,Fat %\n70.5,2025-06-02 08:00:00,x,21\n"))
-    assert rows_of(store.read(stored_name("scale")).drop("record_no", "exported_at", "unreadable_cells")) == [
+    assert rows_of(read_loaded(store.snapshot(), "scale").drop("record_no", "exported_at", "unreadable_cells")) == [
         (1, 70.0, run_time(0), True, None, None),
         (2, 70.5, run_time(32), None, "x", 21),
     ]
@@ -68,25 +72,74 @@ def test_changes_of_type_lose_nothing_of_other_accounts(store, load_files):
     load_files(staged(1, 1, "codes.csv", "code\n007\n"))
     for run, (other, kept) in enumerate([("1.5", 7.0), ("3", 7), ("x", "007"), ("4", 7)]):
         load_files(staged(2, run, "codes.csv", f"code\n{other}\n"))
-        assert store.read(stored_name("codes")).where("user_id = 1").first().code == kept
+        assert read_loaded(store.snapshot(), "codes").where("user_id = 1").first().code == kept
 
 
-def test_the_tables_to_load_are_a_parameter(store, load_files):
-    report = load_files(staged(1, 1, "a.csv", "x\n1\n"), staged(1, 1, "b.csv", "x\n1\n"), tables=["b"])
-    assert report.rows_loaded == {"b": 1} and stored_name("a") not in store.snapshot()
+def test_a_later_load_catches_up_on_the_tables_that_an_earlier_one_left_out(store, load_files):
+    files = [staged(1, 1, f"{name}.csv", "ActivityId\n1\n") for name in ("a", "b", "activities")]
+    assert load_files(*files, tables=["b"]).rows_loaded == {"b": 1}
+    assert loaded_among(store.snapshot(), ["A", "B"]) == ["b"]
+    assert load_files().rows_loaded == {}
+    assert load_files(*files) == load.LoadReport(runs={}, rows_loaded={"a": 1, "activities": 1})
+    assert rows_of(read_loaded(store.snapshot(), "activities"), "activity_id") == [(1,)]
 
 
-def test_a_runaway_schema_stops_the_load_instead_of_being_cut(store, load_files, monkeypatch):
-    monkeypatch.setattr(export_tables, "MAX_SCHEMA_ROWS", 2)
-    with pytest.raises(ValueError, match="name the tables"):
-        load_files(staged(1, 1, "wide.csv", "a,b,c\n"), declared={})
-    assert store.snapshot().table_names() == []
+def test_a_refresh_works_after_a_load_that_detected_all_types(spark, store, load_files):
+    file = staged(1, 1, "daily_stats.csv", "Date,VO2Max\n2025-06-19,40\n")
+    load_files(file, declared={})
+    refresh.refresh(table(spark, "export_files", file), store, TODAY, NOW)
+    assert ("VO2 Max", 40.0) in rows_of(refresh.published_entries(store.snapshot()), "label", "figure")
+    assert rows_of(read_detected(store.snapshot(), "daily_stats"), "VO2Max") == [(40,)]
+
+
+def test_headers_of_their_own_for_thousands_of_accounts_stop_nothing(spark, store):
+    def notes(user: int) -> str:
+        return ",".join(f"note.{user}.{n}" for n in range(10)) + "\n" + ",".join("1234567890")
+
+    files = table(spark, "export_files", *[staged(user, 1, "notes.csv", notes(user)) for user in range(5_001)])
+    assert refresh.refresh(files, store, TODAY, NOW).rows_loaded == {"notes": 5_001}
+    assert refresh.published_entries(store.snapshot()).count() == 4 * 5_001
+    assert export_tables.detected_columns(store.snapshot()).count() == 50_010
+    own = read_detected(store.snapshot(), "notes", user_id=42)
+    assert own.dtypes[3:-1] == [(f"note_42_{n}", "bigint") for n in range(10)] and own.first().note_42_2 == 3
+
+
+def test_more_file_names_take_no_more_jobs(spark, tmp_path):
+    def jobs_for(names: int) -> int:
+        files = table(spark, "export_files", *[staged(n, 1, f"t{n % names}.csv", f"x\n{n}\n") for n in range(150)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{names} names")
+        load.load_exports(files, Store(spark, str(tmp_path / str(names))))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{names} names"))
+
+    assert 0 < jobs_for(150) <= jobs_for(1) + 2
+    assert rows_of(read_loaded(Store(spark, str(tmp_path / "150")).snapshot(), "t77"), "user_id", "x") == [(77, 77)]
+
+
+def test_new_and_reordered_columns_rewrite_no_other_account(spark, store, load_files):
+    load_files(staged(1, 1, "scale.csv", "a,b\n1,2\n"))
+    before = set(Path(store.root).rglob("*.parquet"))
+    load_files(staged(2, 1, "scale.csv", "c,b,a\nx,2.5,3\n"))
+    new_files = map(str, set(Path(store.root).rglob("*.parquet")) - before)
+    assert set(rows_of(spark.read.schema("user_id bigint").parquet(*new_files))) == {(2,)}
+    assert rows_of(read_loaded(store.snapshot(), "scale"), "a", "b", "c") == [(1, 2.0, None), (3, 2.5, "x")]
+
+
+def test_losing_versions_are_filtered_before_any_text_is_shuffled(spark, samples, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    files = spark.read.parquet(str(samples / "sf0.01" / "export_files.parquet"))
+    winners = files.groupBy("user_id", "file_name").agg(F.max("exported_at").alias("exported_at"))
+    plan = csv_files.files_named(files, winners)._jdf.queryExecution().executedPlan().toString()
+    above_text_scan = re.split(r"FileScan parquet \[[^\]]*file_text", plan)[0]
+    assert "BroadcastHashJoin" in above_text_scan.rpartition("Exchange hashpartitioning")[2]
+    key = csv_files.FILE_KEY
+    assert_same_rows(probably_among(files, winners, key), files.join(winners, key, "semi"))
 
 
 def test_the_written_tables_hold_the_reported_rows_and_a_second_load_changes_nothing(spark, awkward_dir, store):
     def load_and_read() -> tuple[list, dict]:
         report = rows_of(loading.load_export_folders(spark, awkward_dir, store.root))
-        return report, {name: rows_of(store.read(stored_name(name))) for name in {row[1] for row in report}}
+        return report, {name: rows_of(read_loaded(store.snapshot(), name)) for name in {row[1] for row in report}}
 
     report, tables = load_and_read()
     for user, name, _, column_count, row_count, empty_cells, _ in report:
@@ -120,6 +173,7 @@ def test_single_tables_load_from_the_newest_sound_file_whatever_its_run(spark, s
         staged(2, 1, "daily_stats.csv", "SleepScore\n80\n"),
     ) == [(1, 70, 1), (2, 80, 0)]
     assert load_days(staged(2, 2, "daily_stats.csv", "SleepScore\n")) == [(1, 70, 1)]
+    assert load_days(staged(1, 0, "daily_stats.csv", "SleepScore\n40\n")) == [(1, 70, 1)]
 
 
 def test_broken_files_are_quarantined_once_and_unchanged(spark, store):

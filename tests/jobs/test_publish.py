@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pulsemart.jobs.publish import DOCUMENTS, publish
+from pulsemart.jobs.publish import fetch_documents, publish, read_documents
 from pulsemart.operators import cards, goals
 from pulsemart.operators.documents import HEALTH_KPIS, KPI_DASHBOARD, WEEK_HISTORY, WEEK_PROGRESS
 from pulsemart.plans.dashboard import publish_dashboard_documents
@@ -53,7 +53,7 @@ def test_publishing_replaces_only_its_own_documents_and_a_failure_replaces_none(
     failing = progress_of(1, 2).withColumn("progress", F.raise_error("made to fail").cast("double"))
     with pytest.raises(Exception, match="made to fail"):
         publish(store, {WEEK_PROGRESS: failing}, later + timedelta(hours=1))
-    assert rows_of(store.read(DOCUMENTS), "user_id", "updated_at") == [(1, NOW), (2, later)]
+    assert rows_of(read_documents(store.snapshot()), "user_id", "updated_at") == [(1, NOW), (2, later)]
 
 
 @pytest.mark.parametrize(
@@ -69,3 +69,16 @@ def test_a_history_entry_without_figures_gets_empty_bars(spark):
     document = [(1, WEEK_HISTORY.doc_id, '[{"week_start": "2025-06-16", "cardio_pct": null}]')]
     bars = cards.history_bars(spark.createDataFrame(document, "user_id bigint, doc_id string, data string")).first()
     assert bars[3:] == (0.0, 0.0, 0.0, 0.0, 0.0, "0%", False)
+
+
+def test_after_many_publishes_one_document_is_still_one_filtered_scan(spark, store, setting):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    for user in range(36, 48):
+        accounts = spark.range(user, user + 2, numPartitions=1)
+        view = accounts.selectExpr("id AS user_id", "'Sauna' AS goal_name", f"{user}D AS percentage")
+        publish(store, {WEEK_PROGRESS: view}, NOW)
+    document = fetch_documents(store.snapshot(), 42, [WEEK_PROGRESS.doc_id])
+    plan = document._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "EqualTo(user_id,42)" in plan and "Join" not in plan
+    assert rows_of(document, "figures") == [([42.0],)] and len(document.inputFiles()) == 1
+    assert fetch_documents(store.snapshot(), 7).isEmpty() and fetch_documents(store.snapshot(), 42, ["?"]).isEmpty()

@@ -6,7 +6,7 @@ import pytest
 
 from pulsemart.jobs import load, refresh
 from pulsemart.jobs.export_tables import stored_name
-from pulsemart.jobs.publish import DOCUMENTS
+from pulsemart.jobs.publish import read_documents
 from pulsemart.sources.folders import Folder
 from pulsemart.sources.store import Store
 from tests.support.rows import NOW, TODAY, rows_of, staged, table
@@ -63,4 +63,18 @@ def test_publishing_alone_moves_the_documents_to_a_new_week(spark, store):
     next_week = NOW + timedelta(weeks=1)
     refresh.republish(store, next_week.date(), next_week)
     assert figure(store, "Flexibility") == 0.0
-    assert rows_of(store.read(DOCUMENTS), "updated_at") == [(next_week,)] * 3
+    assert rows_of(read_documents(store.snapshot()), "updated_at") == [(next_week,)] * 4
+
+
+def test_only_new_runs_and_a_new_day_make_new_documents(spark, store):
+    def redone(files: list[dict], hours: int) -> list:
+        now = NOW + timedelta(hours=hours)
+        refresh.refresh(table(spark, "export_files", *files), store, now.date(), now)
+        return [row[:2] for row in rows_of(read_documents(store.snapshot())) if now in row]
+
+    def all_of(user: int) -> list:
+        return [(user, kind) for kind in ("health_kpis", "kpi_dashboard", "week_progress", "week_progress_historical")]
+
+    assert redone(MORNING, 0) == all_of(1)
+    assert redone([*MORNING, EVENING[1]], 1) == all_of(2)
+    assert redone([], 24) == all_of(1)[:3] + all_of(2)[:3]

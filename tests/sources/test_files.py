@@ -6,12 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from pulsemart.jobs import export
+from pulsemart.jobs.export_tables import read_loaded
+from pulsemart.jobs.load import load_exports
+from pulsemart.operators.csv_files import is_csv
 from pulsemart.sources import exports
 from pulsemart.sources.files import write_files
-from pulsemart.sources.staging import read_staging_folders, write_staging_folders
+from pulsemart.sources.staging import find_staged_files, read_staging_folders, write_staging_folders
 from pulsemart.sources.tables import read_table
+from pulsemart.streaming.landing import land_files
 from tests.support.awkward import TEXTS
 from tests.support.compare import assert_same_rows
 from tests.support.rows import rows_of, staged, table
@@ -51,20 +56,38 @@ def test_json_holds_every_column_of_every_distinct_row(spark, awkward_dir, store
     assert any("😀" in text for text in texts) and all(("\n" in text) == indented for text in texts)
 
 
-def test_staging_folders_hold_the_same_files_as_the_table(spark, tmp_path):
+def test_staging_folders_hold_the_same_files_as_the_table_and_strays_are_reported(spark, tmp_path, caplog):
     files = table(
         spark,
         "export_files",
         staged(-1, 0, "daily_stats.csv", "Date\r\n2025-06-01\r\n"),
         staged(-1, 0, "empty.csv", ""),
+        staged(-1, 0, "_under.csv", "a\n"),
+        staged(-1, 0, ".dot.csv", "a\n"),
+        staged(-1, 0, "old.csv.gz", "not compressed at all"),
         staged(2, 1, "my table=1%20+é.csv", "Größe\n"),
         {**staged(2, 0, "sync.log", "done"), "exported_at": datetime(2025, 3, 30, 1, 30, 0, 120000)},
     )
     write_staging_folders(files.union(files), str(tmp_path / "staging area"))
-    for stray in ("README", "2/20251399T000000/a.csv", "2/later/a.csv"):
+    for stray in ("README", "2/20251399T000000/a.csv", "2/2025-06-01T090000/a.csv"):
         (tmp_path / "staging area" / stray).parent.mkdir(exist_ok=True)
         (tmp_path / "staging area" / stray).write_text("not part of a run")
-    assert_same_rows(read_staging_folders(spark, str(tmp_path / "staging area")), files)
+    csv_texts = files.withColumn("file_text", F.when(is_csv(), F.col("file_text")))
+    assert_same_rows(read_staging_folders(spark, str(tmp_path / "staging area")), csv_texts)
+    assert "3 files lie outside" in caplog.text and "2/2025-06-01T090000/a.csv" in caplog.text
+
+
+@pytest.mark.parametrize("take_in", [load_exports, land_files])
+def test_recorded_runs_are_not_opened_again(spark, store, tmp_path, take_in):
+    """The first run is newer and vanishes after it has been listed, so opening it would fail."""
+    root = tmp_path / "staging"
+    write_staging_folders(table(spark, "export_files", staged(1, 2, "t.csv", "n\n1\n")), str(root))
+    take_in(find_staged_files(spark, str(root)), store)
+    write_staging_folders(table(spark, "export_files", staged(2, 1, "t.csv", "n\n2\n")), str(root))
+    files = find_staged_files(spark, str(root))
+    (root / "1" / "20250601T020000" / "t.csv").unlink()
+    take_in(files, store)
+    assert rows_of(read_loaded(store.snapshot(), "t"), "user_id", "n") == [(1, 1), (2, 2)]
 
 
 @pytest.mark.parametrize("path", ["../outside.txt", "/absolute.txt"])

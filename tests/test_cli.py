@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from pulsemart import cli
-from pulsemart.jobs.export_tables import stored_name
-from pulsemart.jobs.publish import DOCUMENTS
+from pulsemart.jobs.export_tables import read_loaded
+from pulsemart.jobs.load import QUARANTINE
+from pulsemart.jobs.publish import read_documents
 from pulsemart.jobs.refresh import published_entries
 from pulsemart.plans.catalog import PLANS
 from pulsemart.sources.staging import write_staging_folders
@@ -41,7 +42,7 @@ def test_refresh_publish_and_query(spark, store, tmp_path):
     assert cli.main([*refresh, "--skip-restore"]) == cli.RUNS_FAILED
 
     assert cli.main(["publish", "--store", store.root, "--now", "2025-06-21T01:00:00+02:00"]) == cli.SUCCESS
-    assert set(rows_of(store.read(DOCUMENTS), "updated_at")) == {(NOW.replace(hour=23),)}
+    assert set(rows_of(read_documents(store.snapshot()), "updated_at")) == {(NOW.replace(hour=23),)}
 
     query = "SELECT user_id, goal_name, Kilograms FROM week_progress JOIN weight USING (user_id) WHERE progress > 0"
     assert cli.main(["sql", query, "--store", store.root, "--as-of", "2025-06-22", "--result", result]) == cli.SUCCESS
@@ -52,22 +53,29 @@ def test_loading_then_publishing_then_reading_the_cards(spark, store, tmp_path):
     staging, result = tmp_path / "staging", str(tmp_path / "result")
     stage(staging, "7/20250620T090000/daily_stats.csv", "Date,RestingHeartRate\n2025-04-01,60\n2025-06-19,57\n")
     assert cli.main(["load", "--staging", str(staging), "--store", store.root]) == cli.SUCCESS
-    assert DOCUMENTS not in store.snapshot()
-    assert cli.main(["publish", "--store", store.root, "--kpi-cards", *CLOCK]) == cli.SUCCESS
+    assert read_documents(store.snapshot()).isEmpty()
+    assert cli.main(["publish", "--store", store.root, *CLOCK]) == cli.SUCCESS
 
     query = "SELECT display_name, value_text, diff_text, status FROM kpi_cards WHERE status <> 'neutral'"
     assert cli.main(["sql", query, "--store", store.root, "--result", result]) == cli.SUCCESS
     assert rows_of(spark.read.parquet(result)) == [("Resting HR", "57", "▼ -5%", "good")]
 
+    for name, wanted in {"page": [], "document": ["week_progress"]}.items():
+        assert cli.main(["fetch", "7", *wanted, "--store", store.root, "--result", str(tmp_path / name)]) == cli.SUCCESS
+    assert rows_of(spark.read.parquet(str(tmp_path / "page")).groupBy("tab").count()) == [("kpis", 18), ("week", 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "document")), "doc_id", "entry_count") == [("week_progress", 4)]
+
 
 def test_landing_takes_only_new_files_and_can_be_published(store, tmp_path):
     staging = tmp_path / "staging"
     for user in (1, 2):
         stage(staging, f"{user}/20250620T090000/sleep.csv", "Hours\n7\n")
+        stage(staging, f"{user}/20250620T090000/_empty.csv", "")
         assert cli.main(["land", "--staging", str(staging), "--store", store.root]) == cli.SUCCESS
-    assert rows_of(store.read(stored_name("sleep")), "user_id", "Hours") == [(1, 7), (2, 7)]
+    assert rows_of(read_loaded(store.snapshot(), "sleep"), "user_id", "Hours") == [(1, 7), (2, 7)]
+    assert rows_of(store.read(QUARANTINE), "file_name", "reason") == [("_empty.csv", "no_header")] * 2
     assert cli.main(["publish", "--store", store.root]) == cli.SUCCESS
-    assert store.read(DOCUMENTS).count() == 6
+    assert read_documents(store.snapshot()).count() == 8
 
 
 def test_a_missing_staging_folder_is_a_failure_and_commits_nothing(store, tmp_path):
