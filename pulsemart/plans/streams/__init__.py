@@ -39,7 +39,7 @@ def stream_goal_reached(
 ) -> DataFrame:
     """Append an event whenever an activity completes a weekly goal, once per goal and week.
 
-    For congratulating an account at once. Activities must arrive in the order in which they were synced.
+    For congratulating an account at once. Activities count in the order of their sync, whatever files hold them.
     """
     store = output_store(spark, out_dir)
     goals.announce_reached_goals(stream_table(spark, data_dir, "activities", files_per_batch), store)

@@ -2,7 +2,7 @@
 
 Weeks are formed by start time but closed by arrival time. A Spark watermark can only close windows
 of its own column, and one on start times would let a device with a wrong clock close every open
-week. The activities of open weeks and the arrival clock are therefore kept in the store.
+week. The counted activities and the arrival clock are therefore kept in the store.
 """
 
 from datetime import datetime, timedelta
@@ -13,58 +13,64 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import after_midnight, time_literal, week_start
 from pulsemart.functions.numbers import total
+from pulsemart.operators.activities import hot_keys
+from pulsemart.operators.skew import salted_join
 from pulsemart.session import side_by_side
 from pulsemart.sources.store import Commit, Store
-from pulsemart.streaming.runner import run_stream
+from pulsemart.streaming.copies import unseen_activities
+from pulsemart.streaming.runner import run_in_arrival_order
 
-CLOSED_WEEKS, LATE_ACTIVITIES, OPEN_ACTIVITIES = "closed_weeks", "late_activities", "activities_of_open_weeks"
+CLOSED_WEEKS, LATE_ACTIVITIES, COUNTED_ACTIVITIES = "closed_weeks", "late_activities", "activities_in_time"
 
 GRACE = timedelta(days=3)
 
 _CLOCK_NOTE = "latest arrival"
+_WEEK = ["user_id", "week_start"]
 _COUNTED = ["activity_id", "user_id", "start_time", "duration_min", "vigorous_intensity_minutes", "synced_at"]
 
 
 def close_weeks(activities: DataFrame, store: Store, grace: timedelta = GRACE) -> None:
     """Append an account's week once arrivals have passed its end by ``grace``. A written row never changes.
 
-    Activities should arrive in ``synced_at`` order. Those that are synced, or delivered out of that
-    order, after their week has closed go to a side table with the reason; the latter may be copies
-    of activities that were counted.
+    No week closes before all that has arrived since the last start is in. An activity goes to a side table,
+    with the reason, if it was synced after its week had closed, or is first delivered after its row was written.
     """
     counted = activities.select(*_COUNTED)
-    run_stream(counted, store, CLOSED_WEEKS, partial(_advance, open_for=timedelta(weeks=1) + grace))
+    run_in_arrival_order(counted, store, CLOSED_WEEKS, partial(_advance, open_for=timedelta(weeks=1) + grace))
 
 
-def _advance(batch: DataFrame, commit: Commit, open_for: timedelta) -> None:
+def _advance(arrived: DataFrame, commit: Commit, open_for: timedelta) -> None:
     clock_before = datetime.fromisoformat(commit.notes.get(_CLOCK_NOTE, datetime.min.isoformat()))
-    clock = max(clock_before, batch.agg(F.max("synced_at")).first()[0] or clock_before)
+    clock = max(clock_before, arrived.agg(F.max("synced_at")).first()[0] or clock_before)
     commit.notes[_CLOCK_NOTE] = clock.isoformat()
 
-    closes_at = after_midnight(week_start("start_time"), open_for)
-    reason = F.when(F.col("synced_at") >= closes_at, "synced_after_closing").when(
-        time_literal(clock_before) >= closes_at, "delivered_after_closing"
+    closes_at = F.col("closes_at")
+    unseen = unseen_activities(arrived, commit, COUNTED_ACTIVITIES).where(F.col("start_time").isNotNull())
+    unseen = unseen.withColumn("week_start", week_start("start_time"))
+    reason = F.when(F.col("synced_at") >= closes_at, "synced_after_closing")
+    if CLOSED_WEEKS in commit:
+        written_weeks = commit.read(CLOSED_WEEKS).select(*_WEEK, F.lit(True).alias("is_written"))
+        unseen = salted_join(unseen, written_weeks, _WEEK, "left", hot_keys(arrived))
+        reason = reason.when(F.col("is_written"), "delivered_after_closing")
+    judged = unseen.withColumn("closes_at", after_midnight(F.col("week_start"), open_for))
+    judged = judged.select(*_COUNTED, "week_start", closes_at, reason.alias("reason")).distinct()
+
+    earlier = commit.read(COUNTED_ACTIVITIES) if COUNTED_ACTIVITIES in commit else None
+    pending, _ = side_by_side(
+        commit.spark,
+        [
+            partial(commit.append, COUNTED_ACTIVITIES, judged.where("reason IS NULL").drop("reason")),
+            partial(commit.append_new, LATE_ACTIVITIES, judged.where("reason IS NOT NULL"), ["activity_id"]),
+        ],
     )
-    late = batch.where(reason.isNotNull()).withColumn("reason", reason).distinct()
-    pending = batch.where(reason.isNull())
-    if OPEN_ACTIVITIES in commit:
-        pending = pending.union(commit.read(OPEN_ACTIVITIES))
-    is_closed = closes_at <= time_literal(clock)
-    totals = (
-        pending.where(is_closed)
-        .distinct()
-        .groupBy("user_id", week_start("start_time").alias("week_start"))
-        .agg(
+    if earlier is not None:
+        pending = pending.union(earlier.where(closes_at > time_literal(clock_before)))
+    totals = pending.where(closes_at <= time_literal(clock)).groupBy(*_WEEK)
+    commit.append(
+        CLOSED_WEEKS,
+        totals.agg(
             F.count("*").alias("activity_count"),
             total("duration_min").alias("training_minutes"),
             total("vigorous_intensity_minutes").alias("vigorous_minutes"),
-        )
-    )
-    side_by_side(
-        commit.spark,
-        [
-            partial(commit.append, CLOSED_WEEKS, totals),
-            partial(commit.replace, OPEN_ACTIVITIES, pending.where(~is_closed)),
-            partial(commit.append_new, LATE_ACTIVITIES, late, ["activity_id"]),
-        ],
+        ),
     )

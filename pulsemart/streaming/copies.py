@@ -5,6 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulsemart.functions.dates import time_literal
+from pulsemart.sources.store import Snapshot
 
 
 def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
@@ -20,3 +24,12 @@ def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
             yield batch.take(first_places)
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
+def unseen_activities(activities: DataFrame, state: Snapshot, seen: str) -> DataFrame:
+    """The rows whose id is not in the table ``seen``. Copies share their ``synced_at``, so older rows are skipped."""
+    oldest = activities.agg(F.min("synced_at")).first()[0] if seen in state else None
+    if oldest is None:
+        return activities
+    recent = state.read(seen).where(F.col("synced_at") >= time_literal(oldest))
+    return activities.join(recent, "activity_id", "left_anti").select(*activities.columns)

@@ -10,10 +10,11 @@ from pulsemart.operators.activities import hot_keys
 from pulsemart.operators.goals import WEEKLY_GOALS, Goal, goal_amounts, progress_rows, weekly_totals
 from pulsemart.operators.skew import Running, salted_join, with_running
 from pulsemart.sources.store import Commit, Store
-from pulsemart.streaming.runner import keep_current, run_stream
+from pulsemart.streaming.copies import unseen_activities
+from pulsemart.streaming.runner import keep_current, run_in_arrival_order
 
 PROGRESS = "weekly_progress"
-GOAL_EVENTS, GOAL_TALLIES = "goal_events", "goal_tallies"
+GOAL_EVENTS, GOAL_TALLIES, TALLIED_ACTIVITIES = "goal_events", "goal_tallies", "tallied_activities"
 
 _GOAL_WEEK = ["user_id", "week_start", "goal_name"]
 _ARRIVAL = ["synced_at", "activity_id"]
@@ -32,19 +33,19 @@ def track_progress(activities: DataFrame, store: Store, goals: Sequence[Goal] =
 def announce_reached_goals(activities: DataFrame, store: Store, goals: Sequence[Goal] = WEEKLY_GOALS) -> None:
     """Append one event per account, week and goal, naming the activity that first reached the target.
 
-    Activities must arrive in ``synced_at`` order, with equal times in one batch.
+    All that has arrived since the last start is added up in ``synced_at`` order. An activity that is delivered
+    only at a later start still counts, after those that were tallied before it.
     """
-    run_stream(goal_amounts(activities, _ARRIVAL, goals), store, GOAL_EVENTS, _advance_tallies)
+    run_in_arrival_order(goal_amounts(activities, _ARRIVAL, goals), store, GOAL_EVENTS, _advance_tallies)
 
 
-def _advance_tallies(batch: DataFrame, commit: Commit) -> None:
-    hot, arrival = hot_keys(batch), F.struct(*_ARRIVAL)
-    amounts, progress_then = batch, F.col("added")
+def _advance_tallies(arrived: DataFrame, commit: Commit) -> None:
+    unseen = unseen_activities(arrived, commit, TALLIED_ACTIVITIES)
+    hot, arrival = hot_keys(arrived), F.struct(*_ARRIVAL)
+    amounts, progress_then = unseen, F.col("added")
     if GOAL_TALLIES in commit:
-        # A tally remembers its last activity, which tells a redelivered copy without a list of all ids.
-        is_news = F.col("counted_until").isNull() | (F.col("reached").isNull() & (arrival > F.col("counted_until")))
-        with_tally = salted_join(batch, commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot)
-        amounts, progress_then = with_tally.where(is_news), or_zero("progress") + progress_then
+        with_tally = salted_join(unseen, commit.read(GOAL_TALLIES), _GOAL_WEEK, "left", hot)
+        amounts, progress_then = with_tally.where(F.col("reached").isNull()), or_zero("progress") + progress_then
 
     event = F.struct(F.col("synced_at").alias("reached_at"), "activity_id", progress_then.alias("progress_then"))
     tallies = (
@@ -52,10 +53,10 @@ def _advance_tallies(batch: DataFrame, commit: Commit) -> None:
         .groupBy(*_GOAL_WEEK)
         .agg(
             F.max_by(progress_then, arrival).alias("progress"),
-            F.max(arrival).alias("counted_until"),
             F.min(F.when(reaches(progress_then, F.col("target")), event)).alias("reached"),
         )
     )
     reached = commit.upsert(GOAL_TALLIES, tallies, _GOAL_WEEK).where(F.col("reached").isNotNull())
     events = reached.select(*_GOAL_WEEK, "reached.activity_id", "reached.reached_at", "reached.progress_then")
     commit.append(GOAL_EVENTS, events)
+    commit.append(TALLIED_ACTIVITIES, unseen.select(*_ARRIVAL).distinct())

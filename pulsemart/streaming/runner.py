@@ -44,6 +44,22 @@ def run_stream(
         commit_batch(store.spark.createDataFrame([], stream.schema), _NO_BATCH)
 
 
+def run_in_arrival_order(
+    stream: DataFrame, store: Store, name: str, advance: Callable[[DataFrame, Commit], object]
+) -> None:
+    """Like ``run_stream``, for work that depends on the order of rows, of which the age of their files says nothing.
+
+    The batches are only gathered in an inbox. Once all that has arrived is there, ``advance`` gets it as one span
+    of time, in the commit that also clears the inbox. Neither batch sizes nor a stop can thus change the result.
+    """
+    inbox = f"{name}_inbox"
+    run_stream(stream, store, name, lambda batch, commit: commit.append(inbox, batch))
+    if inbox in store.snapshot():
+        with store.commit() as commit:
+            advance(commit.read(inbox), commit)
+            commit.drop(inbox)
+
+
 def keep_current(aggregate: DataFrame, store: Store, table: str, key: Sequence[str]) -> None:
     """Keep ``table`` equal to a streaming aggregate by writing only the rows that each batch changes."""
     run_stream(aggregate, store, table, lambda changed, commit: commit.upsert(table, changed, key), mode="update")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pulsemart.jobs.export_tables import stored_name
+from pulsemart.jobs.export_tables import read_loaded
 from pulsemart.jobs.load import QUARANTINE
 from pulsemart.operators.skew import HOT_KEY_ROWS_SETTING
 from pulsemart.plans import streams
@@ -29,15 +29,12 @@ SOURCES = {
     "stream_latest_metrics": "daily_stats",
     "stream_call_failures": "api_calls",
 }
-NEED_ARRIVAL_ORDER = ("stream_goal_reached", "stream_closed_weeks")
+# These commit once more per start, when they work off their inbox.
+IN_ARRIVAL_ORDER = ("stream_goal_reached", "stream_closed_weeks")
 
 
-def thirds(rows: pa.Table, in_arrival_order: bool) -> list[pa.Table]:
-    if not in_arrival_order:
-        return [rows.take(list(range(start, len(rows), 3))) for start in range(3)]
-    arrival, times = pc.field("synced_at"), sorted(rows["synced_at"].to_pylist())
-    first, second = times[len(times) // 2], times[len(times) * 3 // 4]
-    return [rows.filter(part) for part in (arrival < first, (arrival >= first) & (arrival < second), arrival >= second)]
+def thirds(rows: pa.Table) -> list[pa.Table]:
+    return [rows.take(list(range(start, len(rows), 3))) for start in range(3)]
 
 
 @pytest.mark.parametrize("name", SOURCES)
@@ -45,8 +42,8 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
     setting("spark.sql.shuffle.partitions", "4")
     setting(HOT_KEY_ROWS_SETTING, "0")
     source, inbox, create_text = SOURCES[name], tmp_path / "inbox", Folder.create_text
-    batches = thirds(pq.read_table(Path(awkward_dir, f"{source}.parquet")), name in NEED_ARRIVAL_ORDER)
-    attempts = iter(["commit and stop", "stop", "commit", "commit"])
+    batches = thirds(pq.read_table(Path(awkward_dir, f"{source}.parquet")))
+    attempts = iter(["commit and stop", "stop", "commit", "commit"] + ["commit"] * (name in IN_ARRIVAL_ORDER))
 
     def unreliable(folder: Folder, file_name: str, text: str) -> None:
         attempt = next(attempts)
@@ -67,6 +64,23 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
         assert_matches_statement(PLANS[name](spark, str(inbox), store.root), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", IN_ARRIVAL_ORDER)
+def test_unsorted_files_in_small_batches_change_nothing(spark, samples, tmp_path, name):
+    for part in thirds(pq.read_table(samples / "sf0.001" / "activities.parquet")):
+        deliver(tmp_path, "activities", part)
+    assert_matches_statement(PLANS[name](spark, str(tmp_path), files_per_batch=1), name, samples / "sf0.001")
+
+
+@pytest.mark.parametrize("name", IN_ARRIVAL_ORDER)
+def test_a_later_start_goes_on_from_the_state_and_knows_copies(spark, awkward_dir, store, tmp_path, setting, name):
+    setting(HOT_KEY_ROWS_SETTING, "0")
+    rows = pq.read_table(Path(awkward_dir, "activities.parquet"))
+    for part in (rows.filter(pc.field("synced_at") < sorted(rows["synced_at"].to_pylist())[len(rows) // 2]), rows):
+        deliver(tmp_path, "activities", part)
+        result = PLANS[name](spark, str(tmp_path), store.root)
+    assert_matches_statement(result, name, awkward_dir)
+
+
 def test_a_store_that_was_copied_without_its_checkpoint_is_refused(spark, store, tmp_path):
     deliver(tmp_path, "daily_stats", arrow_table("daily_stats", {"stat_date": "2025-06-01"}))
     streams.stream_latest_metrics(spark, str(tmp_path), store.root)
@@ -99,19 +113,20 @@ def test_a_closed_week_never_changes_and_latecomers_are_set_aside(spark, store,
     assert arrive((1, "2025-06-08", "2025-06-11 23:59:59"), (2, "2030-01-01", "2025-06-11 23:59:59")) == []
     assert arrive((3, "2025-06-08", "2025-06-12 00:00:00")) == [(1,)]
     assert arrive((3, "2025-06-08", "2025-06-12 00:00:00"), (4, "2025-06-08", "2025-06-09")) == [(1,)]
+    assert arrive((1, "2025-06-08", "2025-06-11 23:59:59"), (5, "2025-05-05", "2025-05-06")) == [(1,), (1,)]
     assert rows_of(store.read(closed_weeks.LATE_ACTIVITIES), "activity_id", "reason") == [
         (3, "synced_after_closing"),
         (4, "delivered_after_closing"),
     ]
 
 
-def test_a_copy_in_a_later_batch_does_not_complete_a_goal(spark, store, tmp_path):
+def test_a_copy_does_not_complete_a_goal_but_an_activity_delivered_out_of_order_does(spark, store, tmp_path):
     def arrive(*ids: int) -> list:
         sessions = [{"activity_id": n, "start_time": "2025-06-17", "activity_type": "pilates"} for n in ids]
         deliver(tmp_path, "activities", arrow_table("activities", *sessions))
         return rows_of(streams.stream_goal_reached(spark, str(tmp_path), store.root), "activity_id", "progress_then")
 
-    assert arrive(1, 2) == arrive(2, 1) == []
+    assert arrive(1, 9) == arrive(9, 1) == []
     assert arrive(3, 4) == arrive(3, 5) == [(3, 3.0)]
 
 
@@ -120,5 +135,5 @@ def test_an_older_or_broken_file_never_replaces_a_landed_one(spark, store, tmp_p
     for files in ([staged(1, 2, "t.csv", "n\n2\n")], [staged(1, 3, "t.csv", '"'), staged(1, 1, "t.csv", "n\n1\n")]):
         deliver(tmp_path, "export_files", arrow_table("export_files", *files))
         streams.stream_export_landing(spark, str(tmp_path), store.root)
-    assert rows_of(store.read(stored_name("t")), "n") == [(2,)]
+    assert rows_of(read_loaded(store.snapshot(), "t"), "n") == [(2,)]
     assert rows_of(store.read(QUARANTINE), "reason", "file_text") == [("bad_quote", '"')]
