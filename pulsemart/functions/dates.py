@@ -46,6 +46,11 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(date_of(moment), "month")
 
 
+def hour_start(moment: Column) -> Column:
+    """The start of the clock hour of a time."""
+    return date_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
 def after_midnight(day: Column, elapsed: timedelta) -> Column:
     """The time that lies ``elapsed`` after the start of ``day``."""
     return day.cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(int(elapsed.total_seconds())))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.jobs.increments import from_first_unrecorded
 from pulsemart.operators import calls as call_operators
-from pulsemart.operators import daily_rows, dumps, pages
+from pulsemart.operators import daily_rows, dumps, heart_rates, pages
 from pulsemart.operators.skew import HotKeys, task_count
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Store
@@ -13,6 +13,7 @@ from pulsemart.sources.store import Store
 FETCHED_ACTIVITIES, REJECTED_PAGE_ITEMS = "fetched_activities", "rejected_page_items"
 DUMP_ENTRIES, REJECTED_DUMP_KEYS = "dump_entries", "rejected_dump_keys"
 ASSEMBLED_DAYS = "assembled_days"
+HEART_RATE_DAYS, HEART_RATE_READINGS = "heart_rate_days", "heart_rate_readings"
 LANDED_CALLS, CALL_LOG = "landed_calls", "call_log"
 
 LANDING_LAYOUT = ["calendar_date", "endpoint_folder"]
@@ -59,6 +60,13 @@ def assemble_daily_table(calls: DataFrame, health_dumps: DataFrame, store: Store
         commit.replace(ASSEMBLED_DAYS, daily_rows.assemble_days(calls, health_dumps))
 
 
+def ingest_heart_rates(calls: DataFrame, store: Store) -> None:
+    """Write every day's resting heart rate, and its series as one row per reading."""
+    days = written(heart_rates.daily_series(calls), "heart-rate-series")
+    with store.commit() as commit:
+        commit.replace_all({HEART_RATE_DAYS: days.drop("series"), HEART_RATE_READINGS: heart_rates.readings(days)})
+
+
 def split_by_verdict(checked: DataFrame, store: Store, name: str) -> DataFrame:
     """Write valid rows to the table ``name`` and the others to ``quarantined_<name>``; return both, read back."""
     rows = written(checked, name)
@@ -85,7 +93,7 @@ def land_calls(calls: DataFrame, store: Store, replace_days: bool = False) -> No
         calls = calls.distinct()
     with store.commit() as commit:
         if replace_days:
-            commit.upsert(LANDED_CALLS, _laid_out(calls), LANDING_LAYOUT, LANDING_LAYOUT)
+            commit.replace_partitions(LANDED_CALLS, _laid_out(calls), LANDING_LAYOUT)
         else:
             recent = from_first_unrecorded(calls, commit, LANDED_CALLS, ["call_id"], "called_at")
             commit.append(LANDED_CALLS, _laid_out(commit.not_in(LANDED_CALLS, recent, ["call_id"])), LANDING_LAYOUT)

@@ -1,11 +1,11 @@
-"""Views that read single answers of the service: the daily banner, recent HRV and training plans."""
+"""Views that read single answers of the service: the daily banner, body battery, HRV and training plans."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemart.functions.dates import first_of_last_days
+from pulsemart.functions.dates import first_of_last_days, parse_date
 from pulsemart.functions.numbers import or_zero, round_half_up
 from pulsemart.functions.text import with_thousands
 from pulsemart.operators.calls import CALL_ORDER, FILLED_OBJECT, distinct_answers, newest_answers, usable_calls
@@ -44,6 +44,27 @@ def daily_banners(calls: DataFrame) -> DataFrame:
     return figures.withColumn("banner", F.concat_ws(" | ", summary_text, water_text))
 
 
+def body_battery_days(calls: DataFrame, days: int = 7) -> DataFrame:
+    """Energy charged and drained per account and day, with the balance of the ``days`` calendar days up to it.
+
+    Answers cover overlapping ranges. A day comes wholly from its last object in the newest call that has it.
+    """
+    objects = usable_calls(calls, "body_battery").select("user_id", *CALL_ORDER, F.posexplode("body_battery"))
+    versions = objects.withColumn("battery_date", parse_date(F.col("col.date"))).dropna(subset="battery_date")
+    key, balance = ["user_id", "battery_date"], F.col("col.charged") - F.col("col.drained")
+    per_call = newest(versions, [*key, "call_id"], ["pos"])
+    trailing = Window.partitionBy("user_id").orderBy(F.unix_date("battery_date")).rangeBetween(1 - days, 0)
+    return newest(per_call, key, CALL_ORDER, F.count("*").alias("answer_count")).select(
+        *key,
+        "col.charged",
+        "col.drained",
+        balance.alias("balance"),
+        "answer_count",
+        F.sum(balance).over(trailing).alias(f"balance_{days}d"),
+        F.count(balance).over(trailing).cast("int").alias(f"days_{days}d"),
+    )
+
+
 def latest_hrv(accounts: DataFrame, calls: DataFrame, as_of: date, days: int = 30) -> DataFrame:
     """Every account with its most recent heart rate variability answer of the last ``days`` days, if any."""
     recent = calls.where(F.col("calendar_date").between(first_of_last_days(as_of, days), as_of))

@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemart.functions.dates import hour_start
 from pulsemart.functions.json_text import is_valid, parse_if_valid
 from pulsemart.functions.numbers import total
 from pulsemart.functions.text import or_else
@@ -169,10 +170,9 @@ def unanswered_requests(calls: DataFrame) -> DataFrame:
 
 def hourly_failures(distinct_calls: DataFrame) -> DataFrame:
     """Calls and failures by kind, per endpoint and clock hour. Works on batches and streams."""
-    called_at, status = F.col("called_at"), F.col("status_code")
-    hour_start = called_at.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(called_at))
+    status = F.col("status_code")
     return (
-        distinct_calls.groupBy("endpoint", hour_start.alias("hour_start"))
+        distinct_calls.groupBy("endpoint", hour_start(F.col("called_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("call_count"),
             F.count_if(has_failed()).alias("failed_calls"),

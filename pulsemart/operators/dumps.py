@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from pulsemart.functions.dates import epoch_seconds, from_epoch_millis, parse_date, parse_time
 from pulsemart.functions.json_text import members, objects_of, parse_if_valid, parse_variant, typed
+from pulsemart.functions.numbers import round_half_away
 from pulsemart.functions.reuse import evaluated_once
 from pulsemart.operators.rows import newest, with_computed
-from pulsemart.sources.payloads import BODY_COMP_FIELDS, FITNESS_AGE_FIELDS, FITNESS_COMPONENT_FIELDS
+from pulsemart.sources.payloads import BODY_COMP_FIELDS, FITNESS_AGE_FIELDS, FITNESS_COMPONENT_FIELDS, POTENTIAL_FIELDS
 
 BODY_COMP, FITNESS_AGE = "body_comp", "fitness_age"
 DUMP_ORDER = ["dumped_at", "dump_id"]
@@ -38,8 +39,10 @@ def split_dumps(dumps: DataFrame) -> DataFrame:
     """
 
     def as_json(texts: Column) -> Column:
-        # Read as text, objects stay JSON but strings lose their quotes.
-        only_objects = F.forall(F.map_values(texts), lambda text: text.isNull() | text.startswith("{"))
+        # Read as text, objects stay JSON but strings lose their quotes. If any string opens with a
+        # brace, only the variant can tell them apart.
+        all_braced = F.forall(F.map_values(texts), lambda text: text.isNull() | text.startswith("{"))
+        only_objects = all_braced & ~F.col("body").rlike(r'"(\{|\\u007[bB])')
         return F.when(~only_objects, _each_entry(parse_variant(F.col("body")), F.to_json)).otherwise(texts)
 
     problem = F.when(F.col("is_unreadable"), "unreadable_dump").when(
@@ -149,6 +152,39 @@ def fitness_age_components(dumps: DataFrame) -> DataFrame:
     )
 
 
+def fitness_age_potential(dumps: DataFrame) -> DataFrame:
+    """Per account the latest gap to its achievable fitness age, its change, and the most pressing component.
+
+    Only entries with both ages count. The smallest priority is the most pressing; ties go to the first name.
+    """
+    age, achievable = F.col("entry.fitnessAge"), F.col("entry.achievableFitnessAge")
+    gap = age - achievable
+    entries = _daily_entries(dumps, FITNESS_AGE, POTENTIAL_FIELDS).where(gap.isNotNull())
+    first = [F.min("entry_date").alias("first_entry_date"), F.min_by(gap, "entry_date").alias("first_gap")]
+
+    def ranked(part: Column) -> Column:
+        priority = part["value"]["priority"]
+        return F.when(priority.isNotNull(), F.struct(priority, part["key"].alias("name"), part["value"].alias("part")))
+
+    return (
+        newest(entries, ["user_id"], ["entry_date"], *first)
+        .withColumn("focus", F.array_min(F.transform(F.map_entries("entry.components"), ranked)))
+        .select(
+            "user_id",
+            "entry_date",
+            age.alias("fitness_age"),
+            achievable.alias("achievable_age"),
+            round_half_away(gap, 4).alias("gap_years"),
+            "first_entry_date",
+            round_half_away(gap - F.col("first_gap"), 4).alias("gap_change"),
+            F.col("focus.name").alias("focus_component"),
+            F.col("focus.part.value").alias("focus_value"),
+            F.col("focus.part.targetValue").alias("focus_target"),
+            round_half_away(age - F.col("focus.part.potentialAge"), 4).alias("focus_gain_years"),
+        )
+    )
+
+
 def _daily_entries(dumps: DataFrame, family: str, fields: str) -> DataFrame:
     """Per account and day the entry that counts; nothing but its ``fields`` is parsed or shuffled."""
     versions = family_entries(dumps, fields, family).select("user_id", "entry_date", *DUMP_ORDER, "entry")

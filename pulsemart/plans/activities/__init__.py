@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemart.operators import activities, activity_types, equipment, exercise_sets, sketches, training, workouts
+from pulsemart.operators import (
+    activities,
+    activity_types,
+    equipment,
+    exercise_sets,
+    overlaps,
+    sketches,
+    training,
+    workouts,
+)
 from pulsemart.plans.defaults import AS_OF, past_week
 from pulsemart.sources.tables import read_table, read_tables
 
@@ -163,3 +172,12 @@ def workout_step_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     Repeats nest to any depth. One row per workout whose body is a JSON object.
     """
     return workouts.expanded_lengths(read_table(spark, data_dir, "workouts"))
+
+
+def overlapping_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of an account's activities that overlap in time, such as one session recorded on two devices.
+
+    Sums over activities count such time more than once. One row per group, with that surplus and the longest
+    activity, which is the one to keep.
+    """
+    return overlaps.overlapping_groups(read_table(spark, data_dir, "activities"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.jobs import ingest
-from pulsemart.operators import answers, calls, equipment, measurements
+from pulsemart.operators import answers, calls, equipment, heart_rates, measurements
 from pulsemart.plans.defaults import AS_OF, output_store
 from pulsemart.sources.tables import read_table, read_tables
 
@@ -116,3 +116,22 @@ def daily_goal_banner(spark: SparkSession, data_dir: str) -> DataFrame:
     15,000.
     """
     return answers.daily_banners(read_table(spark, data_dir, "api_calls"))
+
+
+def body_battery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy charged and drained on each day, with the balance of the week up to it.
+
+    A balance that stays negative shows too little recovery. One row per account and day that any answer holds.
+    """
+    return answers.body_battery_days(read_table(spark, data_dir, "api_calls"))
+
+
+def intraday_heart_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the heart rate series as single readings, and give each day's curve by hour.
+
+    One row per account, day and UTC hour with a reading, beside the day's resting rate. A day without readings
+    keeps one row.
+    """
+    store = output_store(spark, out_dir)
+    ingest.ingest_heart_rates(read_table(spark, data_dir, "api_calls"), store)
+    return heart_rates.hourly_curves(store.read(ingest.HEART_RATE_DAYS), store.read(ingest.HEART_RATE_READINGS))

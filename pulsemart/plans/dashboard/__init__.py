@@ -1,16 +1,19 @@
 """The published dashboard documents, the cards drawn from them, and the health report."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulsemart.functions.dates import time_literal
 from pulsemart.jobs import export
-from pulsemart.jobs.publish import dashboard_views, publish
+from pulsemart.jobs.publish import dashboard_views, publish, read_documents
+from pulsemart.jobs.refresh import refresh
 from pulsemart.operators import cards, reports
 from pulsemart.operators.documents import KPI_DASHBOARD, WEEK_HISTORY, WEEK_PROGRESS
 from pulsemart.plans import goals, kpis
 from pulsemart.plans.defaults import AS_OF, NOW, output_store
-from pulsemart.sources.tables import read_tables
+from pulsemart.sources.tables import read_table, read_tables
 
 _REPORT_SOURCES = ("accounts", "api_calls", "activities", "devices")
 
@@ -56,6 +59,20 @@ def history_bars(spark: SparkSession, data_dir: str, now: datetime = NOW, out_di
     return cards.history_bars(publish(output_store(spark, out_dir), {WEEK_HISTORY: view}, now))
 
 
+def dashboard_page_views(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None
+) -> DataFrame:
+    """Refresh with the runs before yesterday and then with all, and fill every account's page from its documents.
+
+    This is the steady state of the dashboard: the second refresh redoes only accounts with a new run. One row
+    per account, tab and item; the ``fetch`` command gives the same rows for a single account.
+    """
+    store, files = output_store(spark, out_dir), read_table(spark, data_dir, "export_files")
+    for runs in (files.where(F.col("exported_at") < time_literal(now.date() - timedelta(days=1))), files):
+        refresh(runs, store, now.date(), now)
+    return cards.page_items(read_documents(store.snapshot()))
+
+
 def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write a nested report per account with the day's figures, the week's trend, activities and devices.
 

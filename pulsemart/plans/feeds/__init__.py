@@ -1,11 +1,13 @@
 """Fetched activity pages and date-keyed dumps, and the stores that they feed."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.jobs import ingest, sync
 from pulsemart.operators import dumps
 from pulsemart.operators.daily_rows import CALL_FIELDS, DAY_KEY
-from pulsemart.plans.defaults import output_store
+from pulsemart.plans.defaults import NOW, output_store
 from pulsemart.sources.tables import read_table, read_tables
 
 
@@ -55,6 +57,18 @@ def daily_stats_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read(sync.DAILY_STATS).select(*DAY_KEY, *CALL_FIELDS, "synced_at", "outcome")
 
 
+def sync_end_to_end(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """Update both stores, export them as staging folders, load those and publish, all in one commit.
+
+    The whole way from raw answers to the dashboard. One row per published entry, with control totals of the
+    account's loaded rows.
+    """
+    store = output_store(spark, out_dir)
+    tables = read_tables(spark, data_dir, "activities", "activity_pages", "daily_stats", "api_calls")
+    sync.sync_to_dashboard(*tables, store, now)
+    return sync.synced_entries(store.snapshot())
+
+
 def dump_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the dumps into one row per family and day, and set aside what is unusable.
 
@@ -89,3 +103,12 @@ def fitness_age_components(spark: SparkSession, data_dir: str) -> DataFrame:
     account, day and component.
     """
     return dumps.fitness_age_components(read_table(spark, data_dir, "health_dumps"))
+
+
+def fitness_age_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account is from its achievable fitness age, and what to work on first.
+
+    One row per account with both ages. A negative ``gap_change`` means that the gap has closed since its first
+    entry.
+    """
+    return dumps.fitness_age_potential(read_table(spark, data_dir, "health_dumps"))

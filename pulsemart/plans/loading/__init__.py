@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemart.jobs import load, refresh
 from pulsemart.jobs.export_tables import stored_name
-from pulsemart.operators import csv_files, export_runs
+from pulsemart.operators import csv_files, export_runs, schema_drift
 from pulsemart.plans.defaults import NOW, output_store
 from pulsemart.sources.tables import read_table
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None) -> DataFrame:
-    """Load the exports, publish the three documents, commit, and list every published entry.
+    """Load the exports, publish the documents, commit, and list every entry of the three views.
 
     This is the job to schedule after each export. An account whose newest run is broken keeps what it had, so
     one bad file neither blanks a dashboard nor holds up other accounts. One row per account, document and
@@ -100,6 +100,15 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.daily_export_changes(_files(spark, data_dir))
 
 
+def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that appear, vanish or change their detected type from one export to the next.
+
+    Every load replaces a table's schema without a word, so this is where a changed exporter shows. One row per
+    sound file and changed column; all columns of an account's first file count as added.
+    """
+    return schema_drift.schema_changes(_files(spark, data_dir))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_files")
 

@@ -17,7 +17,7 @@ ANSWER_SCHEMAS = {
     "max_metrics": "struct<vo2Max double>",
     "sleep": "struct<dailySleepDTO struct<sleepTimeSeconds bigint, deepSleepSeconds bigint, sleepScore bigint>>",
     "hrv": "struct<lastNightAvg bigint, status string>",
-    "body_battery": "array<struct<charged bigint, drained bigint>>",
+    "body_battery": "array<struct<charged bigint, drained bigint, date string>>",
     "weigh_ins": f"""struct<dateWeightList array<struct<
         weight double, weightValue double, unitKey string, calendarDate string, {_UNTYPED_WEIGH_IN_FIELDS}>>>""",
     "blood_pressure": """struct<measurementSummaries array<struct<
@@ -31,6 +31,9 @@ ANSWER_SCHEMAS = {
     "device_solar": "struct<solarMinutes bigint>",
 }
 
+# A heart rate answer with its long series, which the other readers of that endpoint skip.
+HEART_RATE_SERIES_SCHEMA = "struct<restingHeartRate bigint, heartRateValues array<array<bigint>>>"
+
 ACTIVITY_PAGE_SCHEMA = """array<struct<
     activityId bigint, activityName string, startTimeLocal string,
     activityType struct<typeId bigint, typeKey string, parentTypeId bigint>,
@@ -49,3 +52,4 @@ FITNESS_AGE_FIELDS = "chronologicalAge bigint, fitnessAge double, lastUpdated st
 FITNESS_COMPONENT_FIELDS = """components map<string, struct<
     value double, targetValue double, potentialAge double, priority bigint, stale boolean,
     lastMeasurementDate string>>"""
+POTENTIAL_FIELDS = f"fitnessAge double, achievableFitnessAge double, {FITNESS_COMPONENT_FIELDS}"

@@ -42,3 +42,10 @@ def test_a_newer_entry_of_the_wrong_form_still_hides_an_older_one_but_a_null_doe
     both = table(spark, "health_dumps", {"body": json.dumps(older)}, {"body": json.dumps(newer)})
     history = dumps.fitness_age_history(both)
     assert rows_of(history, "entry_date", "fitness_age") == [(date(2025, 6, 1), None), (date(2025, 6, 2), 30.0)]
+
+
+def test_strings_that_look_like_objects_stay_strings(spark, store):
+    bodies = [json.dumps({"a_2025-06-01": '{"a":1}', "b_2025-06-01": "{oops"}), r'{"c_2025-06-01": "\u007b}"}']
+    ingest.ingest_dumps(table(spark, "health_dumps", *[{"body": body} for body in bodies]), store)
+    entries = rows_of(store.read(ingest.DUMP_ENTRIES), "family", "field_names", "payload")
+    assert [(names, json.loads(text)) for _, names, text in entries] == [([], '{"a":1}'), ([], "{oops"), ([], "{}")]

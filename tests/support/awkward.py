@@ -338,12 +338,14 @@ class _Maker(random.Random):
             return self.sparse(trainingPlanId=self.randrange(4), name=self.choice(TEXTS), trainingPlanCategory=category)
 
         if endpoint == "body_battery":
-            return self.several(lambda: self.sparse(charged=self.randrange(90), drained=number))
+            days = [str(self.day()), str(self.day()), "2025-02-30", "2025-6-1"]
+            return self.several(lambda: self.sparse(charged=self.randrange(90), drained=number, date=self.choice(days)))
+        series = self.several(lambda: [self.choice([-1, 0, 1741487399999, 1741487400000]), self.maybe(number, 60)], 5)
         steps = self.choice([0, 4999, 5000, 15000, 15001, 1234567])
         fields = {
             "user_summary": {"totalSteps": steps, "totalKilocalories": number * 20, "totalDistanceMeters": 5 * number},
             "hydration": {"valueInML": self.choice([0, 0.5, 12, 1200.9]), "goalInML": self.choice([0, -1, 2400])},
-            "heart_rates": {"restingHeartRate": number, "maxHeartRate": 180, "heartRateValues": [[1, 60], [2, None]]},
+            "heart_rates": {"restingHeartRate": number, "maxHeartRate": 180, "heartRateValues": series},
             "stress": {"avgStressLevel": self.choice([-1, 31]), "maxStressLevel": number},
             "max_metrics": {"vo2Max": self.choice([40.1, 45])},
             "sleep": {"dailySleepDTO": self.sparse(sleepTimeSeconds=180 * number, deepSleepSeconds=540, sleepScore=77)},
@@ -394,6 +396,7 @@ class _Maker(random.Random):
         return self.sparse(
             chronologicalAge=35,
             fitnessAge=self.choice([35, 32.612, 40.25, self.random()]),
+            achievableFitnessAge=self.choice([30, 36.00005]),
             lastUpdated=self.choice([f"{self.day()}T00:00:00.{self.randrange(2)}", "never", "2025-02-30T00:00:00.0"]),
             components={name: component() for name in self.sample(["rhr", "RHR", "a.b", "", "é", "😀", "～"], 3)},
         )
