@@ -7,7 +7,8 @@ is kept, together with those of its siblings that read as more of the same artic
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,12 +21,15 @@ from pulsemart.llm.texts import measured
 # The share of a paragraph's points that its container, and each further ancestor, receives.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _CHARS_PER_POINT = 50
-_HEADLINE_POINTS = 5
-# How much more the points count in a container that is marked up as content.
+# How much more the points count in a container that is marked up as content, and in the one that the headline opens.
 _CONTENT_FACTOR = 2
-# The share of the best container's score that makes a sibling of another kind part of the article.
+_HEADLINE_FACTOR = 4
+# A sibling of another kind is part of the article if its own paragraphs have so many points, and this share
+# of the best container's.
+_SIBLING_POINTS = 15
 _SIBLING_SHARE = 0.5
-# From this share of link text on, a container is a menu.
+# Below the first share of link text a container is prose, and from the second on it is a menu.
+_PROSE_DENSITY = 0.2
 _MENU_DENSITY = 0.6
 
 _COMMENT_NAMES = frozenset("comment commentlist comments discussion disqus replies responses".split())
@@ -63,12 +67,15 @@ def main_text(html: str) -> str:
     chars = _subtree_sums(elements, ((block.element, block.chars) for block in blocks))
     links = _subtree_sums(elements, ((block.element, block.link_chars) for block in blocks))
     density = {element: links[element] / total for element, total in chars.items()}
-    scores = _container_scores(blocks, density)
+    points = _points(blocks, _ANCESTOR_SHARES)
+    scores = _scores(points, density, _opened_by_headline(blocks))
     best = max(elements, key=lambda element: scores.get(element, 0))
     if not scores.get(best):
         return ""
 
-    kept = _with_siblings(_whole_article(best, chars), scores, density)
+    needed = max(_SIBLING_POINTS, _SIBLING_SHARE * points[best])
+    weighty = {element for element, own in _points(blocks, [1]).items() if own >= needed}
+    kept = _with_siblings(_whole_article(best, chars), weighty, density)
     around_best = set(_lineage(best))
     for element in elements:
         is_menu = element.tag not in PARAGRAPHS and density.get(element, 0) >= _MENU_DENSITY
@@ -91,12 +98,19 @@ def _review_furniture(elements: list[Element], blocks: list[Block]) -> None:
 
     prose = _subtree_sums(elements, ((b.element, b.chars - b.link_chars) for b in blocks if b.element.tag != "h1"))
     mains = _subtree_sums(elements, ((element, 1) for element in elements if element.tag == "main"))
-    signs = _subtree_sums(elements, ((e, 1) for e in elements if e.tag in ("h1", "article")))
+    headlines = _subtree_sums(elements, ((element, 1) for element in elements if element.tag == "h1"))
+    articles = _subtree_sums(elements, ((element, 1) for element in elements if element.tag == "article"))
+    root, under_headline = elements[0], set()
     for element in elements:
+        # An article within the headline's article is, by the standard, a comment on it.
+        element.is_furniture |= element.tag == "article" and element.parent in under_headline and not headlines[element]
+        if element.parent in under_headline or (element.tag == "article" and headlines[element]):
+            under_headline.add(element)
         if element.is_furniture and element.tag in ("article", "div", "form", "section", "table", "td"):
-            holds_article = signs[element] == signs[elements[0]] > 0 and 2 * prose[element] > prose[elements[0]]
-            if mains[element] or (holds_article and element.names.isdisjoint(_COMMENT_NAMES)):
-                element.is_furniture = False
+            has_all_signs = headlines[element] + articles[element] == headlines[root] + articles[root] > 0
+            holds_article = (has_all_signs or element.is_content) and 2 * prose[element] > prose[root]
+            is_comment = element.names & _COMMENT_NAMES or (element.tag == "article" and not has_all_signs)
+            element.is_furniture = not (mains[element] or (holds_article and not is_comment))
 
 
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
@@ -116,18 +130,30 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if block.element not in dropped]
 
 
-def _container_scores(blocks: list[Block], density: dict[Element, float]) -> dict[Element, float]:
+def _points(blocks: list[Block], shares: Sequence[float]) -> Counter[Element]:
     points: Counter[Element] = Counter()
     for block in blocks:
-        earned = sum(map(block.text.count, ",，、")) + block.chars / _CHARS_PER_POINT
-        earned += _HEADLINE_POINTS if block.element.tag == "h1" else block.element.tag == "p"
-        containers = (element for element in _lineage(block.element) if element.tag not in TEXT_STRUCTURE)
-        for share, container in zip(_ANCESTOR_SHARES, containers):
+        earned = (block.element.tag == "p") + sum(map(block.text.count, ",，、")) + block.chars / _CHARS_PER_POINT
+        for share, container in zip(shares, _containers(block)):
             points[container] += share * earned * (1 - block.link_chars / block.chars)
-    return {
-        container: total * (1 - density[container]) * (_CONTENT_FACTOR if container.is_content else 1)
-        for container, total in points.items()
-    }
+    return points
+
+
+def _scores(points: Counter[Element], density: dict[Element, float], opened: set[Element]) -> dict[Element, float]:
+    def factor(container: Element) -> int:
+        return (_CONTENT_FACTOR if container.is_content else 1) * (_HEADLINE_FACTOR if container in opened else 1)
+
+    return {container: total * (1 - density[container]) * factor(container) for container, total in points.items()}
+
+
+def _opened_by_headline(blocks: list[Block]) -> set[Element]:
+    """The containers of the blocks that follow a headline. A linked one is the name of the site or a teaser."""
+    following = (block for before, block in pairwise(blocks) if before.element.tag == "h1" and not before.link_chars)
+    return {next(_containers(block)) for block in following}
+
+
+def _containers(block: Block) -> Iterator[Element]:
+    return (element for element in _lineage(block.element) if element.tag not in TEXT_STRUCTURE)
 
 
 def _whole_article(best: Element, chars: Counter[Element]) -> Element:
@@ -139,16 +165,16 @@ def _whole_article(best: Element, chars: Counter[Element]) -> Element:
     return best
 
 
-def _with_siblings(top: Element, scores: dict[Element, float], density: dict[Element, float]) -> set[Element]:
+def _with_siblings(top: Element, weighty: set[Element], density: dict[Element, float]) -> set[Element]:
     """``article`` and ``main`` say where they end; any other container may go on in its siblings."""
     if top.tag in ("article", "main"):
         return {top}
-    needed = _SIBLING_SHARE * max(scores.values())
 
     def goes_on(sibling: Element) -> bool:
         is_alike = (sibling.tag, sibling.classes, sibling.names) == (top.tag, top.classes, top.names)
         is_section = is_alike and (top.tag == "section" or bool(top.classes))
-        return sibling.tag in TEXT_STRUCTURE or is_section or scores.get(sibling, 0) >= needed
+        is_prose = sibling in weighty and density[sibling] < _PROSE_DENSITY
+        return sibling.tag in TEXT_STRUCTURE or is_section or is_prose or (sibling.is_content and top.is_content)
 
     siblings = (element for element, links in density.items() if element.parent is top.parent and links < _MENU_DENSITY)
     return {top, *filter(goes_on, siblings)}

@@ -1,7 +1,7 @@
 """A forgiving reading of HTML as a tree of elements and a list of text blocks, with page furniture marked."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -78,6 +78,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     # Python refuses to convert thousands of digits, and none of them would name a character.
     builder.feed(re.sub(r"&#\d{100,};?", "�", html))
     builder.close()
+    _name_paragraphs(builder.elements, builder.blocks)
     return builder.elements, builder.blocks
 
 
@@ -166,17 +167,31 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _name_paragraphs(elements: list[Element], blocks: list[Block]) -> None:
+    """Call ``p`` the divisions that are used as such: those that hold a single block, like two of their siblings."""
+    wrappers = {element.parent for element in elements if element.tag in _BLOCK_TAGS}
+    alike = defaultdict(list)
+    for element, n_blocks in Counter(block.element for block in blocks).items():
+        if element.tag == "div" and n_blocks == 1 and element not in wrappers:
+            alike[element.parent, element.classes].append(element)
+    for siblings in alike.values():
+        for element in siblings if len(siblings) > 2 else ():
+            element.tag = "p"
+
+
 def _described(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     element = Element(tag, parent, attributes.get("class", ""))
     element.is_unread = parent.is_unread or tag in _UNREAD_TAGS
     element.is_furniture, element.is_content = tag in _FURNITURE_TAGS, tag in ("article", "main")
     if attributes and tag not in ("html", "body", "main"):
         labels = _MODIFIER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")))
-        element.names = frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels))
+        names = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)} for label in labels.split()]
+        element.names = frozenset().union(*names)
         role = attributes.get("role", "").lower()
         is_named_furniture = tag not in HEADINGS and not element.names.isdisjoint(_FURNITURE_WORDS)
+        is_named_content = any(words & _CONTENT_WORDS and not words & _FURNITURE_WORDS for words in names)
         element.is_furniture |= role in _FURNITURE_ROLES or is_named_furniture
-        element.is_content |= role in ("article", "main") or not element.names.isdisjoint(_CONTENT_WORDS)
+        element.is_content |= role in ("article", "main") or is_named_content
         element.is_unread |= (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"

@@ -21,6 +21,10 @@ LAYOUTS = {
     f'<div id="sideBar"><p>{OTHER}</div><div class="comments">{REMARKS}</div>',
     "no hints": f'<div class="x1">{LINKS}</div><div class="x2">{ARTICLE}</div><div class="x3"><p>{OTHER}</div>',
     "comments under a heading": f"<div>{ARTICLE}</div><section><h3>9 Comments</h3>{REMARKS}</section>",
+    "longer comments without hints": f'<div class="x1">{ARTICLE}</div><div class="x2">{REMARKS}</div>',
+    "comments as inner articles": f"<article>{ARTICLE}<article><p>{prose(9, 400)}</article></article>",
+    "divisions as paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1><div>{A}</div><div>{B}</div><div>{C}</div></div>",
+    "body with a misleading class": f'<div><h1>Title</h1><div class="post-body ad-supported"><p>{A}<p>{B}<p>{C}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{OTHER}</table>",
     "split by an advert": f'<div><div class="part"><h1>Title</h1><p>{A}<p>{B}</div><div class="ad">{OTHER}</div>'
     f'<div class="part"><p>{C}</div></div>',
@@ -28,8 +32,10 @@ LAYOUTS = {
     f"<div><blockquote>{C}</blockquote></div><footer>{OTHER}</footer></article>",
     "headline apart": f"<div><div><h1>Title</h1></div></div><div><div><p>{A}<p>{B}<p>{C}</div><div>{LINKS}</div></div>",
     "furniture inside": f"<article><h1>Title</h1><p>{A}<span class='ad'><b>Buy</b></span></p><form><p>{OTHER}</form>"
-    f"<p hidden>{OTHER}<p>{B}<script>x = '</p>'</script></p><div>{LINKS}</div><p>{C}</p><style>p {{}}</style></article>",
-    "all in a form": f'<form><div class="page sidebar-left"><div>{ARTICLE}</div><div class="sidebar">{OTHER}</div></div>',
+    f"<p hidden>{OTHER}<p>{B}<script>x = '</p>'</script></p>"
+    f"<div>{LINKS}</div><p>{C}</p><style>p {{}}</style></article>",
+    "all in a form": f'<form><div class="page sidebar-left"><div>{ARTICLE}</div>'
+    f'<div class="sidebar">{OTHER}</div></div>',
     "line breaks": f"<div>{LINKS}</div><div><b>Title</b><br><br>{A}<br>\n<br>{B}<br/><br/>{C}</div>",
     "cut off": f"<![bogus]><div><h1>Title</h1><p><b>{A}<br><p><i>{B}</span><p>{C}<a hre",
     "very deep": "<div>" * 5_000 + ARTICLE,
@@ -42,8 +48,15 @@ def test_the_article_is_found(layout):
     assert main_text(page).split("\n") == ["Title", A, B, C]
 
 
+def test_a_weighty_sibling_of_another_kind_is_kept_and_a_slight_one_is_not():
+    more = prose(7, 110)
+    page = f'<div class="x1">{ARTICLE}</div><div class="x2"><p>{more}</div><div class="x3"><p>{OTHER}</div>'
+    assert main_text(page).split("\n") == ["Title", A, B, C, more]
+
+
 def test_references_white_space_and_inline_markup():
-    page = """<article><p>  Fish &amp; chips,\n\t&lt;b&gt; caf&eacute;&#33; un<em>usual</em> <a href="/">link</a><br>next
+    page = """<article><p>  Fish &amp; chips,\n\t&lt;b&gt; caf&eacute;&#33; un<em>usual</em>
+        <a href="/">link</a><br>next
         <ul><li>one<li> two </ul><!-- <p>gone</p> --><pre>a\n  b</pre><p> </p><p>&amp;amp; &#x1F642;</article>"""
     assert main_text(page) == "Fish & chips, <b> café! unusual link next\none\ntwo\na b\n&amp; 🙂"
 
