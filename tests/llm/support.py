@@ -37,7 +37,7 @@ ODD_DOCUMENTS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "one"),
     (5, "Two  WORDS\n"),
-    (6, "Ünïcode ÉTÉ joined 日本語 の 文 🙂 end\x00of text 　 wide"),
+    (6, "Ünïcode ÉTÉ\xa0joined 日本語 の 文 🙂 end\x00of text \u3000 wide"),
     (7, prose(7, 30_000)),
     (8, prose(8, 80)),
     (9, prose(8, 80)),

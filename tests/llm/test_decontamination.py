@@ -39,7 +39,8 @@ DOCUMENTS = ODD_DOCUMENTS + [
     (306, " ".join(QUESTION.split()[:7]) + " " + prose(5, 80)),
     (307, " ; ".join(f"{a} {b} filler" for a, b in zip(QUESTION.split(), QUESTION.split()[1:]))),
 ]
-LEAKS = [(doc_id, 1) for doc_id in (*range(100, 240, 7), 300, 301, 302, 303)] + [(304, 2), (305, 3), (305, 3), (None, None)]
+LEAKS = [(doc_id, 1) for doc_id in (*range(100, 240, 7), 300, 301, 302, 303)]
+LEAKS += [(304, 2), (305, 3), (305, 3), (None, None)]
 
 
 @pytest.mark.parametrize("block_postings", [1, 4, 64])
@@ -70,7 +71,8 @@ def test_weights_are_bm25_as_a_share_of_the_entrys_own_score(spark):
     counts = [Counter(zip(text.split(), text.split()[1:])) for text in texts]
     expected = []
     for item, own in enumerate(counts):
-        idfs = [math.log(1 + (3.5 - df) / (df + 0.5)) for df in (sum(term in other for other in counts) for term in own)]
+        frequencies = [sum(term in other for other in counts) for term in own]
+        idfs = [math.log(1 + (3.5 - frequency) / (frequency + 0.5)) for frequency in frequencies]
         scores = [idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * own.total() / 4)) for idf, tf in zip(idfs, own.values())]
         expected += [(item, score / sum(scores)) for score in scores]
     assert_same_rows(leaks.bm25_postings(items).select("item", "weight"), expected)

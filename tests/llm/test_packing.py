@@ -47,7 +47,8 @@ def assert_gapless(placed, capacity):
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
     draw = random.Random(0)
-    parts = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x85", "a", "Word", "'s", "é", "7", "—", "。", "日", "🙂"]
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2009", "\u3000", "\x85"]
+    parts += ["a", "Word", "'s", "é", "7", "—", "。", "日", "🙂"]
     texts = ["".join(draw.choices([*parts, "<|endoftext|>"], k=draw.randrange(12))) for _ in range(3_000)]
     found = WordCachingTokenizer(tokenizer_file(name).read_text()).encode(pa.array(texts, pa.large_string()))
     expected = Tokenizer.from_file(str(tokenizer_file(name))).encode_batch(texts, add_special_tokens=False)
@@ -108,6 +109,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_samples_need_hardly_more_sequences_than_their_tokens_fill(spark, samples):
     placed = queries.packed_pieces(spark, str(samples / "sf0.01")).toArrow()
-    expected = [piece[:5] for piece in plain_pieces(sample_rows(samples / "sf0.01", "documents", "doc_id", "text"), 1024)]
+    rows = sample_rows(samples / "sf0.01", "documents", "doc_id", "text")
+    expected = [piece[:5] for piece in plain_pieces(rows, 1024)]
     assert_same_rows(placed.select(PIECE_COLUMNS), expected)
     assert assert_gapless(placed, 1024) <= 1.01 * sum(piece[3] for piece in expected) / 1024

@@ -39,7 +39,8 @@ def test_a_mark_counts_anywhere_in_a_long_text():
 
 def test_odd_rows_and_labels(spark):
     documents = with_extras(frame(spark, ODD_DOCUMENTS), "score", "predicted", "quality", "id")
-    labels = frame(spark, [(1, 0), (2, 0), (4, None), (None, 1), (8, 1), (8, 1), (9, 1), (9, 0), (5, 7), (99, 0)], LABELS)
+    odd_labels = [(1, 0), (2, 0), (4, None), (None, 1), (8, 1), (8, 1), (9, 1), (9, 0), (5, 7), (99, 0)]
+    labels = frame(spark, odd_labels, LABELS)
     network = quality_classifier.train_classifier(documents, with_extras(labels, "text"), training=Training(steps=30))
     scored = tuples(quality_classifier.score_quality(documents, network).select("text", "score", "predicted"))
     assert len(scored) == len(ODD_DOCUMENTS)

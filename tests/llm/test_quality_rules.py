@@ -41,7 +41,8 @@ def base_measurements(doc_id, text):
 
 
 def test_measurements_of_odd_rows_equal_a_plain_count(spark):
-    rows = ODD_DOCUMENTS + [(20, "a b"), (21, "c a b c"), (22, "a a a a"), (23, "x\n \nx\n \nx \n<#>\nx\r"), (24, "a b")]
+    rows = ODD_DOCUMENTS + [(20, "a b"), (21, "c a b c"), (22, "a a a a")]
+    rows += [(23, "x\n \nx\n \nx \n<#>\nx\r"), (24, "a b")]
     ledger = rules.rule_ledger(with_extras(frame(spark, rows), "N_WORDS", "failure_bits", "_fields"))
     assert_same_rows(ledger.select(*BASE_COLUMNS), [base_measurements(*row) for row in rows])
     assert tuples(ledger.select("_fields").distinct()) == [("extra",)]
@@ -89,7 +90,9 @@ def test_the_samples_are_measured_exactly_and_judged_as_labelled(spark, samples)
     folder = samples / "sf0.01"
     ledger = queries.quality_ledger(spark, str(folder)).toArrow()
     expected = [base_measurements(*row) for row in sample_rows(folder, "documents", "doc_id", "text")]
-    assert_same_rows(ledger.select([*BASE_COLUMNS, "base_failed"]), [(*m, m[1] < 50 or 2 * m[5] > m[1]) for m in expected])
+    expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected]
+    assert_same_rows(ledger.select([*BASE_COLUMNS, "base_failed"]), expected)
+    labels = sample_rows(folder, "labels", "doc_id", "quality")
     verdicts = {doc_id: kept for doc_id, n, kept in tuples(ledger.select(["doc_id", "n_words", "kept"])) if n >= 50}
-    judged = Counter((label, verdicts.get(doc_id)) for doc_id, label in sample_rows(folder, "labels", "doc_id", "quality"))
+    judged = Counter((label, verdicts.get(doc_id)) for doc_id, label in labels)
     assert judged[1, False] <= 0.02 * judged[1, True] and judged[0, True] <= 0.05 * judged[0, False]

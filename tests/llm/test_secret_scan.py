@@ -17,12 +17,13 @@ from tests.support.compare import assert_same_rows, tuples
 
 ALPHANUMERIC = string.ascii_letters + string.digits
 CREDENTIALS = "format string, credential string"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX = "0123456789abcdef" * 2
 
 
 def plain_spans(text):
     patterns = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("assign", ASSIGNMENT, 2, 8),
         ("access", r"AKIA[A-Z0-9]+", 0, 16),
         ("hex", r"[0-9a-f]+", 0, 32),
     ]
@@ -52,7 +53,8 @@ def test_a_prefix_stays_a_chain_and_a_body_becomes_a_loop():
 def test_patterns_on_odd_rows(spark):
     rows = ODD_DOCUMENTS + [
         (20, f"🙂 é API_KEY' : '{HEX}' then {HEX[:31]} and {HEX}{HEX}."),
-        (21, "token=secret: longenough Password = short paſſword=notascii1 apikey=AKIA0000000000TEST AKIA00000000000"),
+        (21, "token=secret: longenough Password = short paſſword=notascii1"),
+        (21, "apikey=AKIA0000000000TEST AKIA00000000000"),
         (22, f"{prose(1, 30_000)} passwd:12345678"),
     ]
     documents = with_extras(frame(spark, rows), "secrets", "_fields", "scan")
@@ -60,7 +62,7 @@ def test_patterns_on_odd_rows(spark):
     found = secret_scan.scan_secrets(documents, grammars).select("doc_id", "secrets").collect()
     expected = [(doc_id, plain_spans(text)) for doc_id, text in rows]
     assert_same_rows([(doc_id, [secret[:3] for secret in secrets]) for doc_id, secrets in found], expected)
-    assert [len(spans) for _, spans in expected[-3:]] == [3, 2, 1]
+    assert [len(spans) for _, spans in expected[-4:]] == [3, 0, 2, 1]
 
 
 def test_learned_formats_find_new_tokens_and_leave_ordinary_ones(spark):

@@ -84,7 +84,7 @@ def test_random_histories_with_a_hot_host(spark, period_entries):
         for name, pattern, action, since, until in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4])):
             if since <= time and f".{host}".endswith(f".{pattern[0]}") and f"{path}/".startswith(f"{pattern[1]}/"):
                 latest[name, pattern] = action if time < until else "remove"
-        active = [(*map(len, p), action, name, "".join(p)) for (name, p), action in latest.items() if action != "remove"]
+        active = [(*map(len, p), last, name, "".join(p)) for (name, p), last in latest.items() if last != "remove"]
         return max(active)[2:] if active else (None, None, None)
 
     judged = filter_captures(
