@@ -5,7 +5,9 @@ on single rows: removing copies, joining, and running totals. A sample tells whi
 All other keys then take the plain plan with its single shuffle, and only the hot ones are split.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -25,6 +27,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 20
 # Salts reach their tasks by hash, so it takes several each to even the load out.
 _SALTS_PER_TASK = 4
 
+_assumed: ContextVar[Mapping[str, "HotKeys"]] = ContextVar("assumed hot keys")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -42,6 +46,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, column: str, row_id: Column | str) -> Self:
         """Count a sample of two columns. ``row_id`` is equal only in copies within a key; neither may be null."""
+        if known := _assumed.get({}).get(column):
+            return known
         floor, tasks = _hot_key_floor(rows), task_count(rows)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
         largest = (
@@ -60,6 +66,15 @@ class HotKeys:
         sizes = {group.key: group.size for group in hot if group.row_id is None}
         return cls(column, sizes, has_hot_copies=len(hot) > len(sizes), task_share=task_share)
 
+    @contextmanager
+    def assumed(self) -> Iterator[None]:
+        """Let all operators called in this block take these hot keys for their column instead of sampling again."""
+        before = _assumed.set({**_assumed.get({}), self.column: self})
+        try:
+            yield
+        finally:
+            _assumed.reset(before)
+
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the hot values."""
         return F.col(self.column).isin(*self.sizes)

@@ -94,3 +94,11 @@ def test_only_counted_small_lookups_are_broadcast(rows, monkeypatch):
     assert skew.broadcast_if_small(rows) is not rows
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2999)
     assert skew.broadcast_if_small(rows) is rows
+
+
+def test_assumed_hot_keys_save_the_sample(spark):
+    unreadable = spark.range(1).selectExpr("bigint(raise_error('made to fail')) AS key", "id")
+    known = HotKeys("key", {7: 5_000.0})
+    with known.assumed():
+        assert HotKeys.find(unreadable, "key", "id") is known
+    assert HotKeys.find(spark.range(1).selectExpr("id AS key", "id"), "key", "id").sizes == {}
