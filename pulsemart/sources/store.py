@@ -30,6 +30,8 @@ WRITE_ID = "write_id"
 
 # A table is rewritten in one piece once it has had more upserts than this.
 MAX_PENDING_UPSERTS = 10
+# So many appends to a plain table become one folder, so many of those become one again, and so on.
+MERGED_AT_ONCE = 16
 
 
 class _Table(NamedTuple):
@@ -44,6 +46,7 @@ class _Table(NamedTuple):
     key: Sequence[str] = ()
     upserts: Sequence[str] = ()
     restarts: Mapping[str, str] | None = None
+    deliveries: int = 1
 
 
 class Snapshot:
@@ -120,9 +123,14 @@ class Commit(Snapshot):
         """Add ``rows`` to the table. ``partition_by`` applies if it does not exist yet."""
         if name not in self:
             return self.replace(name, rows, partition_by)
-        if StructType.fromJson(self._tables[name].schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"The columns of table {name} differ from {rows.schema.simpleString()}")
-        return self._add(name, self._tables[name], rows)
+        added = self._extend(name, rows)
+        table = self._tables[name]
+        unmerged = 1 if table.upserts or table.partition_by else table.deliveries
+        while unmerged % MERGED_AT_ONCE == 0:
+            newest = self._own_columns(name, self._scan(name, table.writes[-MERGED_AT_ONCE:]))
+            self._add(name, table._replace(writes=table.writes[:-MERGED_AT_ONCE]), newest)
+            table, unmerged = self._tables[name], unmerged // MERGED_AT_ONCE
+        return added
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add those of ``rows`` whose key is not in the table yet."""
@@ -153,7 +161,7 @@ class Commit(Snapshot):
         if list(self._tables[name].key or key) != list(key):
             raise ValueError(f"Table {name} is keyed by {self._tables[name].key}, not {key}")
         upsert = None if replaced is None else self._write(name, self._tables[name], replaced.select(*key), "keys")
-        changes = self.append(name, rows)
+        changes = self._extend(name, rows)
         table = self._tables[name]
         self._tables[name] = table._replace(key=key, upserts=[*table.upserts, upsert or table.writes[-1]])
         if len(table.upserts) >= MAX_PENDING_UPSERTS:
@@ -176,6 +184,12 @@ class Commit(Snapshot):
         tables = {name: table._asdict() for name, table in self._tables.items()}
         return {"tables": tables, "files": self._files, "notes": self.notes}
 
+    def _extend(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._tables[name]
+        if StructType.fromJson(table.schema).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"The columns of table {name} differ from {rows.schema.simpleString()}")
+        return self._add(name, table._replace(deliveries=table.deliveries + 1), rows)
+
     def _add(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
         write = self._write(name, table, rows, "rows")
         self._tables[name] = table._replace(writes=[*table.writes, write])

@@ -99,3 +99,17 @@ def test_old_manifests_may_be_archived(store):
 
 def test_scratch_folders_lie_in_the_checkpoint_folder_of_the_session(spark):
     assert fresh_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_many_appends_leave_few_folders_and_can_still_be_updated(spark, store, monkeypatch):
+    monkeypatch.setattr("pulsemart.sources.store.MERGED_AT_ONCE", 2)
+
+    def row(key: int, value: str):
+        return spark.range(key, key + 1, numPartitions=1).selectExpr("id", f"'{value}' AS value")
+
+    with store.commit() as commit:
+        for key in range(7):
+            assert rows_of(commit.append("log", row(key, "old"))) == [(key, "old")]
+        assert len({file.rpartition("/")[0] for file in commit.read("log").inputFiles()}) == 3
+        commit.upsert("log", row(6, "new"), ["id"])
+    assert rows_of(store.read("log")) == [*[(key, "old") for key in range(6)], (6, "new")]
