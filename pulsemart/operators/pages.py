@@ -48,17 +48,26 @@ def newest_versions(items: DataFrame, *columns: str) -> DataFrame:
     return newest(usable, ["activity_id"], VERSION_ORDER).drop("page_id", "place")
 
 
-def fetch_history(items: DataFrame, *columns: str) -> DataFrame:
-    """Each activity's newest version with when and how often it was fetched, from the items of distinct pages."""
-    usable = items.where(F.col("problem").isNull())
-    return newest(
-        usable.select("activity_id", "user_id", *columns, *VERSION_ORDER, "is_first_on_page"),
-        ["activity_id"],
-        VERSION_ORDER,
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-        F.count_if("is_first_on_page").alias("page_count"),
-    ).drop(*VERSION_ORDER, "is_first_on_page")
+def page_sightings(items: DataFrame, *columns: str) -> DataFrame:
+    """Every usable item as the history of a single fetch, with ``columns`` and its place in the ``VERSION_ORDER``."""
+    return items.where(F.col("problem").isNull()).select(
+        "activity_id",
+        "user_id",
+        *columns,
+        *VERSION_ORDER,
+        *[F.col("fetched_at").alias(f"{end}_fetched_at") for end in ("first", "last")],
+        F.col("is_first_on_page").cast("bigint").alias("page_count"),
+    )
+
+
+def fetch_history(histories: DataFrame) -> DataFrame:
+    """Each activity's newest version with when and how often it was fetched, from histories of different pages."""
+    totals = {"first_fetched_at": F.min, "last_fetched_at": F.max, "page_count": F.sum}
+    version = F.max_by(F.struct(*histories.drop("activity_id", *totals).columns), F.struct(*VERSION_ORDER))
+    merged = histories.groupBy("activity_id").agg(
+        version.alias("version"), *[aggregate(name).alias(name) for name, aggregate in totals.items()]
+    )
+    return merged.select("activity_id", "version.*", *totals)
 
 
 def fetched_versions(pages: DataFrame, stored_columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ By default these are one batch. With ``files_per_batch``, a long backlog is comm
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemart.operators.pages import VERSION_ORDER
 from pulsemart.plans.defaults import output_store
 from pulsemart.sources.tables import stream_table
 from pulsemart.streaming import closed_weeks, feeds, goals, landing
@@ -67,7 +68,7 @@ def stream_activity_store(
     """
     store = output_store(spark, out_dir)
     feeds.maintain_activities(stream_table(spark, data_dir, "activity_pages", files_per_batch), store)
-    return store.read(feeds.ACTIVITY_STORE)
+    return store.read(feeds.ACTIVITY_STORE).drop(*VERSION_ORDER)
 
 
 def stream_latest_metrics(

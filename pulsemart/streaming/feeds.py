@@ -1,7 +1,7 @@
 """Tables kept current from the streams of pages, daily rows and calls, which may arrive in any order.
 
 None of them may drop a row for being late, so none has a watermark. Their state grows with the
-number of ids seen, which is why the recommended settings keep it in RocksDB.
+number of ids seen, which is why it lies in tables or, with the recommended settings, in RocksDB.
 """
 
 from functools import partial
@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from pulsemart.operators.calls import hourly_failures
 from pulsemart.operators.metrics import KPI_METRICS, Metrics
-from pulsemart.operators.pages import fetch_history, page_items
+from pulsemart.operators.pages import fetch_history, page_items, page_sightings
 from pulsemart.operators.series import latest_two, newest_values
+from pulsemart.sources.folders import written
 from pulsemart.sources.store import Commit, Store
 from pulsemart.streaming.copies import without_copies
 from pulsemart.streaming.runner import keep_current, run_stream
 
 ACTIVITY_STORE, LATEST_METRICS, CALL_MONITOR = "streamed_activities", "latest_metrics", "call_monitor"
+SEEN_PAGES = "seen_pages"
 
 _METRIC_KEY = ["user_id", "metric"]
 
 
 def maintain_activities(pages: DataFrame, store: Store) -> None:
     """Keep the newest version of every activity; an older one that arrives later never replaces it."""
-    items = page_items(without_copies(pages, "page_id"))
-    activities = fetch_history(items, "activity_name", "activity_type", "duration_min")
-    keep_current(activities, store, ACTIVITY_STORE, ["activity_id"])
+    run_stream(pages, store, ACTIVITY_STORE, _merge_pages)
 
 
 def monitor_calls(calls: DataFrame, store: Store) -> None:
@@ -41,6 +41,16 @@ def track_latest_metrics(daily: DataFrame, store: Store, metrics: Metrics = KPI_
     run_stream(measured, store, LATEST_METRICS, partial(_merge_latest, metrics=metrics))
 
 
+def _merge_pages(batch: DataFrame, commit: Commit) -> None:
+    """Pages are parsed where they are read, so only a few fields of each activity are shuffled, and no body."""
+    sightings = page_sightings(page_items(batch), "activity_name", "activity_type", "duration_min").distinct()
+    unseen = written(commit.not_in(SEEN_PAGES, sightings, ["page_id"]), "sightings")
+    commit.append(SEEN_PAGES, unseen.select("page_id").distinct())
+    if ACTIVITY_STORE in commit:
+        unseen = unseen.unionByName(commit.read(ACTIVITY_STORE).join(unseen, "activity_id", "left_semi"))
+    commit.upsert(ACTIVITY_STORE, fetch_history(unseen), ["activity_id"])
+
+
 def _merge_latest(batch: DataFrame, commit: Commit, metrics: Metrics) -> None:
     values = newest_values(batch, 2, metrics)
     if LATEST_METRICS in commit:
