@@ -25,6 +25,8 @@ CAPACITY = 1_024
 END_ID = 2
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# The longer a slice of texts, the smaller the share of its words that are distinct.
+_TOKENISED_AT_ONCE = 6 << 20
 # Pieces are numbered in about so many slices, plus one per length, none of them needlessly small.
 _SLICES = 50_000
 _MIN_SLICE_ROWS = 128
@@ -53,7 +55,7 @@ def cut_pieces(
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     cut = partial(_cut, WordCachingTokenizer(path.read_text(encoding="utf-8")), capacity, end_id)
     fields = "pieces array<struct<piece: int, start: bigint, length: bigint, token_ids: binary>>"
-    nested = documents.select(F.col(id_column).alias("id"), measured(text_column, cut, fields).alias("cut"))
+    nested = documents.select(id_column, measured(text_column, cut, fields, _TOKENISED_AT_ONCE)).toDF("id", "cut")
     return nested.select("id", F.inline("cut.pieces")).select(
         F.col("id").alias(id_column), "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "token_ids"
     )

@@ -23,14 +23,16 @@ def valid_text(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def measured(column: Column | str, measure: Callable[[pa.Array], Mapping], fields: str) -> Column:
+def measured(
+    column: Column | str, measure: Callable[[pa.Array], Mapping], fields: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A struct of ``fields`` for every text. ``measure`` gets a slice of texts and returns one sequence per field."""
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
     def measure_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.RecordBatch.from_pydict(measure(part), schema).to_struct_array() for part in slices(texts)]
-        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
+        parts = [pa.RecordBatch.from_pydict(measure(part), schema) for part in slices(texts, slice_bytes)]
+        return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(schema)).combine_chunks()
 
     # The mark keeps the optimizer from copying the call into every filter that reads its result.
     return F.arrow_udf(measure_texts, struct).asNondeterministic()(valid_text(column))

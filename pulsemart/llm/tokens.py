@@ -1,21 +1,23 @@
 """Token ids from a ``tokenizers`` file, encoding every distinct word of a task only once where that is exact."""
 
 import json
-from array import array
+import os
 from functools import cached_property
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pulsemart.llm.texts import as_strings, text_bytes
+from pulsemart.llm.texts import as_strings, bounds_of, text_bytes
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 1_000_000
-_MAX_REMEMBERED_CHARS = 32
-_ENCODED_AT_ONCE = 2_048
+_MAX_REMEMBERED_BYTES = 32 << 20
+# New words are encoded joined into texts of so many, which costs half as much as one by one.
+_WORDS_PER_TEXT = 128
+_TEXTS_AT_ONCE = 64
 
 
 class WordCachingTokenizer:
@@ -24,57 +26,82 @@ class WordCachingTokenizer:
     def __init__(self, definition: str):
         self._definition = definition
         self._cuts_at_spaces = _never_merges_across_words(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text in a slice, as little-endian unsigned 32-bit integers."""
+        if not self._cuts_at_spaces:
+            return [self._encode_all([text]).tobytes() for text in texts.to_pylist()]
         data, bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            is_cut[1:-1] = (data[1:] == 0x20) & _ends_visible_character(data)[:-1]
+        is_cut = _word_boundaries(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-
         words = as_strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
-        ids, id_bounds = text_bytes(encoded.take(words.indices))
+        ids, id_bounds = text_bytes(self._ids_of(words.dictionary).take(words.indices))
         return [part.tobytes() for part in np.split(ids, id_bounds[np.searchsorted(cuts, bounds[1:-1])])]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, and the model's own cache would see no word twice but outlive the task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._cuts_at_spaces:
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._remembered.get, words))
-        for places in batched([place for place, known in enumerate(ids) if known is None], _ENCODED_AT_ONCE):
-            new = [words[place] for place in places]
-            has_room = len(self._remembered) < _MAX_REMEMBERED_WORDS
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(word) <= _MAX_REMEMBERED_CHARS:
-                    self._remembered[word] = ids[place]
-        return ids
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text that each id stands for. A byte-level vocabulary spells a byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        place = pc.index_in(words, self._known_words)
+        is_new = place.is_null()
+        new_words = words.filter(is_new)
+        new_places = pa.array(np.arange(len(new_words), dtype=np.int32) + len(self._known_words))
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_ids.nbytes < _MAX_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
+        return all_ids.take(pc.replace_with_mask(place, is_new, new_places))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, bounds = text_bytes(words)
+        stays_apart = ~_word_boundaries(data)[bounds]
+        stays_apart[::_WORDS_PER_TEXT] = True
+        ids = self._encode_all(as_strings(data, bounds[stays_apart]).to_pylist())
+        offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds) * ID_BYTES
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _encode_all(self, texts: list[str]) -> np.ndarray:
+        encode = self._tokenizer.encode_batch_fast
+        batches = (encode(some, add_special_tokens=False) for some in batched(texts, _TEXTS_AT_ONCE))
+        return np.fromiter(chain.from_iterable(encoding.ids for batch in batches for encoding in batch), "<u4")
 
 
 def _never_merges_across_words(definition: dict) -> bool:
     """Whether a new token starts at every space that follows a visible character, as in plain byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     return (
-        definition.get("normalizer") is None
+        definition["model"].get("type", "BPE") == "BPE"
+        and definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or " " in token["content"] for token in definition.get("added_tokens", []))
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     )
 
 
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """Bytes that cannot end white space. Beyond ASCII, all of that is written with the lead bytes C2 and E1 to E3."""
-    visible = data > 0x20
-    visible[1:] &= data[:-1] != 0xC2
-    visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    return visible
+def _word_boundaries(data: np.ndarray) -> np.ndarray:
+    """The offsets, up to the length, at which a space follows a character that cannot be white space.
+
+    Beyond ASCII, all white space is written with the lead bytes C2 and E1 to E3.
+    """
+    is_boundary = np.zeros(len(data) + 1, bool)
+    is_boundary[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
+    is_boundary[2:-1] &= data[:-2] != 0xC2
+    is_boundary[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    return is_boundary
