@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.frames import salted_lookup, staged
 
-# Keeping an order for some rounds finishes stars and cliques; changing it shortens chains by a constant factor.
-_ROUNDS_PER_ORDER = 3
+# Keeping an order for some steps finishes stars and cliques; changing it shortens chains by a constant factor.
+_STEPS_PER_ORDER = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``links`` (a, b: bigint, not null) as (node, component).
 
     The label is a node of the component. Nodes that are linked only to themselves are left out.
-    Every round merges each node into its first neighbour and writes the links that remain, so the
-    rounds grow with the logarithm of the largest component and a lost executor repeats only one.
+    Every step merges each node into its first neighbour and writes the links that remain, so the
+    steps grow with the logarithm of the largest component and a lost executor repeats only one.
     """
     merges: list[DataFrame] = []
     links = staged(_between_different_nodes(links), "links")
     while not links.isEmpty():
-        merges.append(staged(_first_neighbours(links, len(merges) // _ROUNDS_PER_ORDER), "merges"))
+        merges.append(staged(_first_neighbours(links, len(merges) // _STEPS_PER_ORDER), "merges"))
         links = staged(_between_different_nodes(_contracted(links, merges[-1])), "links")
     if not merges:
         return links.toDF("node", "component")
