@@ -58,8 +58,8 @@ def load_runs(
         candidates = candidates.join(files.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
     if tables is not None:
         candidates = candidates.where(F.col("table_name").isin(list(tables)))
-    loads = load_files(commit, files, candidates, declared)
-    return _report(commit.append(LEDGER, run_outcomes(inventory)), loads)
+    loads, entries = load_files(commit, files, candidates, declared), run_outcomes(inventory)
+    return side_by_side(commit.spark, [partial(_report, entries, loads), partial(commit.append, LEDGER, entries)])[0]
 
 
 def load_exports(

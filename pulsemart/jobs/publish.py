@@ -16,6 +16,7 @@ from pulsemart.operators.documents import (
     DOCUMENT_SCHEMA,
     HEALTH_KPIS,
     KINDS,
+    KPI_DASHBOARD,
     WEEK_HISTORY,
     WEEK_PROGRESS,
     DocumentKind,
@@ -26,20 +27,34 @@ from pulsemart.session import side_by_side
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Commit, Snapshot, Store
 
+# The three views that the dashboard is built on: KPIs, this week's goals and the goal history.
+MAIN_VIEWS = (HEALTH_KPIS, WEEK_PROGRESS, WEEK_HISTORY)
 DOC_IDS = tuple(kind.doc_id for kind in KINDS)
 
 Views = Mapping[DocumentKind, DataFrame]
 
 
-def dashboard_views(
-    accounts: DataFrame, daily: DataFrame, activities: DataFrame, as_of: date, dates_may_conflict: bool = False
-) -> Views:
-    """The three views that the dashboard is built on: KPIs, this week's goals and the goal history."""
-    return {
-        HEALTH_KPIS: kpis.period_compare(daily, Periods(as_of), dates_may_conflict=dates_may_conflict),
-        WEEK_PROGRESS: goals.week_progress(accounts, activities, as_of),
-        WEEK_HISTORY: goals.week_history(activities),
-    }
+def dashboard_view(
+    kind: DocumentKind,
+    accounts: DataFrame,
+    daily: DataFrame,
+    activities: DataFrame,
+    as_of: date,
+    dates_may_conflict: bool = False,
+) -> DataFrame:
+    """The rows behind one kind of document."""
+    if kind is WEEK_PROGRESS:
+        return goals.week_progress(accounts, activities, as_of)
+    if kind is WEEK_HISTORY:
+        return goals.week_history(activities)
+    figures = {HEALTH_KPIS: kpis.period_compare, KPI_DASHBOARD: kpis.dashboard_figures}[kind]
+    return figures(daily, Periods(as_of), dates_may_conflict=dates_may_conflict)
+
+
+def dashboard_views(accounts: DataFrame, daily: DataFrame, activities: DataFrame, as_of: date) -> Views:
+    """The ``MAIN_VIEWS``, planned side by side."""
+    planning = [partial(dashboard_view, kind, accounts, daily, activities, as_of) for kind in MAIN_VIEWS]
+    return dict(zip(MAIN_VIEWS, side_by_side(accounts.sparkSession, planning)))
 
 
 def publish(store: Store, views: Views, published_at: datetime, accounts: DataFrame | None = None) -> DataFrame:

@@ -9,21 +9,11 @@ from pyspark.sql import functions as F
 
 from pulsemart.jobs.export_tables import LOADS, loaded_among, read_loaded, stored_name
 from pulsemart.jobs.load import LEDGER, LoadReport, load_runs
-from pulsemart.jobs.publish import Views, dashboard_views, documents_table, read_documents, write_documents
+from pulsemart.jobs.publish import MAIN_VIEWS, dashboard_view, documents_table, read_documents, write_documents
 from pulsemart.operators import cards
 from pulsemart.operators.csv_files import DECLARED_TABLES
-from pulsemart.operators.documents import (
-    HEALTH_KPIS,
-    KPI_DASHBOARD,
-    WEEK_HISTORY,
-    WEEK_PROGRESS,
-    DocumentKind,
-    headline_figures,
-    to_documents,
-)
-from pulsemart.operators.export_runs import newest_successful_runs
-from pulsemart.operators.kpis import dashboard_figures
-from pulsemart.operators.metrics import Periods
+from pulsemart.operators.documents import KINDS, WEEK_HISTORY, DocumentKind, headline_figures, to_documents
+from pulsemart.operators.export_runs import successful_runs
 from pulsemart.session import side_by_side
 from pulsemart.sources.folders import written
 from pulsemart.sources.store import Commit, Snapshot, Store
@@ -63,26 +53,27 @@ def publish_loaded(commit: Commit, as_of: date, published_at: datetime) -> None:
 
     An account without a new run or load keeps its documents, except those that move with a new ``as_of``.
     """
-    published_before = commit.read(PUBLISHED_ACCOUNTS) if PUBLISHED_ACCOUNTS in commit else None
-    accounts = commit.replace(PUBLISHED_ACCOUNTS, _accounts(commit))
-    changed = None if published_before is None else written(accounts.subtract(published_before), "changed-accounts")
-    all_views = _views(commit, accounts, as_of)
-    changed_views = {} if changed is None or changed.isEmpty() else _views(commit, changed, as_of, only_theirs=True)
+    accounts, changed = _accounts(commit), None
+    if PUBLISHED_ACCOUNTS in commit:
+        changed = written(accounts.subtract(commit.read(PUBLISHED_ACCOUNTS)), "changed-accounts")
+    any_changed = changed is None or not changed.isEmpty()
 
     def publish_kind(kind: DocumentKind) -> None:
         day = "any day" if kind is WEEK_HISTORY else as_of.isoformat()
-        if changed is None or commit.notes.get(documents_table(kind.doc_id)) != day:
-            write_documents(commit, kind, to_documents(kind, all_views[kind], published_at, accounts), of_all=True)
-        elif changed_views:
-            write_documents(commit, kind, to_documents(kind, changed_views[kind], published_at, changed))
-        commit.notes[documents_table(kind.doc_id)] = day
+        of_all = changed is None or commit.notes.get(documents_table(kind.doc_id)) != day
+        if of_all or any_changed:
+            redone = accounts if of_all else changed
+            view = _view(commit, kind, redone, as_of, only_theirs=not of_all)
+            write_documents(commit, kind, to_documents(kind, view, published_at, redone), of_all)
+            commit.notes[documents_table(kind.doc_id)] = day
 
-    side_by_side(commit.spark, [partial(publish_kind, kind) for kind in all_views])
+    record = [partial(commit.replace, PUBLISHED_ACCOUNTS, accounts)] if any_changed else []
+    side_by_side(commit.spark, [*record, *[partial(publish_kind, kind) for kind in KINDS]])
 
 
 def published_entries(state: Snapshot) -> DataFrame:
     """The label and figure of every published entry of the three views, with the account's newest successful run."""
-    documents = read_documents(state, [kind.doc_id for kind in (HEALTH_KPIS, WEEK_PROGRESS, WEEK_HISTORY)])
+    documents = read_documents(state, [kind.doc_id for kind in MAIN_VIEWS])
     return headline_figures(documents.join(state.read(PUBLISHED_ACCOUNTS), "user_id"), keep=["exported_at"])
 
 
@@ -91,7 +82,7 @@ def register_views(state: Snapshot, as_of: date, tables: Iterable[str] = ()) ->
     declared = [table for table in DECLARED_TABLES if stored_name(table) in state]
     named = {table: read_loaded(state, table) for table in (*loaded_among(state, tables), *declared)}
     if declared == list(DECLARED_TABLES):
-        named |= {kind.doc_id: rows for kind, rows in _views(state, _accounts(state), as_of).items()}
+        named |= {kind.doc_id: _view(state, kind, _accounts(state), as_of) for kind in KINDS}
     documents = read_documents(state)
     named |= {draw.__name__: draw(documents) for draw in (cards.kpi_cards, cards.goal_cards, cards.history_bars)}
     for name, rows in named.items():
@@ -104,15 +95,14 @@ def _accounts(state: Snapshot) -> DataFrame:
     times = state.read(LOADS).withColumns(shown).select("user_id", "exported_at", *shown)
     # A store that the landing fills knows single files, not runs.
     if LEDGER in state:
-        times = times.unionByName(newest_successful_runs(state.read(LEDGER)), allowMissingColumns=True)
+        times = times.unionByName(successful_runs(state.read(LEDGER)), allowMissingColumns=True)
     return times.groupBy("user_id").agg(*[F.max(name).alias(name) for name in ("exported_at", *shown)])
 
 
-def _views(state: Snapshot, accounts: DataFrame, as_of: date, only_theirs: bool = False) -> Views:
+def _view(
+    state: Snapshot, kind: DocumentKind, accounts: DataFrame, as_of: date, only_theirs: bool = False
+) -> DataFrame:
     daily, activities = state.read(stored_name("daily_stats")), state.read(stored_name("activities"))
     if only_theirs:
         daily, activities = (rows.join(accounts, "user_id", "left_semi") for rows in (daily, activities))
-    return {
-        **dashboard_views(accounts, daily, activities, as_of, dates_may_conflict=True),
-        KPI_DASHBOARD: dashboard_figures(daily, Periods(as_of), dates_may_conflict=True),
-    }
+    return dashboard_view(kind, accounts, daily, activities, as_of, dates_may_conflict=True)

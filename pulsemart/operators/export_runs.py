@@ -36,6 +36,6 @@ def with_visible_run(ledger: DataFrame) -> DataFrame:
     return with_running(ledger, ["user_id"], [F.asc("exported_at")], visible, hot)
 
 
-def newest_successful_runs(ledger: DataFrame) -> DataFrame:
-    """Each account's newest run that did not fail. A run without CSV files succeeds."""
-    return ledger.where(F.col("status") != FAILED).groupBy("user_id").agg(F.max("exported_at").alias("exported_at"))
+def successful_runs(ledger: DataFrame) -> DataFrame:
+    """The keys of the runs that did not fail. A run without CSV files succeeds."""
+    return ledger.where(F.col("status") != FAILED).select(*RUN_KEY)
