@@ -112,19 +112,15 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     features = lines.select(*line_key, F.explode(F.array_distinct("words")).alias("word")).select(
         *line_key, F.xxhash64("word").alias("bits"), F.octet_length("word").alias("weight")
     )
-    votes = features.groupBy(*line_key).agg(
-        F.sum("weight").alias("total"),
-        *[
-            F.sum(F.shiftright("bits", bit).bitwiseAND(_TWO_COUNTERS) * F.col("weight")).alias(f"votes_{bit}")
-            for bit in range(32)
-        ],
-    )
+    in_favour = [F.sum(F.shiftright("bits", bit).bitwiseAND(_TWO_COUNTERS) * F.col("weight")) for bit in range(32)]
+    # With this head start, a counter reaches 2^30 exactly if it has over half of the weight.
+    head_start = (2**30 - 1 - F.shiftright(F.sum("weight"), 1)) * _TWO_COUNTERS
+    votes = features.groupBy(*line_key).agg(head_start.alias("start"), F.array(*reversed(in_favour)).alias("counters"))
 
-    def majority(bit: int) -> Column:
-        in_favour = F.shiftright(f"votes_{bit % 32}", bit // 32 * 32).bitwiseAND(0xFFFFFFFF)
-        return F.shiftleft((in_favour * 2 > F.col("total")).cast("bigint"), bit)
+    def with_majorities(bits: Column, counters: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(counters + F.col("start"), 30).bitwiseAND(_TWO_COUNTERS))
 
-    fingerprint = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(majority, range(64)))
+    fingerprint = F.aggregate("counters", F.lit(0).cast("bigint"), with_majorities)
     document = F.struct(*texts.schema["document"].dataType.names)
     return votes.select(document.alias("document"), "line", "hash", "length", fingerprint.alias("fingerprint"))
 
