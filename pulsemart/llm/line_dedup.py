@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemart.llm.components import connected_components, relabelled
-from pulsemart.llm.frames import document_key, salted_lookup, staged, unused_name, with_lookup
+from pulsemart.llm.frames import MAX_HOT_KEYS, document_key, salted_lookup, staged, unused_name, with_lookup
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Blocks are made long enough for about so many unrelated variants to share a bucket.
 _CHANCE_BUCKET_ROWS = 64
+_CROWDED_BUCKET_ROWS = 1_500
 # Buckets are worked on in parts of about so many variants.
 _PART_ROWS = 128
 # Cutting both lines into pieces of these lengths bounds their edit distance from above in linear time.
@@ -171,11 +172,19 @@ def _sketch(side: str = "") -> Column:
 
 
 def _with_candidates(variants: DataFrame, match: LineMatch) -> DataFrame:
-    """The variants that have any candidate. The semi-join stops at the first, and so lists no pairs."""
+    """The variants that have any candidate. The semi-join stops at the first, and so lists no pairs.
+
+    The most crowded buckets, told by a hundredth of the variants, stay out of it. All their members pass instead.
+    """
     buckets = _in_buckets(variants, match)
+    sizes = buckets.where(F.pmod(F.hash("variant"), F.lit(100)) == 0).groupBy("bucket").count()
+    crowded = sizes.where(F.col("count") * 100 > _CROWDED_BUCKET_ROWS).orderBy(F.desc("count"), "bucket")
+    crowded = F.broadcast(staged(crowded.limit(MAX_HOT_KEYS), "crowded-buckets"))
+    ordinary = buckets.join(crowded, "bucket", "left_anti")
     meet = (F.col("a.bucket") == F.col("b.bucket")) & match.is_candidate(_sketch("a."), _sketch("b."))
-    matched = buckets.alias("a").join(buckets.alias("b"), meet, "left_semi")
-    return staged(variants.join(matched, "variant", "left_semi"), "line-candidates")
+    matched = ordinary.alias("a").join(ordinary.alias("b"), meet, "left_semi")
+    passing = matched.union(buckets.join(crowded, "bucket", "left_semi"))
+    return staged(variants.join(passing, "variant", "left_semi"), "line-candidates")
 
 
 def _with_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:

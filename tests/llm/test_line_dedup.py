@@ -66,6 +66,7 @@ def edited(line, draw):
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, match, part_rows):
     """Rotated lines have the same fingerprint as their original, but must fail the check by edit distance."""
     monkeypatch.setattr(line_dedup, "_PART_ROWS", part_rows)
+    monkeypatch.setattr(line_dedup, "_CROWDED_BUCKET_ROWS", 10 * part_rows)
     draw = random.Random(5)
     originals = [prose(seed, draw.randint(18, 30)) for seed in range(25)] + ["Home", "top of page"]
     lines = [edited(line, draw) for line in draw.choices(originals, [12] + [1] * 26, k=240)]
