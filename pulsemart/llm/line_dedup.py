@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pulsemart.llm.components import connected_components, relabelled
 from pulsemart.llm.frames import MAX_HOT_KEYS, document_key, salted_lookup, staged, unused_name, with_lookup
+from pulsemart.operators.rows import probably_among
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Blocks are made long enough for about so many unrelated variants to share a bucket.
@@ -82,9 +83,8 @@ def dedup_lines(
     occurrences = staged(line_fingerprints(texts).where(F.col("length") >= match.min_chars), "lines")
     variants = staged(_variants(occurrences), "line-variants")
 
-    groups = variants.join(_components(variants, texts, match), "variant", "left")
-    firsts = groups.groupBy(F.coalesce("component", "variant")).agg(F.min("first").alias("first")).select("first.*")
-    removed = occurrences.join(firsts, ["document", "line"], "left_anti")
+    repeats = occurrences.select("document", "line").join(variants.select("first.*"), ["document", "line"], "left_anti")
+    removed = repeats.union(_later_variants(variants, texts, match))
     removed = removed.groupBy("document").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
     gone, lines = unused_name(documents, "_removed"), unused_name(documents, "_lines")
@@ -149,9 +149,17 @@ def _variants(occurrences: DataFrame) -> DataFrame:
     return variants.select(F.monotonically_increasing_id().alias("variant"), "fingerprint", "length", "first")
 
 
-def _components(variants: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
-    """Rows of (variant, component) for all variants that might have a link."""
-    suspects = staged(_with_texts(_with_candidates(variants, match), texts), "line-suspects")
+def _later_variants(variants: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    """The first occurrences (document, line) of the variants that are connected with an earlier one."""
+    candidates = _with_candidates(variants, match)
+    groups = staged(candidates.join(_components(candidates, texts, match), "variant"), "line-groups")
+    earliest = groups.groupBy("component").agg(F.min_by("variant", "first").alias("variant"))
+    return groups.join(earliest, "variant", "left_anti").select("first.*")
+
+
+def _components(candidates: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+    """Rows of (variant, component)."""
+    suspects = staged(_with_texts(candidates, texts), "line-suspects")
     members = staged(_bucket_parts(suspects, match), "line-buckets")
 
     found = connected_components(_verified(_nearest_partners(members, match), suspects, match))
@@ -192,7 +200,8 @@ def _with_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = variants.groupBy("first.document").agg(
         F.collect_list(_sketch().withField("line", F.col("first.line"))).alias("wanted")
     )
-    holders = texts.join(wanted.hint("shuffle_hash"), "document").select("wanted", F.split("text", "\n").alias("lines"))
+    holders = probably_among(texts, variants.select("first.document"), ["document"])
+    holders = holders.join(wanted.hint("shuffle_hash"), "document").withColumn("lines", F.split("text", "\n"))
     normal = F.concat_ws(" ", _words(F.get("lines", F.col("line"))))
     return holders.select("lines", F.inline("wanted")).select(*variants.drop("first").columns, normal.alias("normal"))
 
