@@ -16,6 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemart.functions.reuse import evaluated_once
 from pulsemart.llm.components import connected_components, relabelled
 from pulsemart.llm.frames import MAX_HOT_KEYS, document_key, salted_lookup, staged, unused_name, with_lookup
 from pulsemart.operators.rows import probably_among
@@ -237,17 +238,39 @@ def _unsettled_pairs(members: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
-    """Those pairs of variants (a, b) whose texts are similar. Many pairs may share their ``a``."""
+    """Those pairs of variants (a, b) whose texts are similar. Many pairs may share their ``a``.
+
+    The exact edit distance takes quadratic time, so cheap upper bounds get to accept a pair first.
+    """
     texts = suspects.select("variant", "normal")
     both = salted_lookup(staged(pairs, "line-pairs"), texts.toDF("a", "left"), ["a"])
     both = both.join(texts.toDF("b", "right"), "b")
     left, right = F.col("left"), F.col("right")
     allowed = match.allowed_edits(F.length(left), F.length(right))
-    bounds = [_piecewise_distance(left, right, chars) <= allowed for chars in _PIECE_CHARS]
+    distances = [_unshared_chars(left, right), *[_piecewise_distance(left, right, chars) for chars in _PIECE_CHARS]]
+    bounds = [distance <= allowed for distance in distances]
     exact = F.call_function("levenshtein", left, right, allowed) >= 0
     return both.where(reduce(lambda cheap, dear: cheap | dear, [*bounds, exact])).select(*pairs.columns)
 
 
+def _unshared_chars(left: Column, right: Column) -> Column:
+    """The edits that drop all words whose pairing with the next is on one side only; null unless the rests agree."""
+
+    def word_pairs(words: Column) -> Column:
+        return F.transform(words, lambda word, place: F.concat_ws(" ", word, F.get(words, place + 1)))
+
+    def rest(own: Column, other: Column) -> Column:
+        unshared = F.array_except(own, other)
+        shared = evaluated_once(unshared, lambda dropped: F.filter(own, lambda pair: ~F.array_contains(dropped, pair)))
+        return F.concat_ws(" ", F.transform(shared, lambda pair: F.substring_index(pair, " ", 1)))
+
+    def edits(rests: Column) -> Column:
+        return F.when(rests[0] == rests[1], F.length(left) + F.length(right) - 2 * F.length(rests[0]))
+
+    sides = F.transform(F.array(F.split(left, " "), F.split(right, " ")), word_pairs)
+    return evaluated_once(evaluated_once(sides, lambda s: F.array(rest(s[0], s[1]), rest(s[1], s[0]))), edits)
+
+
 def _piecewise_distance(left: Column, right: Column, chars: int) -> Column:
     def distance(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.levenshtein(F.nvl(one, F.lit("")), F.nvl(other, F.lit(""))))
