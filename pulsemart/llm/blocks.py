@@ -25,6 +25,8 @@ Cutter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 # What a row counts towards its block besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
 _TALLIES_BEFORE_MERGE = 8
+# The blocks and their counts are as large as the corpus, and stay until the last price has been summed.
+_COMPRESSION = "zstd"
 
 
 def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -40,7 +42,7 @@ def in_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     rows = documents.withColumns({"text": valid_text("text"), "trains": F.coalesce("trains", F.lit(False))})
     rows = rows.withColumn("block", F.arrow_udf(number_blocks, "bigint")(F.octet_length("text")))
     block = F.shiftleft(F.spark_partition_id().cast("bigint"), 32) + F.col("block")
-    return staged(rows.withColumns({"block": block, "row": F.monotonically_increasing_id()}), "blocks")
+    return staged(rows.withColumns({"block": block, "row": F.monotonically_increasing_id()}), "blocks", _COMPRESSION)
 
 
 def count_units(blocks: DataFrame, cut: Cutter, unit_type: str) -> DataFrame:
@@ -48,7 +50,7 @@ def count_units(blocks: DataFrame, cut: Cutter, unit_type: str) -> DataFrame:
     counts = blocks.select("block", "trains", "text").mapInArrow(
         partial(_count_blocks, cut=cut), f"unit {unit_type}, count bigint, block bigint"
     )
-    return staged(counts, "unit-counts")
+    return staged(counts, "unit-counts", _COMPRESSION)
 
 
 def sum_prices(blocks: DataFrame, cut: Cutter, counts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch], cut: Cutter) -> Iterator[pa
             tallies.append(pa.table({"unit": encoded.dictionary, "count": counts}))
             if len(tallies) > _TALLIES_BEFORE_MERGE:
                 tallies = [_merged(tallies)]
-        tally = _merged(tallies)
+        tally = _merged(tallies).sort_by("unit")
         yield from tally.append_column("block", pa.array(np.full(len(tally), block))).to_batches()
 
 

@@ -16,17 +16,17 @@ _ROWS_PER_SALT = 250
 _SALTS_PER_TASK = 4
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """The rows as a table in the shared scratch space, where they outlive any executor.
 
     The shuffle files that led to it are released once it is whole, unless the session has its own rule for that.
     """
     settings = rows.sparkSession.conf
     if settings.get(_RELEASE_SHUFFLES, None) is not None:
-        return written(rows, purpose)
+        return written(rows, purpose, compression=compression)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return written(rows, purpose)
+        return written(rows, purpose, compression=compression)
     finally:
         settings.unset(_RELEASE_SHUFFLES)
 

@@ -17,9 +17,9 @@ def staged_plans(monkeypatch) -> list[str]:
     """The physical plans of all intermediate tables that the test writes."""
     plans, write = [], frames.written
 
-    def record(rows, purpose):
+    def record(rows, purpose, **options):
         plans.append(rows._jdf.queryExecution().sparkPlan().toString())
-        return write(rows, purpose)
+        return write(rows, purpose, **options)
 
     monkeypatch.setattr(frames, "written", record)
     return plans
