@@ -24,6 +24,8 @@ Cutter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 # What a row counts towards its block besides its text, so that blocks of empty texts are bounded too.
 _ROW_BYTES = 64
+# The longer a slice of texts, the smaller the share of its units that are distinct and have to be looked up.
+_SLICE_BYTES = 3 << 20
 _TALLIES_BEFORE_MERGE = 8
 # The blocks and their counts are as large as the corpus, and stay until the last price has been summed.
 _COMPRESSION = "zstd"
@@ -64,7 +66,7 @@ def sum_prices(blocks: DataFrame, cut: Cutter, counts: DataFrame, prices: DataFr
     def sum_block(rows: pa.Table, answered: pa.Table) -> pa.Table:
         price_list = answered.to_pandas().drop_duplicates("unit").set_index("unit")
         sums = []
-        for texts in slices(rows["text"].cast(pa.large_string()).combine_chunks()):
+        for texts in slices(rows["text"].cast(pa.large_string()).combine_chunks(), _SLICE_BYTES):
             units, bounds = cut(texts)
             encoded = units.dictionary_encode()
             own = price_list.reindex(encoded.dictionary.to_numpy(zero_copy_only=False))
@@ -96,7 +98,7 @@ def _block_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.A
     for batch in batches:
         block, trains = batch["block"].to_numpy(), np.asarray(batch["trains"])
         for first, end in pairwise([*np.flatnonzero(np.diff(block, prepend=-1)), len(block)]):
-            for texts in slices(batch["text"][first:end]):
+            for texts in slices(batch["text"][first:end], _SLICE_BYTES):
                 yield block[first], texts, trains[first : first + len(texts)]
                 first += len(texts)
 
