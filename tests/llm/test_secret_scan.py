@@ -74,7 +74,7 @@ def test_learned_formats_find_new_tokens_and_leave_ordinary_ones(spark):
     ]
     ordinary = [
         "pneumonoultramicroscopicsilicovolcanoc AbstractSingletonProxyFactoryBeanBuilder 4845168114407329",
-        "123e4567-e89b-12d3-a456-426614174000 docs/reference/configuration/index-of-all INTERNATIONALIZATION",
+        "123e4567-e89b-12d3-a456-426614174000 docs/tutorials/configuration/index-of-all INTERNATIONALIZATION",
         "hf_download_the_model_from_the_mirror npm_configuration_for_the_registry_proxy",
     ]
     rows = [(n, f"é {prose(n, 40)} https://example.org/hook/{token}.") for n, (_, token) in enumerate(secrets)]
