@@ -83,7 +83,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_scratch(spark), spark.sparkContext.applicationId, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def written(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
+def written(
+    rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """The rows computed once and kept as Parquet in the shared scratch space, where they outlive any executor."""
     path = fresh_folder(rows.sparkSession, purpose)
     rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
