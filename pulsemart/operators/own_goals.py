@@ -60,17 +60,15 @@ def own_goal_progress(user_goals: DataFrame, activities: DataFrame, as_of: date)
     of_others = F.when(F.col("largest.text") != F.col("text"), F.col("largest.amount") + (rest - of_own_text))
     progress = F.when(negated, of_others.otherwise(rest)).otherwise(of_own_text)
     last_of_others = F.array_max(F.filter("latest_texts", lambda other: other["text"] != F.col("text"))["last"])
-    return (
-        goals.join(per_text, ["user_id", "field", "text"], "left")
-        .join(summaries, _RULE, "left")
-        .select(
-            "goal_id",
-            "user_id",
-            progress.alias("progress"),
-            "weekly_target",
-            F.when(negated, last_of_others).otherwise(_of_measure("last")).alias("last_recorded"),
-            round_half_away(F.try_divide(progress, "weekly_target"), 4).alias("percentage"),
-        )
+    many_goals = HotKeys.find(user_goals, "user_id", "goal_id")
+    with_own_text = salted_join(goals, per_text, ["user_id", "field", "text"], "left", many_goals)
+    return salted_join(with_own_text, summaries, _RULE, "left", many_goals).select(
+        "goal_id",
+        "user_id",
+        progress.alias("progress"),
+        "weekly_target",
+        F.when(negated, last_of_others).otherwise(_of_measure("last")).alias("last_recorded"),
+        round_half_away(F.try_divide(progress, "weekly_target"), 4).alias("percentage"),
     )
 
 
