@@ -81,7 +81,8 @@ def dedup_lines(
     """
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
-    occurrences = staged(line_fingerprints(texts).where(F.col("length") >= match.min_chars), "lines")
+    # Before the write, this filter would be pushed below the splitting into words and repeat it.
+    occurrences = staged(line_fingerprints(texts), "lines").where(F.col("length") >= match.min_chars)
     variants = staged(_variants(occurrences), "line-variants")
 
     repeats = occurrences.select("document", "line").join(variants.select("first.*"), ["document", "line"], "left_anti")

@@ -90,6 +90,7 @@ def test_odd_rows_and_very_long_lines_without_python(spark, staged_plans):
     assert_same_rows(result, [(*row, *["extra"] * len(extras)) for row in expected])
     plans = [*staged_plans, result._jdf.queryExecution().sparkPlan().toString()]
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+    assert plans[0].count("regexp_extract_all") == 1, "every line is split into words once"
 
 
 @pytest.mark.parametrize("n_variants", [10, 10**7, 10**12])
