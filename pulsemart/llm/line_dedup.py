@@ -118,14 +118,11 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     in_favour = [F.sum(F.shiftright("bits", bit).bitwiseAND(_TWO_COUNTERS) * F.col("weight")) for bit in range(32)]
     # With this head start, a counter reaches 2^30 exactly if it has over half of the weight.
     head_start = (2**30 - 1 - F.shiftright(F.sum("weight"), 1)) * _TWO_COUNTERS
-    votes = features.groupBy(*line_key).agg(head_start.alias("start"), F.array(*reversed(in_favour)).alias("counters"))
-
-    def with_majorities(bits: Column, counters: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(counters + F.col("start"), 30).bitwiseAND(_TWO_COUNTERS))
-
-    fingerprint = F.aggregate("counters", F.lit(0).cast("bigint"), with_majorities)
+    majorities = [F.shiftright(counters + head_start, 30).bitwiseAND(_TWO_COUNTERS) for counters in in_favour]
+    placed = [F.shiftleft(majority, bit) for bit, majority in enumerate(majorities)]
+    votes = features.groupBy(*line_key).agg(reduce(lambda low, high: low.bitwiseOR(high), placed).alias("fingerprint"))
     document = F.struct(*texts.schema["document"].dataType.names)
-    return votes.select(document.alias("document"), "line", "hash", "length", fingerprint.alias("fingerprint"))
+    return votes.select(document.alias("document"), "line", "hash", "length", "fingerprint")
 
 
 def pigeonhole_masks(radius: int, n_variants: int) -> list[int]:
