@@ -85,8 +85,7 @@ def dedup_lines(
     occurrences = staged(line_fingerprints(texts), "lines").where(F.col("length") >= match.min_chars)
     variants = staged(_variants(occurrences), "line-variants")
 
-    repeats = occurrences.select("document", "line").join(variants.select("first.*"), ["document", "line"], "left_anti")
-    removed = repeats.union(_later_variants(variants, texts, match))
+    removed = _exact_repeats(occurrences, variants).union(_later_variants(variants, texts, match))
     removed = removed.groupBy("document").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
     gone, lines = unused_name(documents, "_removed"), unused_name(documents, "_lines")
@@ -148,6 +147,14 @@ def _variants(occurrences: DataFrame) -> DataFrame:
     return variants.select(F.monotonically_increasing_id().alias("variant"), "fingerprint", "length", "first")
 
 
+def _exact_repeats(occurrences: DataFrame, variants: DataFrame) -> DataFrame:
+    """The occurrences (document, line) that are not the first of their variant."""
+    # A leading number lets the join sort by key prefixes, which structs do not have.
+    place = ["document.text_hash", "document", "line"]
+    firsts = variants.select("first.*").select(*place)
+    return occurrences.select(*place).join(firsts, firsts.columns, "left_anti").select("document", "line")
+
+
 def _later_variants(variants: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
     """The first occurrences (document, line) of the variants that are connected with an earlier one."""
     candidates = _with_candidates(variants, match)
