@@ -1,11 +1,10 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor, 2020), in DataFrame operations only."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemart.llm.frames import salted_lookup, staged
+from pulsemart.operators.skew import MAX_BROADCAST_ROWS
 
 # Keeping an order for some steps finishes stars and cliques; changing it shortens chains by a constant factor.
 _STEPS_PER_ORDER = 3
@@ -17,21 +16,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     The label is a node of the component. Nodes that are linked only to themselves are left out.
     Every step merges each node into its first neighbour and writes the links that remain, so the
     steps grow with the logarithm of the largest component and a lost executor repeats only one.
+    A step's merges are broadcast once its count of links proves them few, and joined with salt before that.
     """
-    merges: list[DataFrame] = []
+    steps: list[tuple[DataFrame, bool]] = []
     links = staged(_between_different_nodes(links), "links")
-    while not links.isEmpty():
-        merges.append(staged(_first_neighbours(links, len(merges) // _STEPS_PER_ORDER), "merges"))
-        links = staged(_between_different_nodes(_contracted(links, merges[-1])), "links")
-    if not merges:
+    while n_links := links.count():
+        merges = staged(_first_neighbours(links, len(steps) // _STEPS_PER_ORDER), "merges")
+        are_few = 2 * n_links <= MAX_BROADCAST_ROWS
+        links = staged(_between_different_nodes(_contracted(links, merges, are_few)), "links")
+        steps.append((merges.select("node", "component"), are_few))
+    if not steps:
         return links.toDF("node", "component")
-    labels = [merge.select("node", "component") for merge in reversed(merges)]
-    return reduce(lambda later, earlier: staged(relabelled(earlier, later), "components"), labels)
+    labels, are_few = steps.pop()
+    for earlier, earlier_are_few in reversed(steps):
+        labels, are_few = staged(relabelled(earlier, labels, are_few), "components"), earlier_are_few
+    return labels
+
 
+def relabelled(members: DataFrame, merges: DataFrame, are_few: bool = False) -> DataFrame:
+    """``members`` with each ``component`` replaced by the label that ``merges`` (node, component) gives it, if any.
 
-def relabelled(members: DataFrame, merges: DataFrame) -> DataFrame:
-    """``members`` with each ``component`` replaced by the label that ``merges`` (node, component) gives it, if any."""
-    merged = salted_lookup(members, merges.toDF("component", "merged"), ["component"], "left")
+    ``are_few`` says that a count has shown the merges to be few enough to broadcast.
+    """
+    labels = merges.toDF("component", "merged")
+    if are_few:
+        merged = members.join(F.broadcast(labels), "component", "left")
+    else:
+        merged = salted_lookup(members, labels, ["component"], "left")
     return merged.withColumn("component", F.coalesce("merged", "component")).select(*members.columns)
 
 
@@ -48,8 +59,12 @@ def _first_neighbours(links: DataFrame, order: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("first", rank("first")).alias("component"), F.count("*").alias("count"))
 
 
-def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _contracted(links: DataFrame, merges: DataFrame, are_few: bool) -> DataFrame:
     for end in ("a", "b"):
-        moved = salted_lookup(links.withColumnRenamed(end, "node"), merges.drop("count"), ["node"], sizes=merges)
+        ends, labels = links.withColumnRenamed(end, "node"), merges.drop("count")
+        if are_few:
+            moved = ends.join(F.broadcast(labels), "node")
+        else:
+            moved = salted_lookup(ends, labels, ["node"], sizes=merges)
         links = moved.drop("node").withColumnRenamed("component", end)
     return links
