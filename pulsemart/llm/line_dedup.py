@@ -21,7 +21,8 @@ from pulsemart.llm.components import connected_components, relabelled
 from pulsemart.llm.frames import MAX_HOT_KEYS, document_key, salted_lookup, staged, unused_name, with_lookup
 from pulsemart.operators.rows import probably_among
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# A run of letters, marks and digits. The middle part only passes over plain letters faster.
+_WORD = r"[\p{L}\p{M}\p{N}][a-z]*+[\p{L}\p{M}\p{N}]*"
 # Blocks are made long enough for about so many unrelated variants to share a bucket.
 _CHANCE_BUCKET_ROWS = 64
 _CROWDED_BUCKET_ROWS = 1_500
