@@ -1,17 +1,23 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations only.
 
-Lines that normalise alike are one *variant*. Variants are linked if their SimHash fingerprints are
-within a radius and their edit similarity is high enough. Fingerprints within the radius agree on
-some blocks of bits (Manku, Jain and Das Sarma, 2007), so an equi-join on those finds them all.
+Lines that normalise alike are one *variant*. Variants are linked if their edit similarity is high enough,
+and are compared if they meet in a bucket of either of two kinds:
+
+- SimHash fingerprints within a radius agree on some blocks of bits (Manku, Jain and Das Sarma, 2007).
+- One changed word often moves a fingerprint further than that. Similar lines still share many short runs of
+  characters, their *grams*, and so very likely agree on a band of MinHash values (Broder, 1997).
 
 A group of near copies has far more links than it needs to be connected. Each variant is therefore
 first tried against one partner per bucket; only pairs that this leaves in different components are
-then tried in full. The components are the same as if every pair had been verified.
+then tried in full. The components are the same as if every candidate had been verified.
 """
 
+import math
+import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +25,7 @@ from pyspark.sql import functions as F
 from pulsemart.functions.reuse import evaluated_once
 from pulsemart.llm.components import connected_components, relabelled
 from pulsemart.llm.frames import MAX_HOT_KEYS, document_key, salted_lookup, staged, unused_name, with_lookup
-from pulsemart.operators.rows import probably_among
+from pulsemart.operators.skew import task_count
 
 # A run of letters, marks and digits. The middle part only passes over plain letters faster.
 _WORD = r"[\p{L}\p{M}\p{N}][a-z]*+[\p{L}\p{M}\p{N}]*"
@@ -28,15 +34,34 @@ _CHANCE_BUCKET_ROWS = 64
 _CROWDED_BUCKET_ROWS = 1_500
 # Buckets are worked on in parts of about so many variants.
 _PART_ROWS = 128
+# Buckets are searched in passes, each of which releases its shuffle files before the next.
+_BUCKET_ROWS_AT_ONCE = 1_500_000
+_MIN_KEYS_AT_ONCE = 3
 # Cutting both lines into pieces of these lengths bounds their edit distance from above in linear time.
 _PIECE_CHARS = (128, 1024)
+_SHORT_CHARS = 256
 # Bits 0 and 32: one sum counts two bits of the hashes at once.
 _TWO_COUNTERS = 1 << 32 | 1
 
+# A signature holds a byte of every MinHash value. Half of each byte goes along into the buckets, as its mark.
+_MIN_HASHES = 96
+_SIGNATURE = [f"signature_{number}" for number in range(_MIN_HASHES // 8)]
+_MARKS = [f"marks_{number}" for number in range(_MIN_HASHES // 16)]
+_SKETCH = ["variant", "fingerprint", "length", *_MARKS]
+_LOW_HALVES = 0x0F0F0F0F0F0F0F0F
+_FIRST_BITS = 0x1111111111111111
+# Lines with a fifth of their words replaced share about half of all their grams, unrelated ones up to a tenth.
+_SIMILAR_SHARE, _CHANCE_SHARE = 0.5, 0.1
+# At the similar share, about this part of the pairs agrees on no band, and a smaller one on too few marks.
+_MISSED_BY_BANDS = 0.005
+_MIN_EQUAL_MARKS = 36
+# Bands are made wide enough for at most about so many unrelated variants to share a bucket.
+_CHANCE_BAND_ROWS = 4_096
+
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two lines are the same: their fingerprints are within ``radius`` bits, and ``min_similarity`` holds.
+    """When two lines are the same: ``min_similarity`` holds. Within ``radius`` bits they are sure to be compared.
 
     The similarity is 1 - edit distance / greater length. Both are taken of the normalised lines: their
     words of letters and digits, in lower case, joined by spaces. Those under ``min_chars`` are never removed.
@@ -55,11 +80,13 @@ class LineMatch:
         return F.floor(F.greatest(length, other_length) * (1 - self.min_similarity) + 1e-9).cast("int")
 
     def is_candidate(self, one: Column, other: Column) -> Column:
-        """Whether two structs of (variant, fingerprint, length) are worth comparing by their texts."""
+        """Whether two sketches are worth comparing by their texts."""
+        is_near = F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"])) <= self.radius
+        equal_marks = _MIN_HASHES - sum(_unequal_marks(one[name], other[name]) for name in _MARKS)
         return (
-            (F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"])) <= self.radius)
+            (F.abs(one["length"] - other["length"]) <= self.allowed_edits(one["length"], other["length"]))
             & (one["variant"] != other["variant"])
-            & (F.abs(one["length"] - other["length"]) <= self.allowed_edits(one["length"], other["length"]))
+            & (is_near | (equal_marks >= _MIN_EQUAL_MARKS))
         )
 
 
@@ -83,10 +110,10 @@ def dedup_lines(
     key = document_key(id_column, text_column)
     texts = documents.select(key.alias("document"), F.col(text_column).alias("text"))
     # Before the write, this filter would be pushed below the splitting into words and repeat it.
-    occurrences = staged(line_fingerprints(texts), "lines").where(F.col("length") >= match.min_chars)
-    variants = staged(_variants(occurrences), "line-variants")
+    occurrences = staged(_normalised_lines(texts), "lines", "zstd").where(F.col("length") >= max(1, match.min_chars))
+    variants = staged(_variants(occurrences), "line-variants", "zstd")
 
-    removed = _exact_repeats(occurrences, variants).union(_later_variants(variants, texts, match))
+    removed = _exact_repeats(occurrences, variants).union(_later_variants(variants, match))
     removed = removed.groupBy("document").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
     gone, lines = unused_name(documents, "_removed"), unused_name(documents, "_lines")
@@ -100,29 +127,54 @@ def dedup_lines(
     return marked.withColumns(results).drop(gone, lines)
 
 
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """From (document: struct, text), every ``line`` with a word: its ``hash``, ``length`` and SimHash ``fingerprint``.
+def line_fingerprints(variants: DataFrame) -> DataFrame:
+    """From (variant, normal), every variant's SimHash ``fingerprint``.
 
     The features are the line's distinct words, weighted by their bytes. That follows the edit distance,
     and keeps the short words that all lines share from pulling the fingerprints together.
     """
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("document", "line", _words(F.col("text")).alias("words"))
-    lines = lines.withColumn("normal", F.concat_ws(" ", "words")).select(
-        "document.*", "line", F.xxhash64("normal").alias("hash"), F.length("normal").alias("length"), "words"
-    )
-    line_key = lines.columns[:-1]
-    features = lines.select(*line_key, F.explode(F.array_distinct("words")).alias("word")).select(
-        *line_key, F.xxhash64("word").alias("bits"), F.octet_length("word").alias("weight")
+    features = variants.select("variant", F.explode(F.array_distinct(F.split("normal", " "))).alias("word")).select(
+        "variant", F.xxhash64("word").alias("bits"), F.octet_length("word").alias("weight")
     )
     in_favour = [F.sum(F.shiftright("bits", bit).bitwiseAND(_TWO_COUNTERS) * F.col("weight")) for bit in range(32)]
     # With this head start, a counter reaches 2^30 exactly if it has over half of the weight.
     head_start = (2**30 - 1 - F.shiftright(F.sum("weight"), 1)) * _TWO_COUNTERS
     majorities = [F.shiftright(counters + head_start, 30).bitwiseAND(_TWO_COUNTERS) for counters in in_favour]
     placed = [F.shiftleft(majority, bit) for bit, majority in enumerate(majorities)]
-    votes = features.groupBy(*line_key).agg(reduce(lambda low, high: low.bitwiseOR(high), placed).alias("fingerprint"))
-    document = F.struct(*texts.schema["document"].dataType.names)
-    return votes.select(document.alias("document"), "line", "hash", "length", "fingerprint")
+    return features.groupBy("variant").agg(_all_bits(placed).alias("fingerprint"))
+
+
+def line_signatures(variants: DataFrame, match: LineMatch) -> DataFrame:
+    """From (variant, length, normal), the MinHash signatures of the runs of ``gram`` characters.
+
+    Longer lines have longer grams. A line also gets a signature at the gram of the shortest that could be similar.
+    """
+    length, gram = F.col("length"), F.col("gram")
+    grams = F.sequence(_gram_chars(length - match.allowed_edits(length, length)), _gram_chars(length))
+    # At two bytes a character, a gram is cut out without reading what lies before it.
+    units = F.encode(F.concat(F.lit(" "), "normal", F.lit(" ")), "UTF-16BE")
+    key = ["variant", "length", "gram"]
+    lines = variants.withColumn("gram", F.explode(grams)).select(*key, units.alias("units"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length("units") - 2 * gram + 1), F.lit(2))
+    bits = F.shiftrightunsigned(F.xxhash64(F.col("units").substr(F.col("start"), 2 * gram)), 33)
+    features = lines.withColumn("start", F.explode(starts)).select(*key, bits.alias("bits"))
+
+    factors = random.Random(0).sample(range(2**31 + 1, 2**32, 2), _MIN_HASHES)
+    least = [F.min((F.col("bits") * factor).bitwiseAND(2**40 - 1)) for factor in factors]
+    placed = [F.shiftleft(F.shiftright(value, 12).bitwiseAND(255), n % 8 * 8) for n, value in enumerate(least)]
+    return features.groupBy(*key).agg(*map(_all_bits, batched(placed, 8))).toDF(*key, *_SIGNATURE)
+
+
+def signature_bands(n_variants: int) -> list[tuple[int, ...]]:
+    """The places of the MinHash values of every band. More variants get wider bands, and more to make up for it."""
+    width = 3
+    while n_variants * _CHANCE_SHARE**width > _CHANCE_BAND_ROWS:
+        width += 1
+    n_bands = math.ceil(math.log(_MISSED_BY_BANDS) / math.log1p(-(_SIMILAR_SHARE**width)))
+    draw, bands = random.Random(0), []
+    while len(bands) < n_bands:
+        bands += batched(draw.sample(range(_MIN_HASHES), _MIN_HASHES // width * width), width)
+    return bands[:n_bands]
 
 
 def pigeonhole_masks(radius: int, n_variants: int) -> list[int]:
@@ -137,15 +189,32 @@ def pigeonhole_masks(radius: int, n_variants: int) -> list[int]:
     return [(sum(covered) + 2**63) % 2**64 - 2**63 for covered in combinations(block_masks, radius)]
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _all_bits(parts: Sequence[Column]) -> Column:
+    return reduce(lambda low, high: low.bitwiseOR(high), parts)
+
+
+def _gram_chars(length: Column) -> Column:
+    """Two below 16 characters, and one more for every fourfold length, so that unrelated lines share few grams."""
+    return F.shiftright(F.length(F.bin(F.greatest(length, F.lit(4)))) + 1, 1)
+
+
+def _unequal_marks(one: Column, other: Column) -> Column:
+    differences = one.bitwiseXOR(other)
+    return F.bit_count(_all_bits([F.shiftright(differences, bit) for bit in range(4)]).bitwiseAND(_FIRST_BITS))
+
+
+def _normalised_lines(texts: DataFrame) -> DataFrame:
+    """From (document, text), every ``line`` with its ``normal`` form and the ``length`` of that."""
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    normal = F.concat_ws(" ", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    return lines.select("document", "line", normal.alias("normal")).withColumn("length", F.length("normal"))
 
 
 def _variants(occurrences: DataFrame) -> DataFrame:
     """One row per normalised line. The numbers are arbitrary, and fixed by writing them."""
     first = F.min(F.struct("document", "line")).alias("first")
-    variants = occurrences.groupBy("hash", "fingerprint", "length").agg(first)
-    return variants.select(F.monotonically_increasing_id().alias("variant"), "fingerprint", "length", "first")
+    variants = occurrences.groupBy(F.xxhash64("normal"), "length", "normal").agg(first)
+    return variants.select(F.monotonically_increasing_id().alias("variant"), "length", "normal", "first")
 
 
 def _exact_repeats(occurrences: DataFrame, variants: DataFrame) -> DataFrame:
@@ -156,19 +225,18 @@ def _exact_repeats(occurrences: DataFrame, variants: DataFrame) -> DataFrame:
     return occurrences.select(*place).join(firsts, firsts.columns, "left_anti").select("document", "line")
 
 
-def _later_variants(variants: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+def _later_variants(variants: DataFrame, match: LineMatch) -> DataFrame:
     """The first occurrences (document, line) of the variants that are connected with an earlier one."""
-    candidates = _with_candidates(variants, match)
-    groups = staged(candidates.join(_components(candidates, texts, match), "variant"), "line-groups")
+    members = staged(_bucket_parts(_candidates_in_buckets(variants, match)), "line-buckets")
+    suspects = staged(variants.join(members.select("variant").distinct(), "variant", "left_semi"), "line-suspects")
+    groups = suspects.select("variant", "first").join(_components(members, suspects, match), "variant")
+    groups = staged(groups, "line-groups")
     earliest = groups.groupBy("component").agg(F.min_by("variant", "first").alias("variant"))
     return groups.join(earliest, "variant", "left_anti").select("first.*")
 
 
-def _components(candidates: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+def _components(members: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
     """Rows of (variant, component)."""
-    suspects = staged(_with_texts(candidates, texts), "line-suspects")
-    members = staged(_bucket_parts(suspects, match), "line-buckets")
-
     found = connected_components(_verified(_nearest_partners(members, match), suspects, match))
     labels = suspects.join(found.withColumnRenamed("node", "variant"), "variant", "left")
     labels = staged(labels.select("variant", F.coalesce("component", "variant").alias("component")), "line-labels")
@@ -177,21 +245,41 @@ def _components(candidates: DataFrame, texts: DataFrame, match: LineMatch) -> Da
     return relabelled(labels, connected_components(bridges.select("a_component", "b_component").toDF("a", "b")))
 
 
-def _in_buckets(variants: DataFrame, match: LineMatch) -> DataFrame:
-    buckets = [F.col("fingerprint").bitwiseOR(mask) for mask in pigeonhole_masks(match.radius, variants.count())]
-    return variants.select("variant", "fingerprint", "length", F.explode(F.array(*buckets)).alias("bucket"))
+def _candidates_in_buckets(variants: DataFrame, match: LineMatch) -> DataFrame:
+    """Every variant's sketch, once for each ``bucket`` in which it has a candidate."""
+    n_variants = variants.count()
+    dealt = variants.select("variant", "normal").repartition(task_count(variants), "variant")
+    signatures = line_signatures(dealt.withColumn("length", F.length("normal")), match)
+    sketches = staged(signatures.join(line_fingerprints(dealt).hint("shuffle_hash"), "variant"), "line-sketches")
+    marks = [
+        F.col(low).bitwiseAND(_LOW_HALVES).bitwiseOR(F.col(high).bitwiseAND(~_LOW_HALVES))
+        for low, high in batched(_SIGNATURE, 2)
+    ]
+    sketches = sketches.withColumns(dict(zip(_MARKS, marks)))
+
+    values = [F.shiftright(name, 8 * byte).bitwiseAND(255) for name in _SIGNATURE for byte in range(8)]
+    bands = enumerate(signature_bands(n_variants))
+    keys = [F.xxhash64(F.lit(number), "gram", *[values[place] for place in band]) for number, band in bands]
+    at_own_gram = F.when(F.col("gram") == _gram_chars(F.col("length")), F.col("fingerprint"))
+    keys += [at_own_gram.bitwiseOR(mask) for mask in pigeonhole_masks(match.radius, n_variants)]
+
+    def search(some_keys: Sequence[Column]) -> DataFrame:
+        buckets = sketches.select(*_SKETCH, F.explode(F.array(*some_keys)).alias("bucket"))
+        return _with_candidates(buckets.where(F.col("bucket").isNotNull()), match)
+
+    keys_at_once = max(_MIN_KEYS_AT_ONCE, _BUCKET_ROWS_AT_ONCE // max(1, n_variants))
+    return reduce(lambda some, more: some.union(more), map(search, batched(keys, keys_at_once)))
 
 
 def _sketch(side: str = "") -> Column:
-    return F.struct(*[F.col(f"{side}{name}").alias(name) for name in ("variant", "fingerprint", "length")])
+    return F.struct(*[F.col(f"{side}{name}").alias(name) for name in _SKETCH])
 
 
-def _with_candidates(variants: DataFrame, match: LineMatch) -> DataFrame:
-    """The variants that have any candidate. The semi-join stops at the first, and so lists no pairs.
+def _with_candidates(buckets: DataFrame, match: LineMatch) -> DataFrame:
+    """The members that have any candidate in their bucket. The semi-join stops at the first, and so lists no pairs.
 
     The most crowded buckets, told by a hundredth of the variants, stay out of it. All their members pass instead.
     """
-    buckets = _in_buckets(variants, match)
     sizes = buckets.where(F.pmod(F.hash("variant"), F.lit(100)) == 0).groupBy("bucket").count()
     crowded = sizes.where(F.col("count") * 100 > _CROWDED_BUCKET_ROWS).orderBy(F.desc("count"), "bucket")
     crowded = F.broadcast(staged(crowded.limit(MAX_HOT_KEYS), "crowded-buckets"))
@@ -199,23 +287,11 @@ def _with_candidates(variants: DataFrame, match: LineMatch) -> DataFrame:
     meet = (F.col("a.bucket") == F.col("b.bucket")) & match.is_candidate(_sketch("a."), _sketch("b."))
     matched = ordinary.alias("a").join(ordinary.alias("b"), meet, "left_semi")
     passing = matched.union(buckets.join(crowded, "bucket", "left_semi"))
-    return staged(variants.join(passing, "variant", "left_semi"), "line-candidates")
-
-
-def _with_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """The variants with their ``normal`` form, cut from the document that has them first."""
-    wanted = variants.groupBy("first.document").agg(
-        F.collect_list(_sketch().withField("line", F.col("first.line"))).alias("wanted")
-    )
-    holders = probably_among(texts, variants.select("first.document"), ["document"])
-    holders = holders.join(wanted.hint("shuffle_hash"), "document").withColumn("lines", F.split("text", "\n"))
-    normal = F.concat_ws(" ", _words(F.get("lines", F.col("line"))))
-    return holders.select("lines", F.inline("wanted")).select(*variants.drop("first").columns, normal.alias("normal"))
+    return staged(passing, "line-candidates")
 
 
-def _bucket_parts(suspects: DataFrame, match: LineMatch) -> DataFrame:
+def _bucket_parts(buckets: DataFrame) -> DataFrame:
     """The members of all buckets with more than one, each in a ``part`` of its bucket's ``parts``."""
-    buckets = _in_buckets(suspects, match)
     sizes = buckets.groupBy("bucket").count().where("count > 1")
     parts = sizes.select("bucket", F.ceil(F.col("count") / _PART_ROWS).alias("parts"))
     members = salted_lookup(buckets, parts, ["bucket"], sizes=sizes)
@@ -246,7 +322,7 @@ def _unsettled_pairs(members: DataFrame, match: LineMatch) -> DataFrame:
 def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFrame:
     """Those pairs of variants (a, b) whose texts are similar. Many pairs may share their ``a``.
 
-    The exact edit distance takes quadratic time, so cheap upper bounds get to accept a pair first.
+    The exact edit distance takes quadratic time, so cheap upper bounds get to accept a pair of long lines first.
     """
     texts = suspects.select("variant", "normal")
     both = salted_lookup(staged(pairs, "line-pairs"), texts.toDF("a", "left"), ["a"])
@@ -256,7 +332,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame, match: LineMatch) -> DataFr
     distances = [_unshared_chars(left, right), *[_piecewise_distance(left, right, chars) for chars in _PIECE_CHARS]]
     bounds = [distance <= allowed for distance in distances]
     exact = F.call_function("levenshtein", left, right, allowed) >= 0
-    return both.where(reduce(lambda cheap, dear: cheap | dear, [*bounds, exact])).select(*pairs.columns)
+    bounded = reduce(lambda cheap, dear: cheap | dear, [*bounds, exact])
+    return both.where(F.when(F.length(left) <= _SHORT_CHARS, exact).otherwise(bounded)).select(*pairs.columns)
 
 
 def _unshared_chars(left: Column, right: Column) -> Column:

@@ -3,6 +3,7 @@
 import random
 import re
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -37,8 +38,8 @@ def edit_distance(one, other):
 
 def plain_dedup(rows, match):
     def are_linked(one, other):
-        is_near = (plain_fingerprint(one) ^ plain_fingerprint(other)).bit_count() <= match.radius
-        return is_near and 1 - edit_distance(one, other) / max(len(one), len(other)) >= match.min_similarity - 1e-9
+        allowed = max(len(one), len(other)) * (1 - match.min_similarity) + 1e-9
+        return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
 
     forms = {normalised(line) for _, text in rows for line in text.split("\n")}
     groups = components_of_all_pairs([form for form in forms if len(form) >= match.min_chars], are_linked)
@@ -76,6 +77,26 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, match, part_rows):
     assert sum(len(removed) for *_, removed in expected) > len(lines) - len(set(map(normalised, lines))) + 30
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark):
+    # The lines and their typing errors are made up for the test.
+    def reworded(line):
+        return " ".join("other" if place % 8 == 3 else word for place, word in enumerate(line.split()))
+
+    def mistyped(line):
+        return "".join("0" if place % 16 == 5 else character for place, character in enumerate(line))
+
+    def shortened(line):
+        return line[: -(len(line) // 6)]
+
+    cases = product([reworded, mistyped, shortened], [8, 10, 12, 20, 40, 70, 160])
+    pairs = [(line := normalised(prose(seed, size)), normalised(edit(line))) for seed, (edit, size) in enumerate(cases)]
+    pairs += [("newsletter", "newsleter"), ("今日は天気がとても良いので散歩します", "今日は天気がとても悪いので散歩します")]
+    assert all(edit_distance(*pair) <= 0.2 * max(map(len, pair)) for pair in pairs)
+    assert sum((plain_fingerprint(a) ^ plain_fingerprint(b)).bit_count() > 10 for a, b in pairs) >= 5
+    rows = list(enumerate(map("\n".join, pairs)))
+    assert_same_rows(dedup_lines(frame(spark, rows)), [(n, first, [1]) for n, (first, _) in enumerate(pairs)])
+
+
 def test_odd_rows_and_very_long_lines_without_python(spark, staged_plans):
     long_line = dict(ODD_DOCUMENTS)[7]
     rows = ODD_DOCUMENTS + [
