@@ -4,6 +4,8 @@ The items are indexed and the documents are the queries, so the corpus is scanne
 for the search. Terms are pairs of adjacent words, without case or punctuation. An item is indexed
 in entries of at most ``ENTRY_WORDS`` words; passages are twice as long and overlap by half, so every
 copy of an entry lies whole in some passage, however long the item or the document is.
+
+A quote of a small part of an entry can score arbitrarily low, so long runs of words are also looked up by hash.
 """
 
 import math
@@ -13,6 +15,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -44,15 +47,19 @@ class LeakCriteria:
     The overlap of its question or answer is the share of those words that lie in a run of ``run_words`` (or all,
     if fewer) which the document has near these passages. It is leaked if either overlap reaches ``min_overlap``
     and ``min_words`` (or all) of its words are matched. Items of fewer than ``run_words`` words prove nothing.
+
+    Whatever these shares, ``quote_words`` consecutive words of an item retrieve it and prove a leak. They may run
+    on from the question into the answer.
     """
 
     min_bm25_share: float = 0.35
     min_overlap: float = 0.5
     min_words: int = 10
     run_words: int = 4
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
-        if self.min_bm25_share <= 0 or self.run_words < 2:
+        if self.min_bm25_share <= 0 or min(self.run_words, self.quote_words) < 2:
             raise ValueError("The BM25 share must be above 0, and a run needs at least two words")
 
 
@@ -166,11 +173,28 @@ class _Searcher:
         parts = [_plain_words(items[part].combine_chunks()) for part in ("question", "answer")]
         return {item: row for row, item in enumerate(items["item"].to_pylist())}, parts
 
+    @cached_property
+    def _quotable(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+        """The distinct hashes of the items' runs of ``quote_words``, and their bounds in a list of those items."""
+        items = self._shard.value[0].to_pydict()
+        words = _plain_words(pa.array(map(" ".join, zip(items["question"], items["answer"])), pa.large_string()))
+        places, hashes = _run_hashes(_word_pair_hashes(words), owners(words.bounds), self._criteria.quote_words)
+        runs = pd.DataFrame({"hash": hashes, "item": np.repeat(items["item"], np.diff(words.bounds))[places]})
+        runs = runs.drop_duplicates().sort_values("hash")
+        distinct, starts = np.unique(runs["hash"], return_index=True)
+        return pd.Index(distinct), np.append(starts, len(runs)), runs["item"].to_numpy()
+
+    @cached_property
+    def _postings_by_item(self) -> list[np.ndarray]:
+        postings = self._shard.value[1].sort_by("item")
+        return [postings[name].to_numpy() for name in ("item", "entry", "term", "weight")]
+
     def _retrieve(self, words: Words) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """Per text and item, the passages that retrieve it, as (first word, score)."""
         index, item_of = self._index
         text_of = owners(words.bounds)
-        terms = index.term_numbers(_word_pair_hashes(words))
+        pairs = _word_pair_hashes(words)
+        terms = index.term_numbers(pairs)
         place = np.flatnonzero((terms >= 0) & (text_of[:-1] == text_of[1:]))
         within = place - words.bounds[text_of[place]]
         # A passage goes by its first word. A term lies in the passage that began last and in the one before.
@@ -183,8 +207,28 @@ class _Searcher:
         retrieved = defaultdict(list)
         for first, item, score in zip(hits.query.tolist(), item_of[hits.entry].tolist(), hits.score.tolist()):
             retrieved[text_of[first], item].append((first, score))
+        for first, item in self._quotes(words, pairs, text_of):
+            passages, (text_start, text_end) = retrieved[text_of[first], item], words.bounds[text_of[first] :][:2]
+            for start in {first, max(text_start, first - ENTRY_WORDS)} - {known for known, _ in passages}:
+                passages.append((start, self._share(pairs[start : min(start + 2 * ENTRY_WORDS, text_end - 1)], item)))
         return retrieved
 
+    def _quotes(self, words: Words, pairs: np.ndarray, text_of: np.ndarray) -> set[tuple[int, int]]:
+        """The passages in whose first half a quote begins, as (first word, quoted item)."""
+        known, bounds, items = self._quotable
+        places, hashes = _run_hashes(pairs, text_of, self._criteria.quote_words)
+        runs = known.get_indexer(hashes)
+        places, runs = places[runs >= 0], runs[runs >= 0]
+        firsts = places - (places - words.bounds[text_of[places]]) % ENTRY_WORDS
+        quotes = zip(firsts.tolist(), bounds[runs].tolist(), bounds[runs + 1].tolist())
+        return {(first, item) for first, start, end in quotes for item in items[start:end].tolist()}
+
+    def _share(self, passage_terms: np.ndarray, item: int) -> float:
+        """The best score of one passage among the entries of one item."""
+        items, entries, terms, weights = self._postings_by_item
+        own = slice(*np.searchsorted(items, [item, item + 1]))
+        return float(np.bincount(entries[own], weights[own] * np.isin(terms[own], passage_terms)).max(initial=0))
+
     def _verify(self, words: Words, text: int, item: int, passages: list[int]) -> tuple:
         """The overlap of the question, that of the answer, and the verdict."""
         rows, all_parts = self._items
@@ -200,7 +244,10 @@ class _Searcher:
         matched = [_matched_words(part, nearby, self._criteria.run_words) for part in parts]
         overlaps = [count / len(part) if part else None for count, part in zip(matched, parts)]
         overlaps_enough = any(overlap is not None and overlap >= self._criteria.min_overlap for overlap in overlaps)
-        return *overlaps, overlaps_enough and sum(matched) >= min(self._criteria.min_words, n_words)
+        if overlaps_enough and sum(matched) >= min(self._criteria.min_words, n_words):
+            return *overlaps, True
+        quote_words = self._criteria.quote_words
+        return *overlaps, _matched_words(parts[0] + parts[1], nearby, quote_words) >= quote_words
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], criteria: LeakCriteria) -> Iterator[pa.RecordBatch]:
@@ -260,3 +307,15 @@ def _word_pair_hashes(words: Words) -> np.ndarray:
     place = np.arange(len(words.data)) - np.repeat(words.starts[:-1], lengths)
     hashes = np.add.reduceat(words.data * powers[place], words.starts[:-1])
     return (hashes[:-1] + hashes[1:] * powers[lengths[:-1] - 1]).view(np.int64)
+
+
+def _run_hashes(pairs: np.ndarray, text_of: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and a hash of every run of ``n_words`` within a text, from the hashes of the word pairs."""
+    n_runs = max(0, len(text_of) - n_words + 1)
+    hashes = np.zeros(n_runs, np.uint64)
+    for shift in range(n_words - 1):
+        hashes ^= hashes >> np.uint64(32)
+        hashes *= np.uint64(_HASH_BASE)
+        hashes += pairs[shift : shift + n_runs].view(np.uint64)
+    places = np.flatnonzero(text_of[:n_runs] == text_of[n_words - 1 :])
+    return places, hashes[places].view(np.int64)

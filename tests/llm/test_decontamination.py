@@ -94,6 +94,22 @@ def test_only_rows_with_a_leak_in_their_own_text_go(spark):
     assert_same_rows(kept, [(*row, "extra") for row in [*ODD_DOCUMENTS, DOCUMENTS[-4], *DOCUMENTS[-2:]]])
 
 
+def test_a_long_quote_is_a_leak_however_little_of_its_item_it_is(spark):
+    def quoting(item, first, n_words):
+        return f"{prose(6, first % 150)} before {' '.join(item.split()[first : first + n_words])} after"
+
+    # The quotes are made up for the test. They begin at every word, and so cross entries, passages and parts.
+    quotes = [(2, quoting(LONG_QUESTION, first, 13)) for first in range(688)]
+    quotes += [(2, quoting(LONG_QUESTION, 200, 300)), (1, quoting(f"{QUESTION} {ANSWER}", 17, 13))]
+    clean = [(-1, quoting(LONG_QUESTION, 100, 12))]
+    documents = frame(spark, [(n, text) for n, (_, text) in enumerate(quotes)] + clean)
+    items = frame(spark, ITEMS, ITEM_SCHEMA)
+    found = leaks.find_leaks(documents, items).where("contaminated").collect()
+    assert_same_rows([row[:2] for row in found], [(n, item_id) for n, (item_id, _) in enumerate(quotes)])
+    assert 0 < min(row.bm25_share for row in found) < leaks.LeakCriteria().min_bm25_share
+    assert_same_rows(leaks.drop_contaminated(documents, items), clean)
+
+
 def test_the_last_sentence_is_the_answer(spark):
     texts = ["Why? Think. Because of v1.2 ", "Line one\nline two", "Only one.", "", None]
     found = leaks.split_off_answers(frame(spark, list(enumerate(texts)), "item_id bigint, text string"))
