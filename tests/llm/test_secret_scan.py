@@ -85,6 +85,26 @@ def test_learned_formats_find_new_tokens_and_leave_ordinary_ones(spark):
     assert set(found) <= set(secrets) and len(found) >= 0.9 * len(secrets)
 
 
+def test_rare_lengths_short_tokens_and_dotted_ones_are_scored(spark):
+    draw = random.Random(2)
+
+    # These formats and their credentials are made up for the test.
+    def token(prefix, *lengths):
+        return prefix + ".".join("".join(draw.choices("QXZJ0179", k=length)) for length in lengths)
+
+    labelled = [("long", token("zq_", length)) for length in [30] * 20_000 + [20, 50]]
+    labelled += [("short", token("k7-", 7)) for _ in range(300)]
+    labelled += [("dotted", token("v2.", 9, 9)) for _ in range(300)]
+    secrets = [("long", token("zq_", 20)), ("long", token("zq_", 50))]
+    secrets += [("short", token("k7-", 7)), ("dotted", token("v2.", 9, 9))]
+    texts = [f"{prose(3, 400)} {secret} or https://example.org/hook/{secret}." for _, secret in secrets]
+    documents = frame(spark, list(enumerate(texts)))
+    grammars = secret_scan.learn_grammars(frame(spark, labelled, CREDENTIALS), documents)
+    scanned = secret_scan.scan_secrets(documents, grammars).collect()
+    found = [(secret.format, row.text[secret.start : secret.end]) for row in scanned for secret in row.secrets]
+    assert_same_rows(found, secrets * 2)
+
+
 def test_no_documents_give_no_rows(spark):
     documents = frame(spark, [])
     grammars = secret_scan.learn_grammars(secret_scan.pattern_credentials(documents), documents)
