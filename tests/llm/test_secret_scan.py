@@ -28,7 +28,7 @@ def plain_spans(text):
         ("hex", r"[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -65,6 +65,15 @@ def test_patterns_on_odd_rows(spark):
     assert [len(spans) for _, spans in expected[-4:]] == [3, 0, 2, 1]
 
 
+def test_an_assignment_starts_at_its_keyword_but_only_its_value_is_learned(spark, tmp_path):
+    documents = frame(spark, [(1, f"é my_token = '{HEX}' secret=short")])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:5:46,hex:14:46"
+    (found,) = tuples(queries.secret_spans(spark, str(tmp_path)))
+    assert found[:6] == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert_same_rows(secret_scan.pattern_credentials(documents), [("assign", HEX), ("hex", HEX)])
+
+
 def test_learned_formats_find_new_tokens_and_leave_ordinary_ones(spark):
     draw = random.Random(1)
     labelled = frame(spark, [("zq", invented(draw)) for _ in range(300)], CREDENTIALS)
