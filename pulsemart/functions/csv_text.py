@@ -5,7 +5,9 @@ have a header of their own per account and must be refused when they are broken,
 with regular expressions. All repetition is possessive: matching is linear and needs no stack.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +47,26 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def cut_between_records(stream: BinaryIO, size: int) -> Iterator[tuple[int, bytes]]:
+    """A file as files of about ``size`` bytes that all have its header, each with the number of records before it."""
+
+    def next_records() -> bytes:
+        lines = [stream.read(size)]
+        quotes = lines[0].count(b'"')
+        while lines[-1] and (quotes % 2 or not lines[-1].endswith(b"\n")):
+            lines.append(stream.readline())
+            quotes += lines[-1].count(b'"')
+        return b"".join(lines)
+
+    before, piece = 0, next_records()
+    while following := next_records():
+        if records := re.findall(_RECORD.encode(), piece):
+            yield before, piece
+            before, following = before + len(records) - 1, records[0] + b"\r\n" + following
+        piece = following
+    yield before, piece
+
+
 def field_count(record: Column) -> Column:
     """The number of fields in a record, or 0 if its quoting is not allowed."""
 

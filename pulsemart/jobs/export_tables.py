@@ -17,9 +17,10 @@ from pulsemart.functions.dates import time_literal
 from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, CsvColumn
 from pulsemart.operators.rows import newest
+from pulsemart.operators.skew import task_count
 from pulsemart.session import side_by_side
 from pulsemart.sources.folders import written
-from pulsemart.sources.staging import with_texts
+from pulsemart.sources.staging import in_pieces
 from pulsemart.sources.store import WRITE_ID, Commit, Snapshot
 
 # Per account and table: which file is loaded and, for detected schemas, its records and column profiles.
@@ -49,10 +50,13 @@ def load_files(
     A load replaces all of the account's rows in its table. Returns the new rows of ``LOADS``.
     """
     loads = commit.upsert(LOADS, _newer_than_loaded(commit, candidates, declared), _LOAD_KEY)
-    target = F.when(csv_files.table_name().isin(list(declared)), csv_files.table_name()).alias("target")
+    is_declared = csv_files.table_name().isin(list(declared))
+    target = F.when(is_declared, csv_files.table_name()).alias("target")
     oldest = dict(loads.groupBy(target).agg(F.min("exported_at")).collect())
     recent = files.where(F.col("exported_at") >= time_literal(min(oldest.values())) if oldest else F.lit(False))
-    winners = with_texts(csv_files.files_named(recent, loads)).select("*", target)
+    winners = in_pieces(csv_files.files_named(recent, loads), is_declared).drop("location").select("*", target)
+    if "records_before" in winners.columns:
+        winners = winners.repartition(task_count(winners), *FILE_KEY, "records_before")
     if len(oldest) > 1:
         winners = written(winners, "winning-files", partition_by=["target"])
 
@@ -118,7 +122,7 @@ def _newer_than_loaded(commit: Commit, candidates: DataFrame, declared: Declared
 
 
 def _profiled(opened: DataFrame) -> DataFrame:
-    profiled = csv_files.with_profiles(csv_files.with_column_names(opened), "column_names")
+    profiled = csv_files.with_profiles(csv_files.with_column_names(opened.drop("records_before")), "column_names")
     placed = profiled.withColumn("table_folder", _folder_of(F.col("file_name")))
     return placed.sortWithinPartitions("table_folder", "file_name", "user_id")
 

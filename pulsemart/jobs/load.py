@@ -17,7 +17,7 @@ from pulsemart.operators import csv_files
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, RUN_KEY
 from pulsemart.operators.export_runs import COMMITTED, EMPTY, FAILED, loadable_files, run_outcomes
 from pulsemart.session import side_by_side
-from pulsemart.sources.staging import with_texts
+from pulsemart.sources.staging import in_pieces, with_texts
 from pulsemart.sources.store import Commit, Snapshot, Store
 
 LEDGER, INVENTORY, QUARANTINE = "run_ledger", "staged_files", "quarantined_files"
@@ -52,7 +52,7 @@ def load_runs(
     """
     is_first = LEDGER not in commit
     unrecorded = commit.not_in(LEDGER, from_first_unrecorded(files, commit, LEDGER, RUN_KEY, "exported_at"), RUN_KEY)
-    inventory = commit.append(INVENTORY, csv_files.inventory(with_texts(unrecorded)))
+    inventory = commit.append(INVENTORY, csv_files.inventory(in_pieces(unrecorded)))
     candidates = loadable_files(commit.read(INVENTORY))
     if not is_first:
         candidates = candidates.join(files.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")

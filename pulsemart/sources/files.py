@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,14 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     uri = arrow_uri(files.sparkSession, folder)
 
+    def joined_parts(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+        paths, contents = pc.run_end_encode(batch["path"]), batch["content"]
+        parts = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], contents)
+        return zip(paths.values.to_pylist(), pc.binary_join(parts, pa.scalar("", contents.type)).to_pylist())
+
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+        rows = (row for batch in batches for row in joined_parts(batch))
         for path, parts in groupby(rows, key=lambda row: row[0]):
             if {"", ".", ".."} & set(path.split("/")):
                 raise ValueError(f"Not a plain relative path: {path!r}")

@@ -7,17 +7,20 @@ Spark's file sources skip empty files and names that start with a dot or an unde
 CSV file has to load or to fail its run. The executors therefore list and open the files through Arrow.
 """
 
+import io
 import logging
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import cache, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulsemart.functions.csv_text import written_cell
+from pulsemart.functions.csv_text import cut_between_records, written_cell
 from pulsemart.functions.dates import parse_time, time_literal
 from pulsemart.operators.csv_files import CSV_ENDING, DECLARED_TABLES, FILE_KEY, is_csv
 from pulsemart.operators.skew import task_count
@@ -25,7 +28,8 @@ from pulsemart.sources.files import arrow_uri, write_files
 from pulsemart.sources.folders import Folder, written
 
 _STAGED_PATH = r"\A(-?\d+)/(\d{8}T\d{6}(?:\.\d+)?)/([^/]+)\z"
-_FILES_AT_ONCE = 32
+_TEXTS_AT_ONCE = 32
+_PIECE_BYTES = 1 << 18
 # The log names this many files that belong to no run. ``list_staging_folders`` has them all.
 _STRAYS_NAMED_IN_LOG = 20
 
@@ -85,26 +89,43 @@ def find_staged_files(spark: SparkSession, root: str) -> DataFrame:
 
 def with_texts(files: DataFrame) -> DataFrame:
     """The files with ``file_text``, read from their ``location`` unless they have it. Only CSV files are opened."""
+    return files if "file_text" in files.columns else in_pieces(files, F.lit(False)).drop("location", "records_before")
+
+
+def in_pieces(files: DataFrame, may_be_cut: Column | None = None) -> DataFrame:
+    """Like ``with_texts``, but a large file that has to be read gives several rows and is never held whole.
+
+    The text of each is the header and some whole records, and ``records_before`` counts those of the earlier ones.
+    """
     if "file_text" in files.columns:
         return files
+    piece_bytes = _PIECE_BYTES
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         connect = cache(fs.FileSystem.from_uri)
 
-        def content(root: str, path: str) -> bytes:
-            file_system, base = connect(root)
-            with file_system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return stream.read()
+        def contents(location: dict | None, is_cut: bool) -> Iterator[tuple[int, bytes | None]]:
+            if location is None:
+                yield 0, None
+                return
+            file_system, base = connect(location["root"])
+            with file_system.open_input_stream(f"{base}/{location['path']}", compression=None) as file:
+                yield from cut_between_records(io.BufferedReader(file), piece_bytes) if is_cut else [(0, file.read())]
 
         for batch in batches:
-            for first in range(0, len(batch), _FILES_AT_ONCE):
-                some = batch.slice(first, _FILES_AT_ONCE)
-                contents = [location and content(**location) for location in some["location"].to_pylist()]
-                yield some.drop_columns("location").append_column("content", pa.array(contents, pa.binary()))
-
-    dealt = files.repartition(task_count(files), *FILE_KEY).withColumn("location", F.when(is_csv(), F.col("location")))
-    opened = dealt.mapInArrow(read_partition, dealt.drop("location").schema.add("content", "binary"))
-    return opened.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
+            texts = map(contents, batch["location"].to_pylist(), batch["is_cut"].to_pylist())
+            for some in batched(((row, *piece) for row, text in enumerate(texts) for piece in text), _TEXTS_AT_ONCE):
+                rows, before, content = zip(*some)
+                counted = batch.take(list(rows)).append_column("records_before", pa.array(before, pa.int32()))
+                yield counted.append_column("content", pa.array(content, pa.binary()))
+
+    # Dealt by the key itself, files that come from a join on it would stay in the few tasks that their names fill.
+    dealt = files.repartition(task_count(files), F.xxhash64(*FILE_KEY))
+    is_cut = F.lit(True) if may_be_cut is None else may_be_cut
+    dealt = dealt.withColumns({"location": F.when(is_csv(), F.col("location")), "is_cut": is_cut})
+    added = StructType.fromDDL("records_before int, content binary")
+    opened = dealt.mapInArrow(read_partition, StructType([*dealt.schema, *added]))
+    return opened.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("is_cut", "content")
 
 
 def read_staging_folders(spark: SparkSession, root: str) -> DataFrame:

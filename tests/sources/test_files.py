@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from pulsemart.jobs import export
 from pulsemart.jobs.export_tables import read_loaded
-from pulsemart.jobs.load import load_exports
-from pulsemart.operators.csv_files import is_csv
-from pulsemart.sources import exports
+from pulsemart.jobs.load import INVENTORY, load_exports
+from pulsemart.operators.csv_files import FILE_KEY, files_named, is_csv
+from pulsemart.sources import exports, staging
 from pulsemart.sources.files import write_files
-from pulsemart.sources.staging import find_staged_files, read_staging_folders, write_staging_folders
+from pulsemart.sources.staging import find_staged_files, read_staging_folders, with_texts, write_staging_folders
+from pulsemart.sources.store import Store
 from pulsemart.sources.tables import read_table
 from pulsemart.streaming.landing import land_files
 from tests.support.awkward import TEXTS
@@ -90,6 +91,35 @@ def test_recorded_runs_are_not_opened_again(spark, store, tmp_path, take_in):
     assert rows_of(read_loaded(store.snapshot(), "t"), "user_id", "n") == [(1, 1), (2, 2)]
 
 
+def test_chosen_files_are_read_by_all_tasks(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    files = table(spark, "export_files", *[staged(user_id, 0, "t.csv", "n\n1\n") for user_id in range(100)])
+    write_staging_folders(files, str(tmp_path))
+    chosen = with_texts(files_named(find_staged_files(spark, str(tmp_path)), files.select(*FILE_KEY)))
+    chosen.withColumn("task", F.spark_partition_id()).write.parquet(str(tmp_path / "read"))
+    tasks = spark.read.parquet(str(tmp_path / "read")).select("task").distinct()
+    assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_files_read_in_pieces_load_as_whole_ones_do(spark, store, tmp_path, monkeypatch):
+    # The exports and their faults are made up for the test.
+    monkeypatch.setattr(staging, "_PIECE_BYTES", 16)
+    names = ["plain", '"two\nlines, ""quoted""\r\n\n"', "é😀", "lone\rreturn", ""] * 8
+    text = "ActivityId,ActivityName\r\n" + "".join(f"{n},{name}\r\n" + "\n" * n for n, name in enumerate(names))
+    texts = [text, "\n" * 40 + text + "7,last", text + "1,2,3\n" + text + "4\n", text + '1,"open\n' + text, "\n" * 40, ""]
+    rows = [staged(user_id, 0, "activities.csv", text) for user_id, text in enumerate(texts)]
+    files = table(spark, "export_files", *rows, staged(0, 0, "other.csv", text), staged(0, 0, "sync.log", "done"))
+    write_staging_folders(files, str(tmp_path / "staging"))
+    found, whole = find_staged_files(spark, str(tmp_path / "staging")), Store(spark, str(tmp_path / "whole"))
+    assert staging.in_pieces(found).count() > 100
+    load_exports(found, store)
+    load_exports(files, whole)
+    assert_same_rows(store.read(INVENTORY), whole.read(INVENTORY))
+    for name in ("activities", "other"):
+        assert_same_rows(read_loaded(store.snapshot(), name), read_loaded(whole.snapshot(), name))
+    assert read_loaded(store.snapshot(), "activities").count() == 81
+
+
 @pytest.mark.parametrize("path", ["../outside.txt", "/absolute.txt"])
 def test_named_files_stay_inside_their_folder(spark, tmp_path, path):
     with pytest.raises(PythonException, match="Not a plain relative path"):
