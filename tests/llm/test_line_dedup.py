@@ -2,8 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from functools import cache
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -114,6 +115,47 @@ def test_odd_rows_and_very_long_lines_without_python(spark, staged_plans):
     assert plans[0].count("regexp_extract_all") == 1, "every line is split into words once"
 
 
+@pytest.mark.parametrize("n_variants", [10**3, 10**6, 3 * 10**7])
+def test_few_bands_join_similar_lines_and_keep_unrelated_ones_apart(spark, n_variants):
+    # The lines and their edits are made up for the test.
+    draw = random.Random(3)
+    edits = [
+        lambda line: " ".join(prose(draw.random(), 1) if n % 7 == 3 else word for n, word in enumerate(line.split())),
+        lambda line: "".join(draw.choice(["", "0", f"0{c}"]) if n % 20 == 5 else c for n, c in enumerate(line)),
+        lambda line: line[len(line) // 5 :],
+    ]
+    cases = enumerate(product(edits, [5, 10, 20, 50, 120], range(60)))
+    pairs = [(line := normalised(prose(seed, size)), normalised(edit(line))) for seed, (edit, size, _) in cases]
+    pairs.append(("im in", "in in"))
+    rows = [(2 * n + side, len(line), line) for n, pair in enumerate(pairs) for side, line in enumerate(pair)]
+    variants = frame(spark, rows, "variant bigint, length int, normal string")
+    bands, keys = range(len(line_dedup.signature_bands(n_variants))), [set() for _ in rows]
+    assert len(bands) <= 48
+    for row in line_dedup.line_signatures(variants, LineMatch(), n_variants).toArrow().to_pylist():
+        keys[row["variant"]] |= {row[f"band_{band}"] for band in bands} - {None}
+    similar = [n for n, pair in enumerate(pairs) if edit_distance(*pair) <= 0.2 * max(map(len, pair))]
+    assert sum(bool(keys[2 * n] & keys[2 * n + 1]) for n in similar) >= 0.99 * len(similar) > 800
+    assert keys[-2] & keys[-1], "very short lines meet although their grams have moved"
+    if n_variants > 10**7:
+        assert np.mean([bool(one & other) for one, other in combinations(keys[::2], 2)]) < 0.005
+
+
+def test_near_copies_are_kept_in_few_buckets_and_no_pair_is_compared_twice(spark, monkeypatch):
+    sizes, stage = Counter(), line_dedup.staged
+
+    def counted(rows, purpose, *options):
+        table = stage(rows, purpose, *options)
+        sizes[purpose] += table.count()
+        return table
+
+    monkeypatch.setattr(line_dedup, "staged", counted)
+    lines = [normalised(prose(seed, 70)).split() for seed in range(20)]
+    copies = [line[:-1] if n % 2 else line[35:] + line[:35] for n, line in enumerate(lines)]
+    result = dedup_lines(frame(spark, list(enumerate(map(" ".join, lines + copies)))))
+    assert sorted(row.doc_id for row in result.collect() if row.removed_lines) == list(range(21, 40, 2))
+    assert sizes["line-buckets"] < 60 and sizes["line-pairs"] == 20
+
+
 @pytest.mark.parametrize("n_variants", [10, 10**7, 10**12])
 def test_some_mask_covers_any_differences_within_the_radius(n_variants):
     masks, draw = pigeonhole_masks(3, n_variants), random.Random(0)
