@@ -156,6 +156,22 @@ def test_near_copies_are_kept_in_few_buckets_and_no_pair_is_compared_twice(spark
     assert sizes["line-buckets"] < 60 and sizes["line-pairs"] == 20
 
 
+def test_every_pass_over_the_buckets_reads_and_shuffles_the_sketches_once(spark, monkeypatch, setting):
+    plans, stage = [], line_dedup.staged
+
+    def planned(rows, purpose, *options):
+        if purpose == "line-candidates":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, purpose, *options)
+
+    monkeypatch.setattr(line_dedup, "staged", planned)
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    line = prose(1, 40)
+    assert_same_rows(dedup_lines(frame(spark, [(1, f"{line}\n{line} too")])), [(1, line, [1])])
+    assert {(plan.count("Generate explode"), plan.count("- Exchange hashpartitioning")) for plan in plans} == {(1, 1)}
+
+
 @pytest.mark.parametrize("n_variants", [10, 10**7, 10**12])
 def test_some_mask_covers_any_differences_within_the_radius(n_variants):
     masks, draw = pigeonhole_masks(3, n_variants), random.Random(0)
