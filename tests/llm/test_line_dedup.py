@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from pulsemart.llm import line_dedup
 from pulsemart.llm.line_dedup import LineMatch, dedup_lines, pigeonhole_masks
@@ -156,6 +157,28 @@ def test_near_copies_are_kept_in_few_buckets_and_no_pair_is_compared_twice(spark
     assert sizes["line-buckets"] < 60 and sizes["line-pairs"] == 20
 
 
+def test_lines_around_one_passage_keep_all_links_without_a_list_of_their_pairs(spark, monkeypatch, staged_plans):
+    n_pairs, stage = [], line_dedup.staged
+
+    def counted(rows, *options):
+        table = stage(rows, *options)
+        n_pairs.append(table.count() if {"a", "b"} <= set(table.columns) else 0)
+        return table
+
+    monkeypatch.setattr(line_dedup, "staged", counted)
+    rows = [(n, normalised(f"{prose(n, 13 + n % 5)} {prose(-1, 30)}")) for n in range(2, 242)]
+    pairs = frame(spark, rows).toDF("a", "one").join(frame(spark, rows).toDF("b", "other"), F.expr("a < b"))
+    similar = pairs.where("levenshtein(one, other, int(greatest(length(one), length(other)) / 5)) >= 0")
+    links = {frozenset(pair) for pair in similar.select("a", "b").collect()}
+    groups = components_of_all_pairs([n for n, _ in rows], lambda *pair: frozenset(pair) in links)
+    firsts = {groups[n]: n for n, _ in reversed(rows)}.values()
+    expected = [(n, line, []) if n in firsts else (n, "", [0]) for n, line in rows]
+    assert_same_rows(dedup_lines(frame(spark, rows)), expected)
+    assert 20 < len(firsts) < len(rows) - 20
+    assert sum(n_pairs) < 25 * len(rows)
+    assert not any("LeftOuter" in plan for plan in staged_plans if "explode(array(band_" in plan)
+
+
 def test_every_pass_over_the_buckets_reads_and_shuffles_the_sketches_once(spark, monkeypatch, setting):
     plans, stage = [], line_dedup.staged
 
