@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pulsemart.llm.edit_distance import anchored_distance, within_edits
+from pulsemart.llm.edit_distance import anchored_distance, within_edits, wordwise_distance
 from tests.llm.support import frame, prose
 from tests.support.compare import tuples
 
@@ -39,3 +39,18 @@ def test_near_copies_are_bounded_closely_although_their_words_have_moved(spark):
     pairs = with_distances(spark, [(line := prose(seed, 40 + 10 * seed), edited(line)) for seed in range(20)])
     bounds = tuples(pairs.select("distance", anchored_distance(F.col("left"), F.col("right")).alias("bound")))
     assert all(distance <= bound <= 1.1 * distance for distance, bound in bounds)
+
+
+def test_repetitive_near_copies_are_bounded_closely_by_their_words(spark):
+    runs = [" ".join([word] * 120) for word in prose(2, 4).split()]
+    pairs = [(line := " ".join(runs), line.replace(runs[0], runs[0].replace(" ", "s ")))]
+    pairs += [(line := " ".join([f"{prose(3, 9)} 日本𠀀"] * 30), line.replace("日本", "日本語です"))]
+    odd = [("", ""), ("", "a b"), (" a  b ", ""), ("a" * 2_000, "a " * 900), (line, line[700:])]
+    left, right, distance = map(F.col, ("left", "right", "distance"))
+    bound = wordwise_distance(left, right, 128).alias("bound")
+    close, loose = (tuples(with_distances(spark, cases).select(distance, bound)) for cases in (pairs, odd))
+    assert all(0 < exact <= most <= 1.1 * exact for exact, most in close)
+    assert all(exact <= most for exact, most in loose)
+    for is_likely in (True, False):
+        verdicts = [within_edits(left, right, distance - less, is_likely).alias(f"less_{less}") for less in (0, 1)]
+        assert set(tuples(with_distances(spark, pairs + odd[1:]).select(*verdicts))) == {(True, False)}

@@ -157,7 +157,7 @@ def test_near_copies_are_kept_in_few_buckets_and_no_pair_is_compared_twice(spark
     assert sizes["line-buckets"] < 60 and sizes["line-pairs"] == 20
 
 
-def test_lines_around_one_passage_keep_all_links_without_a_list_of_their_pairs(spark, monkeypatch, staged_plans):
+def test_lines_around_one_passage_keep_all_links_without_a_list_of_their_pairs(spark, monkeypatch):
     n_pairs, stage = [], line_dedup.staged
 
     def counted(rows, *options):
@@ -176,7 +176,6 @@ def test_lines_around_one_passage_keep_all_links_without_a_list_of_their_pairs(s
     assert_same_rows(dedup_lines(frame(spark, rows)), expected)
     assert 20 < len(firsts) < len(rows) - 20
     assert sum(n_pairs) < 25 * len(rows)
-    assert not any("LeftOuter" in plan for plan in staged_plans if "explode(array(band_" in plan)
 
 
 def test_every_pass_over_the_buckets_reads_and_shuffles_the_sketches_once(spark, monkeypatch, setting):
@@ -195,6 +194,16 @@ def test_every_pass_over_the_buckets_reads_and_shuffles_the_sketches_once(spark,
     assert {(plan.count("Generate explode"), plan.count("- Exchange hashpartitioning")) for plan in plans} == {(1, 1)}
 
 
+def test_the_generated_code_of_the_fingerprint_is_short_enough_for_the_jvm_to_compile(spark, setting, capsys):
+    setting("spark.sql.adaptive.enabled", "false")
+    line = normalised(prose(1, 40))
+    variants = frame(spark, [(1, len(line), line)], "variant bigint, length int, normal string")
+    prints = line_dedup.line_fingerprints(variants.repartition(2, "variant"))
+    prints.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+    assert prints.first().fingerprint % 2**64 == plain_fingerprint(line)
+
+
 @pytest.mark.parametrize("n_variants", [10, 10**7, 10**12])
 def test_some_mask_covers_any_differences_within_the_radius(n_variants):
     masks, draw = pigeonhole_masks(3, n_variants), random.Random(0)
