@@ -194,6 +194,19 @@ def test_every_pass_over_the_buckets_reads_and_shuffles_the_sketches_once(spark,
     assert {(plan.count("Generate explode"), plan.count("- Exchange hashpartitioning")) for plan in plans} == {(1, 1)}
 
 
+def test_crowded_buckets_pass_whole_without_a_join_over_all_bands(spark, staged_plans):
+    """The sketches are made up for the test: 6,000 share a bucket, and of the others only 100 pairs are alike."""
+    number = F.col("id")
+    marks = [F.xxhash64(F.when(number < 200, number % 100).otherwise(number), F.lit(n)) for n in range(6)]
+    bands = [F.when(number >= 1_000, -1), F.when(number < 1_000, number % 100).otherwise(number)]
+    sketches = spark.range(7_000).select(number, number, number, F.lit(50), *marks, *bands)
+    sketches = sketches.toDF("sketch", *line_dedup._SKETCH, "band_0", "band_1")
+    keys = [F.col("band_0"), F.col("band_1")]
+    found = line_dedup._with_candidates(sketches, keys, 1, LineMatch(), line_dedup._marks_agree)
+    assert_same_rows(found, [(n % 100, n) for n in range(200)] + [(-1, n) for n in range(1_000, 7_000)])
+    assert "LeftOuter" not in "".join(staged_plans)
+
+
 def test_the_generated_code_of_the_fingerprint_is_short_enough_for_the_jvm_to_compile(spark, setting, capsys):
     setting("spark.sql.adaptive.enabled", "false")
     line = normalised(prose(1, 40))
