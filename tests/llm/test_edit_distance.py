@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pulsemart.llm.edit_distance import anchored_distance, within_edits, wordwise_distance
+from pulsemart.llm.edit_distance import anchored_distance, ends_differ, unmatched_bytes, within_edits, wordwise_distance
 from tests.llm.support import frame, prose
 from tests.support.compare import tuples
 
@@ -54,3 +54,29 @@ def test_repetitive_near_copies_are_bounded_closely_by_their_words(spark):
     for is_likely in (True, False):
         verdicts = [within_edits(left, right, distance - less, is_likely).alias(f"less_{less}") for less in (0, 1)]
         assert set(tuples(with_distances(spark, pairs + odd[1:]).select(*verdicts))) == {(True, False)}
+
+
+def test_words_and_ends_bound_the_distance_of_any_texts(spark):
+    draw, pairs = random.Random(2), [("", ""), ("", "a b"), (" a  b\n", ""), ("é " * 80, "è " * 3)]
+    for _ in range(2_000):
+        letters = draw.choice(["ab ", "abcdefgh  \n", "éèж日本𠀀𠀁 "])
+        parts = ["".join(draw.choices(letters, k=draw.randrange(draw.choice([2, 40])))) for _ in range(5)]
+        pairs.append((parts[0] + parts[4] + parts[1], parts[2] + parts[4] + parts[3]))
+    left, right, distance = map(F.col, ("left", "right", "distance"))
+    faults = (unmatched_bytes(left, right) < distance) | ends_differ(left, right, distance)
+    assert set(tuples(with_distances(spark, pairs).select(faults.alias("fault")))) == {(False,)}
+
+
+def test_near_copies_are_accepted_by_their_words_and_shared_passages_rejected_by_their_ends(spark):
+    def edited(line):
+        edits = {3: "", 15: "other ", 27: "two more "}
+        return "".join(edits.get(place % 40, f"{word} ") for place, word in enumerate(line.split()))
+
+    passage, seeds = prose(0, 60), range(1, 21)
+    copies = [(line := prose(seed, 40 + 10 * seed), edited(line)) for seed in seeds]
+    others = [(f"{prose(seed, 45)} {passage}", f"{prose(100 + seed, 45)} {passage}") for seed in seeds]
+    others += [(one[::-1], other[::-1]) for one, other in others]
+    left, right, allowed = F.col("left"), F.col("right"), F.expr("int(length(left) / 5)")
+    verdicts = [(unmatched_bytes(left, right) <= allowed).alias("near"), ends_differ(left, right, allowed).alias("far")]
+    assert set(tuples(with_distances(spark, copies).select(*verdicts))) == {(True, False)}
+    assert set(tuples(with_distances(spark, others).select(*verdicts))) == {(False, True)}

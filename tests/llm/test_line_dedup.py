@@ -217,6 +217,29 @@ def test_the_generated_code_of_the_fingerprint_is_short_enough_for_the_jvm_to_co
     assert prints.first().fingerprint % 2**64 == plain_fingerprint(line)
 
 
+def test_partners_are_chosen_by_their_marks_in_short_generated_code(spark, setting, capsys):
+    """The sketches are made up for the test. Those of a bucket have as many equal marks as its number says."""
+    setting("spark.sql.adaptive.enabled", "false")
+    draw, rows = random.Random(4), []
+    for bucket, part in product(range(97), range(8)):
+        marks, equal = [draw.randrange(16) for _ in range(96)], draw.sample(range(96), bucket)
+        for own in (marks, [mark if n in equal else mark ^ draw.randint(1, 15) for n, mark in enumerate(marks)]):
+            packed = np.frombuffer(bytes.fromhex("".join(f"{mark:x}" for mark in own)), np.int64).tolist()
+            rows.append((bucket, part, len(rows), draw.getrandbits(63), 50, *packed))
+    schema = ", ".join(f"{name} bigint" for name in ["bucket", "part", *line_dedup._SKETCH])
+    pairs = line_dedup._nearest_partners(frame(spark, rows, schema), LineMatch())
+    assert_same_rows(pairs, [(variant, variant + 1) for bucket, _, variant, *_ in rows[::2] if bucket >= 36])
+    pairs.explain("codegen")
+    code = capsys.readouterr().out
+    assert "bitCount" in code and max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
+def test_any_run_of_words_is_normalised_word_by_word(spark):
+    lines = ["", " ", " A  b\tc, d - É 1 ", "a \u0301b 日本 𠀀 🙂 x", "Wörd " * 200_000]
+    found = frame(spark, list(enumerate(lines))).select("doc_id", line_dedup._normalised("text").alias("normal"))
+    assert_same_rows(found, list(enumerate(map(normalised, lines))))
+
+
 @pytest.mark.parametrize("n_variants", [10, 10**7, 10**12])
 def test_some_mask_covers_any_differences_within_the_radius(n_variants):
     masks, draw = pigeonhole_masks(3, n_variants), random.Random(0)
